@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayload.operators.quality import MAX_MISSING_SHARE, column_checks
 from quayload.operators.scd2 import HistorySpec, winners
-from quayload.session import cached
+from quayload.session import materialize
 from quayload.sources.stored import StoredTable
 from quayload.streaming.runner import first_sightings, maintain
 
@@ -21,12 +21,10 @@ def keep_latest(rows: DataFrame, table: StoredTable, spec: HistorySpec, interval
     """Keep in ``table`` the winning row of each key so far, and as ``rows_seen`` how many rows the key has had."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not table.exists():
-            table.replace(batch, batch_id)
-            return
-        with cached(batch) as updated:
-            untouched = table.read().join(updated, list(spec.keys), "left_anti")
-            table.replace(updated.unionByName(untouched), batch_id)
+        if table.exists():
+            updated = materialize(batch)
+            batch = updated.unionByName(table.read().join(updated, list(spec.keys), "left_anti"))
+        table.replace(batch, batch_id)
 
     return maintain(table, winners(rows, spec, count_as="rows_seen"), write, "update", interval)
 
