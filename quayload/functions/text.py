@@ -85,4 +85,4 @@ def tokens_to_null(text: Column, tokens: Collection[str] = MISSING_VALUE_TOKENS)
 
 def strip_byte_order_mark(text: Column) -> Column:
     """Remove one leading byte order mark."""
-    return F.regexp_replace(text, r"\A﻿", "")
+    return F.regexp_replace(text, r"\A\ufeff", "")

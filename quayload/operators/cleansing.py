@@ -13,6 +13,7 @@ from quayload.functions.literals import parse_as
 from quayload.functions.names import safe_names
 from quayload.functions.text import cleanse
 from quayload.functions.values import as_text, column, plain_hash, safe_hash
+from quayload.session import one_row
 
 
 def map_text(rows: DataFrame, rule: Callable[[Column], Column] = cleanse) -> DataFrame:
@@ -40,7 +41,7 @@ def normalize_names(
 ) -> list[str]:
     """``safe_names`` for one list of names."""
     names = safe_names(F.lit(list(texts)).cast("array<string>"), taken, unnamed)
-    return spark.range(0, 1, 1, 1).select(names).first()[0]
+    return one_row(spark, names).first()[0]
 
 
 def normalize_column_names(rows: DataFrame) -> DataFrame:

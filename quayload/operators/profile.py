@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from quayload.functions.values import column, comparable, finite, rounded_share
 from quayload.operators.duplicates import COPIES
 from quayload.operators.skew import KeyOrder
-from quayload.session import materialize
+from quayload.session import materialize, one_row
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 NUMERIC_SUMMARY = ("mean_value", "std_value", "min_value", *QUARTILES, "max_value")
@@ -103,10 +103,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str] | None = None, by: Sequ
     if by:
         return counts
     # Weightless rows keep the columns of an empty table in its profile.
-    placeholders = rows.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(F.lit(names)), F.lit(True), F.lit(None), F.lit(0), F.lit(0)
-    )
-    return counts.union(placeholders)
+    return counts.union(one_row(rows.sparkSession, F.explode(F.lit(names)), *map(F.lit, (True, None, 0, 0))))
 
 
 def count_values(counts: DataFrame, groups: Sequence[str] = ("column_name",)) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quayload.functions.values import column
+from quayload.functions.values import column, once
 from quayload.session import materialize
 
 SLICE_ROWS_SETTING = "spark.quayload.skew.sliceRows"
@@ -123,7 +123,7 @@ class KeyOrder:
             further = F.col(name) + (1 << bit)
             is_past_cut = F.get("_cuts", further - 1) <= F.col("_point")
             found = found.withColumn(name, F.when(is_past_cut, further).otherwise(F.col(name)))
-        return found.drop("_cuts", "_point")
+        return found.drop("_cuts", "_point").withColumn(name, once(F.col(name)))
 
     def slice(self, rows: DataFrame) -> DataFrame:
         """Prepare ``rows`` for the window functions below."""

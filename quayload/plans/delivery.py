@@ -14,7 +14,7 @@ from quayload.plans import first_load, loading
 from quayload.plans.first_load import FeedOptions
 from quayload.plans.loading import Tolerance
 from quayload.plans.tables import table_names
-from quayload.session import cached
+from quayload.session import cached, one_row
 from quayload.sources import landing
 from quayload.sources.files import require_supported, scan_parquet
 from quayload.sources.warehouse import Warehouse
@@ -43,7 +43,7 @@ def load_delivery(
     load_id = files.agg(F.bit_xor("file_id")).first()[0]
     if load_id is None:
         raise FileNotFoundError(f"no files with any content at {path}")
-    load = spark.range(0, 1, 1, 1).select(F.lit(load_id).cast("bigint").alias("load_id"), moment(as_of).alias("loaded_at"))
+    load = one_row(spark, F.lit(load_id).cast("bigint").alias("load_id"), moment(as_of).alias("loaded_at"))
 
     definition = warehouse.definitions().get(feed)
     if definition:
@@ -52,7 +52,7 @@ def load_delivery(
             return definition
 
     archived = _archive(warehouse, name, load, load_id, files, path, file_format)
-    batch = loading.typed_batch(archived) if file_format == "parquet" else loading.text_batch(archived, file_format)
+    batch = loading.as_batch(archived, file_format)
     layout = definition
     if layout is None:
         header = _first_header(archived, path) if file_format == "csv" else ()

@@ -12,7 +12,7 @@ from quayload.operators import csv_quality, duplicates, keys, quality
 from quayload.operators.profile import NUMERIC_SUMMARY
 from quayload.plans import reports
 from quayload.queries.employees import EMPLOYEE_COLUMNS
-from quayload.session import materialize, new_work_folder
+from quayload.session import materialize, new_work_folder, one_row
 from quayload.sources.landing import list_files
 from quayload.sources.tables import read_table, table_path
 from quayload.sources.warehouse import Warehouse
@@ -104,11 +104,8 @@ def discover_composite_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """All smallest combinations of columns that identify the distinct payslips."""
     found = keys.minimal_keys(read_table(spark, data_dir, "payslips"))
     key_lists = F.lit([list(key) for key in found]).cast("array<array<string>>")
-    return (
-        spark.range(0, 1, 1, 1)
-        .select(F.explode(key_lists).alias("key"))
-        .select(F.array_join("key", ",").alias("key_columns"), F.size("key").alias("key_size"))
-    )
+    listed = one_row(spark, F.explode(key_lists).alias("key"))
+    return listed.select(F.array_join("key", ",").alias("key_columns"), F.size("key").alias("key_size"))
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,9 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
@@ -54,6 +56,17 @@ def new_work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/quayload-{uuid.uuid4().hex}"
 
 
+def one_row(spark: SparkSession, *values: Column) -> DataFrame:
+    """A frame of literals. Unlike ``createDataFrame`` on a list, it needs no Python worker."""
+    return spark.range(0, 1, 1, 1).select(*values)
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame without rows, which the optimizer can see is empty."""
+    fields = StructType.fromDDL(schema)
+    return one_row(spark, *[F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -40,18 +40,20 @@ class TextArchive(Archive):
         super().__init__(spark, path, partition_by=["feed_folder", "record_format"])
 
     def add_files(self, files: DataFrame, records: DataFrame, layout: KeyLayout = DEFAULT_LAYOUT) -> list[DataFrame]:
-        """``add`` for landed ``files`` with a ``table_name``, and ``(file_id, record_format, record_no, payload)``."""
+        """``add`` for landed ``files`` with table and format, and ``(file_id, record_format, record_no, payload)``."""
         loads = files.select(
             F.col("file_id").alias("load_id"),
             layout.archive_key(F.col("object_key")).alias("archive_key"),
+            "file_format",
             _feed_folder(F.col("table_name")).alias("feed_folder"),
         )
         return self.add(loads, records.withColumnRenamed("file_id", "load_id"))
 
     @staticmethod
     def near_feed(feed: str, record_format: str) -> Column:
-        """A filter on whole folders that keeps a feed's records of one format, and those of similarly named feeds."""
-        return (F.col("feed_folder") == _feed_folder(F.lit(feed))) & (F.col("record_format") == record_format)
+        """A filter that reads one folder: a feed's files of one format, and those of feeds with a similar name."""
+        in_folder = (F.col("feed_folder") == _feed_folder(F.lit(feed))) & (F.col("record_format") == record_format)
+        return in_folder & (F.col("file_format") == record_format)
 
     def inventory(self) -> DataFrame:
         """Per archived file its number of records, their bytes, and the sum of their CRC-32 values."""

@@ -9,15 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # An unclosed quote swallows the rest of its file. Such a record is cut into malformed pieces of this many lines.
 MAX_LINES_PER_RECORD = 100_000
 
 _BLOCK = ["file_id", "_block"]
-_EARLIER_BLOCKS = Window.partitionBy("file_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-_BLOCK_SO_FAR = Window.partitionBy(*_BLOCK).orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
 
 
 def upload_id() -> Column:
@@ -41,8 +39,8 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         .withColumn("_quotes", quotes)
         .withColumns(
             {
-                "_index": F.row_number().over(_BLOCK_SO_FAR) - 1,
-                "_parity": (F.sum("_quotes").over(_BLOCK_SO_FAR) - F.col("_quotes")) % 2,
+                "_index": F.row_number().over(_block_so_far()) - 1,
+                "_parity": (F.sum("_quotes").over(_block_so_far()) - F.col("_quotes")) % 2,
             }
         )
     )
@@ -55,14 +53,14 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         .agg(F.count("*").alias("_lines"), F.sum("_quotes").alias("_all_quotes"), last_starts.alias("_last_starts"))
         .withColumn("_offset", _sum_of_earlier_blocks("_lines"))
         .withColumn("_opening_parity", _sum_of_earlier_blocks("_all_quotes") % 2)
-        .select(*_BLOCK, "_offset", "_opening_parity", F.max(last_start).over(_EARLIER_BLOCKS).alias("_open_record"))
+        .select(*_BLOCK, "_offset", "_opening_parity", F.max(last_start).over(_earlier_blocks()).alias("_open_record"))
     )
 
     line_no = F.col("_offset") + F.col("_index")
     starts_record = F.col("_parity") == F.col("_opening_parity")
     is_whole_record = starts_record & (F.col("_quotes") % 2 == 0)
     placed = lines.join(blocks, _BLOCK)
-    first_line = F.coalesce(F.max(F.when(starts_record, line_no)).over(_BLOCK_SO_FAR), "_open_record")
+    first_line = F.coalesce(F.max(F.when(starts_record, line_no)).over(_block_so_far()), "_open_record")
     in_order = F.sort_array(F.collect_list(F.struct("_line_no", "value")))
     joined_up = (
         placed.where(~is_whole_record)
@@ -83,8 +81,16 @@ def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
+def _block_so_far() -> WindowSpec:
+    return Window.partitionBy(*_BLOCK).orderBy("_position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _earlier_blocks() -> WindowSpec:
+    return Window.partitionBy("file_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _sum_of_earlier_blocks(name: str) -> Column:
-    return F.coalesce(F.sum(name).over(_EARLIER_BLOCKS), F.lit(0))
+    return F.coalesce(F.sum(name).over(_earlier_blocks()), F.lit(0))
 
 
 def _as_records(lines: DataFrame, record_no: Column) -> DataFrame:

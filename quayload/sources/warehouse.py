@@ -49,6 +49,10 @@ class Warehouse:
         """The table's history, with the logs 'loads' and 'set_aside'."""
         return HistoryTable(self.spark, f"{self.root}/target/{table}")
 
+    def history(self, table: str) -> DataFrame:
+        """All versions in a created table's target, as readers of the catalog see them."""
+        return self.spark.table(self._target_name(table))
+
     def text_archive(self) -> TextArchive:
         """The raw records of the landing zone's CSV and NDJSON files."""
         return TextArchive(self.spark, f"{self.archive_root or self.root + '/arc'}/landed_text")

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from quayload.definitions import TableDefinition
 from quayload.plans import incremental, loading
 from quayload.session import cached
-from quayload.sources.stored import COMMIT
 from quayload.sources.warehouse import LOAD_ID, LOADED_AT, Warehouse
 from quayload.streaming.runner import start
 
@@ -48,7 +47,7 @@ def _rebuild(warehouse: Warehouse, definition: TableDefinition, new_loads: DataF
     with cached(incremental.convert_typed(archived, definition)) as records:
         with cached(loading.judge(new_loads, records)) as verdicts:
             _, set_aside = loading.admit(records, verdicts)
-            rows, _ = loading.admit(records, verdicts.unionByName(target.read_log(loading.LOADS).drop(COMMIT)))
+            rows, _ = loading.admit(records, verdicts.unionByName(loading.past_verdicts(target)))
             history = loading.merge(None, rows.withColumn(LOAD_ID, F.lit(0)), definition, F.col(LOADED_AT))
             target.replace(history, **{loading.LOADS: verdicts, loading.SET_ASIDE: set_aside})
     warehouse.publish(definition)

@@ -13,6 +13,7 @@ from quayload.operators.skew import SLICE_ROWS_SETTING
 from quayload.session import build_session
 from quayload.sources.warehouse import Warehouse
 from tests.helpers import settings
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,12 +36,22 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
-def data_dir(request: pytest.FixtureRequest, data_root: Path) -> str:
-    """The sample tables, and their copy with added nulls and repeats where there is one."""
-    if request.param == "odd" and not (data_root / "odd").is_dir():
-        pytest.skip("there is no copy of the tables with odd rows")
-    return str(data_root / request.param)
+@pytest.fixture(scope="session")
+def sample_dir(data_root: Path) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory, data_root: Path) -> str:
+    folder = tmp_path_factory.mktemp("odd_tables")
+    write_odd_tables(folder, layouts=data_root / "sf0.001")
+    return str(folder)
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Run a test on the sample tables, and again on small tables of awkward rows."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(params=["plain", "hot"])
