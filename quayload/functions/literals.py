@@ -81,13 +81,14 @@ def fits_declared_type(text: Column, type_name: Column) -> Column:
 
 def integer_digits(plain_number: Column) -> Column:
     """How many digits are written before the point, leading zeros included."""
-    return F.length(F.substring_index(plain_number, ".", 1)) - F.substring(plain_number, 1, 1).isin("+", "-").cast("int")
+    point, is_signed = F.instr(plain_number, "."), plain_number < "0"
+    return F.when(point > 0, point - 1).otherwise(F.octet_length(plain_number)) - is_signed.cast("int")
 
 
 def decimal_places(plain_number: Column) -> Column:
     """How many digits are written after the point, trailing zeros included."""
     point = F.instr(plain_number, ".")
-    return F.when(point > 0, F.length(plain_number) - point).otherwise(0)
+    return F.when(point > 0, F.octet_length(plain_number) - point).otherwise(0)
 
 
 def moment(text: str) -> Column:

@@ -8,12 +8,14 @@ solved independently.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayload.operators.scd2 import HistorySpec
 from quayload.operators.skew import SLICE, KeyOrder
+from quayload.session import materialize
 
 # A place on the timeline is a time and a tie-breaker. Versions have negative tie-breakers, so they precede the facts of
 # the same instant. Beyond that the tie-breaker only lets a crowd of rows at one instant be cut into slices.
@@ -37,21 +39,22 @@ def as_of_join(
     )
 
     places = [_placed(versions, "_start"), _placed(versions, "_end"), placed_facts]
-    first, *others = [frame.select(*spec.keys, *_PLACE) for frame in places]
-    order = KeyOrder.measure(first.union(others[0]).union(others[1]), spec.keys, _PLACE)
+    order = KeyOrder.measure(reduce(DataFrame.union, [rows[[*spec.keys, *_PLACE]] for rows in places]), spec.keys, _PLACE)
     if order.is_sliced:
         versions = _versions_by_slice(versions.distinct(), order)
         placed_facts = order.locate(placed_facts, SLICE, [F.col(part) for part in _PLACE])
+    else:
+        versions = versions.withColumn("_ends_here", F.lit(True))
 
-    starts = versions.withColumn("_at", F.col("_version._start"))
-    timeline = starts.unionByName(_resumptions(versions, order.parts)).unionByName(placed_facts, True)
-    is_fact = F.col("_tie").isNotNull()
-    so_far = Window.partitionBy(*order.parts).orderBy("_at", is_fact, "_version").rowsBetween(Window.unboundedPreceding, 0)
+    starts = versions.select(*order.parts, F.col("_version._start").alias("_at"), "_version")
+    timeline = starts.union(_resumptions(versions, order.parts)).unionByName(placed_facts, allowMissingColumns=True)
+    is_fact, match = F.col("_tie").isNotNull(), F.col("_match")
+    in_order = Window.partitionBy(*order.parts).orderBy("_at", is_fact, "_version")
     matched = (
-        timeline.withColumn("_match", F.last("_version", ignorenulls=True).over(so_far))
+        timeline.withColumn("_match", F.last("_version", True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .where(is_fact)
-        .withColumn("_match", F.when(F.col("_match._end") > F.col("_at"), F.col("_match")))
-        .select("_fact.*", *[F.col("_match")[name].alias(name) for name in attributes], F.col("_match._start").alias(start))
+        .withColumn("_match", F.when(match["_end"] > F.col("_at"), match))
+        .select("_fact.*", *[match[name].alias(name) for name in attributes], match["_start"].alias(start))
     )
     return matched.unionByName(facts.where(~can_match), allowMissingColumns=True)
 
@@ -66,55 +69,53 @@ def _placed(versions: DataFrame, bound: str) -> DataFrame:
 
 def _versions_by_slice(versions: DataFrame, order: KeyOrder) -> DataFrame:
     """Give each slice the versions that start or end in it, and the greatest of those that span it."""
-    located = order.locate(order.locate(versions, "_first", _place_of("_start")), "_last", _place_of("_end"))
-    first, last = F.col("_first"), F.col("_last")
-    at_the_ends = located.select(*order.keys, F.explode(F.array_distinct(F.array(first, last))).alias(SLICE), "_version")
-    slices_of_block = F.sequence(_block_start(F.col("_index")), _block_start(F.col("_index") + 1) - 1)
+    first, last, index = F.col("_first"), F.col("_last"), F.col("_index")
+    located = order.locate(versions, "_first", _place_of("_start"))
+    located = materialize(order.locate(located, "_last", _place_of("_end")))
+    at_the_ends = located.withColumn(SLICE, F.explode(F.array_distinct(F.array(first, last))))
     spanning = (
         located.where(last > first + 1)
+        .groupBy(*order.keys, first, last)
+        .agg(F.max("_version").alias("_version"))
         .select(*order.keys, "_version", F.inline(_blocks_within(first + 1, last)))
-        .groupBy(*order.keys, "_level", "_index")
+        .groupBy(*order.keys, "_level", index)
         .agg(F.max("_version").alias("_version"))
-        .select(*order.keys, F.explode(slices_of_block).alias(SLICE), "_version")
+        .withColumn(SLICE, F.explode(F.sequence(_block_start(index), _block_start(index + 1) - 1)))
         .groupBy(*order.parts)
-        .agg(F.max("_version").alias("_version"))
+        .agg(F.max("_version"), F.lit(False))
     )
-    return at_the_ends.unionByName(spanning)
+    return at_the_ends.select(*order.parts, "_version", last.eqNullSafe(F.col(SLICE)).alias("_ends_here")).union(spanning)
 
 
 def _resumptions(versions: DataFrame, parts: Sequence[str]) -> DataFrame:
-    """For timelines on which a version outlasts a later one, the version that counts from each start and end.
+    """The moments at which an older version shows again because later ones have ended, each with that version.
 
-    The starts and ends are numbered, and each version is entered into the few aligned blocks of numbers that it covers.
-    The winner at a number is the greatest entry among the blocks around it. That is a segment tree, so the work is
-    ``n log n`` however deeply versions nest.
+    The moments are numbered, and each version is entered into the few aligned blocks of numbers that it covers. The
+    winner at a number is the greatest entry among the blocks around it. That is a segment tree, so the work is
+    ``n log n`` however deeply versions nest. A sound history has no such moments.
     """
     timeline = Window.partitionBy(*parts)
-    outlasts_next = F.col("_version._end") > F.lead("_version._end").over(timeline.orderBy("_version"))
-    number, is_start = F.col("_number"), F.col("_at") == F.col("_version._start")
+    at, version, number = F.col("_at"), F.col("_version"), F.col("_number")
+    is_start = at == version["_start"]
+    latest_has_ended = F.max(F.when(is_start, version)).over(timeline.orderBy(at))["_end"] <= at
     bounds = (
-        versions.withColumn("_outlasts", outlasts_next)
+        versions.withColumn("_outlasts", version["_end"] > F.lead(version["_end"]).over(timeline.orderBy(version)))
         .withColumn("_is_nested", F.bool_or("_outlasts").over(timeline))
         .where("_is_nested")
-        .select(*parts, "_version", F.explode(F.array("_version._start", "_version._end")).alias("_at"))
-        .withColumn("_number", F.dense_rank().over(timeline.orderBy("_at")))
-        .withColumn("_end_number", F.max(number).over(Window.partitionBy(*parts, "_version")))
-    )
-    entries = F.filter(_blocks_within(number, F.greatest("_end_number", number + 1)), lambda _: is_start)
-    blocks = bounds.withColumn("_entries", entries).select(
-        *parts,
-        "_at",
-        "_version",
-        F.size("_entries").alias("_entry_count"),
-        F.posexplode(F.concat("_entries", _blocks_around(number))).alias("_position", "_block"),
+        .withColumn("_at", F.explode(F.array(version["_start"], version["_end"])))
+        .withColumn("_resumes", ~is_start & F.col("_ends_here") & latest_has_ended)
+        # Numbered from the last, a version covers the moments above its end's number, up to its start's.
+        .withColumn("_number", F.count_if("_resumes").over(timeline.orderBy(at.desc())))
+        .withColumn("_end_number", F.min(number).over(Window.partitionBy(*parts, version)))
     )
-    is_entry = F.col("_position") < F.col("_entry_count")
-    greatest_entry = F.max(F.when(is_entry, F.col("_version"))).over(Window.partitionBy(*parts, "_block"))
+    covered = _blocks_within(F.col("_end_number") + 1, number + 1)
+    blocks = F.when(F.col("_resumes"), _blocks_around(number)).when(number > F.col("_end_number"), covered)
     return (
-        blocks.withColumn("_greatest", greatest_entry)
-        .where(~is_entry & F.col("_greatest").isNotNull())
-        .groupBy(*parts, "_at")
-        .agg(F.max("_greatest").alias("_version"))
+        bounds.select(*parts, at, version, F.explode(blocks).alias("_block"))
+        .withColumn("_entry", F.max(F.when(is_start, version)).over(Window.partitionBy(*parts, "_block")))
+        .where(~is_start & F.col("_entry").isNotNull())
+        .groupBy(*parts, at)
+        .agg(F.max("_entry").alias("_version"))
     )
 
 

@@ -19,7 +19,7 @@ from quayload.functions.names import safe_names
 from quayload.functions.text import MISSING_VALUE_TOKENS, cleanse, decode_utf8, strip_byte_order_mark, tokens_to_null
 from quayload.functions.values import once
 from quayload.operators.inference import inferred_type, type_evidence
-from quayload.operators.skew import lookup
+from quayload.operators.skew import attach
 
 SAMPLE_RECORDS = 100
 
@@ -34,8 +34,12 @@ def is_header() -> Column:
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Add the array ``fields`` and its ``width``; both are null for a malformed record."""
-    split = records.withColumn("fields", once(split_record(decode_utf8(F.col("payload")))))
-    return split.withColumn("width", F.array_size("fields"))
+    return (
+        records.withColumn("_text", decode_utf8(F.col("payload")))
+        .withColumn("fields", once(split_record(F.col("_text"))))
+        .withColumn("width", F.array_size("fields"))
+        .drop("_text")
+    )
 
 
 def headers(records: DataFrame) -> DataFrame:
@@ -61,7 +65,7 @@ def cells(rows: DataFrame) -> DataFrame:
 def scan(records: DataFrame, missing_tokens: Collection[str] = MISSING_VALUE_TOKENS) -> tuple[DataFrame, DataFrame]:
     """Every field of the counted records under its header text, and all other data records with the ``reason``."""
     layouts = headers(records).select("file_id", F.transform("header", strip_byte_order_mark).alias("header"))
-    paired = with_fields(lookup(records.where(~is_header()), layouts, ["file_id"], "left"))
+    paired = with_fields(attach(records.where(~is_header()), layouts, ["file_id"], "left"))
     reason = (
         F.when(F.col("header").isNull(), "no_header")
         .when(F.col("fields").isNull(), "malformed")
@@ -122,7 +126,7 @@ def sample_inference_misses(records: DataFrame, count: int = SAMPLE_RECORDS) ->
     data = records.where(~is_header())
     longer_files = data.groupBy("file_id").count().where(F.col("count") > count)
     layouts = headers(records).join(longer_files, "file_id").select("file_id", F.col("width").alias("header_width"))
-    counted = with_fields(lookup(data, layouts, ["file_id"])).where(F.col("width") == F.col("header_width"))
+    counted = with_fields(attach(data, layouts, ["file_id"])).where(F.col("width") == F.col("header_width"))
     counted = counted.select(*FILE, "record_no", "fields")
     sampled = _column_types(_first_per_group(counted, ["file_id"], count)).withColumnRenamed("data_type", "sample_type")
     whole = _column_types(counted).withColumnRenamed("data_type", "full_type")

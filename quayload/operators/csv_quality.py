@@ -18,7 +18,7 @@ from quayload.operators.duplicates import COPIES
 from quayload.operators.keys import is_candidate_key
 from quayload.operators.profile import NUMERIC_SUMMARY, count_values, describe_values
 from quayload.operators.quality import has_too_many_missing
-from quayload.operators.skew import lookup
+from quayload.operators.skew import attach
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def cleaned_copies(records: DataFrame, distinct: DataFrame) -> DataFrame:
     """The readable files again as a table of records, each with its header and its ``distinct_records`` only."""
     layouts = headers(records)
     header_rows = layouts.select("file_id", F.lit(0).cast("bigint").alias("record_no"), F.col("header").alias("fields"))
-    counted = lookup(distinct, layouts.select(*FILE), FILE).select(*header_rows.columns)
+    counted = attach(distinct, layouts.select(*FILE), FILE).select(*header_rows.columns)
     payload = render_record(F.col("fields")).cast("binary")
     return header_rows.union(counted).select("file_id", "record_no", payload.alias("payload"))
 

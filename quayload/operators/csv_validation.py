@@ -14,7 +14,7 @@ from quayload.functions.names import loose_name
 from quayload.functions.text import cleanse
 from quayload.functions.values import once
 from quayload.operators.csv_files import headers, is_header, with_fields
-from quayload.operators.skew import lookup
+from quayload.operators.skew import attach
 
 
 def load_errors(files: DataFrame, records: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def load_errors(files: DataFrame, records: DataFrame, catalog: DataFrame) -> Dat
     """
     declared = _declared_columns(catalog)
     tables = files.join(declared, "table_name", "left_semi").select("file_id", "table_name")
-    rows = with_fields(lookup(records.where(~is_header()), tables, ["file_id"]).join(declared, "table_name"))
+    rows = with_fields(attach(records.where(~is_header()), tables, ["file_id"]).join(declared, "table_name"))
 
     def value_of(declaration: Column) -> Column:
         return F.get("fields", declaration["column_no"] - 1)

@@ -123,7 +123,7 @@ def describe_values(counts: DataFrame, groups: Sequence[str] = ("column_name",))
     number, weight = F.col("number"), F.col("occurrences")
     numbers = counts.where(number.isNotNull())
     order = KeyOrder.measure(numbers, groups, ["number"])
-    ranked = order.with_sums(order.slice(numbers), count=weight, sum=number * weight)
+    ranked = order.with_sums(order.slice(numbers, is_materialized=True), count=weight, sum=number * weight)
 
     # The corrected two-pass formula: deviations from a first estimate of the mean cancel that estimate's error.
     rough_mean = F.col("sum_total") / F.col("count_total")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayload.functions.values import column, comparable
+from quayload.functions.values import all_present, column, comparable
 from quayload.operators.duplicates import COPIES, as_comparable, count_copies, dedup_stats
 from quayload.operators.keys import is_candidate_key
 from quayload.operators.profile import aggregate_each_column, count_values, presence, profile, value_counts
@@ -99,10 +99,14 @@ def check_duplicate_rows(rows: DataFrame) -> DataFrame:
 
 
 def count_violations(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
-    """Per rule and group of ``by`` the ``violations`` among all rows and among the ``cleaned_rows`` distinct ones."""
+    """Per rule the ``violations`` among all rows and among the distinct ones. Groups of ``by`` without any may be absent."""
     _require_valid(rules, rows.columns)
-    columns = sorted({rule.column_name for rule in rules})
-    counts = count_values(value_counts(count_copies(as_comparable(rows)), columns, by), [*by, "column_name"])
+    unique = {rule.column_name for rule in rules if rule.rule_name == UNIQUE}
+    only_not_null = sorted({rule.column_name for rule in rules} - unique)
+    # Only uniqueness needs every row to be shuffled, and only it needs the values themselves.
+    suspects = as_comparable(rows) if unique else as_comparable(rows).where(~all_present(only_not_null))
+    distinct = count_copies(suspects).withColumns({name: F.when(column(name).isNotNull(), 0) for name in only_not_null})
+    counts = count_values(value_counts(distinct, [*sorted(unique), *only_not_null], by), [*by, "column_name"])
     is_not_null = F.col("rule_name") == NOT_NULL
     return (
         counts.withColumn("rule_name", F.explode(F.lit(list(RULE_NAMES))))
@@ -110,7 +114,6 @@ def count_violations(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] =
         .select(
             *by,
             *Rule._fields,
-            "cleaned_rows",
             F.when(is_not_null, F.col("missing_count")).otherwise(_repeats()).alias("violations"),
             F.when(is_not_null, F.col("cleaned_missing"))
             .otherwise(_repeats("cleaned_rows"))
@@ -126,8 +129,7 @@ def check_rule_table(rule_table: DataFrame, tables: Mapping[str, DataFrame]) ->
     results = [rule_table.select(*identity, no_count.alias("violations"), no_count.alias("violations_after_dedup"))]
     for table, rules in valid_rules(rule_table, {name: rows.columns for name, rows in tables.items()}).items():
         if rules:
-            counted = count_violations(tables[table], rules).withColumn("table_name", F.lit(table))
-            results.append(counted.drop("cleaned_rows"))
+            results.append(count_violations(tables[table], rules).withColumn("table_name", F.lit(table)))
     violations = F.max("violations")
     return (
         reduce(DataFrame.unionByName, results)

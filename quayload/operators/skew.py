@@ -16,10 +16,11 @@ from quayload.functions.values import column, once
 from quayload.session import materialize
 
 SLICE_ROWS_SETTING = "spark.quayload.skew.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
+DEFAULT_SLICE_ROWS = 50_000
 
-# Everything that this module broadcasts has at most one row per sampled row.
+# What this module broadcasts either has at most one row per sampled row, or has been measured.
 MAX_SAMPLED_ROWS = 50_000
+MAX_BROADCAST_BYTES = 32 << 20
 MIN_SAMPLED_ROWS_OF_HOT_KEY = 4
 
 SLICE = "_slice"
@@ -84,6 +85,14 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return HotKeys.find(rows, keys).join(rows, per_key, how)
 
 
+def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``lookup`` for a ``per_key`` frame that is cheap to measure. If it proves small, no row needs to move at all."""
+    size = per_key.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return join_null_safe(rows, F.broadcast(per_key), keys, how)
+    return lookup(rows, per_key, keys, how)
+
+
 @dataclass(frozen=True)
 class KeyOrder:
     """Window functions over each key's rows in order, without bringing a hot key into one task.
@@ -125,11 +134,12 @@ class KeyOrder:
             found = found.withColumn(name, F.when(is_past_cut, further).otherwise(F.col(name)))
         return found.drop("_cuts", "_point").withColumn(name, once(F.col(name)))
 
-    def slice(self, rows: DataFrame) -> DataFrame:
-        """Prepare ``rows`` for the window functions below."""
+    def slice(self, rows: DataFrame, is_materialized: bool = False) -> DataFrame:
+        """Prepare ``rows`` for the window functions below. With hot keys, those read their input more than once."""
         if not self.is_sliced:
             return rows
-        return materialize(self.locate(rows, SLICE, [F.col(part) for part in self.order]))
+        located = self.locate(rows, SLICE, [F.col(part) for part in self.order])
+        return located if is_materialized else materialize(located)
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``value`` of the key's row just before. No two rows of a key may tie in the order."""

@@ -1,17 +1,20 @@
-"""Loading one delivery that the caller names by its path, whether it is a feed's first or a later one."""
+"""Checking or loading one delivery that the caller names by its path, whether it is a feed's first or a later one."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayload.definitions import TableDefinition
 from quayload.functions.literals import moment
 from quayload.operators import csv_files
-from quayload.plans import first_load, loading
-from quayload.plans.first_load import FeedOptions
+from quayload.operators.duplicates import COPIES
+from quayload.plans import first_load, loading, reports
+from quayload.plans.first_load import NO_OPTIONS, FeedOptions
 from quayload.plans.loading import Tolerance
 from quayload.plans.tables import table_names
 from quayload.session import cached, one_row
@@ -20,63 +23,91 @@ from quayload.sources.files import require_supported, scan_parquet
 from quayload.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """One batch of a feed: the file, folder or glob at ``path``."""
+
+    feed: str
+    path: str
+    file_format: str
+
+    def __post_init__(self) -> None:
+        require_supported(self.file_format)
+
+    def list_files(self, spark: SparkSession) -> DataFrame:
+        """The delivery's files with their size, content type and modification time."""
+        return landing.list_files(spark, self.path).withColumn("file_format", F.lit(self.file_format))
+
+    def read_raw(self, files: DataFrame, load_id: int) -> DataFrame:
+        """The records or rows of its ``files``, as an archive keeps them."""
+        if self.file_format == "parquet":
+            content = scan_parquet(files.sparkSession, self.path).select(F.struct("*").alias("content"))
+        else:
+            content = landing.read_text_records(files)
+        return content.withColumn("load_id", F.lit(load_id).cast("bigint"))
+
+
+class Loaded(NamedTuple):
+    """The table that a delivery went to, and one row with the verdict on it; see ``loading.judge``."""
+
+    table: TableDefinition
+    verdict: DataFrame
+
+
 def load_delivery(
     warehouse: Warehouse,
-    feed: str,
-    path: str,
-    file_format: str,
+    delivery: Delivery,
     as_of: str,
-    options: FeedOptions | None = None,
+    options: FeedOptions = NO_OPTIONS,
     tolerance: Tolerance = Tolerance.NONE,
     unique_keys: bool = False,
-) -> TableDefinition:
-    """Archive the file, folder or glob at ``path`` and load its distinct rows as one batch at the time ``as_of``.
+) -> Loaded:
+    """Archive a delivery and load its distinct rows as one batch at the time ``as_of``.
 
     A feed without a table is checked and gets one first. With ``unique_keys``, rows that differ but share a key are all
-    set aside; otherwise the latest of them counts. Loading the same files again changes nothing. The verdict is in the
-    target's log ``loading.LOADS``.
+    set aside; otherwise the latest of them counts. Loading the same files again changes nothing.
     """
-    require_supported(file_format)
-    spark, options = warehouse.spark, options or FeedOptions()
-    name = table_names(warehouse, [feed])[feed]
-    files = landing.list_files(spark, path).withColumn("file_format", F.lit(file_format))
+    name = table_names(warehouse, [delivery.feed])[delivery.feed]
+    files = delivery.list_files(warehouse.spark)
     load_id = files.agg(F.bit_xor("file_id")).first()[0]
     if load_id is None:
-        raise FileNotFoundError(f"no files with any content at {path}")
-    load = one_row(spark, F.lit(load_id).cast("bigint").alias("load_id"), moment(as_of).alias("loaded_at"))
-
-    definition = warehouse.definitions().get(feed)
-    if definition:
-        warehouse.create_tables(definition)
-        if loading.pending(load, warehouse.target(name)).isEmpty():
-            return definition
-
-    archived = _archive(warehouse, name, load, load_id, files, path, file_format)
-    batch = loading.as_batch(archived, file_format)
-    layout = definition
-    if layout is None:
-        header = _first_header(archived, path) if file_format == "csv" else ()
-        layout = first_load.draft_definition(name, feed, batch, header, options)
-    with cached(loading.drop_repeats(loading.convert(batch, layout.columns, layout.keys, tolerance))) as records:
-        definition = definition or first_load.onboard(warehouse, layout, records, files, options)
-        checked = loading.fault_shared_keys(records, definition.keys) if unique_keys and definition.keys else records
-        loading.load(warehouse, definition, load, checked, options.rules)
-    return definition
-
-
-def _archive(
-    warehouse: Warehouse, table: str, load: DataFrame, load_id: int, files: DataFrame, path: str, file_format: str
-) -> DataFrame:
-    if file_format == "parquet":
-        content = scan_parquet(warehouse.spark, path).select(F.struct("*").alias("content"))
-    else:
-        content = landing.read_text_records(files)
-    archived = warehouse.archive(table, file_format).add(load, content.withColumn("load_id", F.lit(load_id).cast("bigint")))
-    return reduce(DataFrame.unionByName, archived)
-
-
-def _first_header(records: DataFrame, path: str) -> list[str]:
-    first = csv_files.headers(records).orderBy("file_id").first()
-    if first is None:
-        raise ValueError(f"no file at {path} has a well-formed header")
-    return first.header
+        raise FileNotFoundError(f"no files with any content at {delivery.path}")
+    load = one_row(warehouse.spark, F.lit(load_id).cast("bigint").alias("load_id"), moment(as_of).alias("loaded_at"))
+
+    table, target = warehouse.definition(name), warehouse.target(name)
+    if table:
+        warehouse.create_tables(table)
+    if table is None or not loading.pending(load, target).isEmpty():
+        archived = warehouse.archive(name, delivery.file_format).add(load, delivery.read_raw(files, load_id))
+        raw = reduce(DataFrame.unionByName, archived)
+        layout = table or _draft_definition(name, delivery, raw, options)
+        with cached(_distinct_records(raw, delivery, layout, tolerance)) as records:
+            table = table or first_load.onboard(warehouse, layout, records, files, options)
+            checked = loading.fault_shared_keys(records, table.keys) if unique_keys and table.keys else records
+            loading.load(warehouse, table, load, checked, options.rules)
+    return Loaded(table, loading.past_verdicts(target).where(F.col("load_id") == load_id))
+
+
+def check_delivery(warehouse: Warehouse, delivery: Delivery, options: FeedOptions = NO_OPTIONS) -> DataFrame:
+    """Write the quality report and the cleaned copy of a delivery's readable records, and load nothing."""
+    name = table_names(warehouse, [delivery.feed])[delivery.feed]
+    files = delivery.list_files(warehouse.spark)
+    raw = delivery.read_raw(files, load_id=0)
+    layout = _draft_definition(name, delivery, raw, options)
+    with cached(_distinct_records(raw, delivery, layout, Tolerance.NONE)) as records:
+        return reports.write_findings(warehouse, name, loading.sound_rows(records, COPIES), files, options.rules)
+
+
+def _draft_definition(name: str, delivery: Delivery, raw: DataFrame, options: FeedOptions) -> TableDefinition:
+    header = ()
+    if delivery.file_format == "csv":
+        first = csv_files.headers(raw).orderBy("file_id").first()
+        if first is None:
+            raise ValueError(f"no file at {delivery.path} has a well-formed header")
+        header = first.header
+    return first_load.draft_definition(name, delivery.feed, loading.as_batch(raw, delivery.file_format), header, options)
+
+
+def _distinct_records(raw: DataFrame, delivery: Delivery, layout: TableDefinition, tolerance: Tolerance) -> DataFrame:
+    batch = loading.as_batch(raw, delivery.file_format)
+    return loading.drop_repeats(loading.convert(batch, layout.columns, layout.keys, tolerance))

@@ -24,7 +24,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole quality job on the payslips delivery. It writes the cleaned copy and the report, and returns the report."""
     payslips, rules = _payslips_and_rules(spark, data_dir)
     files = list_files(spark, table_path(data_dir, "payslips"))
-    return reports.check_delivery(Warehouse.scratch(spark), "payslips", payslips, files, rules).select(
+    return reports.check_rows(Warehouse.scratch(spark), "payslips", payslips, files, rules).select(
         "column_name",
         "row_count",
         "missing_share",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayload.functions.names import snake_case
 from quayload.functions.object_keys import DEFAULT_LAYOUT, KeyLayout
-from quayload.operators.skew import lookup
+from quayload.operators.skew import attach
 from quayload.sources.stored import COMMIT, Commit, StoredTable
 
 _INDEX = "loads"
@@ -29,7 +29,7 @@ class Archive(StoredTable):
             if len(holding) == len(found):
                 return [self.read_commit(commit) for commit in holding]
             loads = loads.join(index, "load_id", "left_anti")
-        self.append(lookup(content, loads, [on]), **{_INDEX: loads.select("load_id")})
+        self.append(attach(content, loads, [on]), **{_INDEX: loads.select("load_id")})
         return [self.read_commit(commit) for commit in (*holding, self.commits()[-1])]
 
 

@@ -117,7 +117,7 @@ class StoredTable:
         commit = Commit(lowest if number is None else number, mode, uuid.uuid4().hex[:12])
         if commit.number < lowest:
             raise ValueError(f"{self.path} is already past write {commit.number}")
-        writes = [partial(records.write.parquet, self.folder(commit, name)) for name, records in logs.items()]
+        writes = [partial(log.hint("rebalance").write.parquet, self.folder(commit, name)) for name, log in logs.items()]
         run_together(self.spark, [partial(self._write_rows, rows, self.folder(commit)), *writes])
         if self.next_number() != lowest:
             raise RuntimeError(f"another writer changed {self.path} in the meantime")

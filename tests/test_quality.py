@@ -93,7 +93,7 @@ def test_without_rules_every_row_passes(spark, tmp_path):
 
 def test_the_quality_job_leaves_report_listing_and_cleaned_copy(spark, warehouse, odd_dir):
     payslips, files = read_table(spark, odd_dir, "payslips"), list_files(spark, table_path(odd_dir, "payslips"))
-    report = reports.check_delivery(warehouse, "payslips", payslips, files).first()
+    report = reports.check_rows(warehouse, "payslips", payslips, files).first()
     listing = warehouse.report("payslips").read_log("files").first()
     assert listing.size_bytes > 0 and listing.last_modified and "parquet" in listing.content_type
     cleaned = warehouse.cleaned("payslips").read().collect()
