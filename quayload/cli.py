@@ -58,7 +58,7 @@ def _check(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
     source = delivery.Delivery(arguments.feed, arguments.path, arguments.format)
     report = delivery.check_delivery(warehouse, source, _feed_options(arguments))
     report.show(SHOWN_ROWS, truncate=False)
-    return report.where("failed")
+    return report.where("failed OR faulty_records > 0")
 
 
 def _feed_options(arguments: argparse.Namespace) -> FeedOptions:

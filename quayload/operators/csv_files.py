@@ -20,6 +20,7 @@ from quayload.functions.text import MISSING_VALUE_TOKENS, cleanse, decode_utf8,
 from quayload.functions.values import once
 from quayload.operators.inference import inferred_type, type_evidence
 from quayload.operators.skew import attach
+from quayload.session import materialize
 
 SAMPLE_RECORDS = 100
 
@@ -64,7 +65,7 @@ def cells(rows: DataFrame) -> DataFrame:
 
 def scan(records: DataFrame, missing_tokens: Collection[str] = MISSING_VALUE_TOKENS) -> tuple[DataFrame, DataFrame]:
     """Every field of the counted records under its header text, and all other data records with the ``reason``."""
-    layouts = headers(records).select("file_id", F.transform("header", strip_byte_order_mark).alias("header"))
+    layouts = materialize(headers(records).drop("width").withColumn("header", F.transform("header", strip_byte_order_mark)))
     paired = with_fields(attach(records.where(~is_header()), layouts, ["file_id"], "left"))
     reason = (
         F.when(F.col("header").isNull(), "no_header")
@@ -107,7 +108,7 @@ def column_names(records: DataFrame) -> DataFrame:
     """Per header field its ``header_text`` and a snake_case ``column_name`` that is unique within the file."""
     named = headers(records).withColumn("names", safe_names(F.col("header")))
     return _numbered(named, "header", "header_text").select(
-        "file_id", "column_no", "header_text", F.element_at("names", F.col("column_no")).alias("column_name")
+        *FILE_COLUMN, "header_text", F.element_at("names", F.col("column_no")).alias("column_name")
     )
 
 
@@ -126,7 +127,7 @@ def sample_inference_misses(records: DataFrame, count: int = SAMPLE_RECORDS) ->
     data = records.where(~is_header())
     longer_files = data.groupBy("file_id").count().where(F.col("count") > count)
     layouts = headers(records).join(longer_files, "file_id").select("file_id", F.col("width").alias("header_width"))
-    counted = with_fields(attach(data, layouts, ["file_id"])).where(F.col("width") == F.col("header_width"))
+    counted = with_fields(attach(data, materialize(layouts), ["file_id"])).where(F.col("width") == F.col("header_width"))
     counted = counted.select(*FILE, "record_no", "fields")
     sampled = _column_types(_first_per_group(counted, ["file_id"], count)).withColumnRenamed("data_type", "sample_type")
     whole = _column_types(counted).withColumnRenamed("data_type", "full_type")

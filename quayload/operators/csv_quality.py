@@ -19,6 +19,7 @@ from quayload.operators.keys import is_candidate_key
 from quayload.operators.profile import NUMERIC_SUMMARY, count_values, describe_values
 from quayload.operators.quality import has_too_many_missing
 from quayload.operators.skew import attach
+from quayload.session import materialize
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -66,8 +67,17 @@ def key_columns(distinct: DataFrame) -> DataFrame:
     return count_values(_value_counts(distinct), FILE_COLUMN).withColumn("is_key", is_candidate_key())
 
 
-def cleaning_summary(records: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Per file ``cleaned_rows``, ``duplicates_removed`` and the positions of its ``potential_keys``, comma-separated."""
+def clean_files(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Drop each readable file's repeated rows. Returns the cleaned files, as a table of records, and a summary.
+
+    The summary has per file ``cleaned_rows``, ``duplicates_removed`` and the positions of its ``potential_keys``.
+    """
+    layouts, distinct = materialize(headers(records)), materialize(distinct_records(records))
+    header_rows = layouts.select("file_id", F.lit(0).cast("bigint").alias("record_no"), F.col("header").alias("fields"))
+    counted = attach(distinct, layouts.select(*FILE), FILE).select(*header_rows.columns)
+    payload = render_record(F.col("fields")).cast("binary")
+    copies = header_rows.union(counted).select("file_id", "record_no", payload.alias("payload"))
+
     key_positions = F.sort_array(F.collect_list(F.when(F.col("is_key"), F.col("column_no"))))
     files = key_columns(distinct).groupBy(*FILE).agg(
         F.max("cleaned_rows").alias("cleaned_rows"),
@@ -75,16 +85,7 @@ def cleaning_summary(records: DataFrame, distinct: DataFrame) -> DataFrame:
         F.array_join(key_positions.cast("array<string>"), ",").alias("potential_keys"),
     )
     no_records = {"cleaned_rows": 0, "duplicates_removed": 0, "potential_keys": ""}
-    return headers(records).join(files, FILE, "left").drop("width", "header").fillna(no_records)
-
-
-def cleaned_copies(records: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The readable files again as a table of records, each with its header and its ``distinct_records`` only."""
-    layouts = headers(records)
-    header_rows = layouts.select("file_id", F.lit(0).cast("bigint").alias("record_no"), F.col("header").alias("fields"))
-    counted = attach(distinct, layouts.select(*FILE), FILE).select(*header_rows.columns)
-    payload = render_record(F.col("fields")).cast("binary")
-    return header_rows.union(counted).select("file_id", "record_no", payload.alias("payload"))
+    return copies, layouts.join(files, FILE, "left").drop("width", "header").fillna(no_records)
 
 
 def _value_counts(rows: DataFrame) -> DataFrame:

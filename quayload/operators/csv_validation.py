@@ -24,7 +24,7 @@ def load_errors(files: DataFrame, records: DataFrame, catalog: DataFrame) -> Dat
     """
     declared = _declared_columns(catalog)
     tables = files.join(declared, "table_name", "left_semi").select("file_id", "table_name")
-    rows = with_fields(attach(records.where(~is_header()), tables, ["file_id"]).join(declared, "table_name"))
+    rows = with_fields(attach(attach(records.where(~is_header()), tables, ["file_id"]), declared, ["table_name"]))
 
     def value_of(declaration: Column) -> Column:
         return F.get("fields", declaration["column_no"] - 1)

@@ -1,0 +1,93 @@
+"""Judging CSV files by the other files of their feed.
+
+``files`` is a landing zone's listing with a ``table_name``. See ``csv_files`` for which records count.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quayload.operators import csv_files, csv_quality
+from quayload.operators.arrivals import UPLOAD_ORDER
+from quayload.operators.csv_files import FILE_COLUMN
+from quayload.operators.inference import combined_evidence, inferred_type, type_evidence
+from quayload.operators.quality import NOT_NULL, UNIQUE, has_too_many_missing
+from quayload.operators.skew import attach
+from quayload.session import materialize
+
+# A rule is a feed's custom if it holds in this share of its files with records, of which there are at least so many.
+CUSTOM_SHARE = 0.8
+MIN_FILES_FOR_CUSTOM = 3
+
+
+def explain_files(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Per readable file a written ``report`` of its size, keys and faults, and whether it ``passed``.
+
+    Besides the automatic checks, a file is held to the not-null and uniqueness rules that are its feed's custom.
+    """
+    counts = csv_quality.key_columns(csv_quality.distinct_records(records))
+    named = csv_files.column_names(records).join(files.select("file_id", "table_name"), "file_id")
+    columns = materialize(named.join(counts, FILE_COLUMN, "left"))
+
+    holds = {NOT_NULL: F.col("missing_count") == 0, UNIQUE: F.col("is_key")}
+    customs = columns.groupBy("table_name", "column_name").agg(*[_is_custom(holds[rule]).alias(rule) for rule in holds])
+    repeats = F.col("distinct_count") + F.least("missing_count", F.lit(1)) < F.col("cleaned_rows")
+    column_faults = {
+        "Missing values where the feed has none": F.col(NOT_NULL) & ~holds[NOT_NULL],
+        "Repeated values where the feed has none": F.col(UNIQUE) & repeats,
+        "Constant": F.col("distinct_count") == 1,
+        "Too many missing values": has_too_many_missing(),
+    }
+    findings = attach(columns, customs, ["table_name", "column_name"]).groupBy("file_id").agg(
+        F.count("*").alias("column_count"),
+        F.coalesce(F.max("row_count"), F.lit(0)).alias("row_count"),
+        F.max(F.col("row_count") - F.col("cleaned_rows")).alias("repeated"),
+        _sentence("Candidate keys", F.col("is_key")).alias("keys"),
+        F.array(*[_sentence(label, applies) for label, applies in column_faults.items()]).alias("column_faults"),
+    )
+
+    sizes = records.where(~csv_files.is_header()).groupBy("file_id").agg(F.count("*").alias("record_count"))
+    record_faults = {"Unreadable records": F.col("record_count") - F.col("row_count"), "Repeated rows": F.col("repeated")}
+    counted = [F.when(count > 0, F.format_string(f"{label}: %d.", count)) for label, count in record_faults.items()]
+    faults = F.array_compact(F.concat(F.array(*counted), "column_faults"))
+    shape = F.format_string("%s has %d bytes, %d rows and %d columns.", "object_key", "size_bytes", "row_count", "column_count")
+    return findings.join(files, "file_id").join(sizes, "file_id", "left").select(
+        "file_id", "table_name", (F.size(faults) == 0).alias("passed"), F.concat_ws(" ", shape, "keys", faults).alias("report")
+    )
+
+
+def first_file_misfits(files: DataFrame, records: DataFrame) -> DataFrame:
+    """The columns whose type, if frozen from their feed's first readable file, some later file would not fit.
+
+    One row per column and ``needed_type``, the narrowest that takes both the first file and the later one, with the
+    number of such files and the first of them. Only files as wide as the first are compared, by position.
+    """
+    evidence = type_evidence(csv_files.cells(csv_files.data_records(records)), FILE_COLUMN)
+    measures = [name for name in evidence.columns if name not in FILE_COLUMN]
+    listed = csv_files.header_columns(records).join(files.select("table_name", *UPLOAD_ORDER), "file_id")
+    columns = materialize(listed.join(evidence, FILE_COLUMN, "left").drop("header_text"))
+
+    position = ["table_name", "width", "column_no"]
+    first_files = columns.groupBy("table_name").agg(F.min(F.struct(*UPLOAD_ORDER))["file_id"].alias("file_id"))
+    frozen = attach(columns, first_files, ["table_name", "file_id"]).select(
+        *position, inferred_type().alias("frozen_type"), F.struct(*measures).alias("_first")
+    )
+    return (
+        attach(columns, frozen.where(F.col("frozen_type") != "string"), position)
+        .withColumns(combined_evidence(F.col("_first")))
+        .withColumn("needed_type", inferred_type())
+        .where(F.col("needed_type") != F.col("frozen_type"))
+        .groupBy("table_name", "column_no", "frozen_type", "needed_type")
+        .agg(F.count("*").alias("file_count"), F.min(F.struct(*UPLOAD_ORDER))["file_id"].alias("first_misfit_id"))
+    )
+
+
+def _is_custom(holds: Column) -> Column:
+    return (F.count(holds) >= MIN_FILES_FOR_CUSTOM) & (F.avg(holds.cast("int")) >= CUSTOM_SHARE)
+
+
+def _sentence(label: str, applies: Column) -> Column:
+    """An aggregate over one file's columns: the label and the names of those that it applies to, or null if none."""
+    named = F.sort_array(F.collect_list(F.when(applies, F.struct("column_no", "column_name"))))["column_name"]
+    return F.when(F.size(named) > 0, F.format_string(f"{label}: %s.", F.array_join(named, ", ")))

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayload.functions.literals import moment
 from quayload.functions.values import all_present
-from quayload.operators.skew import SLICE, KeyOrder, join_null_safe, lookup
+from quayload.operators.skew import SLICE, KeyOrder, attach, join_null_safe
+from quayload.session import materialize
 
 END_OF_TIME = "9999-12-31 23:59:59"
 
@@ -133,19 +135,19 @@ def current_rows(target: DataFrame, history: HistoryColumns = DEFAULT_HISTORY) -
 
 def expire(target: DataFrame, staged: DataFrame, spec: HistorySpec, as_of: Column) -> DataFrame:
     """The first half of ``upsert``: the target with the versions closed that the batch changes."""
-    return _close(target, _single_load(staged, spec, as_of), spec)
+    return _merge(target, _changes_of_one_load(staged, spec, as_of), spec).kept
 
 
 def insert(target: DataFrame, staged: DataFrame, spec: HistorySpec, as_of: Column) -> DataFrame:
     """The second half of ``upsert``: the target with the batch's new versions added."""
-    return target.unionByName(_open(target, _single_load(staged, spec, as_of), spec))
+    return target.union(_merge(target, _changes_of_one_load(staged, spec, as_of), spec).added)
 
 
 def upsert(target: DataFrame, staged: DataFrame, spec: HistorySpec, as_of: Column) -> DataFrame:
     """The target after merging one batch at ``as_of``. Merging the same batch again changes nothing."""
     target = add_history_columns(target, as_of, spec.history)
-    changes = _single_load(staged, spec, as_of)
-    return _close(target, changes, spec).unionByName(_open(target, changes, spec))
+    kept, added = _merge(target, _changes_of_one_load(staged, spec, as_of), spec)
+    return kept.union(added)
 
 
 def upsert_loads(
@@ -156,8 +158,13 @@ def upsert_loads(
     The ``load_order`` columns of ``staged`` tell its batches apart and order them; ``as_of`` is an expression over
     those columns that gives each batch's load time.
     """
-    changes = changes_in_order(staged, spec, load_order, as_of)
-    return _close(target, changes, spec).unionByName(_open(target, changes, spec))
+    kept, added = _merge(target, changes_in_order(staged, spec, load_order, as_of), spec)
+    return kept.union(added)
+
+
+def first_versions(staged: DataFrame, spec: HistorySpec, as_of: Column) -> DataFrame:
+    """``upsert`` into an empty target."""
+    return winners(staged, spec).withColumns(spec.history.values(as_of))
 
 
 def build_history(staged: DataFrame, spec: HistorySpec, load_order: Sequence[str], as_of: Column) -> DataFrame:
@@ -193,7 +200,14 @@ def changes_in_order(rows: DataFrame, spec: HistorySpec, order: Sequence[str], s
     return timeline.with_next(changes, "_until", F.col("_from")).drop("_before", SLICE)
 
 
-def _single_load(staged: DataFrame, spec: HistorySpec, as_of: Column) -> DataFrame:
+class _Merged(NamedTuple):
+    """The target's own rows, some of them closed now, and the new versions."""
+
+    kept: DataFrame
+    added: DataFrame
+
+
+def _changes_of_one_load(staged: DataFrame, spec: HistorySpec, as_of: Column) -> DataFrame:
     bounds = {"_is_first": F.lit(True), "_from": as_of, "_until": F.lit(None).cast("timestamp_ntz")}
     return winners(staged, spec).withColumns(bounds)
 
@@ -202,21 +216,22 @@ def _as_versions(changes: DataFrame, spec: HistorySpec) -> DataFrame:
     return changes.withColumns(spec.history.values(F.col("_from"), F.col("_until")))
 
 
-def _close(target: DataFrame, changes: DataFrame, spec: HistorySpec) -> DataFrame:
-    """A current version ends at its key's first change if it differs from it, and otherwise at the second."""
-    history = spec.history
+def _merge(target: DataFrame, changes: DataFrame, spec: HistorySpec) -> _Merged:
+    """Only a key's first change meets the target. If those are few, no row of the target is shuffled.
+
+    A current version that differs from the first change ends there. One that equals it stands in for it, and so ends
+    at the second.
+    """
+    history, changes = spec.history, materialize(changes)
     can_close = F.col(history.is_current).eqNullSafe(True) & spec.has_key
-    first_changes = changes.where("_is_first").select(*spec.keys, spec.attributes.alias("_staged"), "_from", "_until")
-    closed_at = F.when(F.col("_staged") == spec.attributes, F.col("_until")).otherwise(F.col("_from"))
-    current = lookup(target.where(can_close), first_changes, spec.keys, "left").withColumns(
-        {history.valid_to: F.coalesce(closed_at, history.valid_to), history.is_current: closed_at.isNull()}
-    )
-    return target.where(~can_close).unionByName(current.select(*target.columns))
+    firsts = changes.where("_is_first").select(*spec.keys, spec.attributes.alias("_staged"), "_from", "_until")
+    current = attach(target.where(can_close), firsts, spec.keys, "left")
 
+    is_confirmed = F.col("_staged") == spec.attributes
+    closed_at = F.when(is_confirmed, F.col("_until")).otherwise(F.col("_from"))
+    ends = {history.valid_to: F.coalesce(closed_at, history.valid_to), history.is_current: closed_at.isNull()}
+    kept = target.where(~can_close).union(current.withColumns(ends).select(*target.columns))
 
-def _open(target: DataFrame, changes: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Every change becomes a version, except a first change that the target already holds as current."""
-    identity = [*spec.keys, *spec.tracked]
-    held = current_rows(target, spec.history).select(*identity).distinct().withColumn("_is_first", F.lit(True))
-    new = join_null_safe(changes, held, [*identity, "_is_first"], "left_anti")
-    return _as_versions(new, spec).select(*target.columns)
+    confirmed_keys = current.where(is_confirmed).select(*spec.keys).distinct().withColumn("_is_first", F.lit(True))
+    added = changes.join(confirmed_keys, [*spec.keys, "_is_first"], "left_anti")
+    return _Merged(kept, _as_versions(added, spec).select(*target.columns))

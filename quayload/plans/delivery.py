@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from quayload.definitions import TableDefinition
 from quayload.functions.literals import moment
 from quayload.operators import csv_files
-from quayload.operators.duplicates import COPIES
-from quayload.plans import first_load, loading, reports
+from quayload.plans import first_load, loading
 from quayload.plans.first_load import NO_OPTIONS, FeedOptions
 from quayload.plans.loading import Tolerance
 from quayload.plans.tables import table_names
@@ -89,13 +88,14 @@ def load_delivery(
 
 
 def check_delivery(warehouse: Warehouse, delivery: Delivery, options: FeedOptions = NO_OPTIONS) -> DataFrame:
-    """Write the quality report and the cleaned copy of a delivery's readable records, and load nothing."""
+    """Write a delivery's report and cleaned copy, and load nothing. Returns the report, and its ``faulty_records``."""
     name = table_names(warehouse, [delivery.feed])[delivery.feed]
     files = delivery.list_files(warehouse.spark)
     raw = delivery.read_raw(files, load_id=0)
     layout = _draft_definition(name, delivery, raw, options)
     with cached(_distinct_records(raw, delivery, layout, Tolerance.NONE)) as records:
-        return reports.write_findings(warehouse, name, loading.sound_rows(records, COPIES), files, options.rules)
+        report = first_load.report_on(warehouse, name, records, files, options.rules)
+        return report.withColumn("faulty_records", F.lit(records.where(F.col("error").isNotNull()).count()))
 
 
 def _draft_definition(name: str, delivery: Delivery, raw: DataFrame, options: FeedOptions) -> TableDefinition:

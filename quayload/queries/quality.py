@@ -8,13 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayload.operators import csv_quality, duplicates, keys, quality
+from quayload.operators import arrivals, csv_quality, duplicates, feed_review, keys, quality
 from quayload.operators.profile import NUMERIC_SUMMARY
 from quayload.plans import reports
 from quayload.queries.employees import EMPLOYEE_COLUMNS
-from quayload.session import materialize, new_work_folder, one_row
+from quayload.session import new_work_folder, one_row
 from quayload.sources.landing import list_files
-from quayload.sources.tables import read_table, table_path
+from quayload.sources.tables import read_table, read_tables, table_path
 from quayload.sources.warehouse import Warehouse
 
 RULED_TABLES = ("payslips", "staff_sheet", "employee_feed", "employee_staging")
@@ -82,12 +82,17 @@ def check_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_quality.check_files(read_table(spark, data_dir, "csv_records"))
 
 
+def explain_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A written report on every CSV file: its shape, its candidate keys, and where it fails checks or its feed's custom."""
+    files, records = read_tables(spark, data_dir, "landing_files", "csv_records")
+    return feed_review.explain_files(arrivals.with_table_and_format(files), records)
+
+
 def clean_and_detect_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of every CSV file without its repeated rows, and tell which of its columns could be its key."""
-    records = read_table(spark, data_dir, "csv_records")
-    distinct = materialize(csv_quality.distinct_records(records))
-    Warehouse.scratch(spark).cleaned_records().replace(csv_quality.cleaned_copies(records, distinct))
-    return csv_quality.cleaning_summary(records, distinct)
+    copies, summary = csv_quality.clean_files(read_table(spark, data_dir, "csv_records"))
+    Warehouse.scratch(spark).cleaned_records().replace(copies)
+    return summary
 
 
 def suggest_rules(spark: SparkSession, data_dir: str) -> DataFrame:

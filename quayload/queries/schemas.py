@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayload.operators import arrivals, csv_files, csv_validation, inference, learned_types
+from quayload.operators import arrivals, csv_files, csv_validation, feed_review, inference, learned_types
 from quayload.plans import tables
 from quayload.session import materialize, new_work_folder
 from quayload.sources.stored import StoredTable
@@ -22,7 +22,7 @@ _log = logging.getLogger(__name__)
 
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw header fields of all CSV files, each with a snake_case name that is unique in its file."""
-    return csv_files.column_names(read_table(spark, data_dir, "csv_records"))
+    return csv_files.column_names(read_table(spark, data_dir, "csv_records")).drop("width")
 
 
 def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,12 @@ def sample_inference_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.sample_inference_misses(read_table(spark, data_dir, "csv_records"))
 
 
+def first_file_misfits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns whose type, frozen from their feed's first CSV file, would refuse later files, and what those need."""
+    files, records, _ = _files_records_and_catalog(spark, data_dir)
+    return feed_review.first_file_misfits(files, records)
+
+
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where CSV headers depart from their table's declared columns, before a load by position misplaces values."""
     return csv_validation.schema_drift(*_files_records_and_catalog(spark, data_dir))

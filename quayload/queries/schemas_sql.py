@@ -44,6 +44,22 @@ sampled AS (SELECT file_id, column_no, {INFERRED_TYPE} AS sample_type FROM first
 whole AS (SELECT file_id, column_no, {INFERRED_TYPE} AS full_type FROM cells GROUP BY file_id, column_no)
 SELECT * FROM sampled JOIN whole USING (file_id, column_no) WHERE sample_type <> full_type"""
 
+FIRST_FILE_MISFITS = f"""
+WITH {CSV}, {_FEEDS},
+pairs AS (
+    SELECT table_name, file_id, last_modified, first_value(file_id) OVER feed AS first_id
+    FROM feeds JOIN headers USING (file_id) WINDOW feed AS (PARTITION BY table_name ORDER BY last_modified, file_id)
+    QUALIFY len(header) = first_value(len(header)) OVER feed),
+pooled AS (
+    SELECT pairs.*, column_no, value FROM pairs JOIN cells USING (file_id)
+    UNION ALL SELECT pairs.*, column_no, value FROM pairs JOIN cells ON cells.file_id = first_id),
+needs AS (
+    SELECT table_name, file_id, last_modified, first_id, column_no, {INFERRED_TYPE} AS needed_type FROM pooled GROUP BY ALL)
+SELECT later.table_name, later.column_no, frozen.needed_type AS frozen_type, later.needed_type, count(*) AS file_count,
+    first(later.file_id ORDER BY later.last_modified, later.file_id) AS first_misfit_id
+FROM needs later JOIN needs frozen ON frozen.file_id = later.first_id AND frozen.column_no = later.column_no
+WHERE frozen.needed_type NOT IN ('string', later.needed_type) GROUP BY ALL"""
+
 _LOOSE_NAME = r"regexp_replace(lower(regexp_replace(@, '[^A-Za-z0-9]', '', 'g')), '^(\d)', 'c\1')"
 SCHEMA_DRIFT = f"""
 WITH {CSV}, {_FEEDS},

@@ -90,6 +90,11 @@ class StoredTable:
         """Where the files of one write, or of all writes, are."""
         return f"{self.path}/{part}" + (f"/{COMMIT}={commit.name}" if commit else "")
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that the present content does not need. Their owner may expire them once readers have moved on."""
+        live = set(self.live_commits())
+        return [self.folder(commit) for commit in self.commits() if commit not in live]
+
     def read(self) -> DataFrame:
         """The present content. Later writes don't change the returned frame."""
         return self._read(self.live_commits()).drop(COMMIT)
@@ -161,6 +166,11 @@ class HistoryTable(StoredTable):
         """The current versions, without touching the files of the closed ones."""
         return self._read(self.commits()[-1:]).where(F.col(STATE) == "current").drop(COMMIT, STATE)
 
+    def superseded_folders(self) -> list[str]:
+        """See ``StoredTable``. Only the last write's current versions are needed."""
+        earlier = [f"{self.folder(commit)}/{STATE}=current" for commit in self.live_commits()[:-1]]
+        return super().superseded_folders() + earlier
+
     @staticmethod
     def visible_rows(commits: Sequence[Commit]) -> str:
         """An SQL condition on the partition columns that picks the content made up by the given live commits."""

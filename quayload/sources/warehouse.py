@@ -71,7 +71,7 @@ class Warehouse:
         return StoredTable(self.spark, f"{self.cleaned_root or self.root + '/tmp'}/landed_csv")
 
     def report(self, table: str) -> StoredTable:
-        """The quality report on the table's last checked delivery, with the log 'files'."""
+        """The quality report on the table's last checked delivery."""
         return StoredTable(self.spark, f"{self.root}/reports/{table}")
 
     def ledger(self) -> StoredTable:

@@ -7,14 +7,14 @@ import random
 
 import pytest
 
-from quayload.operators import csv_quality, keys, quality
+from quayload.operators import arrivals, csv_quality, feed_review, keys, quality
 from quayload.operators.duplicates import as_comparable, count_copies
 from quayload.operators.quality import Rule
 from quayload.plans import reports
 from quayload.queries import quality as quality_jobs
 from quayload.queries.common_sql import without_nan
 from quayload.sources.landing import list_files
-from quayload.sources.tables import read_table, table_path
+from quayload.sources.tables import DECLARED_SCHEMAS, read_table, table_path
 from tests.helpers import assert_rows, duckdb_over
 
 # The addresses are made up.
@@ -102,14 +102,43 @@ def test_the_quality_job_leaves_report_listing_and_cleaned_copy(spark, warehouse
 
 
 def test_cleaned_copies_of_files_need_no_more_cleaning(spark, odd_dir):
-    records = read_table(spark, odd_dir, "csv_records")
-    first = csv_quality.cleaning_summary(records, csv_quality.distinct_records(records))
-    copies = csv_quality.cleaned_copies(records, csv_quality.distinct_records(records))
-    second = csv_quality.cleaning_summary(copies, csv_quality.distinct_records(copies))
+    copies, first = csv_quality.clean_files(read_table(spark, odd_dir, "csv_records"))
+    _, second = csv_quality.clean_files(copies)
     assert first.where("duplicates_removed > 0").count() > 0
     assert_rows(second, first.selectExpr("file_id", "cleaned_rows", "0", "potential_keys"))
 
 
+def test_written_reports_hold_files_to_the_custom_of_their_feed(spark):
+    contents = [[b"Id,Note", b"1,a", b"2,a", b"3,b"]] * 4 + [[b"Id,Note", b"1,", b"1,a", b"1,a", b'"2'], [b"Id,Note"], [b'"']]
+    records = [(file_id, number, payload) for file_id, file in enumerate(contents) for number, payload in enumerate(file)]
+    files = [(file_id, "main", f"raw/notes.{file_id}.csv", 20, None, None) for file_id in range(len(contents))]
+    explained = feed_review.explain_files(
+        arrivals.with_table_and_format(spark.createDataFrame(files, DECLARED_SCHEMAS["landing_files"])),
+        spark.createDataFrame(records, DECLARED_SCHEMAS["csv_records"]),
+    )
+    faults = (
+        "Unreadable records: 1. Repeated rows: 1. Missing values where the feed has none: note. "
+        "Repeated values where the feed has none: id. Constant: id, note. Too many missing values: note."
+    )
+    assert_rows(
+        explained.where("file_id >= 3").select("passed", "report"),
+        [
+            (True, "raw/notes.3.csv has 20 bytes, 3 rows and 2 columns. Candidate keys: id."),
+            (False, f"raw/notes.4.csv has 20 bytes, 3 rows and 2 columns. {faults}"),
+            (True, "raw/notes.5.csv has 20 bytes, 0 rows and 2 columns."),
+        ],
+    )
+
+
+def test_written_reports_agree_with_the_automatic_checks(spark, data_dir):
+    told = [f"contains(report, '{label}:')" for label in ("Constant", "Too many missing values", "Repeated rows")]
+    checked = quality_jobs.check_files(spark, data_dir).join(read_table(spark, data_dir, "landing_files"), "file_id")
+    assert_rows(
+        quality_jobs.explain_file_quality(spark, data_dir).selectExpr("file_id", *told),
+        checked.selectExpr("file_id", "constant_columns > 0", "sparse_columns > 0", "has_duplicate_rows"),
+    )
+
+
 @pytest.mark.parametrize(("seed", "row_count", "trial_rows"), [(1, 25, 1000), (2, 150, 30), (3, 1, 1000)])
 def test_minimal_keys_are_those_found_by_trying_all(spark, seed, row_count, trial_rows):
     pick, names = random.Random(seed), list("abcdefghi")

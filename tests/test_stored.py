@@ -69,6 +69,10 @@ def test_closed_versions_are_never_written_twice(spark, tmp_path):
     assert table.read().count() == 6
     assert [table.read_commit(commit).count() for commit in table.commits()] == [3, 5, 4]
 
+    needed = {row[0] for row in table.read().select(F.input_file_name()).collect()}
+    superseded = table.superseded_folders()
+    assert len(superseded) == 2 and not any(folder in file for folder in superseded for file in needed)
+
 
 def test_a_plain_table_gets_its_history_columns_once(spark, tmp_path):
     table = HistoryTable(spark, str(tmp_path))
