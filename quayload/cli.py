@@ -37,7 +37,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _ingest(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
     spark, layout = warehouse.spark, KeyLayout(landing_prefix=arguments.prefix)
     messages = spark.read.text(arguments.messages).toDF("body") if arguments.messages else None
-    ledger = ingest(warehouse, LandingFolder(spark, arguments.landing, arguments.bucket, layout), messages, layout=layout)
+    zone = LandingFolder(spark, arguments.landing, arguments.bucket, layout)
+    ledger = ingest(warehouse, zone, messages, layout=layout)
     summary = ledger.groupBy("table_name", "status").agg(
         F.count("*").alias("files"), F.sum("records_read").alias("records"), F.min("error").alias("one_of_the_errors")
     )
@@ -49,9 +50,9 @@ def _load(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
     as_of = arguments.as_of or datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%d %H:%M:%S")
     tolerance = Tolerance[arguments.tolerate.upper().replace("-", "_")]
     source = delivery.Delivery(arguments.feed, arguments.path, arguments.format)
-    verdict = delivery.load_delivery(warehouse, source, as_of, _feed_options(arguments), tolerance).verdict
-    verdict.show(truncate=False)
-    return verdict.where(F.col("error").isNotNull())
+    decision = delivery.load_delivery(warehouse, source, as_of, _feed_options(arguments), tolerance).decision
+    decision.show(truncate=False)
+    return decision.where(F.col("error").isNotNull())
 
 
 def _check(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayload.functions.values import translated
+
 _FIELDS = "map<string,variant>"
+_JSON_TYPES = {
+    "BOOLEAN": "boolean",
+    "BIGINT": "bigint",
+    "DECIMAL": "double",
+    "DOUBLE": "double",
+    "STRING": "string",
+    "OBJECT": "struct",
+    "ARRAY": "array",
+}
 
 
 def parse_object(text: Column) -> Column:
@@ -34,16 +45,9 @@ def value_at(fields: Column, name: str, *nested_names: str) -> Column:
 
 def json_type(value: Column) -> Column:
     """One of boolean, bigint (64 bits), double (any other number), string, struct and array; null for JSON null."""
-    # The first two letters tell apart the types that a JSON value can have.
-    initials = {"BO": "boolean", "BI": "bigint", "DE": "double", "DO": "double", "ST": "string", "OB": "struct",
-                "AR": "array"}
-    names = F.create_map(*[F.lit(text) for pair in initials.items() for text in pair])
-    return F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 2))
-
-
-def has_value(value: Column) -> Column:
-    """False for an absent field and for JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+    # A variant's schema goes on after the name, as in DECIMAL(2,1). Its first two letters are enough.
+    by_initials = {schema[:2]: name for schema, name in _JSON_TYPES.items()}
+    return translated(F.substring(F.schema_of_variant(value), 1, 2), by_initials)
 
 
 def as_string(value: Column) -> Column:

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayload.functions.values import translated
+
 FILE_FORMATS = ("csv", "json", "parquet")
 CONTENT_TYPES = {"csv": "text/csv", "json": "application/x-ndjson", "parquet": "application/vnd.apache.parquet"}
 UNKNOWN_CONTENT_TYPE = "unknown"
@@ -59,5 +61,4 @@ def file_format(key: Column) -> Column:
 
 def content_type(key: Column) -> Column:
     """The media type that goes with the key's format, for stores that keep none."""
-    by_format = F.create_map(*[F.lit(text) for pair in CONTENT_TYPES.items() for text in pair])
-    return F.coalesce(F.try_element_at(by_format, file_format(key)), F.lit(UNKNOWN_CONTENT_TYPE))
+    return F.coalesce(translated(file_format(key), CONTENT_TYPES), F.lit(UNKNOWN_CONTENT_TYPE))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,13 @@ from pyspark.sql import types as T
 
 NESTED_TYPES = (T.ArrayType, T.StructType, T.MapType)
 
+# By default Spark's JSON leaves out nulls and cuts times to milliseconds.
+_LOSSLESS_JSON = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def quoted(name: str) -> str:
     """A name as an SQL identifier, whatever characters it holds."""
@@ -54,12 +61,17 @@ def comparable(field: T.StructField) -> Column:
 def as_text(value: Column, data_type: T.DataType) -> Column:
     """Any value as text that a load can read back: nested values as JSON and bytes as Base64."""
     if isinstance(data_type, NESTED_TYPES):
-        return F.to_json(value, {"ignoreNullFields": "false"})
+        return F.to_json(value, _LOSSLESS_JSON)
     if isinstance(data_type, T.BinaryType):
         return F.base64(value)
     return value.cast("string")
 
 
+def translated(value: Column, table: Mapping[str, str]) -> Column:
+    """What a small, fixed table has for the value; null if it has nothing."""
+    return F.try_element_at(F.create_map(*[F.lit(text) for pair in table.items() for text in pair]), value)
+
+
 def all_present(names: Sequence[str]) -> Column:
     """Whether none of the named columns is null."""
     present = F.lit(True)

@@ -19,8 +19,13 @@ OBJECT = ["bucket", "object_key"]
 UPLOAD_ORDER = ["last_modified", "file_id"]
 
 
+def earliest_file_id() -> Column:
+    """An aggregate over uploads: the ``file_id`` of the first in ``UPLOAD_ORDER``."""
+    return F.min(F.struct(*UPLOAD_ORDER))["file_id"]
+
+
 def notices_in(body: Column) -> Column:
-    """The ``(element_no, bucket, object_key)`` of each element of a body's Records that names both; null if unreadable."""
+    """The notices in a body, as ``(element_no, bucket, object_key)``; null unless it is JSON with a Records array."""
 
     def notice(element: Column, index: Column) -> Column:
         return F.struct(
@@ -30,7 +35,8 @@ def notices_in(body: Column) -> Column:
         )
 
     elements = json_text.as_array(json_text.value_at(json_text.parse_object(body), "Records"))
-    return F.filter(F.transform(elements, notice), lambda found: found.bucket.isNotNull() & found.object_key.isNotNull())
+    candidates = F.transform(elements, notice)
+    return F.filter(candidates, lambda found: found["bucket"].isNotNull() & found["object_key"].isNotNull())
 
 
 def explode_notices(messages: DataFrame) -> DataFrame:
@@ -83,7 +89,6 @@ def announced_files(files: DataFrame, messages: DataFrame) -> DataFrame:
 def reconcile(files: DataFrame, messages: DataFrame) -> DataFrame:
     """Per object its numbers of uploads and notices, and the ``finding`` that follows from them."""
     uploads, announcements = F.col("upload_count"), F.col("notice_count")
-    sightings = files.select(*OBJECT, F.lit(True).alias("is_upload")).union(notices(messages).select(*OBJECT, F.lit(False)))
     finding = (
         F.when(uploads == 0, "no_file")
         .when(announcements == 0, "unannounced")
@@ -91,7 +96,9 @@ def reconcile(files: DataFrame, messages: DataFrame) -> DataFrame:
         .otherwise("count_differs")
     )
     return (
-        sightings.groupBy(*OBJECT)
+        files.select(*OBJECT, F.lit(True).alias("is_upload"))
+        .union(notices(messages).select(*OBJECT, F.lit(False)))
+        .groupBy(*OBJECT)
         .agg(F.count_if("is_upload").alias("upload_count"), F.count_if(~F.col("is_upload")).alias("notice_count"))
         .withColumn("finding", finding)
     )

@@ -8,7 +8,6 @@ solved independently.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,8 +37,10 @@ def as_of_join(
         *spec.keys, F.col(at).alias("_at"), F.spark_partition_id().alias("_tie"), F.struct("*").alias("_fact")
     )
 
-    places = [_placed(versions, "_start"), _placed(versions, "_end"), placed_facts]
-    order = KeyOrder.measure(reduce(DataFrame.union, [rows[[*spec.keys, *_PLACE]] for rows in places]), spec.keys, _PLACE)
+    places = placed_facts.select(*spec.keys, *_PLACE)
+    for bound in ("_start", "_end"):
+        places = places.union(versions.select(*spec.keys, *_place_of(bound)))
+    order = KeyOrder.measure(places, spec.keys, _PLACE)
     if order.is_sliced:
         versions = _versions_by_slice(versions.distinct(), order)
         placed_facts = order.locate(placed_facts, SLICE, [F.col(part) for part in _PLACE])
@@ -63,10 +64,6 @@ def _place_of(bound: str) -> list[Column]:
     return [F.col("_version")[bound], -1 - F.pmod(F.hash("_version"), F.lit(1 << 30))]
 
 
-def _placed(versions: DataFrame, bound: str) -> DataFrame:
-    return versions.withColumns(dict(zip(_PLACE, _place_of(bound), strict=True)))
-
-
 def _versions_by_slice(versions: DataFrame, order: KeyOrder) -> DataFrame:
     """Give each slice the versions that start or end in it, and the greatest of those that span it."""
     first, last, index = F.col("_first"), F.col("_last"), F.col("_index")
@@ -84,7 +81,8 @@ def _versions_by_slice(versions: DataFrame, order: KeyOrder) -> DataFrame:
         .groupBy(*order.parts)
         .agg(F.max("_version"), F.lit(False))
     )
-    return at_the_ends.select(*order.parts, "_version", last.eqNullSafe(F.col(SLICE)).alias("_ends_here")).union(spanning)
+    ends_here = last.eqNullSafe(F.col(SLICE))
+    return at_the_ends.select(*order.parts, "_version", ends_here.alias("_ends_here")).union(spanning)
 
 
 def _resumptions(versions: DataFrame, parts: Sequence[str]) -> DataFrame:

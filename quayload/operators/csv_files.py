@@ -65,8 +65,8 @@ def cells(rows: DataFrame) -> DataFrame:
 
 def scan(records: DataFrame, missing_tokens: Collection[str] = MISSING_VALUE_TOKENS) -> tuple[DataFrame, DataFrame]:
     """Every field of the counted records under its header text, and all other data records with the ``reason``."""
-    layouts = materialize(headers(records).drop("width").withColumn("header", F.transform("header", strip_byte_order_mark)))
-    paired = with_fields(attach(records.where(~is_header()), layouts, ["file_id"], "left"))
+    layouts = headers(records).select("file_id", F.transform("header", strip_byte_order_mark).alias("header"))
+    paired = with_fields(attach(records.where(~is_header()), materialize(layouts), ["file_id"], "left"))
     reason = (
         F.when(F.col("header").isNull(), "no_header")
         .when(F.col("fields").isNull(), "malformed")
@@ -96,12 +96,9 @@ def repaired_records(records: DataFrame) -> DataFrame:
         return F.regexp_count(text, F.lit(r"\?"))
 
     invalid = records.where(~F.is_valid_utf8(F.col("payload").cast("string")))
-    return invalid.withColumn("clean_text", decode_utf8(F.col("payload"))).select(
-        "file_id",
-        "record_no",
-        "clean_text",
-        (question_marks(F.col("clean_text")) - question_marks(F.decode("payload", "ISO-8859-1"))).alias("replaced_count"),
-    )
+    repaired = invalid.withColumn("clean_text", decode_utf8(F.col("payload")))
+    replaced = question_marks(F.col("clean_text")) - question_marks(F.decode("payload", "ISO-8859-1"))
+    return repaired.select("file_id", "record_no", "clean_text", replaced.alias("replaced_count"))
 
 
 def column_names(records: DataFrame) -> DataFrame:
@@ -123,12 +120,12 @@ def infer_schemas(records: DataFrame) -> DataFrame:
 
 
 def sample_inference_misses(records: DataFrame, count: int = SAMPLE_RECORDS) -> DataFrame:
-    """The columns whose ``sample_type``, from their file's first ``count`` counted records, is not their ``full_type``."""
+    """The columns whose ``sample_type``, from the first ``count`` counted records, is not their ``full_type``."""
     data = records.where(~is_header())
     longer_files = data.groupBy("file_id").count().where(F.col("count") > count)
     layouts = headers(records).join(longer_files, "file_id").select("file_id", F.col("width").alias("header_width"))
-    counted = with_fields(attach(data, materialize(layouts), ["file_id"])).where(F.col("width") == F.col("header_width"))
-    counted = counted.select(*FILE, "record_no", "fields")
+    split = with_fields(attach(data, materialize(layouts), ["file_id"]))
+    counted = split.where(F.col("width") == F.col("header_width")).select(*FILE, "record_no", "fields")
     sampled = _column_types(_first_per_group(counted, ["file_id"], count)).withColumnRenamed("data_type", "sample_type")
     whole = _column_types(counted).withColumnRenamed("data_type", "full_type")
     both = sampled.join(whole, FILE_COLUMN).select("file_id", "column_no", "sample_type", "full_type")

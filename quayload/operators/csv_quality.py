@@ -59,7 +59,8 @@ def check_files(records: DataFrame) -> DataFrame:
     )
     no_records = {"row_count": 0, "constant_columns": 0, "sparse_columns": 0, "has_duplicate_rows": False}
     passed = (F.col("constant_columns") + F.col("sparse_columns") == 0) & ~F.col("has_duplicate_rows")
-    return headers(records).join(files, FILE, "left").drop("width", "header").fillna(no_records).withColumn("passed", passed)
+    checked = headers(records).join(files, FILE, "left").drop("width", "header").fillna(no_records)
+    return checked.withColumn("passed", passed)
 
 
 def key_columns(distinct: DataFrame) -> DataFrame:

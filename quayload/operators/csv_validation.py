@@ -42,7 +42,7 @@ def load_errors(files: DataFrame, records: DataFrame, catalog: DataFrame) -> Dat
         return F.get(F.transform(offenders, lambda declaration: error(reason, declaration["column_no"])), 0)
 
     no_column = F.lit(None).cast("int")
-    verdict = F.coalesce(
+    decision = F.coalesce(
         F.when(F.col("fields").isNull(), error("malformed", no_column)),
         F.when(F.col("width") != F.size("declared"), error("field_count", no_column)),
         first_error("bad_value", F.filter("declared", is_bad_value)),
@@ -50,7 +50,7 @@ def load_errors(files: DataFrame, records: DataFrame, catalog: DataFrame) -> Dat
     )
     return (
         rows.withColumn("fields", F.transform("fields", cleanse))
-        .withColumn("error", once(verdict))
+        .withColumn("error", once(decision))
         .where(F.col("error").isNotNull())
         .select("file_id", "record_no", "error.*", "payload")
     )

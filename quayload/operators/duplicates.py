@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayload.functions.values import column, comparable
+from quayload.operators.arrivals import earliest_file_id
 from quayload.operators.skew import lookup
 from quayload.session import materialize
 
@@ -73,7 +74,7 @@ def redelivered_files(files: DataFrame, records: DataFrame) -> DataFrame:
     uploads = materialize(contents.join(files.select("file_id", "last_modified"), "file_id"))
     originals = (
         uploads.groupBy("_content")
-        .agg(F.min(F.struct("last_modified", "file_id"))["file_id"].alias("original_file_id"), F.count("*").alias(COPIES))
+        .agg(earliest_file_id().alias("original_file_id"), F.count("*").alias(COPIES))
         .where(F.col(COPIES) > 1)
     )
     copies = lookup(uploads, originals, ["_content"]).where(F.col("file_id") != F.col("original_file_id"))

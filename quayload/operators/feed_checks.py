@@ -1,4 +1,4 @@
-"""Judging CSV files by the other files of their feed.
+"""Comparing CSV files with the other files of their feed.
 
 ``files`` is a landing zone's listing with a ``table_name``. See ``csv_files`` for which records count.
 """
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayload.operators import csv_files, csv_quality
-from quayload.operators.arrivals import UPLOAD_ORDER
+from quayload.operators.arrivals import UPLOAD_ORDER, earliest_file_id
 from quayload.operators.csv_files import FILE_COLUMN
 from quayload.operators.inference import combined_evidence, inferred_type, type_evidence
 from quayload.operators.quality import NOT_NULL, UNIQUE, has_too_many_missing
@@ -26,34 +26,17 @@ def explain_files(files: DataFrame, records: DataFrame) -> DataFrame:
 
     Besides the automatic checks, a file is held to the not-null and uniqueness rules that are its feed's custom.
     """
-    counts = csv_quality.key_columns(csv_quality.distinct_records(records))
-    named = csv_files.column_names(records).join(files.select("file_id", "table_name"), "file_id")
-    columns = materialize(named.join(counts, FILE_COLUMN, "left"))
-
-    holds = {NOT_NULL: F.col("missing_count") == 0, UNIQUE: F.col("is_key")}
-    customs = columns.groupBy("table_name", "column_name").agg(*[_is_custom(holds[rule]).alias(rule) for rule in holds])
-    repeats = F.col("distinct_count") + F.least("missing_count", F.lit(1)) < F.col("cleaned_rows")
-    column_faults = {
-        "Missing values where the feed has none": F.col(NOT_NULL) & ~holds[NOT_NULL],
-        "Repeated values where the feed has none": F.col(UNIQUE) & repeats,
-        "Constant": F.col("distinct_count") == 1,
-        "Too many missing values": has_too_many_missing(),
-    }
-    findings = attach(columns, customs, ["table_name", "column_name"]).groupBy("file_id").agg(
-        F.count("*").alias("column_count"),
-        F.coalesce(F.max("row_count"), F.lit(0)).alias("row_count"),
-        F.max(F.col("row_count") - F.col("cleaned_rows")).alias("repeated"),
-        _sentence("Candidate keys", F.col("is_key")).alias("keys"),
-        F.array(*[_sentence(label, applies) for label, applies in column_faults.items()]).alias("column_faults"),
-    )
-
-    sizes = records.where(~csv_files.is_header()).groupBy("file_id").agg(F.count("*").alias("record_count"))
-    record_faults = {"Unreadable records": F.col("record_count") - F.col("row_count"), "Repeated rows": F.col("repeated")}
+    sizes = records.where(~csv_files.is_header()).groupBy("file_id").agg(F.count("*").alias("records"))
+    record_faults = {"Unreadable records": F.col("records") - F.col("rows"), "Repeated rows": F.col("repeated")}
     counted = [F.when(count > 0, F.format_string(f"{label}: %d.", count)) for label, count in record_faults.items()]
     faults = F.array_compact(F.concat(F.array(*counted), "column_faults"))
-    shape = F.format_string("%s has %d bytes, %d rows and %d columns.", "object_key", "size_bytes", "row_count", "column_count")
-    return findings.join(files, "file_id").join(sizes, "file_id", "left").select(
-        "file_id", "table_name", (F.size(faults) == 0).alias("passed"), F.concat_ws(" ", shape, "keys", faults).alias("report")
+    shape = F.format_string("%s has %d bytes, %d rows and %d columns.", "object_key", "size_bytes", "rows", "columns")
+    report = F.concat_ws(" ", shape, "keys", faults)
+    return (
+        _findings_per_file(files, records)
+        .join(files, "file_id")
+        .join(sizes, "file_id", "left")
+        .select("file_id", "table_name", (F.size(faults) == 0).alias("passed"), report.alias("report"))
     )
 
 
@@ -69,7 +52,7 @@ def first_file_misfits(files: DataFrame, records: DataFrame) -> DataFrame:
     columns = materialize(listed.join(evidence, FILE_COLUMN, "left").drop("header_text"))
 
     position = ["table_name", "width", "column_no"]
-    first_files = columns.groupBy("table_name").agg(F.min(F.struct(*UPLOAD_ORDER))["file_id"].alias("file_id"))
+    first_files = columns.groupBy("table_name").agg(earliest_file_id().alias("file_id"))
     frozen = attach(columns, first_files, ["table_name", "file_id"]).select(
         *position, inferred_type().alias("frozen_type"), F.struct(*measures).alias("_first")
     )
@@ -79,7 +62,32 @@ def first_file_misfits(files: DataFrame, records: DataFrame) -> DataFrame:
         .withColumn("needed_type", inferred_type())
         .where(F.col("needed_type") != F.col("frozen_type"))
         .groupBy("table_name", "column_no", "frozen_type", "needed_type")
-        .agg(F.count("*").alias("file_count"), F.min(F.struct(*UPLOAD_ORDER))["file_id"].alias("first_misfit_id"))
+        .agg(F.count("*").alias("file_count"), earliest_file_id().alias("first_misfit_id"))
+    )
+
+
+def _findings_per_file(files: DataFrame, records: DataFrame) -> DataFrame:
+    counts = csv_quality.key_columns(csv_quality.distinct_records(records))
+    named = csv_files.column_names(records).join(files.select("file_id", "table_name"), "file_id")
+    columns = materialize(named.join(counts, FILE_COLUMN, "left"))
+
+    feed_column = ["table_name", "column_name"]
+    holds = {NOT_NULL: F.col("missing_count") == 0, UNIQUE: F.col("is_key")}
+    customs = columns.groupBy(*feed_column).agg(*[_is_custom(holds[rule]).alias(rule) for rule in holds])
+    repeats = F.col("distinct_count") + F.least("missing_count", F.lit(1)) < F.col("cleaned_rows")
+    faults = {
+        "Missing values where the feed has none": F.col(NOT_NULL) & ~holds[NOT_NULL],
+        "Repeated values where the feed has none": F.col(UNIQUE) & repeats,
+        "Constant": F.col("distinct_count") == 1,
+        "Too many missing values": has_too_many_missing(),
+    }
+    per_file = attach(columns, customs, feed_column).groupBy("file_id")
+    return per_file.agg(
+        F.count("*").alias("columns"),
+        F.coalesce(F.max("row_count"), F.lit(0)).alias("rows"),
+        F.max(F.col("row_count") - F.col("cleaned_rows")).alias("repeated"),
+        _sentence("Candidate keys", F.col("is_key")).alias("keys"),
+        F.array(*[_sentence(label, applies) for label, applies in faults.items()]).alias("column_faults"),
     )
 
 

@@ -1,6 +1,6 @@
 """Flagging arrivals that are unusual for their feed, by what its earlier files were like.
 
-Each measure of a file is compared with its mean and spread over the feed's files of earlier days, so a verdict never
+Each measure of a file is compared with its mean and spread over the feed's files of earlier days, so a decision never
 depends on the future and does not change when more files arrive. The history is summed up per day first, which keeps
 the window over a busy feed at one row per day.
 """
@@ -24,7 +24,7 @@ MIN_EARLIER_FILES = 8
 
 
 class Measure(NamedTuple):
-    """The columns that hold a measure's coordinates, and the least spread assumed, so a steady feed may vary a little."""
+    """A measure's columns, and the least spread assumed for it, so that a steady feed may still vary a little."""
 
     coordinates: tuple[str, ...]
     min_spread: float
@@ -44,7 +44,7 @@ _DAY = ["table_name", "file_format", "day"]
 
 
 def measure_files(files: DataFrame, records: DataFrame) -> DataFrame:
-    """The coordinates of ``MEASURES`` per file. Those of the content are null unless it is CSV with a readable header."""
+    """The coordinates of ``MEASURES`` per file. Those of its content are null unless it is readable CSV."""
     value = F.col("value")
     is_first_field = F.coalesce(F.col("position") == 0, F.lit(True))
     fields = csv_files.with_fields(records.where(~csv_files.is_header())).select(
@@ -74,7 +74,7 @@ def measure_files(files: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def score_files(measured: DataFrame, threshold: float = THRESHOLD, min_earlier: int = MIN_EARLIER_FILES) -> DataFrame:
-    """Per file its ``anomaly_score``, the largest of its deviations, and as ``reasons`` the measures beyond the threshold.
+    """Per file its largest deviation as ``anomaly_score``, and the measures beyond the threshold as ``reasons``.
 
     A feed here is a ``table_name`` and ``file_format``. The score is null while the feed has too few earlier files.
     """

@@ -44,11 +44,12 @@ def aggregate_each_column(
 
     This is a single pass that shuffles only aggregates. Each measure must have the same type for all columns.
     """
-    per_column = [
-        F.struct(F.lit(field.name).alias("column_name"), *[value.alias(name) for name, value in measures(field).items()])
-        for field in rows.schema
-        if field.name not in by
-    ]
+
+    def measured(field: T.StructField) -> Column:
+        values = {"column_name": F.lit(field.name), **measures(field)}
+        return F.struct(*[value.alias(name) for name, value in values.items()])
+
+    per_column = [measured(field) for field in rows.schema if field.name not in by]
     return rows.groupBy(*by).agg(F.array(*per_column).alias("_columns")).select(*by, F.inline("_columns"))
 
 

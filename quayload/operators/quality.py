@@ -36,7 +36,7 @@ class Rule(NamedTuple):
 
 
 def valid_rules(rule_table: DataFrame, tables: Mapping[str, Sequence[str]]) -> dict[str, list[Rule]]:
-    """Per table the distinct rows of ``rule_table`` that name one of its columns and a known rule: two per column at most."""
+    """Per table the distinct rules that name one of its columns and a known rule, so two per column at most."""
     names_a_column = F.lit(False)
     for table, columns in tables.items():
         names_a_column |= (F.col("table_name") == table) & F.col("column_name").isin(list(columns))
@@ -99,7 +99,10 @@ def check_duplicate_rows(rows: DataFrame) -> DataFrame:
 
 
 def count_violations(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
-    """Per rule the ``violations`` among all rows and among the distinct ones. Groups of ``by`` without any may be absent."""
+    """Per rule and group of ``by``, the ``violations`` among all rows and the ``violations_after_dedup``.
+
+    A group that has none may be left out.
+    """
     _require_valid(rules, rows.columns)
     unique = {rule.column_name for rule in rules if rule.rule_name == UNIQUE}
     only_not_null = sorted({rule.column_name for rule in rules} - unique)
@@ -143,7 +146,7 @@ def check_rule_table(rule_table: DataFrame, tables: Mapping[str, DataFrame]) ->
 
 
 def mark_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The distinct rows with ``broken_rules``, an array of the rules that each breaks. All holders of a repeated value do."""
+    """The distinct rows, each with an array of its ``broken_rules``. A repeated value counts against all its rows."""
     _require_valid(rules, rows.columns)
     distinct = materialize(as_comparable(rows).distinct())
     marked, broken = distinct, []

@@ -18,7 +18,7 @@ KEY_HINT_SHARE = 0.9
 
 
 def estimate_distinct(rows: DataFrame) -> DataFrame:
-    """Per column the exact counts, a ``distinct_estimate``, and ``maybe_key``, which is a hint and never a verdict."""
+    """Per column the exact counts, a ``distinct_estimate``, and ``maybe_key``, which is a hint and never a decision."""
     estimates = aggregate_each_column(
         rows, lambda field: {**presence(field), "distinct_estimate": F.hll_sketch_estimate(_distinct_sketch(field))}
     )

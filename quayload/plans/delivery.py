@@ -47,10 +47,10 @@ class Delivery:
 
 
 class Loaded(NamedTuple):
-    """The table that a delivery went to, and one row with the verdict on it; see ``loading.judge``."""
+    """The table that a delivery went to, and one row with the decision on it; see ``loading.decide``."""
 
     table: TableDefinition
-    verdict: DataFrame
+    decision: DataFrame
 
 
 def load_delivery(
@@ -84,7 +84,7 @@ def load_delivery(
             table = table or first_load.onboard(warehouse, layout, records, files, options)
             checked = loading.fault_shared_keys(records, table.keys) if unique_keys and table.keys else records
             loading.load(warehouse, table, load, checked, options.rules)
-    return Loaded(table, loading.past_verdicts(target).where(F.col("load_id") == load_id))
+    return Loaded(table, loading.past_decisions(target).where(F.col("load_id") == load_id))
 
 
 def check_delivery(warehouse: Warehouse, delivery: Delivery, options: FeedOptions = NO_OPTIONS) -> DataFrame:
@@ -105,7 +105,8 @@ def _draft_definition(name: str, delivery: Delivery, raw: DataFrame, options: Fe
         if first is None:
             raise ValueError(f"no file at {delivery.path} has a well-formed header")
         header = first.header
-    return first_load.draft_definition(name, delivery.feed, loading.as_batch(raw, delivery.file_format), header, options)
+    batch = loading.as_batch(raw, delivery.file_format)
+    return first_load.draft_definition(name, delivery.feed, batch, header, options)
 
 
 def _distinct_records(raw: DataFrame, delivery: Delivery, layout: TableDefinition, tolerance: Tolerance) -> DataFrame:

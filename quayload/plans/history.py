@@ -26,7 +26,9 @@ class MergeReport(NamedTuple):
     added_columns: tuple[str, ...]
 
 
-def add_history_columns(table: HistoryTable, as_of: Column, history: HistoryColumns = DEFAULT_HISTORY) -> tuple[str, ...]:
+def add_history_columns(
+    table: HistoryTable, as_of: Column, history: HistoryColumns = DEFAULT_HISTORY
+) -> tuple[str, ...]:
     """Give a stored table the history columns that it lacks, and return their names. Otherwise nothing is written."""
     stored = table.read()
     missing = tuple(name for name in history.names if name not in stored.columns)
@@ -62,6 +64,6 @@ def backfill(table: HistoryTable, rows: DataFrame, spec: HistorySpec, loaded_at:
 
 
 def write_repaired(table: HistoryTable, damaged: DataFrame, spec: HistorySpec) -> None:
-    """Make the repaired form of ``damaged``, which may be ``table.read()``, the table's content. Log the unusable rows."""
+    """Replace the table by the repaired ``damaged``, which may be its own content, and log the unusable rows."""
     repaired, unusable = history_upkeep.repair(damaged, spec)
     table.replace(repaired, **{UNREPAIRABLE_ROWS: unusable})

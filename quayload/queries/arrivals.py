@@ -24,7 +24,7 @@ def parse_file_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each upload's extension and table, and the locations of its raw content, its archive and its table's definition."""
+    """Each upload's extension and table, and where its raw content, archive and table definition are."""
     return arrivals.route_files(read_table(spark, data_dir, "landing_files"))
 
 

@@ -13,7 +13,8 @@ PARSE_FILE_EVENTS = f"WITH {NOTICES} SELECT * FROM notices"
 ROUTE_FILES = rf"""
 WITH parts AS (
     SELECT *, lower(regexp_extract(object_key, '[^/.][^/]*(\.[^./]*)$', 1)) AS extension, {TABLE_NAME} AS table_name,
-        trim(lower(regexp_replace(regexp_replace(table_name, '([a-z])([A-Z])', '\1_\2', 'g'), '[^A-Za-z0-9]+', '_', 'g')), '_')
+        trim(lower(regexp_replace(regexp_replace(table_name, '([a-z])([A-Z])', '\1_\2', 'g'), '[^A-Za-z0-9]+', '_',
+            'g')), '_')
             AS words
     FROM landing_files)
 SELECT file_id, extension, table_name, nullif(regexp_replace(words, '^(\d)', 'c_\1'), '') AS safe_name,
@@ -32,8 +33,10 @@ FROM uploaded FULL JOIN announced USING (bucket, object_key)"""
 
 REDELIVERED_FILES = """
 WITH contents AS (
-    SELECT file_id, list((record_no, payload) ORDER BY record_no) AS content, count(*) FILTER (record_no <> 0) AS record_count
+    SELECT file_id, list((record_no, payload) ORDER BY record_no) AS content,
+        count(*) FILTER (record_no <> 0) AS record_count
     FROM csv_records GROUP BY file_id HAVING record_count > 0)
-SELECT file_id, first_value(file_id) OVER (PARTITION BY content ORDER BY last_modified, file_id) AS original_file_id, record_count
+SELECT file_id, first_value(file_id) OVER (PARTITION BY content ORDER BY last_modified, file_id) AS original_file_id,
+    record_count
 FROM contents JOIN landing_files USING (file_id)
 QUALIFY file_id <> original_file_id"""

@@ -60,7 +60,8 @@ def without_nan(table: str) -> str:
     """A table with null for NaN."""
     if table not in _FLOATING_COLUMNS:
         return table
-    return f"(SELECT * REPLACE ({each('CASE WHEN NOT isnan(@) THEN @ END AS @', _FLOATING_COLUMNS[table])}) FROM {table})"
+    replacements = each("CASE WHEN NOT isnan(@) THEN @ END AS @", _FLOATING_COLUMNS[table])
+    return f"(SELECT * REPLACE ({replacements}) FROM {table})"
 
 
 def cells(rows: str, keep: str = "") -> str:
@@ -131,8 +132,13 @@ INFERRED_TYPE = f"""CASE {NUMERIC_TYPE_CASES}
     WHEN count({timestamp("value")}) = count(value) THEN 'timestamp'
     ELSE 'string' END"""
 
-# The well-formed UTF-8 byte sequences in hexadecimal, with ~ for a continuation byte.
-_UTF8_HEX = "[0-7].|(?:C[2-9A-F]|D.)~|E0[AB].~|E[1-9A-CEF]~~|ED[89].~|F0[9AB].~~|F[1-3]~~~|F48.~~".replace("~", "[89AB].")
+# The well-formed UTF-8 sequences of one to four bytes, in hexadecimal.
+_UTF8_HEX = (
+    "[0-7]."
+    "|(?:C[2-9A-F]|D.)[89AB]."
+    "|(?:E0[AB].|E[1-9A-CEF][89AB].|ED[89].)[89AB]."
+    "|(?:F0[9AB].|F[1-3][89AB].|F48.)[89AB].[89AB]."
+)
 PAYLOAD_TEXT = f"""coalesce(try(decode(payload)), decode(unhex(array_to_string(
     [CASE WHEN length(piece) = 2 AND piece >= '80' THEN '3F' ELSE piece END
      FOR piece IN regexp_extract_all(hex(payload), '{_UTF8_HEX}|..')], ''))))"""
@@ -146,18 +152,22 @@ records AS (
          FOR field IN regexp_extract_all(text || ',', '({_FIELD}),', 1)] END AS fields
     FROM texts),
 headers AS (SELECT file_id, fields AS header FROM records WHERE record_no = 0 AND fields IS NOT NULL),
-header_columns AS (SELECT file_id, generate_subscripts(header, 1)::INT AS column_no, unnest(header) AS header_text FROM headers),
+header_columns AS (
+    SELECT file_id, generate_subscripts(header, 1)::INT AS column_no, unnest(header) AS header_text FROM headers),
 counted AS (
     SELECT file_id, record_no, fields, [{cleansed("field")} FOR field IN fields] AS cleansed
     FROM records JOIN headers USING (file_id) WHERE record_no <> 0 AND len(fields) = len(header)),
-cells AS (SELECT file_id, record_no, generate_subscripts(cleansed, 1)::INT AS column_no, unnest(cleansed) AS value FROM counted),
+cells AS (
+    SELECT file_id, record_no, generate_subscripts(cleansed, 1)::INT AS column_no, unnest(cleansed) AS value
+    FROM counted),
 distinct_cells AS (
     SELECT file_id, generate_subscripts(cleansed, 1)::INT AS column_no, unnest(cleansed) AS value
     FROM (SELECT DISTINCT file_id, cleansed FROM counted))"""
 
 JSON_OBJECTS = """
 objects AS (
-    SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS object
+    SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END
+        AS object
     FROM json_lines)"""
 
 
@@ -174,7 +184,8 @@ def json_bigint(path: str) -> str:
 
 NOTICES = f"""
 bodies AS (
-    SELECT DISTINCT message_id, sent_at, CASE WHEN json_valid(body) THEN json_extract(body, '$.Records[*]') END AS elements
+    SELECT DISTINCT message_id, sent_at,
+        CASE WHEN json_valid(body) THEN json_extract(body, '$.Records[*]') END AS elements
     FROM arrival_messages),
 notices AS (
     SELECT message_id, element_no, sent_at, {json_string("s3.bucket.name", "element")} AS bucket,

@@ -90,7 +90,8 @@ def scd2_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's history of order status and priority, backfilled from one delivery of orders per year."""
-    return with_end_as_text(_backfill_yearly(read_table(spark, data_dir, "orders"), ORDER_STATUS_HISTORY, "o_orderdate"))
+    orders = read_table(spark, data_dir, "orders")
+    return with_end_as_text(_backfill_yearly(orders, ORDER_STATUS_HISTORY, "o_orderdate"))
 
 
 def scd2_composite_key_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +154,8 @@ def _history_and_batch(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def _backfill_yearly(rows: DataFrame, spec: HistorySpec, dated_by: str) -> DataFrame:
     table = HistoryTable(rows.sparkSession, f"{new_work_folder(rows.sparkSession)}/history", spec.history.is_current)
-    history.backfill(table, rows.select(*spec.keys, *spec.tracked, *spec.order_by), spec, _next_new_year(F.col(dated_by)))
+    delivered = rows.select(*spec.keys, *spec.tracked, *spec.order_by)
+    history.backfill(table, delivered, spec, loaded_at=_next_new_year(F.col(dated_by)))
     return table.read()
 
 

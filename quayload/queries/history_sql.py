@@ -25,9 +25,8 @@ def _yearly_changes(table: str, key: str, tracked: str, dated_by: str, precedenc
     return f"(SELECT *, lead(loaded_at) OVER (PARTITION BY {key} ORDER BY loaded_at) AS next_at FROM ({steps}))"
 
 
-LATEST_PER_KEY = winners(
-    "(SELECT *, count(*) OVER (PARTITION BY employee_id) AS staged_rows FROM employee_staging) WHERE employee_id IS NOT NULL"
-)
+_COUNTED = "(SELECT *, count(*) OVER (PARTITION BY employee_id) AS staged_rows FROM employee_staging)"
+LATEST_PER_KEY = winners(f"{_COUNTED} WHERE employee_id IS NOT NULL")
 
 SCD2_UPSERT = f"WITH {_STAGED} {_EXPIRED} UNION ALL {_INSERTED}"
 
@@ -63,35 +62,40 @@ WITH steps AS ({winners("employee_feed WHERE employee_id IS NOT NULL", "employee
 first_seen AS (SELECT min(delivered_at) AS delivered_at FROM steps GROUP BY employee_id),
 versions AS ({changes("SELECT * FROM steps", "employee_id", "delivered_at")}),
 counts AS (
-    SELECT delivered_at, count(*) AS row_count, count(employee_id) AS keyed_rows, count(DISTINCT employee_id) AS key_count,
+    SELECT delivered_at, count(*) AS row_count, count(employee_id) AS keyed_rows,
+        count(DISTINCT employee_id) AS key_count,
         (SELECT count(*) FROM first_seen WHERE delivered_at = feed.delivered_at) AS new_keys,
         (SELECT count(*) FROM first_seen WHERE delivered_at <= feed.delivered_at) AS known_keys,
         (SELECT count(*) FROM versions WHERE delivered_at = feed.delivered_at) AS opened
     FROM employee_feed feed GROUP BY delivered_at)
-SELECT delivered_at, row_count, row_count - keyed_rows AS null_key_rows, keyed_rows - key_count AS superseded_rows, new_keys,
+SELECT delivered_at, row_count, row_count - keyed_rows AS null_key_rows, keyed_rows - key_count AS superseded_rows,
+    new_keys,
     opened - new_keys AS changed_keys, key_count - opened AS unchanged_keys, known_keys - key_count AS absent_keys
 FROM counts"""
 
+_ORDER_FLAGS = "o_orderstatus, o_orderpriority"
 SCD2_ORDER_STATUS_HISTORY = f"""
 SELECT o_custkey, o_orderstatus, o_orderpriority, o_orderdate, o_orderkey, loaded_at AS valid_from,
     {as_text(f"coalesce(next_at, {END})")} AS valid_to, next_at IS NULL AS is_current
-FROM {_yearly_changes("orders", "o_custkey", "o_orderstatus, o_orderpriority", "o_orderdate", "o_orderdate, o_orderkey")}"""
+FROM {_yearly_changes("orders", "o_custkey", _ORDER_FLAGS, "o_orderdate", "o_orderdate, o_orderkey")}"""
 
-_LINE_FLAGS = "l_returnflag, l_linestatus"
+_LINE_KEY, _LINE_FLAGS = "l_orderkey, l_linenumber", "l_returnflag, l_linestatus"
 SCD2_COMPOSITE_KEY_LOAD = f"""
 SELECT l_orderkey, l_linenumber, {_LINE_FLAGS}, l_shipdate, loaded_at AS start_ts,
     coalesce(next_at, TIMESTAMP '2199-12-31 23:59:59') AS end_ts, next_at IS NULL AS is_active
-FROM {_yearly_changes("lineitem", "l_orderkey, l_linenumber", _LINE_FLAGS, "l_shipdate", f"l_shipdate, {_LINE_FLAGS}")}"""
+FROM {_yearly_changes("lineitem", _LINE_KEY, _LINE_FLAGS, "l_shipdate", f"l_shipdate, {_LINE_FLAGS}")}"""
 
 SCD2_SNAPSHOT_AS_OF = f"""
 SELECT {EMPLOYEE}, valid_from FROM employee_history
 WHERE employee_id IS NOT NULL AND valid_from <= TIMESTAMP '2023-07-01' AND valid_to > TIMESTAMP '2023-07-01'
-QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY {greatest_first(f"valid_from, eff_date, {TRACKED}")}) = 1"""
+QUALIFY row_number() OVER (PARTITION BY employee_id
+    ORDER BY {greatest_first(f"valid_from, eff_date, {TRACKED}")}) = 1"""
 
 SCD2_AS_OF_JOIN = f"""
 SELECT payslip_id, fact.employee_id, paid_at, gross_pay, department, salary, valid_from
 FROM (SELECT *, row_number() OVER () AS row_no FROM payslips) fact
-LEFT JOIN employee_history version ON fact.employee_id = version.employee_id AND valid_from <= paid_at AND valid_to > paid_at
+LEFT JOIN employee_history version
+    ON fact.employee_id = version.employee_id AND valid_from <= paid_at AND valid_to > paid_at
 QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY {greatest_first("valid_from, department, salary")}) = 1"""
 
 SCD2_CHANGE_LOG = f"""
@@ -105,7 +109,8 @@ FROM attributes WINDOW earlier AS (PARTITION BY employee_id, attribute_name ORDE
 QUALIFY row_number() OVER earlier > 1 AND old_value IS DISTINCT FROM new_value"""
 
 SCD2_MONTHLY_HEADCOUNT = f"""
-WITH months AS (SELECT unnest(generate_series(TIMESTAMP '2019-01-01', TIMESTAMP '2024-03-01', INTERVAL 1 MONTH)) AS moment),
+WITH months AS (
+    SELECT unnest(generate_series(TIMESTAMP '2019-01-01', TIMESTAMP '2024-03-01', INTERVAL 1 MONTH)) AS moment),
 covering AS (SELECT * FROM months JOIN employee_history ON valid_from <= moment AND valid_to > moment)
 SELECT moment::DATE AS month_start, department, count(*) AS headcount, sum(salary)::DECIMAL(38, 0) AS total_salary
 FROM ({winners("covering WHERE employee_id IS NOT NULL", "employee_id, moment", "valid_from, department, salary")})
@@ -114,14 +119,17 @@ GROUP BY moment, department"""
 SCD2_INTEGRITY_AUDIT = f"""
 WITH chained AS (
     SELECT *, lag(valid_to) OVER (PARTITION BY employee_id, is_dated ORDER BY valid_from, valid_to) AS end_before
-    FROM (SELECT *, {each("@ IS NOT NULL", "valid_from, valid_to, is_current", " AND ")} AS is_dated FROM employee_history))
-SELECT employee_id, count(*) FILTER (NOT is_dated) AS undated_rows, count(*) FILTER (is_dated AND is_current) AS current_rows,
+    FROM (SELECT *, {each("@ IS NOT NULL", "valid_from, valid_to, is_current", " AND ")} AS is_dated
+    FROM employee_history))
+SELECT employee_id, count(*) FILTER (NOT is_dated) AS undated_rows,
+    count(*) FILTER (is_dated AND is_current) AS current_rows,
     count(*) FILTER (is_dated AND is_current <> (valid_to = {END})) AS flag_conflicts,
     count(*) FILTER (is_dated AND valid_to <= valid_from) AS empty_intervals,
     count(*) FILTER (is_dated AND valid_from > end_before) AS gap_count,
     count(*) FILTER (is_dated AND valid_from < end_before) AS overlap_count
 FROM chained GROUP BY employee_id
-HAVING employee_id IS NULL OR current_rows <> 1 OR undated_rows + flag_conflicts + empty_intervals + gap_count + overlap_count > 0"""
+HAVING employee_id IS NULL OR current_rows <> 1
+    OR undated_rows + flag_conflicts + empty_intervals + gap_count + overlap_count > 0"""
 
 SCD2_REPAIR_HISTORY = f"""
 SELECT {EMPLOYEE}, valid_from, {as_text(f"coalesce(lead(valid_from) OVER chain, {END})")} AS valid_to,
@@ -130,7 +138,8 @@ FROM ({changes(winners(_DATED_VERSIONS, "employee_id, valid_from"), "employee_id
 WINDOW chain AS (PARTITION BY employee_id ORDER BY valid_from)"""
 
 _DATED_ROWS = "employee_feed WHERE employee_id IS NOT NULL AND eff_date IS NOT NULL"
+_LAST_PER_DATE = winners(_DATED_ROWS, "employee_id, eff_date", f"delivered_at, {TRACKED}")
 SCD2_EFFECTIVE_HISTORY = f"""
 SELECT employee_id, {TRACKED}, eff_date AS effective_from,
     lead(eff_date) OVER (PARTITION BY employee_id ORDER BY eff_date) AS effective_to
-FROM ({changes(winners(_DATED_ROWS, "employee_id, eff_date", f"delivered_at, {TRACKED}"), "employee_id", "eff_date")})"""
+FROM ({changes(_LAST_PER_DATE, "employee_id", "eff_date")})"""

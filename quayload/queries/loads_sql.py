@@ -1,10 +1,11 @@
 """The results of ``loads`` in DuckDB SQL."""
 
 from quayload.queries import common_sql as sql
-from quayload.queries.common_sql import CSV, EMPLOYEE, END, JSON_OBJECTS, NOTICES, as_text, changes, cleansed, each, winners
+from quayload.queries.common_sql import CSV, EMPLOYEE, END, JSON_OBJECTS, as_text, changes, cleansed, each, winners
 from quayload.queries.history_sql import SAME
 
-_EMPLOYEE_FILES = "(SELECT file_id, last_modified AS loaded_at FROM landing_files WHERE starts_with(object_key, 'raw/employees.'))"
+_EMPLOYEE_FILES = """(
+    SELECT file_id, last_modified AS loaded_at FROM landing_files WHERE starts_with(object_key, 'raw/employees.'))"""
 
 _CSV_ROWS = f"""{CSV},
 delivered AS (
@@ -18,12 +19,15 @@ delivered AS (
 _JSON_VALUE_CONVERTS = f"""(@ IS NULL) = ({cleansed("json_extract_string(object, '$.@')")} IS NULL)"""
 _JSON_ROWS = f"""{JSON_OBJECTS},
 delivered AS (
-    SELECT file_id, loaded_at, {sql.json_bigint("employee_id")} AS employee_id, {cleansed(sql.json_string("name"))} AS name,
+    SELECT file_id, loaded_at, {sql.json_bigint("employee_id")} AS employee_id,
+        {cleansed(sql.json_string("name"))} AS name,
         {cleansed(sql.json_string("department"))} AS department, {sql.json_bigint("salary")} AS salary,
-        {sql.date(cleansed(sql.json_string("eff_date")))} AS eff_date, {each(_JSON_VALUE_CONVERTS, EMPLOYEE, " AND ")} AS is_good
+        {sql.date(cleansed(sql.json_string("eff_date")))} AS eff_date,
+        {each(_JSON_VALUE_CONVERTS, EMPLOYEE, " AND ")} AS is_good
     FROM objects JOIN {_EMPLOYEE_FILES} USING (file_id) WHERE {cleansed("payload")} IS NOT NULL)"""
 
-_OF_GOOD_FILES = "SELECT * FROM delivered QUALIFY bool_and(is_good AND employee_id IS NOT NULL) OVER (PARTITION BY file_id)"
+_OF_GOOD_FILES = """
+SELECT * FROM delivered QUALIFY bool_and(is_good AND employee_id IS NOT NULL) OVER (PARTITION BY file_id)"""
 
 
 def _merged_in_turn(loaded: str) -> str:
@@ -53,7 +57,7 @@ FROM ended"""
 
 
 ANNOUNCED_FILE_MODES_AND_SIZES = f"""
-WITH {NOTICES},
+WITH {sql.NOTICES},
 files AS (
     SELECT file_id, last_modified, {sql.TABLE_NAME} AS table_name, {sql.FILE_FORMAT} AS file_format
     FROM landing_files SEMI JOIN notices USING (bucket, object_key)),
@@ -86,7 +90,7 @@ INCREMENTAL_LOAD_PARQUET = "WITH " + _merged_in_turn(
     f"SELECT {EMPLOYEE}, delivered_at AS loaded_at, 0 AS file_id FROM employee_feed WHERE employee_id IS NOT NULL"
 )
 
-_ACCEPTED_ROWS = "cleaned JOIN verdicts USING (delivered_at) WHERE accepted AND employee_id IS NOT NULL"
+_ACCEPTED_ROWS = "cleaned JOIN decisions USING (delivered_at) WHERE accepted AND employee_id IS NOT NULL"
 GATED_LOAD = f"""
 WITH cleaned AS (SELECT DISTINCT * FROM employee_feed),
 findings AS (
@@ -94,14 +98,16 @@ findings AS (
         count(*) > count(DISTINCT [value]) AS has_repeat
     FROM {sql.cells("(SELECT delivered_at AS delivery, * FROM cleaned)", keep="delivery")} AS held (delivered_at)
     GROUP BY delivered_at, column_name),
-verdicts AS (
+decisions AS (
     SELECT delivered_at, cleaned_rows,
-        count(*) FILTER ((rule_name = 'not_null' AND has_null) OR (rule_name = 'unique' AND has_repeat)) AS failed_rules,
+        count(*) FILTER ((rule_name = 'not_null' AND has_null) OR (rule_name = 'unique' AND has_repeat))
+            AS failed_rules,
         failed_rules = 0 AS accepted
-    FROM findings LEFT JOIN (SELECT DISTINCT * FROM quality_rules WHERE table_name = 'employee_feed') USING (column_name)
+    FROM findings LEFT JOIN (SELECT DISTINCT * FROM quality_rules WHERE table_name = 'employee_feed')
+        USING (column_name)
     GROUP BY delivered_at, cleaned_rows),
 versions AS (
     SELECT delivered_at, row_number() OVER (PARTITION BY employee_id ORDER BY delivered_at) AS version_no
     FROM ({changes(winners(_ACCEPTED_ROWS, "employee_id, delivered_at"), "employee_id", "delivered_at")}))
-SELECT verdicts.*, count(version_no) AS opened_versions, count(*) FILTER (version_no > 1) AS closed_versions
-FROM verdicts LEFT JOIN versions USING (delivered_at) GROUP BY ALL"""
+SELECT decisions.*, count(version_no) AS opened_versions, count(*) FILTER (version_no > 1) AS closed_versions
+FROM decisions LEFT JOIN versions USING (delivered_at) GROUP BY ALL"""

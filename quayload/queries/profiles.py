@@ -49,8 +49,8 @@ def profile_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee column's counts in each delivery, next to those of the delivery before."""
-    profiles = profile.profile_deliveries(read_table(spark, data_dir, "employee_feed"), "delivered_at", EMPLOYEE_COLUMNS)
-    return profiles.select(
+    feed = read_table(spark, data_dir, "employee_feed")
+    return profile.profile_deliveries(feed, "delivered_at", EMPLOYEE_COLUMNS).select(
         "delivered_at",
         "column_name",
         "row_count",

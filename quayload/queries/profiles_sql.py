@@ -9,25 +9,29 @@ MISSING_SHARE = "round_even((count(*) - count(value)) * 1000 / count(*), 0) / 10
 
 def numbers_described(table: str, names: str) -> str:
     """Per numeric column the count and the summary of its finite values."""
-    numbers = each(f"SELECT '@' AS column_name, CASE WHEN isfinite(@::DOUBLE) THEN @::DOUBLE END AS number FROM {table}", names, " UNION ALL ")
-    return f"SELECT column_name, count(number) AS numeric_count, {numeric_summary('number')} FROM ({numbers}) GROUP BY column_name"
+    one_column = f"SELECT '@' AS column_name, CASE WHEN isfinite(@::DOUBLE) THEN @::DOUBLE END AS number FROM {table}"
+    return f"""SELECT column_name, count(number) AS numeric_count, {numeric_summary("number")}
+        FROM ({each(one_column, names, " UNION ALL ")}) GROUP BY column_name"""
 
 
 PROFILE_TABLE = f"""
 WITH counts AS (
-    SELECT column_name, count(*) AS row_count, (count(*) OVER ())::INT AS column_count, {MISSING_SHARE} AS missing_share,
+    SELECT column_name, count(*) AS row_count, (count(*) OVER ())::INT AS column_count,
+        {MISSING_SHARE} AS missing_share,
         count(DISTINCT value) AS distinct_count
     FROM {cells(without_nan("lineitem"))} GROUP BY column_name)
 SELECT * FROM counts LEFT JOIN ({numbers_described("lineitem", _LINE_NUMBERS)}) USING (column_name)"""
 
-PROFILE_SHAPE = "SELECT count(*) AS row_count, (SELECT count(*)::INT FROM (DESCRIBE payslips)) AS column_count FROM payslips"
+PROFILE_SHAPE = """
+SELECT count(*) AS row_count, (SELECT count(*)::INT FROM (DESCRIBE payslips)) AS column_count FROM payslips"""
 
 PROFILE_MISSING = f"""
 SELECT column_name, count(*) AS row_count, count(*) - count(value) AS missing_count, {MISSING_SHARE} AS missing_share
 FROM {cells(without_nan("payslips"))} GROUP BY column_name"""
 
 PROFILE_DISTINCT = f"""
-SELECT column_name, count(DISTINCT value) AS distinct_count FROM {cells(without_nan("payslips"))} GROUP BY column_name"""
+SELECT column_name, count(DISTINCT value) AS distinct_count FROM {cells(without_nan("payslips"))}
+GROUP BY column_name"""
 
 PROFILE_NUMERIC = numbers_described("payslips", sql.PAYSLIP_NUMBERS)
 
@@ -46,7 +50,8 @@ SELECT * FROM counts LEFT JOIN summaries USING (file_id, column_no)"""
 FEED_CELLS = cells(f"(SELECT delivered_at, {EMPLOYEE} FROM employee_feed)", keep="delivered_at")
 
 PROFILE_DELIVERIES = f"""
-SELECT *, lag(missing_share) OVER earlier AS previous_missing_share, lag(distinct_count) OVER earlier AS previous_distinct_count
+SELECT *, lag(missing_share) OVER earlier AS previous_missing_share,
+    lag(distinct_count) OVER earlier AS previous_distinct_count
 FROM (
     SELECT delivered_at, column_name, count(*) AS row_count, count(*) - count(value) AS missing_count,
         count(DISTINCT value) AS distinct_count, missing_count / row_count AS missing_share,

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayload.operators import arrivals, csv_quality, duplicates, feed_review, keys, quality
+from quayload.operators import arrivals, csv_quality, duplicates, feed_checks, keys, quality
 from quayload.operators.profile import NUMERIC_SUMMARY
 from quayload.plans import reports
 from quayload.queries.employees import EMPLOYEE_COLUMNS
@@ -21,7 +21,7 @@ RULED_TABLES = ("payslips", "staff_sheet", "employee_feed", "employee_staging")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole quality job on the payslips delivery. It writes the cleaned copy and the report, and returns the report."""
+    """The whole quality job on the payslips: write their cleaned copy and their report, and return the report."""
     payslips, rules = _payslips_and_rules(spark, data_dir)
     files = list_files(spark, table_path(data_dir, "payslips"))
     return reports.check_rows(Warehouse.scratch(spark), "payslips", payslips, files, rules).select(
@@ -73,7 +73,8 @@ def check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the payslips that break a rule apart from those fit to load, and list each row with each rule it breaks."""
-    _, failing = reports.separate_violations(*_payslips_and_rules(spark, data_dir), f"{new_work_folder(spark)}/payslips")
+    payslips, rules = _payslips_and_rules(spark, data_dir)
+    _, failing = reports.separate_violations(payslips, rules, f"{new_work_folder(spark)}/payslips")
     return failing.select("payslip_id", "employee_id", F.inline("broken_rules"))
 
 
@@ -83,9 +84,9 @@ def check_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A written report on every CSV file: its shape, its candidate keys, and where it fails checks or its feed's custom."""
+    """A written report on every CSV file: its shape, its keys, and where it fails checks or its feed's custom."""
     files, records = read_tables(spark, data_dir, "landing_files", "csv_records")
-    return feed_review.explain_files(arrivals.with_table_and_format(files), records)
+    return feed_checks.explain_files(arrivals.with_table_and_format(files), records)
 
 
 def clean_and_detect_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,5 +139,6 @@ def _payslips_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 def _for_each(
     spark: SparkSession, data_dir: str, names: tuple[str, ...], examine: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    results = [examine(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in names]
-    return reduce(DataFrame.union, results)
+    results = {name: examine(read_table(spark, data_dir, name)) for name in names}
+    named = [result.select(F.lit(name).alias("table_name"), "*") for name, result in results.items()]
+    return reduce(DataFrame.union, named)

@@ -1,5 +1,7 @@
 """The results of ``quality`` in DuckDB SQL."""
 
+from collections.abc import Callable
+
 from quayload.queries.common_sql import CSV, EMPLOYEE, PAYSLIP_NUMBERS, cells, without_nan
 from quayload.queries.profiles_sql import MISSING_SHARE, numbers_described
 
@@ -13,8 +15,9 @@ def _distinct(table: str) -> str:
     return f"(SELECT DISTINCT * FROM {without_nan(table)})"
 
 
-def _cells_of(tables: str, rows=without_nan) -> str:
-    return " UNION ALL ".join(f"SELECT '{table}' AS table_name, * FROM {cells(rows(table))}" for table in tables.split(", "))
+def _cells_of(tables: str, rows: Callable[[str], str] = without_nan) -> str:
+    parts = [f"SELECT '{table}' AS table_name, * FROM {cells(rows(table))}" for table in tables.split(", ")]
+    return " UNION ALL ".join(parts)
 
 
 def _check(table: str, name: str, value: str, passed: str) -> str:
@@ -25,10 +28,12 @@ FROM {cells(without_nan(table))} GROUP BY column_name"""
 
 QUALITY_REPORT = f"""
 WITH counts AS (
-    SELECT column_name, count(*) AS row_count, {MISSING_SHARE} AS missing_share, count(DISTINCT value) AS distinct_count,
+    SELECT column_name, count(*) AS row_count, {MISSING_SHARE} AS missing_share,
+        count(DISTINCT value) AS distinct_count,
         {_IS_SPARSE} AS too_many_missing, {_MISSING} AS missing, {_REPEATS} AS repeats
     FROM {cells(_PAYSLIPS)} GROUP BY column_name),
-rules AS (SELECT column_name, list(rule_name) AS names FROM quality_rules WHERE table_name = 'payslips' GROUP BY column_name),
+rules AS (
+    SELECT column_name, list(rule_name) AS names FROM quality_rules WHERE table_name = 'payslips' GROUP BY column_name),
 cleaned AS (
     SELECT column_name, count(*) AS cleaned_rows, count(DISTINCT value) = count(*) AS is_candidate_key
     FROM {cells(_distinct("payslips"))} GROUP BY column_name)
@@ -58,7 +63,8 @@ _RULED = "payslips, staff_sheet, employee_feed, employee_staging"
 _VIOLATIONS = f"unnest(['not_null', 'unique']) AS rule_name, unnest([{_MISSING}, {_REPEATS}])"
 CHECK_RULES = f"""
 WITH whole AS (
-    SELECT table_name, column_name, {_VIOLATIONS} AS violations FROM ({_cells_of(_RULED)}) GROUP BY table_name, column_name),
+    SELECT table_name, column_name, {_VIOLATIONS} AS violations FROM ({_cells_of(_RULED)})
+    GROUP BY table_name, column_name),
 cleaned AS (
     SELECT table_name, column_name, {_VIOLATIONS} AS violations_after_dedup
     FROM ({_cells_of(_RULED, _distinct)}) GROUP BY table_name, column_name)
@@ -71,7 +77,8 @@ RULE_VIOLATION_ROWS = f"""
 WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM {_distinct("payslips")}),
 held AS (SELECT *, count(*) OVER (PARTITION BY column_name, value) AS holders FROM {cells("numbered", keep="row_no")})
 SELECT payslip_id, employee_id, column_name, rule_name
-FROM (SELECT DISTINCT * FROM quality_rules WHERE table_name = 'payslips') JOIN held USING (column_name) JOIN numbered USING (row_no)
+FROM (SELECT DISTINCT * FROM quality_rules WHERE table_name = 'payslips') JOIN held USING (column_name)
+JOIN numbered USING (row_no)
 WHERE (rule_name = 'not_null' AND value IS NULL) OR (rule_name = 'unique' AND holders > 1)"""
 
 _RECORD_COUNTS = """
@@ -81,7 +88,9 @@ record_counts AS (
 
 CHECK_FILES = f"""
 WITH {CSV}, {_RECORD_COUNTS},
-findings AS (SELECT file_id, count(DISTINCT value) = 1 AS is_constant, {_IS_SPARSE} AS is_sparse FROM cells GROUP BY file_id, column_no)
+findings AS (
+    SELECT file_id, count(DISTINCT value) = 1 AS is_constant, {_IS_SPARSE} AS is_sparse FROM cells
+    GROUP BY file_id, column_no)
 SELECT file_id, row_count, (count(*) FILTER (is_constant))::INT AS constant_columns,
     (count(*) FILTER (is_sparse))::INT AS sparse_columns, row_count > cleaned_rows AS has_duplicate_rows,
     constant_columns = 0 AND sparse_columns = 0 AND NOT has_duplicate_rows AS passed
@@ -113,7 +122,8 @@ FROM lineitem GROUP BY l_orderkey, l_linenumber HAVING row_count > 1 OR problem
 DROP_DUPLICATE_ROWS = "SELECT *, count(*) AS copies FROM employee_feed GROUP BY ALL"
 
 DEDUP_STATS = f"""
-SELECT delivered_at, sum(copies)::BIGINT AS row_count, count(*) AS cleaned_rows, row_count - cleaned_rows AS duplicates_removed,
+SELECT delivered_at, sum(copies)::BIGINT AS row_count, count(*) AS cleaned_rows,
+    row_count - cleaned_rows AS duplicates_removed,
     duplicates_removed > 0 AS has_duplicate_rows, count(*) FILTER (delivered_at > first_seen) AS seen_before
 FROM (
     SELECT delivered_at, count(*) AS copies, min(delivered_at) OVER (PARTITION BY {EMPLOYEE}) AS first_seen

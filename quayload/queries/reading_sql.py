@@ -6,7 +6,8 @@ from quayload.queries.common_sql import CSV, EMPLOYEE, JSON_OBJECTS, PAYLOAD_TEX
 
 SCAN_CSV = f"""
 WITH {CSV},
-fields AS (SELECT file_id, record_no, generate_subscripts(fields, 1)::INT AS column_no, unnest(fields) AS field FROM counted)
+fields AS (
+    SELECT file_id, record_no, generate_subscripts(fields, 1)::INT AS column_no, unnest(fields) AS field FROM counted)
 SELECT file_id, record_no, column_no, regexp_replace(header_text, '^' || chr(65279), '') AS header_text,
     CASE WHEN field NOT IN ({each("'@'", MISSING_VALUE_TOKENS)}) THEN field END AS field_value
 FROM fields JOIN header_columns USING (file_id, column_no)"""
@@ -14,7 +15,8 @@ FROM fields JOIN header_columns USING (file_id, column_no)"""
 SCAN_NDJSON = f"""
 WITH {JSON_OBJECTS}
 SELECT file_id, line_no, object IS NOT NULL AS is_object, {sql.json_bigint("employee_id")} AS employee_id,
-    {sql.json_string("name")} AS name, {sql.json_string("department")} AS department, {sql.json_bigint("salary")} AS salary,
+    {sql.json_string("name")} AS name, {sql.json_string("department")} AS department,
+    {sql.json_bigint("salary")} AS salary,
     {sql.json_string("eff_date")} AS eff_date, {sql.json_string("office.site")} AS office_site,
     CASE WHEN json_type(object, '$.skills') = 'ARRAY' THEN json_array_length(object, '$.skills')::INT END AS skill_count
 FROM objects WHERE {sql.cleansed("payload")} IS NOT NULL"""
@@ -33,7 +35,8 @@ SELECT file_id, record_no, {PAYLOAD_TEXT} AS clean_text,
      - len([byte FOR byte IN regexp_extract_all(hex(payload), '..') IF byte = '3F']))::INT AS replaced_count
 FROM csv_records WHERE try(decode(payload)) IS NULL"""
 
-BLANK_TO_NULL = f"""SELECT {each(f"CASE WHEN {sql.cleansed('@')} IS NOT NULL THEN @ END AS @", STAFF)} FROM staff_sheet"""
+BLANK_TO_NULL = f"""
+SELECT {each(f"CASE WHEN {sql.cleansed('@')} IS NOT NULL THEN @ END AS @", STAFF)} FROM staff_sheet"""
 
 TRIM_BLANKS = f"SELECT {each(sql.trimmed('@') + ' AS @', STAFF)} FROM staff_sheet"
 
@@ -52,13 +55,16 @@ _CONVERSIONS = {
 }
 CAST_TO_SCHEMA = f"""
 SELECT {each("typed_@ AS @", _CONVERSIONS)},
-    concat_ws(',', {each("CASE WHEN texts.@ IS NOT NULL AND typed_@ IS NULL THEN '@' END", _CONVERSIONS)}) AS bad_columns
-FROM (SELECT *, {", ".join(f"{value} AS typed_{name}" for name, value in _CONVERSIONS.items())} FROM ({CLEANSE_BLANKS})) texts"""
+    concat_ws(',', {each("CASE WHEN texts.@ IS NOT NULL AND typed_@ IS NULL THEN '@' END", _CONVERSIONS)})
+        AS bad_columns
+FROM (SELECT *, {", ".join(f"{value} AS typed_{name}" for name, value in _CONVERSIONS.items())}
+FROM ({CLEANSE_BLANKS})) texts"""
 
 _CSV_FIELD = r"""CASE WHEN regexp_matches(@::VARCHAR, '[",\r\n]') THEN '"' || replace(@::VARCHAR, '"', '""') || '"'
     ELSE coalesce(@::VARCHAR, '') END"""
 RENDER_ROWS = f"""
-SELECT *, concat_ws(',', {each(_CSV_FIELD, EMPLOYEE)}) AS csv_text, json_object({each("'@', @", EMPLOYEE)})::VARCHAR AS json_text
+SELECT *, concat_ws(',', {each(_CSV_FIELD, EMPLOYEE)}) AS csv_text,
+    json_object({each("'@', @", EMPLOYEE)})::VARCHAR AS json_text
 FROM employee_staging"""
 
 ROW_FINGERPRINT = f"""

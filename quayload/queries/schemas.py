@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayload.operators import arrivals, csv_files, csv_validation, feed_review, inference, learned_types
+from quayload.operators import arrivals, csv_files, csv_validation, feed_checks, inference, learned_types
 from quayload.plans import tables
 from quayload.session import materialize, new_work_folder
 from quayload.sources.stored import StoredTable
@@ -32,13 +32,13 @@ def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_temporal_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of the staff sheet are dates or timestamps, and how many of their values have each form."""
-    return inference.infer_types(read_table(spark, data_dir, "staff_sheet")).select(
-        "column_name", "value_count", "iso_dates", "dmy_dates", "timed_values", inference.temporal_type().alias("data_type")
-    )
+    evidence = inference.infer_types(read_table(spark, data_dir, "staff_sheet"))
+    counts = ("value_count", "iso_dates", "dmy_dates", "timed_values")
+    return evidence.select("column_name", *counts, inference.temporal_type().alias("data_type"))
 
 
 def infer_numeric_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each column of the staff sheet the narrowest of bigint, decimal and double that loses no digit, else string."""
+    """Per staff sheet column the narrowest of bigint, decimal and double that loses no digit, else string."""
     return inference.infer_types(read_table(spark, data_dir, "staff_sheet")).select(
         "column_name",
         "value_count",
@@ -60,9 +60,9 @@ def sample_inference_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_file_misfits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns whose type, frozen from their feed's first CSV file, would refuse later files, and what those need."""
+    """The columns whose type, frozen from their feed's first CSV file, would refuse later files."""
     files, records, _ = _files_records_and_catalog(spark, data_dir)
-    return feed_review.first_file_misfits(files, records)
+    return feed_checks.first_file_misfits(files, records)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV records that their table's declared columns would refuse, and why. They are saved with their raw bytes."""
+    """The CSV records that their table's declared columns would refuse, and why. Their raw bytes are saved."""
     errors = StoredTable(spark, f"{new_work_folder(spark)}/load_errors")
     errors.replace(csv_validation.load_errors(*_files_records_and_catalog(spark, data_dir)))
     return errors.read().drop("payload")

@@ -20,7 +20,8 @@ SELECT column_name, count(value) AS value_count, count({sql.iso_date("value")})
 FROM {_STAFF_CELLS} GROUP BY column_name"""
 
 INFER_NUMERIC_TYPES = f"""
-SELECT column_name, count(value) AS value_count, count(*) FILTER (NOT regexp_full_match(value, {sql.NUMBER})) AS non_numeric,
+SELECT column_name, count(value) AS value_count,
+    count(*) FILTER (NOT regexp_full_match(value, {sql.NUMBER})) AS non_numeric,
     ({sql.INTEGER_DIGITS})::INT AS integer_digits, ({sql.MAX_SCALE})::INT AS max_scale,
     CASE {sql.NUMERIC_TYPE_CASES} ELSE 'string' END AS data_type
 FROM {_STAFF_CELLS} GROUP BY column_name"""
@@ -34,7 +35,8 @@ SELECT file_id, field_name, count(*) AS present_count, count(*) - count(kind) AS
     CASE WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean'
          WHEN bool_and(kind LIKE '%BIGINT') AND count({sql.bigint("value")}) = count(kind) THEN 'bigint'
          WHEN bool_and(kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'double'
-         WHEN bool_and(kind = 'OBJECT') THEN 'struct' WHEN bool_and(kind = 'ARRAY') THEN 'array' ELSE 'string' END AS data_type
+         WHEN bool_and(kind = 'OBJECT') THEN 'struct' WHEN bool_and(kind = 'ARRAY') THEN 'array'
+         ELSE 'string' END AS data_type
 FROM fields GROUP BY file_id, field_name"""
 
 SAMPLE_INFERENCE_MISSES = f"""
@@ -54,7 +56,8 @@ pooled AS (
     SELECT pairs.*, column_no, value FROM pairs JOIN cells USING (file_id)
     UNION ALL SELECT pairs.*, column_no, value FROM pairs JOIN cells ON cells.file_id = first_id),
 needs AS (
-    SELECT table_name, file_id, last_modified, first_id, column_no, {INFERRED_TYPE} AS needed_type FROM pooled GROUP BY ALL)
+    SELECT table_name, file_id, last_modified, first_id, column_no, {INFERRED_TYPE} AS needed_type FROM pooled
+    GROUP BY ALL)
 SELECT later.table_name, later.column_no, frozen.needed_type AS frozen_type, later.needed_type, count(*) AS file_count,
     first(later.file_id ORDER BY later.last_modified, later.file_id) AS first_misfit_id
 FROM needs later JOIN needs frozen ON frozen.file_id = later.first_id AND frozen.column_no = later.column_no
@@ -69,7 +72,8 @@ declared AS (
 delivered AS (
     SELECT file_id, column_no, {sql.each(_LOOSE_NAME, "header_text")} AS found
     FROM header_columns SEMI JOIN declared USING (file_id)),
-differences AS (SELECT * FROM declared FULL JOIN delivered USING (file_id, column_no) WHERE expected IS DISTINCT FROM found)
+differences AS (
+    SELECT * FROM declared FULL JOIN delivered USING (file_id, column_no) WHERE expected IS DISTINCT FROM found)
 SELECT file_id, column_no,
     CASE WHEN expected IS NULL THEN 'extra' WHEN found IS NULL THEN 'missing'
          WHEN (file_id, found) IN (SELECT (file_id, expected) FROM declared) THEN 'moved' ELSE 'renamed' END AS drift,
@@ -88,14 +92,15 @@ checked AS (
             WHEN 'date' THEN {sql.date("value")} IS NOT NULL
             WHEN 'timestamp' THEN {sql.timestamp("value")} IS NOT NULL ELSE true END AS is_bad
     FROM records JOIN feeds USING (file_id) JOIN catalog_columns USING (table_name) WHERE record_no <> 0),
-judged AS (
+decided AS (
     SELECT file_id, record_no, min(column_no) FILTER (is_bad) AS bad_value,
         min(column_no) FILTER (is_key AND value IS NULL) AS null_key,
         CASE WHEN fields IS NULL THEN 'malformed' WHEN len(fields) <> count(*) THEN 'field_count'
              WHEN bad_value IS NOT NULL THEN 'bad_value' WHEN null_key IS NOT NULL THEN 'null_key' END AS reason
     FROM checked GROUP BY file_id, record_no, fields)
-SELECT file_id, record_no, reason, CASE reason WHEN 'bad_value' THEN bad_value WHEN 'null_key' THEN null_key END AS column_no
-FROM judged WHERE reason IS NOT NULL"""
+SELECT file_id, record_no, reason,
+    CASE reason WHEN 'bad_value' THEN bad_value WHEN 'null_key' THEN null_key END AS column_no
+FROM decided WHERE reason IS NOT NULL"""
 
 NEW_FEED_TYPES_AND_KEYS = f"""
 WITH {CSV}, {_FEEDS},

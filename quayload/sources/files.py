@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayload.functions.object_keys import FILE_FORMATS
@@ -21,7 +20,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# For CSV that this library writes and reads back. Files with quoted line breaks cannot be split, so they are kept small.
+# For CSV that this library writes. Spark's reader cannot split files with quoted line breaks, so they are kept small.
 OWN_CSV_OPTIONS = {**CSV_OPTIONS, "lineSep": "\n", "quoteAll": "true", "maxRecordsPerFile": "1000000"}
 
 
@@ -40,7 +39,7 @@ def require_supported(file_format: str) -> None:
 def scan_csv(
     spark: SparkSession, path: str, missing_tokens: Collection[str] = MISSING_VALUE_TOKENS, multi_line: bool = True
 ) -> DataFrame:
-    """CSV with a header, as text. Pass ``multi_line=False`` if no value holds a line break, so that files can be split."""
+    """CSV with a header, as text. If no value holds a line break, ``multi_line=False`` lets files be split."""
     rows = spark.read.options(**{**CSV_OPTIONS, "multiLine": multi_line}).csv(path)
     return rows.select(*[tokens_to_null(column(name), missing_tokens).alias(name) for name in rows.columns])
 

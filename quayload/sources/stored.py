@@ -73,13 +73,13 @@ class StoredTable:
 
     def live_commits(self) -> list[Commit]:
         """The writes that make up the present content: the last replacement and the appends since."""
-        commits = self.commits()
+        commits = self._commits_of_rows()
         replacements = [index for index, commit in enumerate(commits) if commit.mode == "replace"]
         return commits[max(replacements, default=0) :]
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self.commits())
+        """Whether any write of rows has finished."""
+        return bool(self._commits_of_rows())
 
     def next_number(self) -> int:
         """The lowest number that a further write can have."""
@@ -91,9 +91,9 @@ class StoredTable:
         return f"{self.path}/{part}" + (f"/{COMMIT}={commit.name}" if commit else "")
 
     def superseded_folders(self) -> list[str]:
-        """The folders that the present content does not need. Their owner may expire them once readers have moved on."""
+        """The folders that the present content does not need. They may be expired once readers have moved on."""
         live = set(self.live_commits())
-        return [self.folder(commit) for commit in self.commits() if commit not in live]
+        return [self.folder(commit) for commit in self._commits_of_rows() if commit not in live]
 
     def read(self) -> DataFrame:
         """The present content. Later writes don't change the returned frame."""
@@ -111,24 +111,41 @@ class StoredTable:
 
     def append(self, rows: DataFrame, number: int | None = None, **logs: DataFrame) -> None:
         """Add ``rows``, and with them the records in ``logs``. Streams pass their batch id as ``number``."""
-        self._commit("append", number, rows, logs)
+        self._commit("append", number, {_ROWS: self._as_stored(rows), **logs})
 
     def replace(self, rows: DataFrame, number: int | None = None, **logs: DataFrame) -> None:
         """Make ``rows`` the whole content. They may be derived from the present content. Logs only ever grow."""
-        self._commit("replace", number, rows, logs)
+        self._commit("replace", number, {_ROWS: self._as_stored(rows), **logs})
+
+    def log(self, **logs: DataFrame) -> None:
+        """Add records to logs and leave the rows as they are."""
+        self._commit("log", None, logs)
+
+    def _commits_of_rows(self) -> list[Commit]:
+        return [commit for commit in self.commits() if commit.mode != "log"]
 
-    def _commit(self, mode: str, number: int | None, rows: DataFrame, logs: Mapping[str, DataFrame]) -> None:
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _commit(self, mode: str, number: int | None, parts: Mapping[str, DataFrame]) -> None:
         lowest = self.next_number()
         commit = Commit(lowest if number is None else number, mode, uuid.uuid4().hex[:12])
         if commit.number < lowest:
             raise ValueError(f"{self.path} is already past write {commit.number}")
-        writes = [partial(log.hint("rebalance").write.parquet, self.folder(commit, name)) for name, log in logs.items()]
-        run_together(self.spark, [partial(self._write_rows, rows, self.folder(commit)), *writes])
+        writes = [
+            partial(self._write_rows if name == _ROWS else self._write_log, frame, self.folder(commit, name))
+            for name, frame in parts.items()
+        ]
+        run_together(self.spark, writes)
         if self.next_number() != lowest:
             raise RuntimeError(f"another writer changed {self.path} in the meantime")
-        schemas = {name: frame.schema.jsonValue() for name, frame in {_ROWS: rows, **logs}.items()}
+        schemas = {name: frame.schema.jsonValue() for name, frame in parts.items()}
         folders.create_text(self.spark, f"{self.path}/commits/{commit.name}", json.dumps(schemas))
 
+    @staticmethod
+    def _write_log(records: DataFrame, folder: str) -> None:
+        records.hint("rebalance").write.parquet(folder)
+
     def _write_rows(self, rows: DataFrame, folder: str) -> None:
         rows.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by).save(folder)
 
@@ -164,7 +181,7 @@ class HistoryTable(StoredTable):
 
     def current(self) -> DataFrame:
         """The current versions, without touching the files of the closed ones."""
-        return self._read(self.commits()[-1:]).where(F.col(STATE) == "current").drop(COMMIT, STATE)
+        return self._read(self.live_commits()[-1:]).where(F.col(STATE) == "current").drop(COMMIT, STATE)
 
     def superseded_folders(self) -> list[str]:
         """See ``StoredTable``. Only the last write's current versions are needed."""
@@ -179,6 +196,6 @@ class HistoryTable(StoredTable):
         first, last = commits[0].name, commits[-1].name
         return f"{COMMIT} = '{last}' OR ({STATE} = 'closed' AND {COMMIT} BETWEEN '{first}' AND '{last}')"
 
-    def _commit(self, mode: str, number: int | None, rows: DataFrame, logs: Mapping[str, DataFrame]) -> None:
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
         is_current = column(self.is_current) if self.is_current in rows.columns else F.lit(True)
-        super()._commit(mode, number, rows.withColumn(STATE, F.when(is_current, "current").otherwise("closed")), logs)
+        return rows.withColumn(STATE, F.when(is_current, "current").otherwise("closed"))

@@ -81,7 +81,9 @@ class Warehouse:
     def definition(self, table: str) -> TableDefinition | None:
         """The table's saved definition, if it has one."""
         file = f"{self.root}/ddl/{table}.json"
-        return TableDefinition.from_json(folders.read_text(self.spark, file)) if folders.exists(self.spark, file) else None
+        if not folders.exists(self.spark, file):
+            return None
+        return TableDefinition.from_json(folders.read_text(self.spark, file))
 
     def definitions(self) -> dict[str, TableDefinition]:
         """The saved definitions of all tables, by feed."""
@@ -120,12 +122,12 @@ class Warehouse:
         staged = [(LOAD_ID, "bigint"), (LOADED_AT, "timestamp_ntz"), (RECORD_NO, "bigint"), *own]
         versions = [*own, *zip(history.names, ("timestamp_ntz", "timestamp_ntz", "boolean"), strict=True)]
         keys = {"business_key": definition.keys, "candidate_keys": definition.candidate_keys}
-        version_key = {"primary_key": definition.keys and (*definition.keys, history.valid_from)}
+        version_keys = {**keys, "primary_key": (*definition.keys, history.valid_from) if definition.keys else ()}
         return [
             f"CREATE SCHEMA IF NOT EXISTS {quoted(self.staging_schema)} LOCATION {_literal(self.root + '/staging')}",
             f"CREATE SCHEMA IF NOT EXISTS {quoted(self.target_schema)} LOCATION {_literal(self.root + '/target')}",
             _create_table(self._staging_name(name), staged, f"{self.staging(name).path}/empty", keys),
-            _create_table(self._writes_name(name), versions, self.target(name).folder(), keys | version_key, (COMMIT, STATE)),
+            _create_table(self._writes_name(name), versions, self.target(name).folder(), version_keys, (COMMIT, STATE)),
             f"CREATE VIEW IF NOT EXISTS {self._target_view(definition, HistoryTable.visible_rows([]))}",
         ]
 

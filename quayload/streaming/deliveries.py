@@ -45,9 +45,9 @@ def _rebuild(warehouse: Warehouse, definition: TableDefinition, new_loads: DataF
     archive, target = warehouse.archive(definition.name), warehouse.target(definition.name)
     archived = [archive.read_commit(commit) for commit in archive.commits()]
     with cached(incremental.convert_typed(archived, definition)) as records:
-        with cached(loading.judge(new_loads, records)) as verdicts:
-            _, set_aside = loading.admit(records, verdicts)
-            rows, _ = loading.admit(records, verdicts.unionByName(loading.past_verdicts(target)))
+        with cached(loading.decide(new_loads, records)) as decisions:
+            _, set_aside = loading.admit(records, decisions)
+            rows, _ = loading.admit(records, decisions.unionByName(loading.past_decisions(target)))
             history = loading.merge(None, rows.withColumn(LOAD_ID, F.lit(0)), definition, F.col(LOADED_AT))
-            target.replace(history, **{loading.LOADS: verdicts, loading.SET_ASIDE: set_aside})
+            target.replace(history, **{loading.LOADS: decisions, loading.SET_ASIDE: set_aside})
     warehouse.publish(definition)

@@ -65,7 +65,20 @@ COLUMN_VALUES = [
     [b"", b'""', b" "],
     [b"same"],
 ]
-HEADER_FIELDS = [b"", b"a", b"A", b"a_2", b"a 2", b"col_1", b"2FA", b"baseSalary", b'"x,y"', b"\xc3\x89quipe", b"\xff", b"Name"]
+HEADER_FIELDS = [
+    b"",
+    b"a",
+    b"A",
+    b"a_2",
+    b"a 2",
+    b"col_1",
+    b"2FA",
+    b"baseSalary",
+    b'"x,y"',
+    b"\xc3\x89quipe",
+    b"\xff",
+    b"Name",
+]
 JSON_FAULTS = [
     "null",
     "[1]",
@@ -120,7 +133,14 @@ def _numbered(rows: list[tuple]) -> list[tuple]:
 def _landing_files(pick: random.Random) -> list[tuple]:
     times = [dt.datetime(2024, 3, day, 2, 30) for day in (1, 2, 10, 31)]
     return [
-        (file_id, pick.choice(["main", "Main"]), key, pick.randrange(3), pick.choice([None, "text/csv"]), pick.choice(times))
+        (
+            file_id,
+            pick.choice(["main", "Main"]),
+            key,
+            pick.randrange(3),
+            pick.choice([None, "text/csv"]),
+            pick.choice(times),
+        )
         for file_id, key in enumerate(OBJECT_KEYS * 2, start=-3)
     ]
 
@@ -146,11 +166,19 @@ def _csv_records(pick: random.Random, files: list[tuple]) -> list[tuple]:
         elif key.endswith(".csv"):
             pools = pick.choices(COLUMN_VALUES, k=pick.choice([1, 6, 6]))
             rows = [b",".join(row) for row in _draw(pick, pick.choice([0, 2, 3, 10]), *pools)]
-            contents[file_id] = [b",".join(pick.choices(HEADER_FIELDS, k=len(pools))), *rows, pick.choice(FAULTY_RECORDS)]
+            contents[file_id] = [
+                b",".join(pick.choices(HEADER_FIELDS, k=len(pools))),
+                *rows,
+                pick.choice(FAULTY_RECORDS),
+            ]
     first, second, third, fourth, *_ = reversed(contents)
     contents[first] = contents[second]
     contents[third] = [b"n,late", *[b"short"] * 5, *[b"%d," % number for number in range(100)], b"0.5,true"]
-    rows = [(file_id, 3 * number, payload) for file_id, records in contents.items() for number, payload in enumerate(records)]
+    rows = [
+        (file_id, 3 * number, payload)
+        for file_id, records in contents.items()
+        for number, payload in enumerate(records)
+    ]
     return [row for row in rows if row[:2] != (fourth, 0)]
 
 
@@ -167,7 +195,13 @@ def _json_lines(pick: random.Random, files: list[tuple]) -> list[tuple]:
 
 
 def _catalog() -> list[tuple]:
-    employees = {"employee_id": "bigint", "name": "string", "department": "string", "salary": "bigint", "eff_date": "date"}
+    employees = {
+        "employee_id": "bigint",
+        "name": "string",
+        "department": "string",
+        "salary": "bigint",
+        "eff_date": "date",
+    }
     typed = {"a": "boolean", "c_2fa": "decimal", "base_salary": "double", "name": "timestamp", "x": "blob", "y": "date"}
     return [
         (table, number, name, data_type, name in ("employee_id", "a", "x"))
@@ -183,7 +217,9 @@ def _rules() -> list[tuple]:
         "employee_staging": ["name"],
         "Payslips": ["bonus"],
     }
-    rules = [(table, name, rule) for table, names in columns.items() for name in names for rule in ("not_null", "unique")]
+    rules = [
+        (table, name, rule) for table, names in columns.items() for name in names for rule in ("not_null", "unique")
+    ]
     feed = [("employee_feed", "employee_id", "not_null"), ("employee_feed", "file_id", "not_null")]
     return [*rules, rules[0], *feed, ("employee_feed", "name", "UNIQUE")]
 
@@ -197,7 +233,10 @@ def _typed_tables(pick: random.Random, files: list[tuple]) -> dict[str, list[tup
         for day, keys in ((4, ids[1:]), (10, ids), (17, ids[1:4]), (31, ids[1:]), (20, [None]))
         for row in _draw(pick, 25, keys, *attributes, [dt.datetime(2024, 3, day, 2)], parquet_files, repeats=3)
     ]
-    staff = [[None, *[value.decode().strip('"') + padding for value in pool for padding in ("", " ")]] for pool in COLUMN_VALUES]
+    staff = [
+        [None, *[value.decode().strip('"') + padding for value in pool for padding in ("", " ")]]
+        for pool in COLUMN_VALUES
+    ]
     remarks = [*NAMES, "\r", "a\r\nb", "\\", '\\"', '"', '""', "#x", " ", "NA", "null", "\ufeffx", "x\u3000"]
     payslips = [
         (*row[:12], f"T{number}", None, *row[12:])
@@ -217,7 +256,14 @@ def _typed_tables(pick: random.Random, files: list[tuple]) -> dict[str, list[tup
         "employee_staging": _draw(pick, 16, [*ids, 20], *attributes, repeats=3)
         + _draw(pick, 20, [30, 31], NAMES, DEPARTMENTS, SALARIES, DAYS),
         "employee_history": _draw(
-            pick, 120, ids, *attributes, [None, *MOMENTS], [None, END, END, END, *MOMENTS], [None, True, False], repeats=20
+            pick,
+            120,
+            ids,
+            *attributes,
+            [None, *MOMENTS],
+            [None, END, END, END, *MOMENTS],
+            [None, True, False],
+            repeats=20,
         )
         + _draw(pick, 4, [30, 32], NAMES, ["Law"], SALARIES[-1:], DAYS, MOMENTS, [END], [False]),
         "payslips": payslips + payslips[:5],
@@ -227,7 +273,17 @@ def _typed_tables(pick: random.Random, files: list[tuple]) -> dict[str, list[tup
         "part": _numbered(_draw(pick, 3, NAMES, flags, flags, [1, 2, 3], numbers)),
         "orders": _numbered(_draw(pick, 80, ids, flags[:2], numbers, [None, *MOMENTS], flags[2:])),
         "lineitem": _draw(
-            pick, 75, range(5), [None], [7], [None, 1, 2], numbers, [NAN, INF], numbers, [1e15, 1e15 + 2**30], flags[:2],
+            pick,
+            75,
+            range(5),
+            [None],
+            [7],
+            [None, 1, 2],
+            numbers,
+            [NAN, INF],
+            numbers,
+            [1e15, 1e15 + 2**30],
+            flags[:2],
             flags[2:], [None, *MOMENTS], repeats=5,
         ),
     }

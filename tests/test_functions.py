@@ -69,7 +69,11 @@ def test_rendered_records_split_back(spark, records):
             {"+007": 7, "-9223372036854775808": -(2**63), "0" * 30 + "1": 1},
             ["9223372036854775808", "1.0", " 1", "1\n", "\u0661", "-"],
         ),
-        ("decimal(5,2)", {"-001.5": Decimal("-1.5"), "999": Decimal(999)}, ["1.239", "1.230", "1000", "1e1", ".5", "5."]),
+        (
+            "decimal(5,2)",
+            {"-001.5": Decimal("-1.5"), "999": Decimal(999)},
+            ["1.239", "1.230", "1000", "1e1", ".5", "5."],
+        ),
         ("decimal(38,0)", {"9" * 38: Decimal("9" * 38)}, ["9" * 39, "1.0"]),
         ("double", {"1e-3": 0.001, "-2.5E+1": -25.0, "1e999": float("inf")}, ["1d", "NaN", "Infinity", "0x1p1", "1e"]),
         (
@@ -79,20 +83,38 @@ def test_rendered_records_split_back(spark, records):
         ),
         (
             "timestamp_ntz",
-            {"2024-01-02": dt.datetime(2024, 1, 2), "2024-03-10T02:30:00.1234569": dt.datetime(2024, 3, 10, 2, 30, 0, 123456)},
+            {
+                "2024-01-02": dt.datetime(2024, 1, 2),
+                "2024-03-10T02:30:00.1234569": dt.datetime(2024, 3, 10, 2, 30, 0, 123456),
+            },
             ["02-01-2024", "2024-01-02 24:00:00", "2024-01-02 10:00", "2024-01-02T10:00:00Z", "2024-01-02 10:00:60"],
         ),
     ],
 )
 def test_conversion_is_strict_in_any_time_zone(spark, sql_type, accepted, refused):
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        parsed = evaluate(spark, lambda value: literals.parse_as(value, T.DataType.fromDDL(sql_type)), [*accepted, *refused])
+        parsed = evaluate(
+            spark, lambda value: literals.parse_as(value, T.DataType.fromDDL(sql_type)), [*accepted, *refused]
+        )
     assert parsed == [*accepted.values(), *[None] * len(refused)]
 
 
 def test_only_one_whole_json_object_parses(spark):
     objects = ["{}", ' {"a": [1, {"b": null}]}\r', '{"a": "]"}']
-    others = ["", "null", "[{}]", "{} x", "{}{}", "{},{}", "{}]", "{},1]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a":']
+    others = [
+        "",
+        "null",
+        "[{}]",
+        "{} x",
+        "{}{}",
+        "{},{}",
+        "{}]",
+        "{},1]",
+        "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": 1,}',
+        '{"a":',
+    ]
     is_object = evaluate(spark, lambda line: json_text.parse_object(line).isNotNull(), objects + others)
     assert is_object == [True] * len(objects) + [False] * len(others)
 
@@ -119,7 +141,9 @@ def test_keys_route_by_any_layout(spark):
     layout = object_keys.KeyLayout(landing_prefix="inbox/", archive_prefix="kept/")
 
     def route(key):
-        return F.struct(object_keys.extension(key), object_keys.file_format(key), layout.table_name(key), layout.archive_key(key))
+        return F.struct(
+            object_keys.extension(key), object_keys.file_format(key), layout.table_name(key), layout.archive_key(key)
+        )
 
     assert evaluate(spark, route, ["inbox/hr/staff.02.JSON", "inbox/.csv", "inbox/v1.2/notes", "inbox/a.csv.gz"]) == [
         (".json", "json", "hr/staff", "kept/hr/staff.02.JSON"),
@@ -130,7 +154,9 @@ def test_keys_route_by_any_layout(spark):
 
 
 def test_the_safe_hash_tells_apart_what_the_plain_one_cannot(spark):
-    rows = spark.createDataFrame([("a||b", "c"), ("a", "b||c"), ("a", None), (None, "a"), ("-", "a")], "x string, y string")
+    rows = spark.createDataFrame(
+        [("a||b", "c"), ("a", "b||c"), ("a", None), (None, "a"), ("-", "a")], "x string, y string"
+    )
     counts = rows.agg(F.count_distinct(values.plain_hash(["x", "y"])), F.count_distinct(values.safe_hash(["x", "y"])))
     assert counts.first() == (2, 5)
 

@@ -27,15 +27,30 @@ def day(number):
 
 def random_versions(pick):
     spans = [(start, start + pick.choice([-1, 0, 1, 2, 3, 9, 60])) for start in pick.choices(range(500), k=300)]
-    versions = [(pick.choice(KEYS), day(start), pick.choice(["a", "b", None]), pick.choice([1, None]), day(end)) for start, end in spans]
+    versions = [
+        (pick.choice(KEYS), day(start), pick.choice(["a", "b", None]), pick.choice([1, None]), day(end))
+        for start, end in spans
+    ]
     nested = [(9, day(depth), "a", depth, day(400 - 3 * depth)) for depth in range(100)]
     same_start = [(10, day(5), "a", pick.randrange(50), day(end)) for end in range(0, 400, 10)]
     never_closed = [(11, day(7 * number), "b", number, END) for number in range(40)]
-    return [*versions, *versions[:20], *nested, *same_start, *never_closed, (1, None, "a", 1, END), (1, day(0), "a", 1, None)]
+    return [
+        *versions,
+        *versions[:20],
+        *nested,
+        *same_start,
+        *never_closed,
+        (1, None, "a", 1, END),
+        (1, day(0), "a", 1, None),
+    ]
 
 
 def covering(versions, key, at):
-    found = [row[1:4] for row in versions if None not in (key, at, row[1], row[4]) and row[0] == key and row[1] <= at < row[4]]
+    found = [
+        row[1:4]
+        for row in versions
+        if None not in (key, at, row[1], row[4]) and row[0] == key and row[1] <= at < row[4]
+    ]
     return max(found, key=nulls_lowest, default=None)
 
 
@@ -50,7 +65,8 @@ def test_as_of_join_takes_the_greatest_covering_version(spark, slice_rows):
         start, team, pay = covering(versions, key, at) or (None, None, None)
         expected.append((key, at, team, pay, start))
     with settings(spark, {SLICE_ROWS_SETTING: str(slice_rows)}):
-        fact_rows, target = spark.createDataFrame(facts, "id int, at timestamp_ntz"), spark.createDataFrame(versions, VERSIONS)
+        fact_rows = spark.createDataFrame(facts, "id int, at timestamp_ntz")
+        target = spark.createDataFrame(versions, VERSIONS)
         assert_rows(as_of_join(fact_rows, target, SPEC, "at", SPEC.tracked), expected)
 
 
@@ -67,11 +83,14 @@ def test_monthly_totals_over_more_months_than_one_mask_holds(spark):
         for group, pays in pay_by_group.items()
     ]
     target = spark.createDataFrame(versions, VERSIONS)
-    assert_rows(history_reads.monthly_totals(target, SPEC, "team", "pay", dt.date(2010, 3, 1), dt.date(2024, 2, 1)), expected)
+    assert_rows(
+        history_reads.monthly_totals(target, SPEC, "team", "pay", dt.date(2010, 3, 1), dt.date(2024, 2, 1)), expected
+    )
 
 
 @pytest.mark.parametrize(
-    "name", ["scd2_change_log", "scd2_integrity_audit", "scd2_effective_history", "scd2_load_audit", "scd2_changed_rows"]
+    "name",
+    ["scd2_change_log", "scd2_integrity_audit", "scd2_effective_history", "scd2_load_audit", "scd2_changed_rows"],
 )
 def test_results_are_the_same_with_hot_keys(spark, odd_dir, name):
     with settings(spark, {SLICE_ROWS_SETTING: "1"}):

@@ -47,7 +47,7 @@ def land(tmp_path):
 
 
 def errors(warehouse, table):
-    return [row.error for row in loading.past_verdicts(warehouse.target(table)).orderBy("loaded_at").collect()]
+    return [row.error for row in loading.past_decisions(warehouse.target(table)).orderBy("loaded_at").collect()]
 
 
 def set_aside(warehouse, table):
@@ -57,12 +57,18 @@ def set_aside(warehouse, table):
 def test_a_feed_takes_later_deliveries_in_all_three_formats(spark, warehouse, land):
     first = land("a.csv", b'\xef\xbb\xbfItem No,Price,Valid To\r\n007,1.5,caf\xe9\r\n7,1.50,caf\xe9 \r\n8,2,"x\ny"\r\n')
     table, _ = load_delivery(warehouse, Delivery("Shop/Items", first, "csv"), str(JANUARY))
-    assert (table.name, table.keys, table.candidate_keys) == ("shop_items", ("item_no",), ("item_no", "price", "valid_to_2"))
+    assert (table.name, table.keys, table.candidate_keys) == (
+        "shop_items",
+        ("item_no",),
+        ("item_no", "price", "valid_to_2"),
+    )
     assert [column.type_name for column in table.columns] == ["bigint", "decimal(38,2)", "string"]
     assert warehouse.report(table.name).read().first().duplicates_removed == 1
     assert_rows(warehouse.cleaned(table.name).read(), [("7", "1.50", "caf?"), ("8", "2.00", "x\ny")])
 
-    later = land("b.json", b'{"Price": 3.25, "Item No": 7, "other": 1}\n\n{"Item No": 8, "Price": 2, "Valid To": "x\\ny"}\n')
+    later = land(
+        "b.json", b'{"Price": 3.25, "Item No": 7, "other": 1}\n\n{"Item No": 8, "Price": 2, "Valid To": "x\\ny"}\n'
+    )
     load_delivery(warehouse, Delivery("Shop/Items", later, "json"), str(FEBRUARY))
     latest = land("c.parquet", {"Price": [4.5, 1.0], "Item No": pa.array([9, None], pa.int32())})
     load_delivery(warehouse, Delivery("Shop/Items", latest, "parquet"), str(MARCH), tolerance=Tolerance.MISSING_KEYS)
@@ -85,7 +91,9 @@ def test_bad_deliveries_are_refused_whole_with_their_first_error(warehouse, land
     options = FeedOptions(rules=[Rule("code", "unique")])
     records = [b"1,10", b"2,20\n3,x\n4", b"2,20\n,30", b'2,"20', b"2,20\n3,20", b"2,20\n2,20"]
     for day, record in enumerate(records, start=1):
-        load_delivery(warehouse, Delivery("codes", land(f"{day}.csv", b"id,code\n" + record), "csv"), f"2024-01-0{day}", options)
+        load_delivery(
+            warehouse, Delivery("codes", land(f"{day}.csv", b"id,code\n" + record), "csv"), f"2024-01-0{day}", options
+        )
     assert errors(warehouse, "codes") == [
         None,
         "record 2: code is not a valid bigint",
@@ -106,23 +114,37 @@ def test_a_table_without_a_key_only_gains_unseen_rows(warehouse, land):
 
 
 def test_ndjson_keeps_nested_types_and_sets_unusable_lines_aside(warehouse, land):
-    lines = b'{"id": 1, "at": {"x": 1}, "tags": ["a"], "any": 1}\n{"id": 2, "at": {"y": [true]}, "any": "z"}\n{"id": "3", "not": 1}\n{"id'
+    usable = b'{"id": 1, "at": {"x": 1}, "tags": ["a"], "any": 1}\n{"id": 2, "at": {"y": [true]}, "any": "z"}\n'
+    delivery = Delivery("things", land("a.json", usable + b'{"id": "3", "not": 1}\n{"id'), "json")
     options = FeedOptions(keys=("id",), types={"id": "bigint"})
-    load_delivery(warehouse, Delivery("things", land("a.json", lines), "json"), str(JANUARY), options, Tolerance.BAD_RECORDS)
+    load_delivery(warehouse, delivery, str(JANUARY), options, Tolerance.BAD_RECORDS)
     versions = warehouse.history("things").drop("valid_from", "valid_to", "is_current")
-    assert versions.schema.simpleString() == "struct<id:bigint,any:string,at:struct<x:bigint,y:array<boolean>>,tags:array<string>>"
+    assert versions.dtypes == [
+        ("id", "bigint"),
+        ("any", "string"),
+        ("at", "struct<x:bigint,y:array<boolean>>"),
+        ("tags", "array<string>"),
+    ]
     assert_rows(versions, [(1, "1", (1, None), ["a"]), (2, "z", (None, [True]), None)])
-    assert_rows(set_aside(warehouse, "things"), [("id is not a valid bigint", '{"id": "3", "not": 1}'), ("not one JSON object", '{"id')])
+    assert_rows(
+        set_aside(warehouse, "things"),
+        [("id is not a valid bigint", '{"id": "3", "not": 1}'), ("not one JSON object", '{"id')],
+    )
 
 
 def test_rows_that_share_a_unique_key_are_all_kept_apart(warehouse, land):
     labels = pa.array([[("b", 2), ("a", 1)], [("a", 1), ("b", 2)], [], None], pa.map_(pa.string(), pa.int32()))
     path = land("a.parquet", {"id": [1, 1, 2, 2], "score": [float("nan"), None, 1.0, 2.0], "labels": labels})
-    load_delivery(warehouse, Delivery("scores", path, "parquet"), str(JANUARY), FeedOptions(keys=("id",)), unique_keys=True)
+    load_delivery(
+        warehouse, Delivery("scores", path, "parquet"), str(JANUARY), FeedOptions(keys=("id",)), unique_keys=True
+    )
     assert_rows(warehouse.history("scores"), [(1, None, [("a", 1), ("b", 2)], JANUARY, END, True)])
     assert_rows(
         set_aside(warehouse, "scores"),
-        [("the key is repeated", '{"id":2,"score":1.0,"labels":[]}'), ("the key is repeated", '{"id":2,"score":2.0,"labels":null}')],
+        [
+            ("the key is repeated", '{"id":2,"score":1.0,"labels":[]}'),
+            ("the key is repeated", '{"id":2,"score":2.0,"labels":null}'),
+        ],
     )
 
 
@@ -171,7 +193,9 @@ def test_ingesting_a_folder_as_files_keep_arriving(spark, warehouse, land, tmp_p
         ],
     )
 
-    new_session = replace(warehouse, staging_schema=f"{warehouse.staging_schema}_b", target_schema=f"{warehouse.target_schema}_b")
+    new_session = replace(
+        warehouse, staging_schema=f"{warehouse.staging_schema}_b", target_schema=f"{warehouse.target_schema}_b"
+    )
     new_session.register()
     assert_rows(new_session.history("stock"), warehouse.history("stock"))
 

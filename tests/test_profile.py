@@ -52,7 +52,8 @@ def test_an_empty_table_still_has_its_columns(spark):
 
 def test_values_keep_their_types_when_counted(spark):
     rows = spark.sql(
-        "VALUES (9007199254740992, map('a', 1, 'b', 2), array(null, 1)), (9007199254740993, map('b', 2, 'a', 1), array(1, null))"
+        "VALUES (9007199254740992, map('a', 1, 'b', 2), array(null, 1)),"
+        " (9007199254740993, map('b', 2, 'a', 1), array(1, null))"
     )
     expected = [("col1", 2), ("col2", 1), ("col3", 2)]
     assert_rows(profile.count_values(profile.value_counts(rows)).select("column_name", "distinct_count"), expected)
@@ -62,7 +63,9 @@ def test_values_keep_their_types_when_counted(spark):
 def test_distinct_estimates_are_within_five_percent(spark, data_dir):
     with duckdb_over(data_dir) as connection:
         exact = dict(connection.sql(profiles_sql.PROFILE_DISTINCT).fetchall())
-        counts = {name: (rows, missing) for name, rows, missing, _ in connection.sql(profiles_sql.PROFILE_MISSING).fetchall()}
+        counts = {
+            name: (rows, missing) for name, rows, missing, _ in connection.sql(profiles_sql.PROFILE_MISSING).fetchall()
+        }
     estimates = profiles.approx_profile_distinct(spark, data_dir).collect()
     assert {row.column_name: (row.row_count, row.missing_count) for row in estimates} == counts
     for row in estimates:

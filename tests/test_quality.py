@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from quayload.operators import arrivals, csv_quality, feed_review, keys, quality
+from quayload.operators import arrivals, csv_quality, feed_checks, keys, quality
 from quayload.operators.duplicates import as_comparable, count_copies
 from quayload.operators.quality import Rule
 from quayload.plans import reports
@@ -79,7 +79,9 @@ def test_a_rule_that_cannot_be_run_is_an_error(spark, rule):
 
 def test_failing_rows_are_written_apart_from_passing_ones(spark, tmp_path, either_plan):
     crowd = [(number, None, "shared") for number in range(10, 50)]
-    rows = spark.createDataFrame([(1, "a", "x"), (1, "a", "x"), (None, "b", "y"), *crowd], "id int, code string, tag string")
+    rows = spark.createDataFrame(
+        [(1, "a", "x"), (1, "a", "x"), (None, "b", "y"), *crowd], "id int, code string, tag string"
+    )
     rules = [Rule("id", "not_null"), Rule("code", "unique"), Rule("tag", "unique")]
     passing, failing = reports.separate_violations(rows, rules, str(tmp_path))
     assert_rows(passing, [(1, "a", "x")])
@@ -109,10 +111,13 @@ def test_cleaned_copies_of_files_need_no_more_cleaning(spark, odd_dir):
 
 
 def test_written_reports_hold_files_to_the_custom_of_their_feed(spark):
-    contents = [[b"Id,Note", b"1,a", b"2,a", b"3,b"]] * 4 + [[b"Id,Note", b"1,", b"1,a", b"1,a", b'"2'], [b"Id,Note"], [b'"']]
-    records = [(file_id, number, payload) for file_id, file in enumerate(contents) for number, payload in enumerate(file)]
+    contents = [[b"Id,Note", b"1,a", b"2,a", b"3,b"]] * 4
+    contents += [[b"Id,Note", b"1,", b"1,a", b"1,a", b'"2'], [b"Id,Note"], [b'"']]
+    records = [
+        (file_id, number, payload) for file_id, file in enumerate(contents) for number, payload in enumerate(file)
+    ]
     files = [(file_id, "main", f"raw/notes.{file_id}.csv", 20, None, None) for file_id in range(len(contents))]
-    explained = feed_review.explain_files(
+    explained = feed_checks.explain_files(
         arrivals.with_table_and_format(spark.createDataFrame(files, DECLARED_SCHEMAS["landing_files"])),
         spark.createDataFrame(records, DECLARED_SCHEMAS["csv_records"]),
     )

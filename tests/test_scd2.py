@@ -30,12 +30,21 @@ def random_rows(pick, count):
 
 def damaged_history(pick, count):
     starts = [None, *[dt.datetime(2023, month, 1) for month in range(1, 13)]]
-    return [(*row, pick.choice(starts), pick.choice([END, *starts]), pick.choice([True, False, None])) for row in random_rows(pick, count)]
+    return [
+        (*row, pick.choice(starts), pick.choice([END, *starts]), pick.choice([True, False, None]))
+        for row in random_rows(pick, count)
+    ]
 
 
 def test_worked_example(spark):
     # The people are made up.
-    first = [(1, "Ada", "Eng", 100), (2, "Bo", "Ops", 80), (3, "Cy", "Eng", 90), (4, "Di", None, 70), (5, "Ed", "Ops", 60)]
+    first = [
+        (1, "Ada", "Eng", 100),
+        (2, "Bo", "Ops", 80),
+        (3, "Cy", "Eng", 90),
+        (4, "Di", None, 70),
+        (5, "Ed", "Ops", 60),
+    ]
     second = [
         (1, "Ada", "Eng", 100, NEW),
         (2, "Bo", "Ops", 85, NEW),
@@ -87,7 +96,9 @@ def test_many_loads_at_once_equal_one_after_the_other(spark, either_plan, seed):
         expected = brute_force.upsert(expected, batch, now)
         staged += [(*row, now, load_id) for row in batch]
     loads = spark.createDataFrame(staged, f"{BATCH}, at timestamp_ntz, load_id int")
-    merged = scd2.upsert_loads(spark.createDataFrame(history, HISTORY), loads, EMPLOYEE_HISTORY, ["at", "load_id"], F.col("at"))
+    merged = scd2.upsert_loads(
+        spark.createDataFrame(history, HISTORY), loads, EMPLOYEE_HISTORY, ["at", "load_id"], F.col("at")
+    )
     assert_rows(merged, expected)
 
 
@@ -112,10 +123,13 @@ def test_repair_leaves_no_damage_and_is_stable(spark, either_plan):
 )
 def test_only_missing_history_columns_are_added(spark, present, expected):
     names = HistoryColumns("since", "until", "live")
-    assert scd2.add_history_columns(spark.sql(f"SELECT {present}"), moment(str(FEBRUARY)), names)[list(names.names)].first() == expected
+    completed = scd2.add_history_columns(spark.sql(f"SELECT {present}"), moment(str(FEBRUARY)), names)
+    assert completed.select(*names.names).first() == expected
 
 
-@pytest.mark.parametrize(("keys", "message"), [([], "key column"), (["id", "name"], "attribute"), (["nope"], "no such")])
+@pytest.mark.parametrize(
+    ("keys", "message"), [([], "key column"), (["id", "name"], "attribute"), (["nope"], "no such")]
+)
 def test_a_history_needs_keys_and_attributes(keys, message):
     with pytest.raises(ValueError, match=message):
         HistorySpec.for_columns(["id", "name", "valid_from"], keys)

@@ -93,7 +93,11 @@ def test_learned_types_are_accurate_on_held_out_files_and_repeatable(spark, samp
 
 def test_the_model_learns_that_padded_digits_are_text(spark):
     rows = [
-        (file_id, number, f"h{file_id}a,h{file_id}b".encode() if number == 0 else b"%05d,%d" % (number, 10_000 + number))
+        (
+            file_id,
+            number,
+            f"h{file_id}a,h{file_id}b".encode() if number == 0 else b"%05d,%d" % (number, 10_000 + number),
+        )
         for file_id in range(9)
         for number in range(5)
     ]
@@ -126,10 +130,14 @@ def test_planted_anomalies_are_flagged_for_the_right_reasons(spark):
     files = arrivals.with_table_and_format(spark.createDataFrame(list(files), DECLARED_SCHEMAS["landing_files"]))
     records = spark.createDataFrame([row for content in contents for row in content], DECLARED_SCHEMAS["csv_records"])
     scored = file_anomalies.score_files(file_anomalies.measure_files(files, records)).collect()
-    assert {row.file_id: row.reasons for row in scored if row.is_anomaly} == {key: why for key, (_, why) in planted.items()}
+    assert {row.file_id: row.reasons for row in scored if row.is_anomaly} == {
+        key: why for key, (_, why) in planted.items()
+    }
     assert {row.file_id for row in scored if row.anomaly_score is None} == set(range(file_anomalies.MIN_EARLIER_FILES))
 
 
-def test_every_upload_gets_one_anomaly_verdict(spark, data_dir):
+def test_every_upload_gets_one_anomaly_decision(spark, data_dir):
     scored = arrival_jobs.learned_file_anomalies(spark, data_dir)
-    assert_matches_sql(scored.where("is_anomaly IS NOT NULL").select("file_id"), data_dir, "SELECT file_id FROM landing_files")
+    assert_matches_sql(
+        scored.where("is_anomaly IS NOT NULL").select("file_id"), data_dir, "SELECT file_id FROM landing_files"
+    )

@@ -38,7 +38,9 @@ def test_windows_are_stitched_across_slices(rows):
 
     whole_key = Window.partitionBy("key").orderBy("place")
     plain = rows.withColumn("before", F.lag("id").over(whole_key)).where("id % 50 < 2")
-    plain = plain.select("*", F.lead("id").over(whole_key), F.sum("id").over(whole_key), F.sum("id").over(Window.partitionBy("key")))
+    plain = plain.select(
+        "*", F.lead("id").over(whole_key), F.sum("id").over(whole_key), F.sum("id").over(Window.partitionBy("key"))
+    )
     assert_rows(sliced.drop(SLICE), plain)
 
 

@@ -32,7 +32,15 @@ def payloads_by_file(rows):
 @pytest.mark.parametrize("blocks", [{}, TINY_BLOCKS], ids=["whole files", "tiny blocks"])
 def test_csv_records_are_found_wherever_blocks_end(spark, tmp_path, blocks):
     pick = random.Random(1)
-    fields = [b"", b"plain", b"caf\xe9", b'"a,b"', b'"say ""hi"""', b'"two\r\nlines"', b'"' + b'long ""one""\n' * 40 + b'"']
+    fields = [
+        b"",
+        b"plain",
+        b"caf\xe9",
+        b'"a,b"',
+        b'"say ""hi"""',
+        b'"two\r\nlines"',
+        b'"' + b'long ""one""\n' * 40 + b'"',
+    ]
     contents = [[b",".join(pick.choices(fields, k=3)) for _ in range(15)] for _ in range(3)]
     for number, (content, line_end) in enumerate(zip(contents, [b"\n", b"\r\n", b"\n"], strict=True)):
         (tmp_path / f"{number}.csv").write_bytes(line_end.join(content) + line_end * (number < 2))

@@ -28,11 +28,11 @@ class Interrupted(StoredTable):
         super().__init__(spark, path)
         self.interruptions = {1, 2}
 
-    def _commit(self, mode, number, rows, logs):
+    def _commit(self, mode, number, parts):
         is_interrupted = number in self.interruptions
         self.interruptions.discard(number)
         if not is_interrupted or number == 1:
-            super()._commit(mode, number, rows, logs)
+            super()._commit(mode, number, parts)
         if is_interrupted:
             raise OSError("made to fail")
 
@@ -53,7 +53,8 @@ def streamed(spark, tmp_path):
 
     def run(rows, start):
         rows.repartition(3).write.parquet(f"{tmp_path}/inbox")
-        stream, table = arriving_files(spark, f"{tmp_path}/inbox", rows.schema, 1), Interrupted(spark, f"{tmp_path}/table")
+        stream = arriving_files(spark, f"{tmp_path}/inbox", rows.schema, files_per_batch=1)
+        table = Interrupted(spark, f"{tmp_path}/table")
         for _ in range(2):
             with pytest.raises(StreamingQueryException, match="made to fail"):
                 start(stream, table).awaitTermination()
@@ -95,13 +96,16 @@ def test_each_notice_is_counted_once(messages, streamed):
     ("instalments", "writes"),
     [
         pytest.param(["day(delivered_at) <= 10", "day(delivered_at) = 4", "day(delivered_at) >= 10"], 2, id="replayed"),
-        pytest.param(["day(delivered_at) > 4 AND file_id < 25", "NOT (day(delivered_at) > 4 AND file_id < 25)"], 2, id="late"),
+        pytest.param(
+            ["day(delivered_at) > 4 AND file_id < 25", "NOT (day(delivered_at) > 4 AND file_id < 25)"], 2, id="late"
+        ),
     ],
 )
 def test_deliveries_build_the_same_history_however_they_arrive(spark, warehouse, feed, tmp_path, instalments, writes):
     for number, condition in enumerate(instalments):
         feed.where(condition).write.parquet(f"{tmp_path}/{number}")
-        ingest_deliveries(arriving_files(spark, str(tmp_path), feed.schema), warehouse, EMPLOYEES, "delivered_at").awaitTermination()
+        stream = arriving_files(spark, str(tmp_path), feed.schema)
+        ingest_deliveries(stream, warehouse, EMPLOYEES, "delivered_at").awaitTermination()
     expected = scd2.build_history(feed.drop("file_id"), EMPLOYEE_HISTORY, ["delivered_at"], F.col("delivered_at"))
     assert_rows(warehouse.history(EMPLOYEES.name), expected)
     target = warehouse.target(EMPLOYEES.name)
