@@ -13,7 +13,6 @@ from quayload.functions import json_text, object_keys
 from quayload.functions.names import snake_case
 from quayload.functions.object_keys import DEFAULT_LAYOUT, FILE_FORMATS, UNKNOWN_CONTENT_TYPE, KeyLayout
 from quayload.operators.scd2 import latest_per_key
-from quayload.operators.skew import lookup
 
 OBJECT = ["bucket", "object_key"]
 UPLOAD_ORDER = ["last_modified", "file_id"]
@@ -81,9 +80,9 @@ def file_manifest(files: DataFrame) -> DataFrame:
     )
 
 
-def announced_files(files: DataFrame, messages: DataFrame) -> DataFrame:
-    """The uploads whose object is named by at least one notice."""
-    return lookup(files, explode_notices(messages).select(*OBJECT).distinct(), OBJECT)
+def announced_objects(messages: DataFrame) -> DataFrame:
+    """The distinct buckets and keys that any notice names."""
+    return explode_notices(messages).select(*OBJECT).distinct()
 
 
 def reconcile(files: DataFrame, messages: DataFrame) -> DataFrame:

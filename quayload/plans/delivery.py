@@ -16,7 +16,7 @@ from quayload.plans import first_load, loading
 from quayload.plans.first_load import NO_OPTIONS, FeedOptions
 from quayload.plans.loading import Tolerance
 from quayload.plans.tables import table_names
-from quayload.session import cached, one_row
+from quayload.session import cached, materialize
 from quayload.sources import landing
 from quayload.sources.files import require_supported, scan_parquet
 from quayload.sources.warehouse import Warehouse
@@ -68,16 +68,16 @@ def load_delivery(
     """
     name = table_names(warehouse, [delivery.feed])[delivery.feed]
     files = delivery.list_files(warehouse.spark)
-    load_id = files.agg(F.bit_xor("file_id")).first()[0]
+    load = materialize(files.agg(F.bit_xor("file_id").alias("load_id"), moment(as_of).alias("loaded_at")))
+    load_id = load.first().load_id
     if load_id is None:
         raise FileNotFoundError(f"no files with any content at {delivery.path}")
-    load = one_row(warehouse.spark, F.lit(load_id).cast("bigint").alias("load_id"), moment(as_of).alias("loaded_at"))
 
     table, target = warehouse.definition(name), warehouse.target(name)
     if table:
         warehouse.create_tables(table)
     if table is None or not loading.pending(load, target).isEmpty():
-        archived = warehouse.archive(name, delivery.file_format).add(load, delivery.read_raw(files, load_id))
+        archived = warehouse.archive(name, delivery.file_format).add(load, delivery.read_raw(files, load_id), on=None)
         raw = reduce(DataFrame.unionByName, archived)
         layout = table or _draft_definition(name, delivery, raw, options)
         with cached(_distinct_records(raw, delivery, layout, tolerance)) as records:

@@ -16,8 +16,11 @@ _INDEX = "loads"
 class Archive(StoredTable):
     """An append-only table with an index of the loads that each write holds."""
 
-    def add(self, loads: DataFrame, content: DataFrame, on: str = "load_id") -> list[DataFrame]:
-        """Archive the ``content`` of those ``loads`` that are not archived yet, with the columns of its load.
+    def add(self, loads: DataFrame, content: DataFrame, on: str | None = "load_id") -> list[DataFrame]:
+        """Archive the ``content`` of those ``loads`` that are not archived yet.
+
+        Content is matched to its load by the column ``on``, and gets the load's other columns. A single load's content
+        that has its ``load_id`` already needs no matching.
 
         Returns the writes that hold any of ``loads``, so that a load never scans the rest of the archive. They may hold
         other loads as well.
@@ -29,7 +32,7 @@ class Archive(StoredTable):
             if len(holding) == len(found):
                 return [self.read_commit(commit) for commit in holding]
             loads = loads.join(index, "load_id", "left_anti")
-        self.append(attach(content, loads, [on]), **{_INDEX: loads.select("load_id")})
+        self.append(attach(content, loads, [on]) if on else content, **{_INDEX: loads.select("load_id")})
         return [self.read_commit(commit) for commit in (*holding, self.commits()[-1])]
 
 

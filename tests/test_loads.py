@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from dataclasses import replace
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -162,6 +163,8 @@ def test_ingesting_a_folder_as_files_keep_arriving(spark, warehouse, land, tmp_p
     land("stock.4.parquet", {"id": [2], "count": [8]}, MARCH)
     land("stock.5.parquet", {"id": ["3"], "count": ["1"]}, MARCH)
     land("stock.6.parquet", b"not Parquet at all", MARCH)
+    intact = Path(land("stock.7.parquet", {"id": range(1000), "count": range(1000)})).read_bytes()
+    land("stock.7.parquet", intact[:4] + bytes(500) + intact[504:], MARCH)
     land("sites.1.parquet", {"site": ["North"], "size": [1]})
     land("noise.1.json", b"[]\n")
     land("stock.xlsx", b"x")
@@ -173,6 +176,7 @@ def test_ingesting_a_folder_as_files_keep_arriving(spark, warehouse, land, tmp_p
         "stock.4.parquet": ("incremental", 1, "loaded"),
         "stock.5.parquet": ("incremental", 1, "loaded"),
         "stock.6.parquet": ("incremental", 0, "failed"),
+        "stock.7.parquet": ("incremental", 0, "failed"),
         "sites.1.parquet": ("full", 1, "loaded"),
         "noise.1.json": ("full", 1, "failed"),
         "stock.xlsx": ("unsupported", 0, "unsupported"),

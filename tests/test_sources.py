@@ -81,6 +81,17 @@ def test_a_landing_folder_lists_and_reads_awkward_names(spark, tmp_path):
     assert_rows(zone.text_records(listed).join(listed, "file_id").select("object_key"), zip(names[:2], strict=True))
 
 
+def test_notifications_cannot_reach_outside_the_landing_prefix(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    for name in ("raw/wanted.csv", "raw/other.csv", "private.csv"):
+        (tmp_path / name).write_text("x\n")
+    keys = ["raw/wanted.csv", "raw/gone.csv", "raw/*.csv", "raw/../private.csv", "private.csv"]
+    wanted = spark.createDataFrame([("landing", key) for key in keys], "bucket string, object_key string")
+    zone = LandingFolder(spark, str(tmp_path))
+    assert_rows(zone.list_files(wanted).select("object_key"), [("raw/wanted.csv",)])
+    assert zone.list_files(wanted.limit(0)).isEmpty()
+
+
 def test_scans_read_each_format_and_refuse_others(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'id,the.note\r\n007,NA\r\n2," x ""y"", z\nw"\r\n')
     (tmp_path / "a.json").write_text('{"id": 1, "tags": ["x"]}\n\n{"id": 2}\n')
