@@ -10,15 +10,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_PLAIN_TEXT = r'[^",\r\n]*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_TEXT_OF_FIELD = rf'\G"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+,'
 
 
 def split_record(text: Column) -> Column:
     """The unquoted fields of one record, or null if its quoting is broken. An empty record has one empty field."""
     is_plain = ~(text.contains('"') | text.contains("\r") | text.contains("\n"))
-    written_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"({_FIELD}),"), 1)
-    return F.when(is_plain, F.split(text, ",")).when(text.rlike(_RECORD), F.transform(written_fields, _unquote))
+    texts = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_TEXT_OF_FIELD), 1)
+    fields = F.transform(texts, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    return F.when(is_plain, F.split(text, ",")).when(text.rlike(_RECORD), fields)
 
 
 def render_field(value: Column) -> Column:
@@ -31,8 +35,3 @@ def render_field(value: Column) -> Column:
 def render_record(fields: Column) -> Column:
     """An array of fields as one record without a line end; the inverse of ``split_record``."""
     return F.array_join(F.transform(fields, render_field), ",")
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -20,7 +20,7 @@ SHORT_INTEGER = r"\A[+-]?0*\d{1,19}\z"
 PLAIN_NUMBER = r"\A[+-]?\d++(?:\.\d++)?\z"
 NUMBER = r"\A[+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 ISO_DATE = rf"\A{_ISO_DAY}\z"
-DAY_FIRST_DATE = rf"\A(\d\d)-(\d\d)-({_YEAR})\z"
+DAY_FIRST_DATE = rf"\A\d\d-\d\d-{_YEAR}\z"
 DATE_AND_TIME = rf"\A{_ISO_DAY}{_TIME_OF_DAY}\z"
 TIMESTAMP = rf"\A{_ISO_DAY}(?:{_TIME_OF_DAY})?\z"
 
@@ -32,7 +32,8 @@ def parse_iso_date(text: Column) -> Column:
 
 def parse_day_first_date(text: Column) -> Column:
     """A valid ``dd-MM-yyyy``, else null."""
-    return F.when(text.rlike(DAY_FIRST_DATE), F.regexp_replace(text, DAY_FIRST_DATE, "$3-$2-$1").try_cast("date"))
+    year_first = F.concat(F.substring(text, 7, 4), F.substring(text, 3, 4), F.substring(text, 1, 2))
+    return F.when(text.rlike(DAY_FIRST_DATE), year_first.try_cast("date"))
 
 
 def parse_date_and_time(text: Column) -> Column:

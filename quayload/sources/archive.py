@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,18 @@ from quayload.functions.object_keys import DEFAULT_LAYOUT, KeyLayout
 from quayload.operators.skew import attach
 from quayload.sources.stored import COMMIT, Commit, StoredTable
 
+# Whatever reads an archive goes on to parse it. Small row groups let that work be split finely.
+ROW_GROUP_BYTES = 8 << 20
+
 _INDEX = "loads"
 
 
 class Archive(StoredTable):
     """An append-only table with an index of the loads that each write holds."""
 
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+        super().__init__(spark, path, partition_by, options={"parquet.block.size": str(ROW_GROUP_BYTES)})
+
     def add(self, loads: DataFrame, content: DataFrame, on: str | None = "load_id") -> list[DataFrame]:
         """Archive the ``content`` of those ``loads`` that are not archived yet.
 

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 # An unclosed quote swallows the rest of its file. Such a record is cut into malformed pieces of this many lines.
 MAX_LINES_PER_RECORD = 100_000
 
-_BLOCK = ["file_id", "_block"]
+# A block is a run of up to 2 ** 14 lines within one input split. Many small blocks spread evenly over the tasks.
+BLOCK_LINE_BITS = 14
+
+_BLOCK = ["file_id", "_split", "_run"]
 
 
 def upload_id() -> Column:
@@ -72,13 +75,14 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """A task reads a block from start to end, so ``_position`` counts its lines the same way on every attempt."""
-    return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
+    """A task reads its part of a file in order, so ``_position`` counts lines the same way on every attempt."""
+    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
         upload_id().alias("file_id"),
-        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_position"),
         "value",
     )
+    return lines.withColumn("_run", F.shiftright("_position", BLOCK_LINE_BITS))
 
 
 def _block_so_far() -> WindowSpec:
@@ -86,7 +90,7 @@ def _block_so_far() -> WindowSpec:
 
 
 def _earlier_blocks() -> WindowSpec:
-    return Window.partitionBy("file_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy("file_id").orderBy("_split", "_run").rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _sum_of_earlier_blocks(name: str) -> Column:

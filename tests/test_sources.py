@@ -29,8 +29,10 @@ def payloads_by_file(rows):
     return sorted(found.values())
 
 
-@pytest.mark.parametrize("blocks", [{}, TINY_BLOCKS], ids=["whole files", "tiny blocks"])
-def test_csv_records_are_found_wherever_blocks_end(spark, tmp_path, blocks):
+@pytest.mark.parametrize("line_bits", [1, 14])
+@pytest.mark.parametrize("blocks", [{}, TINY_BLOCKS], ids=["whole files", "tiny splits"])
+def test_csv_records_are_found_wherever_blocks_end(spark, tmp_path, monkeypatch, blocks, line_bits):
+    monkeypatch.setattr(records, "BLOCK_LINE_BITS", line_bits)
     pick = random.Random(1)
     fields = [
         b"",
