@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayload.functions.literals import moment
 from quayload.functions.values import all_present
-from quayload.operators.skew import SLICE, KeyOrder, attach, join_null_safe
+from quayload.operators.skew import SLICE, HotKeys, KeyOrder, fits_broadcast, join_null_safe
 from quayload.session import materialize
 
 END_OF_TIME = "9999-12-31 23:59:59"
@@ -135,19 +134,19 @@ def current_rows(target: DataFrame, history: HistoryColumns = DEFAULT_HISTORY) -
 
 def expire(target: DataFrame, staged: DataFrame, spec: HistorySpec, as_of: Column) -> DataFrame:
     """The first half of ``upsert``: the target with the versions closed that the batch changes."""
-    return _merge(target, _changes_of_one_load(staged, spec, as_of), spec).kept
+    return _merge(target, _changes_of_one_load(staged, spec, as_of), spec).where("NOT _is_new").drop("_is_new")
 
 
 def insert(target: DataFrame, staged: DataFrame, spec: HistorySpec, as_of: Column) -> DataFrame:
     """The second half of ``upsert``: the target with the batch's new versions added."""
-    return target.union(_merge(target, _changes_of_one_load(staged, spec, as_of), spec).added)
+    merged = _merge(target, _changes_of_one_load(staged, spec, as_of), spec)
+    return target.union(merged.where("_is_new").drop("_is_new"))
 
 
 def upsert(target: DataFrame, staged: DataFrame, spec: HistorySpec, as_of: Column) -> DataFrame:
     """The target after merging one batch at ``as_of``. Merging the same batch again changes nothing."""
     target = add_history_columns(target, as_of, spec.history)
-    kept, added = _merge(target, _changes_of_one_load(staged, spec, as_of), spec)
-    return kept.union(added)
+    return _merge(target, _changes_of_one_load(staged, spec, as_of), spec).drop("_is_new")
 
 
 def upsert_loads(
@@ -158,8 +157,7 @@ def upsert_loads(
     The ``load_order`` columns of ``staged`` tell its batches apart and order them; ``as_of`` is an expression over
     those columns that gives each batch's load time.
     """
-    kept, added = _merge(target, changes_in_order(staged, spec, load_order, as_of), spec)
-    return kept.union(added)
+    return _merge(target, changes_in_order(staged, spec, load_order, as_of), spec).drop("_is_new")
 
 
 def first_versions(staged: DataFrame, spec: HistorySpec, as_of: Column) -> DataFrame:
@@ -200,13 +198,6 @@ def changes_in_order(rows: DataFrame, spec: HistorySpec, order: Sequence[str], s
     return timeline.with_next(changes, "_until", F.col("_from")).drop("_before", SLICE)
 
 
-class _Merged(NamedTuple):
-    """The target's own rows, some of them closed now, and the new versions."""
-
-    kept: DataFrame
-    added: DataFrame
-
-
 def _changes_of_one_load(staged: DataFrame, spec: HistorySpec, as_of: Column) -> DataFrame:
     bounds = {"_is_first": F.lit(True), "_from": as_of, "_until": F.lit(None).cast("timestamp_ntz")}
     return winners(staged, spec).withColumns(bounds)
@@ -216,22 +207,61 @@ def _as_versions(changes: DataFrame, spec: HistorySpec) -> DataFrame:
     return changes.withColumns(spec.history.values(F.col("_from"), F.col("_until")))
 
 
-def _merge(target: DataFrame, changes: DataFrame, spec: HistorySpec) -> _Merged:
-    """Only a key's first change meets the target. If those are few, no row of the target is shuffled.
+def _merge(target: DataFrame, changes: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The target after the changes, with ``_is_new`` marking the added versions.
 
-    A current version that differs from the first change ends there. One that equals it stands in for it, and so ends
-    at the second.
+    Only a key's first change meets the target. A current version that differs from it ends there. One that equals it
+    stands in for it, and so ends at the second. The current versions are shuffled once, or not at all if the first
+    changes are few.
     """
-    history, changes = spec.history, materialize(changes)
+    history = spec.history
     can_close = F.col(history.is_current).eqNullSafe(True) & spec.has_key
-    firsts = changes.where("_is_first").select(*spec.keys, spec.attributes.alias("_staged"), "_from", "_until")
-    current = attach(target.where(can_close), firsts, spec.keys, "left")
-
-    is_confirmed = F.col("_staged") == spec.attributes
-    closed_at = F.when(is_confirmed, F.col("_until")).otherwise(F.col("_from"))
-    ends = {history.valid_to: F.coalesce(closed_at, history.valid_to), history.is_current: closed_at.isNull()}
-    kept = target.where(~can_close).union(current.withColumns(ends).select(*target.columns))
-
-    confirmed_keys = current.where(is_confirmed).select(*spec.keys).distinct().withColumn("_is_first", F.lit(True))
-    added = changes.join(confirmed_keys, [*spec.keys, "_is_first"], "left_anti")
-    return _Merged(kept, _as_versions(added, spec).select(*target.columns))
+    current = target.where(can_close).withColumn("_is_new", F.lit(False))
+    first = F.when(F.col("_is_first"), F.struct(spec.attributes.alias("attributes"), "_from", "_until")).alias("_first")
+    versions = _as_versions(materialize(changes), spec).select(*target.columns, F.lit(True).alias("_is_new"), first)
+
+    if fits_broadcast(_first_changes(versions, spec)):
+        met = _meet_in_place(current, versions, spec)
+    elif (hot := HotKeys.find(current.union(versions.drop("_first")), spec.keys)).values is None:
+        met = _meet_by_key(current, versions, spec)
+    else:
+        (hot_current, other_current), (hot_versions, other_versions) = hot.split(current), hot.split(versions)
+        met = _meet_in_place(hot_current, hot_versions, spec)
+        met = met.unionByName(_meet_by_key(other_current, other_versions, spec))
+
+    closed_at = F.when(_stands_in(spec), F.col("_first._until")).when(~F.col("_is_new"), F.col("_first._from"))
+    ends = {
+        history.valid_to: F.coalesce(closed_at, history.valid_to),
+        history.is_current: F.col(history.is_current) & closed_at.isNull(),
+    }
+    untouched = target.where(~can_close).withColumn("_is_new", F.lit(False))
+    return untouched.unionByName(met.withColumns(ends).drop("_first"))
+
+
+def _first_changes(versions: DataFrame, spec: HistorySpec) -> DataFrame:
+    return versions.where(F.col("_first").isNotNull()).select(*spec.keys, "_first")
+
+
+def _stands_in(spec: HistorySpec) -> Column:
+    return ~F.col("_is_new") & F.col("_first.attributes").eqNullSafe(spec.attributes)
+
+
+def _meet_in_place(current: DataFrame, versions: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The current versions with their key's ``_first`` change, and the new versions that none stands in for."""
+    paired = current.join(F.broadcast(_first_changes(versions, spec)), list(spec.keys), "left")
+    held = paired.where(_stands_in(spec)).select(*spec.keys).distinct().withColumn("_is_first", F.lit(True))
+    needed = versions.withColumn("_is_first", F.col("_first").isNotNull()).join(held, held.columns, "left_anti")
+    return paired.unionByName(needed.drop("_is_first"))
+
+
+def _meet_by_key(current: DataFrame, versions: DataFrame, spec: HistorySpec) -> DataFrame:
+    """``_meet_in_place`` for changes that are too many to broadcast, and keys that are not hot."""
+    same_key = Window.partitionBy(*spec.keys)
+    return (
+        current.unionByName(versions, allowMissingColumns=True)
+        .withColumn("_is_first", F.col("_first").isNotNull())
+        .withColumn("_first", F.first("_first", ignorenulls=True).over(same_key))
+        .withColumn("_is_held", F.bool_or(_stands_in(spec)).over(same_key))
+        .where("NOT (_is_first AND _is_held)")
+        .drop("_is_first", "_is_held")
+    )

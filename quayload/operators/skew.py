@@ -17,10 +17,11 @@ from quayload.session import materialize
 
 SLICE_ROWS_SETTING = "spark.quayload.skew.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
+BROADCAST_BYTES_SETTING = "spark.quayload.skew.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
 
 # What this module broadcasts either has at most one row per sampled row, or has been measured.
 MAX_SAMPLED_ROWS = 50_000
-MAX_BROADCAST_BYTES = 32 << 20
 MIN_SAMPLED_ROWS_OF_HOT_KEY = 4
 
 SLICE = "_slice"
@@ -63,6 +64,11 @@ class HotKeys:
         sample = _sample_hot_rows(rows, keys)
         return cls(tuple(keys), None if sample is None else sample.distinct())
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, of which there must be some, and all other rows."""
+        hot = F.broadcast(self.values)
+        return join_null_safe(rows, hot, self.keys, "left_semi"), join_null_safe(rows, hot, self.keys, "left_anti")
+
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to a frame with at most one row per key, null equal to null.
 
@@ -71,13 +77,9 @@ class HotKeys:
         """
         if self.values is None:
             return join_null_safe(rows, per_key, self.keys, how)
-        hot = F.broadcast(self.values)
-        hot_rows = join_null_safe(rows, hot, self.keys, "left_semi")
-        hot_partners = F.broadcast(join_null_safe(per_key, hot, self.keys, "left_semi"))
-        other_rows = join_null_safe(rows, hot, self.keys, "left_anti")
-        return join_null_safe(hot_rows, hot_partners, self.keys, how).unionByName(
-            join_null_safe(other_rows, per_key, self.keys, how)
-        )
+        (hot_rows, other_rows), (hot_partners, _) = self.split(rows), self.split(per_key)
+        joined_in_place = join_null_safe(hot_rows, F.broadcast(hot_partners), self.keys, how)
+        return joined_in_place.union(join_null_safe(other_rows, per_key, self.keys, how))
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -85,10 +87,15 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return HotKeys.find(rows, keys).join(rows, per_key, how)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure ``rows`` by the length of their JSON text, and tell whether they may be sent to every executor."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+
+
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``lookup`` for a ``per_key`` frame that is cheap to measure. If it proves small, no row needs to move at all."""
-    size = per_key.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(per_key):
         return join_null_safe(rows, F.broadcast(per_key), keys, how)
     return lookup(rows, per_key, keys, how)
 

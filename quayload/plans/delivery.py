@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from quayload.definitions import TableDefinition
 from quayload.functions.literals import moment
-from quayload.operators import csv_files
+from quayload.operators import csv_files, screening
+from quayload.operators.screening import Tolerance
 from quayload.plans import first_load, loading
 from quayload.plans.first_load import NO_OPTIONS, FeedOptions
-from quayload.plans.loading import Tolerance
 from quayload.plans.tables import table_names
 from quayload.session import cached, materialize
 from quayload.sources import landing
@@ -47,7 +47,7 @@ class Delivery:
 
 
 class Loaded(NamedTuple):
-    """The table that a delivery went to, and one row with the decision on it; see ``loading.decide``."""
+    """The table that a delivery went to, and one row with the decision on it; see ``screening.decide``."""
 
     table: TableDefinition
     decision: DataFrame
@@ -81,9 +81,12 @@ def load_delivery(
         raw = reduce(DataFrame.unionByName, archived)
         layout = table or _draft_definition(name, delivery, raw, options)
         with cached(_distinct_records(raw, delivery, layout, tolerance)) as records:
-            table = table or first_load.onboard(warehouse, layout, records, files, options)
-            checked = loading.fault_shared_keys(records, table.keys) if unique_keys and table.keys else records
-            loading.load(warehouse, table, load, checked, options.rules)
+            one_row_per_key = unique_keys
+            if table is None:
+                table = first_load.onboard(warehouse, layout, records, files, options)
+                one_row_per_key |= set(table.keys) <= set(table.candidate_keys)
+            checked = screening.fault_shared_keys(records, table.keys) if unique_keys and table.keys else records
+            loading.load(warehouse, table, load, checked, options.rules, one_row_per_key)
     return Loaded(table, loading.past_decisions(target).where(F.col("load_id") == load_id))
 
 
@@ -105,10 +108,10 @@ def _draft_definition(name: str, delivery: Delivery, raw: DataFrame, options: Fe
         if first is None:
             raise ValueError(f"no file at {delivery.path} has a well-formed header")
         header = first.header
-    batch = loading.as_batch(raw, delivery.file_format)
+    batch = screening.as_batch(raw, delivery.file_format)
     return first_load.draft_definition(name, delivery.feed, batch, header, options)
 
 
 def _distinct_records(raw: DataFrame, delivery: Delivery, layout: TableDefinition, tolerance: Tolerance) -> DataFrame:
-    batch = loading.as_batch(raw, delivery.file_format)
-    return loading.drop_repeats(loading.convert(batch, layout.columns, layout.keys, tolerance))
+    batch = screening.as_batch(raw, delivery.file_format)
+    return screening.drop_repeats(screening.convert(batch, layout.columns, layout.keys, tolerance))

@@ -39,7 +39,7 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged batch into the employee history, write the result, and return it as written."""
     target, staged = _history_and_batch(spark, data_dir)
-    table = HistoryTable(spark, f"{new_work_folder(spark)}/employees")
+    table = HistoryTable(spark, new_work_folder(spark, "employees"))
     history.merge_batch(table, staged, EMPLOYEE_HISTORY, moment(LOAD_TIME), initial=target)
     return with_end_as_text(table.read())
 
@@ -56,7 +56,7 @@ def scd2_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customers as a plain table, then turn that into a history table in which every row is current."""
-    table = HistoryTable(spark, f"{new_work_folder(spark)}/customer")
+    table = HistoryTable(spark, new_work_folder(spark, "customer"))
     table.replace(read_table(spark, data_dir, "customer"))
     history.add_history_columns(table, moment(LOAD_TIME))
     return with_end_as_text(table.read())
@@ -137,7 +137,7 @@ def scd2_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the employee history anew with one unbroken chain and one current version per employee, and return it."""
-    table = HistoryTable(spark, f"{new_work_folder(spark)}/employees")
+    table = HistoryTable(spark, new_work_folder(spark, "employees"))
     history.write_repaired(table, read_table(spark, data_dir, "employee_history"), EMPLOYEE_HISTORY)
     return with_end_as_text(table.read())
 
@@ -153,7 +153,7 @@ def _history_and_batch(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def _backfill_yearly(rows: DataFrame, spec: HistorySpec, dated_by: str) -> DataFrame:
-    table = HistoryTable(rows.sparkSession, f"{new_work_folder(rows.sparkSession)}/history", spec.history.is_current)
+    table = HistoryTable(rows.sparkSession, new_work_folder(rows.sparkSession, "history"), spec.history.is_current)
     delivered = rows.select(*spec.keys, *spec.tracked, *spec.order_by)
     history.backfill(table, delivered, spec, loaded_at=_next_new_year(F.col(dated_by)))
     return table.read()

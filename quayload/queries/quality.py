@@ -74,7 +74,7 @@ def check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the payslips that break a rule apart from those fit to load, and list each row with each rule it breaks."""
     payslips, rules = _payslips_and_rules(spark, data_dir)
-    _, failing = reports.separate_violations(payslips, rules, f"{new_work_folder(spark)}/payslips")
+    _, failing = reports.separate_violations(payslips, rules, new_work_folder(spark, "payslips"))
     return failing.select("payslip_id", "employee_id", F.inline("broken_rules"))
 
 

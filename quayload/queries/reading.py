@@ -36,7 +36,7 @@ STAFF_SCHEMA = (
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every CSV file under its header, with tokens such as NA as null. Unreadable records are saved."""
     fields, unreadable = csv_files.scan(read_table(spark, data_dir, "csv_records"))
-    unreadable.write.parquet(f"{new_work_folder(spark)}/unreadable_records")
+    unreadable.write.parquet(new_work_folder(spark, "unreadable_records"))
     return fields
 
 

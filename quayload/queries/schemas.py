@@ -72,7 +72,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV records that their table's declared columns would refuse, and why. Their raw bytes are saved."""
-    errors = StoredTable(spark, f"{new_work_folder(spark)}/load_errors")
+    errors = StoredTable(spark, new_work_folder(spark, "load_errors"))
     errors.replace(csv_validation.load_errors(*_files_records_and_catalog(spark, data_dir)))
     return errors.read().drop("payload")
 
@@ -102,9 +102,9 @@ def learned_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     model = learned_types.ColumnTypeModel.fit(columns.where(F.col("split_name") == "train"), "declared_type")
     predictions = model.predict(columns).drop("words")
 
-    report = StoredTable(spark, f"{new_work_folder(spark)}/test_accuracy")
+    report = StoredTable(spark, new_work_folder(spark, "test_accuracy"))
     report.replace(learned_types.accuracy(predictions.where(F.col("split_name") == "test"), "declared_type"))
-    _log.info("the accuracy on the held-out columns is in %s", report.path)
+    _log.info("on %d held-out columns the accuracy is %s", *report.read().first())
     return predictions
 
 

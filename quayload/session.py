@@ -1,7 +1,8 @@
-"""Session settings, and the shared folder in which jobs keep intermediate results."""
+"""Session settings, and the ways in which jobs keep intermediate results and run side by side."""
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -32,6 +33,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_log = logging.getLogger(__name__)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
@@ -54,9 +57,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_work_folder(spark: SparkSession) -> str:
-    """A path below the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/quayload-{uuid.uuid4().hex}"
+def new_work_folder(spark: SparkSession, name: str) -> str:
+    """A path below the shared folder that no other run uses. It is logged, so that what is written can be found."""
+    folder = f"{shared_folder(spark)}/quayload/{name}-{uuid.uuid4().hex}"
+    _log.info("%s goes to %s", name, folder)
+    return folder
 
 
 def one_row(spark: SparkSession, *values: Column) -> DataFrame:

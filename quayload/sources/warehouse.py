@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from quayload.definitions import TableDefinition
+from quayload.definitions import LOAD_ID, LOADED_AT, RECORD_NO, TableDefinition
 from quayload.functions.values import quoted
 from quayload.operators.scd2 import DEFAULT_HISTORY
 from quayload.session import new_work_folder
@@ -20,9 +20,6 @@ from quayload.sources.archive import Archive, TextArchive
 from quayload.sources.files import OWN_CSV_OPTIONS
 from quayload.sources.stored import COMMIT, STATE, HistoryTable, StoredTable
 
-# Staging tables also tell where each row came from. No safe column name starts with an underscore.
-LOAD_ID, LOADED_AT, RECORD_NO = "_load_id", "_loaded_at", "_record_no"
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -39,7 +36,7 @@ class Warehouse:
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse below the session's shared folder, with schemas of its own."""
         run = uuid.uuid4().hex[:12]
-        return cls(spark, new_work_folder(spark), f"staging_{run}", f"target_{run}")
+        return cls(spark, new_work_folder(spark, "warehouse"), f"staging_{run}", f"target_{run}")
 
     def staging(self, table: str) -> StoredTable:
         """The rows of the table's latest load."""

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayload.definitions import TableDefinition
+from quayload.definitions import LOAD_ID, LOADED_AT, RECORD_NO, TableDefinition
+from quayload.operators import screening
 from quayload.plans import incremental, loading
 from quayload.session import cached
-from quayload.sources.warehouse import LOAD_ID, LOADED_AT, Warehouse
+from quayload.sources.warehouse import Warehouse
 from quayload.streaming.runner import start
 
 
@@ -44,10 +45,10 @@ def _rebuild(warehouse: Warehouse, definition: TableDefinition, new_loads: DataF
     """Merge the whole archive into an empty target, taking all loads of one time as one delivery."""
     archive, target = warehouse.archive(definition.name), warehouse.target(definition.name)
     archived = [archive.read_commit(commit) for commit in archive.commits()]
-    with cached(incremental.convert_typed(archived, definition)) as records:
-        with cached(loading.decide(new_loads, records)) as decisions:
-            _, set_aside = loading.admit(records, decisions)
-            rows, _ = loading.admit(records, decisions.unionByName(loading.past_decisions(target)))
-            history = loading.merge(None, rows.withColumn(LOAD_ID, F.lit(0)), definition, F.col(LOADED_AT))
-            target.replace(history, **{loading.LOADS: decisions, loading.SET_ASIDE: set_aside})
+    records = incremental.convert_typed(archived, definition)
+    with cached(screening.decide(new_loads, records)) as decisions:
+        _, set_aside = screening.admit(records, decisions)
+        rows, _ = screening.admit(records, decisions.unionByName(loading.past_decisions(target)))
+        history = loading.open_history(rows.drop(RECORD_NO).withColumn(LOAD_ID, F.lit(0)), definition, F.col(LOADED_AT))
+        target.replace(history, **{loading.LOADS: decisions, loading.SET_ASIDE: set_aside})
     warehouse.publish(definition)

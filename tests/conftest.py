@@ -9,12 +9,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from quayload.operators.skew import SLICE_ROWS_SETTING
+from quayload.operators.skew import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING
 from quayload.session import build_session
 from quayload.sources.warehouse import Warehouse
 from tests.helpers import settings
 from tests.odd_tables import write_odd_tables
 
+# Settings that give a small table the plans of a small one, of a large one, and of a large one with hot keys.
+PLANS = {
+    "small": {},
+    "large": {BROADCAST_BYTES_SETTING: "0"},
+    "hot": {BROADCAST_BYTES_SETTING: "0", SLICE_ROWS_SETTING: "3"},
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -54,10 +61,10 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(params=["plain", "hot"])
-def either_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
-    """Run a test as usual, and again with slices so small that most keys of a small table are hot."""
-    with settings(spark, {SLICE_ROWS_SETTING: "3"} if request.param == "hot" else {}):
+@pytest.fixture(params=PLANS)
+def every_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
+    """Run a test with each of the ``PLANS``."""
+    with settings(spark, PLANS[request.param]):
         yield
 
 

@@ -13,11 +13,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from quayload.operators.quality import Rule
+from quayload.operators.screening import Tolerance
 from quayload.plans import incremental, loading
 from quayload.plans.delivery import Delivery, load_delivery
 from quayload.plans.first_load import FeedOptions
 from quayload.plans.ingest import ingest
-from quayload.plans.loading import Tolerance
 from quayload.plans.retry import Retries
 from quayload.queries import loads, loads_sql
 from quayload.queries.employees import EMPLOYEES, with_end_as_text
@@ -228,7 +228,7 @@ def test_the_ledger_of_all_announced_files(spark, data_dir):
     assert ledger.where("status IS NULL OR status LIKE 'failed%'").collect() == []
 
 
-def test_no_file_or_delivery_is_loaded_twice(spark, warehouse, odd_dir, either_plan):
+def test_no_file_or_delivery_is_loaded_twice(spark, warehouse, odd_dir, every_plan):
     files, records, history = read_tables(spark, odd_dir, "landing_files", "csv_records", "employee_history")
     files, target = files.where("startswith(object_key, 'raw/employees.')"), warehouse.target(EMPLOYEES.name)
     target.replace(history)

@@ -18,7 +18,7 @@ def is_near(estimate, exact):
     return abs(estimate - exact) <= max(2, 0.05 * exact) and (exact > 0 or estimate == 0)
 
 
-def test_profile_matches_pandas(spark, either_plan):
+def test_profile_matches_pandas(spark, every_plan):
     random = np.random.default_rng(1)
     table = pd.DataFrame(
         {

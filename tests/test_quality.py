@@ -77,7 +77,7 @@ def test_a_rule_that_cannot_be_run_is_an_error(spark, rule):
         quality.count_violations(spark.createDataFrame(PEOPLE, PEOPLE_SCHEMA), [rule])
 
 
-def test_failing_rows_are_written_apart_from_passing_ones(spark, tmp_path, either_plan):
+def test_failing_rows_are_written_apart_from_passing_ones(spark, tmp_path, every_plan):
     crowd = [(number, None, "shared") for number in range(10, 50)]
     rows = spark.createDataFrame(
         [(1, "a", "x"), (1, "a", "x"), (None, "b", "y"), *crowd], "id int, code string, tag string"

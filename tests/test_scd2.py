@@ -77,7 +77,7 @@ def test_worked_example(spark):
 
 
 @pytest.mark.parametrize("seed", range(2))
-def test_upsert_is_expire_then_insert(spark, either_plan, seed):
+def test_upsert_is_expire_then_insert(spark, every_plan, seed):
     pick = random.Random(seed)
     history, batch = damaged_history(pick, 150), random_rows(pick, 12)
     arguments = spark.createDataFrame(batch, BATCH), EMPLOYEE_HISTORY, moment(str(MARCH))
@@ -87,7 +87,7 @@ def test_upsert_is_expire_then_insert(spark, either_plan, seed):
 
 
 @pytest.mark.parametrize("seed", range(2))
-def test_many_loads_at_once_equal_one_after_the_other(spark, either_plan, seed):
+def test_many_loads_at_once_equal_one_after_the_other(spark, every_plan, seed):
     pick = random.Random(seed)
     expected = history = damaged_history(pick, 60)
     staged = []
@@ -102,7 +102,7 @@ def test_many_loads_at_once_equal_one_after_the_other(spark, either_plan, seed):
     assert_rows(merged, expected)
 
 
-def test_repair_leaves_no_damage_and_is_stable(spark, either_plan):
+def test_repair_leaves_no_damage_and_is_stable(spark, every_plan):
     damaged = spark.createDataFrame(damaged_history(random.Random(5), 200), HISTORY)
     assert not history_upkeep.integrity_audit(damaged, EMPLOYEE_HISTORY).isEmpty()
     repaired, unusable = history_upkeep.repair(damaged, EMPLOYEE_HISTORY)
