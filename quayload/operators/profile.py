@@ -1,8 +1,8 @@
 """Exact column profiles.
 
 Everything that needs distinct values starts from ``value_counts``: one scan and one pre-aggregated shuffle, however
-many columns there are. Quartiles come from the running counts of the sorted values, so no task ever holds a whole
-column, as Spark's ``percentile`` would need.
+many columns there are. Quartiles come from running counts. Of a large column only the few slices around
+them are sorted, and no task holds all of it, as Spark's ``percentile`` would need.
 """
 
 from __future__ import annotations
@@ -124,7 +124,8 @@ def describe_values(counts: DataFrame, groups: Sequence[str] = ("column_name",))
     number, weight = F.col("number"), F.col("occurrences")
     numbers = counts.where(number.isNotNull())
     order = KeyOrder.measure(numbers, groups, ["number"])
-    ranked = order.with_sums(order.slice(numbers, is_materialized=True), count=weight, sum=number * weight)
+    sums = {"count": weight, "sum": number * weight}
+    ranked = order.with_sums(order.slice(numbers, is_materialized=True), sums, only_where=_is_near_a_quartile())
 
     # The corrected two-pass formula: deviations from a first estimate of the mean cancel that estimate's error.
     rough_mean = F.col("sum_total") / F.col("count_total")
@@ -177,6 +178,14 @@ def profile_deliveries(rows: DataFrame, delivery: str, columns: Sequence[str]) -
     )
 
 
+def _is_near_a_quartile() -> Column:
+    """Whether a slice of sorted values holds either of the two between which a quartile lies."""
+    is_near = F.lit(False)
+    for share in QUARTILES.values():
+        is_near |= ((F.col("count_total") - 1) * share).between(F.col("count_before") - 1, F.col("count_so_far"))
+    return is_near
+
+
 def _count_aggregates() -> list[Column]:
     is_missing = F.col("is_missing")
     return [

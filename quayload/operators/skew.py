@@ -6,8 +6,10 @@ results are the same whichever keys it names. Without hot keys, the plans are a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,8 +29,14 @@ MIN_SAMPLED_ROWS_OF_HOT_KEY = 4
 SLICE = "_slice"
 
 
-def _sample_hot_rows(rows: DataFrame, keys: Sequence[str], others: Sequence[str] = ()) -> DataFrame | None:
-    """About one row per slice of every key that is several slices large, or None if there is no such key."""
+class _HotSample(NamedTuple):
+    """About one row per slice of every key that is several slices large, and how many the largest key has."""
+
+    rows: DataFrame
+    most_per_key: int
+
+
+def _sample_hot_rows(rows: DataFrame, keys: Sequence[str], others: Sequence[str] = ()) -> _HotSample | None:
     spark = rows.sparkSession
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     sampled = (
@@ -37,11 +45,12 @@ def _sample_hot_rows(rows: DataFrame, keys: Sequence[str], others: Sequence[str]
         .withColumn("_key_hash", F.xxhash64(*map(column, keys)))
     )
     sample = sampled.orderBy(F.rand(seed=2)).limit(MAX_SAMPLED_ROWS).toArrow()
-    hashes = sample["_key_hash"].to_pandas()
-    is_hot = hashes.groupby(hashes).transform("size") >= MIN_SAMPLED_ROWS_OF_HOT_KEY
-    if not is_hot.any():
+    hashes = sample["_key_hash"].to_pylist()
+    hot = {key: count for key, count in Counter(hashes).items() if count >= MIN_SAMPLED_ROWS_OF_HOT_KEY}
+    if not hot:
         return None
-    return spark.createDataFrame(sample.filter(is_hot.to_numpy()), sampled.schema).drop("_key_hash")
+    hot_rows = spark.createDataFrame(sample.filter([key in hot for key in hashes]), sampled.schema)
+    return _HotSample(hot_rows.drop("_key_hash"), max(hot.values()))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -62,7 +71,7 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Scan the key columns of ``rows``. Pass the cheapest frame that has the keys' distribution."""
         sample = _sample_hot_rows(rows, keys)
-        return cls(tuple(keys), None if sample is None else sample.distinct())
+        return cls(tuple(keys), None if sample is None else sample.rows.distinct())
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the hot keys, of which there must be some, and all other rows."""
@@ -110,15 +119,17 @@ class KeyOrder:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: DataFrame | None
+    cuts: DataFrame | None = None
+    most_cuts: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> KeyOrder:
         """Scan the key and order columns of ``rows``. Pass the cheapest frame that has their distribution."""
-        cuts = _sample_hot_rows(rows, keys, order)
-        if cuts is not None:
-            cuts = cuts.groupBy(*keys).agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"))
-        return cls(tuple(keys), tuple(order), cuts)
+        sample = _sample_hot_rows(rows, keys, order)
+        if sample is None:
+            return cls(tuple(keys), tuple(order))
+        cuts = sample.rows.groupBy(*keys).agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"))
+        return cls(tuple(keys), tuple(order), cuts, sample.most_per_key)
 
     @property
     def is_sliced(self) -> bool:
@@ -135,7 +146,7 @@ class KeyOrder:
         point = F.struct(*[value.alias(part) for value, part in zip(position, self.order, strict=True)])
         found = join_null_safe(rows, F.broadcast(self.cuts), self.keys, "left")
         found = found.withColumns({"_point": point, name: F.when(F.col("_cuts").isNotNull(), 0)})
-        for bit in reversed(range(MAX_SAMPLED_ROWS.bit_length())):
+        for bit in reversed(range(self.most_cuts.bit_length())):
             further = F.col(name) + (1 << bit)
             is_past_cut = F.get("_cuts", further - 1) <= F.col("_point")
             found = found.withColumn(name, F.when(is_past_cut, further).otherwise(F.col(name)))
@@ -156,29 +167,35 @@ class KeyOrder:
         """Add ``value`` of the key's row just after. No two rows of a key may tie in the order."""
         return self._with_neighbour(rows, name, value, F.lead, F.min)
 
-    def with_sums(self, rows: DataFrame, **values: Column) -> DataFrame:
-        """Add ``<name>_so_far``, the running sum up to and including the row, and ``<name>_total`` for each value."""
-        so_far = self._within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = self._within_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        sums = {f"{name}_so_far": F.sum(value).over(so_far) for name, value in values.items()}
-        sums |= {f"{name}_total": F.sum(value).over(whole) for name, value in values.items()}
-        summed = rows.withColumns(sums)
+    def with_sums(self, rows: DataFrame, values: Mapping[str, Column], only_where: Column | None = None) -> DataFrame:
+        """Add ``<name>_so_far``, the running sum up to and including the row, and ``<name>_total`` for each value.
+
+        ``only_where`` may pick the slices that matter by those sums at their end and by ``<name>_before``, the sum at
+        their start. The rows of other slices are not shuffled, and all get the running sum at the slice's end.
+        """
+        first, last = Window.unboundedPreceding, Window.unboundedFollowing
+
+        def sums(window: WindowSpec, terms: Mapping[str, Column], **ends: int) -> dict[str, Column]:
+            return {
+                f"{name}_{suffix}": F.sum(term).over(window.rowsBetween(first, end))
+                for name, term in terms.items()
+                for suffix, end in ends.items()
+            }
+
+        within = sums(self._within_slice, values, so_far=0, total=last)
         if not self.is_sliced:
-            return summed
-
-        earlier_slices = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
-        all_slices = self._across_slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        per_slice = self._per_slice(rows, *[F.sum(value).alias(name) for name, value in values.items()]).select(
-            *self.parts,
-            F.struct(*[F.sum(name).over(earlier_slices).alias(name) for name in values]).alias("_earlier"),
-            F.struct(*[F.sum(name).over(all_slices).alias(name) for name in values]).alias("_all"),
-        )
-        stitched = {}
+            return rows.withColumns(within)
+
+        per_slice = self._per_slice(rows, *[F.sum(value).alias(name) for name, value in values.items()])
+        across = sums(self._across_slices, {name: F.col(name) for name in values}, before=-1, so_far=0, total=last)
+        befores = [f"{name}_before" for name in values]
+        per_slice = F.broadcast(materialize(per_slice.withColumns(across).drop(*values)))
+        placed = join_null_safe(rows, per_slice, self.parts, "left").fillna(0, befores)
         for name in values:
-            stitched[f"{name}_so_far"] = F.col(f"{name}_so_far") + F.coalesce(F.col("_earlier")[name], F.lit(0))
-            stitched[f"{name}_total"] = F.coalesce(F.col("_all")[name], F.col(f"{name}_total"))
-        joined = join_null_safe(summed, F.broadcast(per_slice), self.parts, "left")
-        return joined.withColumns(stitched).drop("_earlier", "_all")
+            within[f"{name}_so_far"] += F.col(f"{name}_before")
+            within[f"{name}_total"] = F.coalesce(f"{name}_total", within[f"{name}_total"])
+        matters = F.col(SLICE).isNull() | (F.lit(True) if only_where is None else only_where)
+        return placed.where(matters).withColumns(within).union(placed.where(~matters)).drop(*befores)
 
     @property
     def _within_slice(self) -> WindowSpec:

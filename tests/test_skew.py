@@ -34,7 +34,7 @@ def test_no_slice_holds_much_of_a_hot_key(rows):
 def test_windows_are_stitched_across_slices(rows):
     order = KeyOrder.measure(rows, ["key"], ["place"])
     sliced = order.with_previous(order.slice(rows), "before", F.col("id")).where("id % 50 < 2")
-    sliced = order.with_sums(order.with_next(sliced, "after", F.col("id")), ids=F.col("id"))
+    sliced = order.with_sums(order.with_next(sliced, "after", F.col("id")), {"ids": F.col("id")})
 
     whole_key = Window.partitionBy("key").orderBy("place")
     plain = rows.withColumn("before", F.lag("id").over(whole_key)).where("id % 50 < 2")
