@@ -247,11 +247,14 @@ def _stands_in(spec: HistorySpec) -> Column:
 
 
 def _meet_in_place(current: DataFrame, versions: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The current versions with their key's ``_first`` change, and the new versions that none stands in for."""
+    """The current versions with their key's ``_first`` change, and the new versions that none stands in for.
+
+    The first changes must be few. The keys that are ``held`` already are among theirs.
+    """
     paired = current.join(F.broadcast(_first_changes(versions, spec)), list(spec.keys), "left")
     held = paired.where(_stands_in(spec)).select(*spec.keys).distinct().withColumn("_is_first", F.lit(True))
-    needed = versions.withColumn("_is_first", F.col("_first").isNotNull()).join(held, held.columns, "left_anti")
-    return paired.unionByName(needed.drop("_is_first"))
+    marked = versions.withColumn("_is_first", F.col("_first").isNotNull())
+    return paired.unionByName(marked.join(F.broadcast(held), held.columns, "left_anti").drop("_is_first"))
 
 
 def _meet_by_key(current: DataFrame, versions: DataFrame, spec: HistorySpec) -> DataFrame:

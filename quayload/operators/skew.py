@@ -54,7 +54,7 @@ def _sample_hot_rows(rows: DataFrame, keys: Sequence[str], others: Sequence[str]
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on ``keys`` in which null equals null. Only the left side's key columns are kept."""
+    """A join on ``keys`` in which null equals null. The left side's key columns are kept, so it must lead the join."""
     aliases = {key: f"_right_key_{index}" for index, key in enumerate(keys)}
     matches = [column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

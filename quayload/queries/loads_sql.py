@@ -73,6 +73,15 @@ SELECT file_id, table_name, file_format,
     coalesce(size, 0) AS records_read
 FROM files LEFT JOIN sizes USING (file_id, file_format)"""
 
+_LOADED = f"loaded_at, file_id, {EMPLOYEE}"
+LOADABLE_EMPLOYEE_ROWS = f"""
+WITH by_format AS (
+    (WITH {_CSV_ROWS} SELECT {_LOADED}, 'csv' AS content_format FROM ({_OF_GOOD_FILES}))
+    UNION ALL (WITH {_JSON_ROWS} SELECT {_LOADED}, 'json' FROM ({_OF_GOOD_FILES}))
+    UNION ALL SELECT {_LOADED}, 'parquet' FROM employee_feed JOIN {_EMPLOYEE_FILES} USING (file_id))
+SELECT {_LOADED} FROM by_format JOIN landing_files USING (file_id) WHERE content_format = {sql.FILE_FORMAT}
+ORDER BY loaded_at, file_id"""
+
 FULL_LOAD_PARQUET = f"""
 SELECT *, {sql.NOW} AS valid_from, {as_text(END)} AS valid_to, true AS is_current
 FROM (SELECT DISTINCT * FROM {sql.without_nan("payslips")}) WHERE payslip_id IS NOT NULL

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quayload.definitions import LOAD_ID, LOADED_AT, RECORD_NO, TableDefinition
 from quayload.operators import screening
 from quayload.plans import incremental, loading
-from quayload.session import cached
+from quayload.session import materialize
 from quayload.sources.warehouse import Warehouse
 from quayload.streaming.runner import start
 
@@ -27,16 +27,16 @@ def ingest_deliveries(
     def handle(batch: DataFrame, _: int) -> None:
         table = warehouse.create_tables(definition)
         target = warehouse.target(table.name)
-        with cached(loading.pending(incremental.deliveries_as_loads(batch, delivered_at), target)) as loads:
-            is_late = F.col("loaded_at") <= loading.latest_load_time(target)
-            load_count, late_count = loads.agg(F.count("*"), F.count_if(is_late)).first()
-            if not load_count:
-                return
-            archived = incremental.archive_deliveries(warehouse, table.name, loads, batch, delivered_at)
-            if late_count:
-                _rebuild(warehouse, table, loads)
-            else:
-                incremental.load_archived_deliveries(warehouse, table, loads, archived)
+        loads = materialize(loading.pending(incremental.deliveries_as_loads(batch, delivered_at), target))
+        is_late = F.col("loaded_at") <= loading.latest_load_time(target)
+        load_count, late_count = loads.agg(F.count("*"), F.count_if(is_late)).first()
+        if not load_count:
+            return
+        archived = incremental.archive_deliveries(warehouse, table.name, loads, batch, delivered_at)
+        if late_count:
+            _rebuild(warehouse, table, loads)
+        else:
+            incremental.load_archived_deliveries(warehouse, table, loads, archived)
 
     return start(rows, handle, f"{warehouse.root}/checkpoints/deliveries/{definition.name}", interval=interval)
 
@@ -46,9 +46,9 @@ def _rebuild(warehouse: Warehouse, definition: TableDefinition, new_loads: DataF
     archive, target = warehouse.archive(definition.name), warehouse.target(definition.name)
     archived = [archive.read_commit(commit) for commit in archive.commits()]
     records = incremental.convert_typed(archived, definition)
-    with cached(screening.decide(new_loads, records)) as decisions:
-        _, set_aside = screening.admit(records, decisions)
-        rows, _ = screening.admit(records, decisions.unionByName(loading.past_decisions(target)))
-        history = loading.open_history(rows.drop(RECORD_NO).withColumn(LOAD_ID, F.lit(0)), definition, F.col(LOADED_AT))
-        target.replace(history, **{loading.LOADS: decisions, loading.SET_ASIDE: set_aside})
+    decisions = materialize(screening.decide(new_loads, records))
+    _, set_aside = screening.admit(records, decisions)
+    rows, _ = screening.admit(records, decisions.unionByName(loading.past_decisions(target)))
+    history = loading.open_history(rows.drop(RECORD_NO).withColumn(LOAD_ID, F.lit(0)), definition, F.col(LOADED_AT))
+    target.replace(history, **{loading.LOADS: decisions, loading.SET_ASIDE: set_aside})
     warehouse.publish(definition)

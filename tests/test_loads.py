@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from dataclasses import replace
 from decimal import Decimal
+from itertools import groupby
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,8 +24,9 @@ from quayload.queries import loads, loads_sql
 from quayload.queries.employees import EMPLOYEES, with_end_as_text
 from quayload.sources.landing import LandingFolder, LandingTables
 from quayload.sources.tables import read_table, read_tables
+from tests import brute_force
 from tests.brute_force import END
-from tests.helpers import assert_matches_sql, assert_rows
+from tests.helpers import assert_matches_sql, assert_rows, duckdb_over
 
 JANUARY, FEBRUARY, MARCH = (dt.datetime(2024, month, 1) for month in (1, 2, 3))
 NO_PAUSE = Retries(pause_seconds=0)
@@ -222,12 +224,36 @@ def test_a_failing_table_is_retried_recorded_and_loaded_next_time(spark, warehou
     assert (attempts.count("good"), attempts.count("flaky")) == (1, 6)
 
 
+def test_nothing_is_loaded_that_could_not_be_archived(spark, warehouse, land, tmp_path):
+    not_a_folder = land("stock.csv", b"id,n\n1,1\n")
+    blocked = replace(warehouse, archive_root=not_a_folder)
+    entry = ingest(blocked, LandingFolder(spark, str(tmp_path)), retries=Retries(limit=0)).first()
+    assert entry.status == "failed" and "stock.csv" in entry.error
+    assert not warehouse.definitions()
+    assert ingest(warehouse, LandingFolder(spark, str(tmp_path))).first().status == "loaded"
+
+
 def test_the_ledger_of_all_announced_files(spark, data_dir):
     ledger = loads.ingest_arrivals(spark, data_dir)
     assert_matches_sql(ledger.drop("status"), data_dir, loads_sql.ANNOUNCED_FILE_MODES_AND_SIZES)
     assert ledger.where("status IS NULL OR status LIKE 'failed%'").collect() == []
 
 
+def test_ingest_leaves_the_history_of_loading_file_after_file_in_all_formats(spark, warehouse, data_dir):
+    zone = LandingTables(*read_tables(spark, data_dir, "landing_files", "csv_records", "json_lines", "employee_feed"))
+    zone = replace(zone, files=zone.files.where("startswith(object_key, 'raw/employees.')"))
+    catalog, history = read_tables(spark, data_dir, "catalog_columns", "employee_history")
+    warehouse.target(EMPLOYEES.name).replace(history)
+    ingest(warehouse, zone, catalog=catalog)
+
+    with duckdb_over(data_dir) as connection:
+        loadable = connection.sql(loads_sql.LOADABLE_EMPLOYEE_ROWS).fetchall()
+    expected = history.collect()
+    for (now, _), rows in groupby(loadable, key=lambda row: row[:2]):
+        expected = brute_force.upsert(expected, [row[2:] for row in rows], now)
+    assert_rows(warehouse.history(EMPLOYEES.name), expected)
+
+
 def test_no_file_or_delivery_is_loaded_twice(spark, warehouse, odd_dir, every_plan):
     files, records, history = read_tables(spark, odd_dir, "landing_files", "csv_records", "employee_history")
     files, target = files.where("startswith(object_key, 'raw/employees.')"), warehouse.target(EMPLOYEES.name)
