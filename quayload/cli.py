@@ -13,13 +13,12 @@ from quayload.functions.object_keys import FILE_FORMATS, KeyLayout
 from quayload.operators.quality import NOT_NULL, UNIQUE, Rule
 from quayload.operators.screening import Tolerance
 from quayload.plans import delivery
-from quayload.plans.feed_load import FAILED, REFUSED
 from quayload.plans.first_load import FeedOptions
 from quayload.plans.ingest import ingest
 from quayload.session import build_session
 from quayload.sources import folders
 from quayload.sources.landing import LandingFolder
-from quayload.sources.warehouse import Warehouse
+from quayload.sources.warehouse import FAILED, REFUSED, Warehouse
 
 SHOWN_ROWS = 200
 

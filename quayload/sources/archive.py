@@ -43,6 +43,10 @@ class Archive(StoredTable):
         self.append(attach(content, loads, [on]) if on else content, **{_INDEX: loads.select("load_id")})
         return [self.read_commit(commit) for commit in (*holding, self.commits()[-1])]
 
+    def loads_in(self, commit: Commit) -> DataFrame:
+        """The ``load_id`` of each load that one write holds."""
+        return self.read_log(_INDEX).where(F.col(COMMIT) == commit.name).select("load_id")
+
 
 class TextArchive(Archive):
     """The records of CSV and NDJSON files, byte for byte, in one folder per feed and format. A file is one load."""

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quayload.session import materialize
+
 # An unclosed quote swallows the rest of its file. Such a record is cut into malformed pieces of this many lines.
 MAX_LINES_PER_RECORD = 100_000
 
@@ -75,14 +77,14 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """A task reads its part of a file in order, so ``_position`` counts lines the same way on every attempt."""
+    """``_position`` counts a task's lines. It is stored, since another scan may deal the files out differently."""
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
         upload_id().alias("file_id"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_position"),
         "value",
     )
-    return lines.withColumn("_run", F.shiftright("_position", BLOCK_LINE_BITS))
+    return materialize(lines).withColumn("_run", F.shiftright("_position", BLOCK_LINE_BITS))
 
 
 def _block_so_far() -> WindowSpec:

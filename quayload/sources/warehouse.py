@@ -20,6 +20,9 @@ from quayload.sources.archive import Archive, TextArchive
 from quayload.sources.files import OWN_CSV_OPTIONS
 from quayload.sources.stored import COMMIT, STATE, HistoryTable, StoredTable
 
+# How a file can end in the ledger. A refused one has a fault of its own; a failed one is tried again when next offered.
+LOADED, REFUSED, FAILED, UNSUPPORTED = "loaded", "refused", "failed", "unsupported"
+
 
 @dataclass(frozen=True)
 class Warehouse:

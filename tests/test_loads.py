@@ -23,6 +23,7 @@ from quayload.plans.retry import Retries
 from quayload.queries import loads, loads_sql
 from quayload.queries.employees import EMPLOYEES, with_end_as_text
 from quayload.sources.landing import LandingFolder, LandingTables
+from quayload.sources.replay import ArchivedZone
 from quayload.sources.tables import read_table, read_tables
 from tests import brute_force
 from tests.brute_force import END
@@ -206,6 +207,20 @@ def test_ingesting_a_folder_as_files_keep_arriving(spark, warehouse, land, tmp_p
     assert_rows(new_session.history("stock"), warehouse.history("stock"))
 
 
+def test_loads_are_repeated_from_the_archive_with_a_better_type(spark, warehouse, land, tmp_path):
+    land("prices.1.csv", b"id,price\n1,5\n", JANUARY)
+    land("prices.2.json", b'{"id": 1, "price": 5.25}', FEBRUARY)
+    land("prices.3.parquet", {"id": [2], "price": [0.5]}, MARCH)
+    assert ingest(warehouse, LandingFolder(spark, str(tmp_path))).where("status = 'refused'").count() == 2
+
+    rebuilt = warehouse.scratch(spark)
+    ingest(rebuilt, ArchivedZone(warehouse), options={"prices": FeedOptions(types={"price": "double"})})
+    assert_rows(
+        rebuilt.history("prices"),
+        [(1, 5.0, JANUARY, FEBRUARY, False), (1, 5.25, FEBRUARY, END, True), (2, 0.5, MARCH, END, True)],
+    )
+
+
 def test_a_failing_table_is_retried_recorded_and_loaded_next_time(spark, warehouse, land, tmp_path, monkeypatch):
     land("good.csv", b"id,n\n1,1\n")
     land("flaky.csv", b"id,n\n1,1\n")
