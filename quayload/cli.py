@@ -16,7 +16,6 @@ from quayload.plans import delivery
 from quayload.plans.first_load import FeedOptions
 from quayload.plans.ingest import ingest
 from quayload.session import build_session
-from quayload.sources import folders
 from quayload.sources.landing import LandingFolder
 from quayload.sources.warehouse import FAILED, REFUSED, Warehouse
 
@@ -26,9 +25,7 @@ SHOWN_ROWS = 200
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. The exit status is 1 if a file was refused or failed, or a check did not pass."""
     arguments = _parser().parse_args(argv)
-    spark = build_session()
-    root = folders.qualified(spark, arguments.warehouse)
-    warehouse = Warehouse(spark, root, arguments.staging_schema, arguments.target_schema)
+    warehouse = Warehouse(build_session(), arguments.warehouse, arguments.staging_schema, arguments.target_schema)
     problems = arguments.run(warehouse, arguments)
     return 0 if problems.isEmpty() else 1
 

@@ -35,6 +35,10 @@ class Warehouse:
     archive_root: str | None = None
     cleaned_root: str | None = None
 
+    def __post_init__(self) -> None:
+        # The catalog would resolve a relative location against its own folder, and not as readers and writers do.
+        object.__setattr__(self, "root", folders.qualified(self.spark, self.root))
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse below the session's shared folder, with schemas of its own."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from dataclasses import replace
 from itertools import groupby
@@ -82,6 +83,13 @@ def test_a_definition_is_saved_as_text_and_never_changed(warehouse):
         warehouse.create_tables(replace(EMPLOYEES, feed="Employees"))
 
 
+def test_a_relative_root_is_the_same_place_to_the_catalog(spark, warehouse, odd_dir, tmp_path):
+    relative = replace(warehouse, root=os.path.relpath(tmp_path / "ware house"))
+    (history,) = read_tables(spark, odd_dir, "employee_history")
+    relative.target(EMPLOYEES.name).replace(history)
+    assert_rows(relative.history(relative.create_tables(EMPLOYEES).name), history)
+
+
 def test_learned_types_are_accurate_on_held_out_files_and_repeatable(spark, sample_dir):
     predictions = schemas.learned_column_types(spark, sample_dir)
     held_out = predictions.where("split_name = 'test'")
