@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayload.operators.scd2 import HistorySpec, current_rows, latest_per_key, winners
-from quayload.operators.skew import KeyOrder, join_null_safe, lookup
+from quayload.operators.skew import KeyOrder, attach
+from quayload.session import materialize
 
 
 def changed_rows(target: DataFrame, staged: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -17,13 +18,16 @@ def changed_rows(target: DataFrame, staged: DataFrame, spec: HistorySpec) -> Dat
 
 def new_versions(target: DataFrame, staged: DataFrame, spec: HistorySpec) -> DataFrame:
     """The winners that would be inserted, and the ``reason``: 'new', 'reopened' (none is current) or 'changed'."""
-    identity = [*spec.keys, *spec.tracked]
-    held = current_rows(target, spec.history).select(*identity).distinct()
+    latest = materialize(winners(staged, spec))
     is_current = F.col(spec.history.is_current).eqNullSafe(True)
-    known_keys = target.groupBy(*spec.keys).agg(F.bool_or(is_current).alias("_has_current"))
-    inserted = join_null_safe(winners(staged, spec), held, identity, "left_anti")
+    known_keys = (
+        _with_winner(target.where(spec.has_key), latest, spec)
+        .groupBy(*spec.keys)
+        .agg(F.bool_or(is_current).alias("_has_current"), F.bool_or(is_current & ~F.col("_differs")).alias("_is_held"))
+    )
     reason = F.when(F.col("_has_current"), "changed").when(~F.col("_has_current"), "reopened").otherwise("new")
-    return inserted.join(known_keys, list(spec.keys), "left").select(*staged.columns, reason.alias("reason"))
+    inserted = latest.join(known_keys, list(spec.keys), "left").where("_is_held IS NOT TRUE")
+    return inserted.select(*staged.columns, reason.alias("reason"))
 
 
 def stale_overwrites(target: DataFrame, staged: DataFrame, spec: HistorySpec, effective: str) -> DataFrame:
@@ -67,8 +71,12 @@ def load_audit(deliveries: DataFrame, spec: HistorySpec, delivery: str) -> DataF
 
 def _contradicted(target: DataFrame, staged: DataFrame, spec: HistorySpec) -> DataFrame:
     """The current versions that differ from their key's winner, which is added as the struct ``_winner``."""
-    latest = winners(staged, spec).select(
-        *spec.keys, spec.attributes.alias("_staged"), F.struct(*staged.columns).alias("_winner")
-    )
-    paired = lookup(current_rows(target, spec.history).where(spec.has_key), latest, spec.keys)
-    return paired.where(F.col("_staged") != spec.attributes).drop("_staged")
+    current = current_rows(target, spec.history).where(spec.has_key)
+    return _with_winner(current, materialize(winners(staged, spec)), spec).where("_differs").drop("_differs")
+
+
+def _with_winner(versions: DataFrame, latest: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The versions of the staged keys, each with its key's ``_winner`` and whether it ``_differs`` from that."""
+    paired = attach(versions, latest.select(*spec.keys, F.struct("*").alias("_winner")), spec.keys)
+    staged_attributes = F.struct(*[F.col("_winner")[name].alias(name) for name in spec.tracked])
+    return paired.withColumn("_differs", staged_attributes != spec.attributes)
