@@ -1,20 +1,23 @@
-"""The command line: ingest a landing zone, load one delivery, or check one without loading it."""
+"""Ingest a landing zone, load or check one delivery, or run a ready-made job."""
 
 from __future__ import annotations
 
 import argparse
 import datetime
+import json
+import logging
 from collections.abc import Sequence
+from pathlib import Path
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayload.functions.object_keys import FILE_FORMATS, KeyLayout
 from quayload.operators.quality import NOT_NULL, UNIQUE, Rule
 from quayload.operators.screening import Tolerance
-from quayload.plans import delivery
+from quayload.plans.delivery import Delivery, check_delivery, load_delivery
 from quayload.plans.first_load import FeedOptions
 from quayload.plans.ingest import ingest
+from quayload.queries import all_jobs
 from quayload.session import build_session
 from quayload.sources.landing import LandingFolder
 from quayload.sources.warehouse import FAILED, REFUSED, Warehouse
@@ -25,47 +28,75 @@ SHOWN_ROWS = 200
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. The exit status is 1 if a file was refused or failed, or a check did not pass."""
     arguments = _parser().parse_args(argv)
-    warehouse = Warehouse(build_session(), arguments.warehouse, arguments.staging_schema, arguments.target_schema)
-    problems = arguments.run(warehouse, arguments)
-    return 0 if problems.isEmpty() else 1
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("quayload").setLevel(logging.INFO)
+    return 0 if arguments.command(arguments) else 1
 
 
-def _ingest(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
-    spark, layout = warehouse.spark, KeyLayout(landing_prefix=arguments.prefix)
-    messages = spark.read.text(arguments.messages).toDF("body") if arguments.messages else None
-    zone = LandingFolder(spark, arguments.landing, arguments.bucket, layout)
-    ledger = ingest(warehouse, zone, messages, layout=layout)
+def _ingest(arguments: argparse.Namespace) -> bool:
+    feeds = json.loads(arguments.feeds.read_text()) if arguments.feeds else {}
+    options = {feed: _feed_options(**settings) for feed, settings in feeds.items()}
+    warehouse, layout = _warehouse(arguments), KeyLayout(landing_prefix=arguments.prefix)
+    messages = warehouse.spark.read.text(arguments.messages).toDF("body") if arguments.messages else None
+    zone = LandingFolder(warehouse.spark, arguments.landing, arguments.bucket, layout)
+
+    ledger = ingest(warehouse, zone, messages, options=options, layout=layout)
     summary = ledger.groupBy("table_name", "status").agg(
         F.count("*").alias("files"), F.sum("records_read").alias("records"), F.min("error").alias("one_of_the_errors")
     )
     summary.orderBy("table_name", "status").show(SHOWN_ROWS, truncate=100)
-    return ledger.where(F.col("status").isin(REFUSED, FAILED))
+    return ledger.where(F.col("status").isin(REFUSED, FAILED)).isEmpty()
 
 
-def _load(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
+def _load(arguments: argparse.Namespace) -> bool:
     as_of = arguments.as_of or datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%d %H:%M:%S")
     tolerance = Tolerance[arguments.tolerate.upper().replace("-", "_")]
-    source = delivery.Delivery(arguments.feed, arguments.path, arguments.format)
-    decision = delivery.load_delivery(warehouse, source, as_of, _feed_options(arguments), tolerance).decision
+    delivery, options = _delivery_and_options(arguments)
+    decision = load_delivery(_warehouse(arguments), delivery, as_of, options, tolerance).decision
     decision.show(truncate=False)
-    return decision.where(F.col("error").isNotNull())
+    return decision.first().error is None
 
 
-def _check(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
-    source = delivery.Delivery(arguments.feed, arguments.path, arguments.format)
-    report = delivery.check_delivery(warehouse, source, _feed_options(arguments))
+def _check(arguments: argparse.Namespace) -> bool:
+    report = check_delivery(_warehouse(arguments), *_delivery_and_options(arguments))
     report.show(SHOWN_ROWS, truncate=False)
-    return report.where("failed OR faulty_records > 0")
+    return report.where("failed OR faulty_records > 0").isEmpty()
 
 
-def _feed_options(arguments: argparse.Namespace) -> FeedOptions:
-    rules = [Rule(name, NOT_NULL) for name in arguments.not_null] + [Rule(name, UNIQUE) for name in arguments.unique]
-    return FeedOptions(
-        keys=tuple(arguments.key),
-        order_by=tuple(arguments.order_by) or None,
-        types=dict(declared.split("=", 1) for declared in arguments.type),
-        rules=rules,
-    )
+def _list_jobs(_: argparse.Namespace) -> bool:
+    for name, job in all_jobs().items():
+        print(f"{name}\n    {job.__doc__}")
+    return True
+
+
+def _run_job(arguments: argparse.Namespace) -> bool:
+    result = all_jobs()[arguments.job](build_session(), arguments.tables)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(SHOWN_ROWS)
+    return True
+
+
+def _warehouse(arguments: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(), arguments.warehouse, arguments.staging_schema, arguments.target_schema)
+
+
+def _delivery_and_options(arguments: argparse.Namespace) -> tuple[Delivery, FeedOptions]:
+    types = dict(declared.split("=", 1) for declared in arguments.type)
+    options = _feed_options(arguments.key, arguments.order_by, types, arguments.not_null, arguments.unique)
+    return Delivery(arguments.feed, arguments.path, arguments.format), options
+
+
+def _feed_options(
+    keys: Sequence[str] = (),
+    order_by: Sequence[str] = (),
+    types: dict[str, str] | None = None,
+    not_null: Sequence[str] = (),
+    unique: Sequence[str] = (),
+) -> FeedOptions:
+    rules = [Rule(name, NOT_NULL) for name in not_null] + [Rule(name, UNIQUE) for name in unique]
+    return FeedOptions(tuple(keys), tuple(order_by) or None, types or {}, rules)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -96,12 +127,20 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--prefix", default="raw/", help="the landing prefix of the files' keys")
     command.add_argument("--messages", help="files with one notification per line; without them, all files are loaded")
     command.add_argument("--bucket", default="landing", help="what notifications call the landing folder")
-    command.set_defaults(run=_ingest)
+    command.add_argument("--feeds", type=Path, help="JSON with each feed's keys, order_by, types, not_null and unique")
+    command.set_defaults(command=_ingest)
 
     command = commands.add_parser("load", parents=[one_delivery], help="load one delivery")
     command.add_argument("--as-of", help="the load time; by default now, in UTC")
     command.add_argument("--tolerate", choices=["none", "missing-keys", "bad-records"], default="none")
-    command.set_defaults(run=_load)
+    command.set_defaults(command=_load)
+
+    commands.add_parser("check", parents=[one_delivery], help="report on one delivery").set_defaults(command=_check)
+    commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
 
-    commands.add_parser("check", parents=[one_delivery], help="report on one delivery").set_defaults(run=_check)
+    command = commands.add_parser("run", help="run a ready-made job")
+    command.add_argument("job", choices=all_jobs(), metavar="job")
+    command.add_argument("tables", help="the folder of Parquet tables that it reads")
+    command.add_argument("--output", help="a new folder for the result as Parquet; by default its first rows are shown")
+    command.set_defaults(command=_run_job)
     return parser

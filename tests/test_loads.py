@@ -282,3 +282,15 @@ def test_no_file_or_delivery_is_loaded_twice(spark, warehouse, odd_dir, every_pl
     for _ in range(2):
         incremental.load_deliveries(warehouse, table, read_table(spark, odd_dir, "employee_feed"), "delivered_at")
     assert len(target.commits()) == 4
+
+
+def test_staging_replaces_its_content_and_records_refused_files(spark, warehouse):
+    payloads = [b"1,Ann,Ops,1,2024-01-01", b",Bo,,,", b"3,Cy,Ops,1"]
+    records = spark.createDataFrame([(*file, 1) for file in enumerate(payloads)], ["file_id", "payload", "record_no"])
+    files = records.selectExpr("file_id", "TIMESTAMP_NTZ '2024-01-01' AS last_modified")
+    table, staging = warehouse.create_tables(EMPLOYEES), warehouse.staging(EMPLOYEES.name)
+    for chosen in ("file_id = 0", "file_id > 0"):
+        incremental.stage_csv_files(warehouse, table, files.where(chosen), records)
+    assert_rows(staging.read().select("employee_id", "name"), [(None, "Bo")])
+    refused = staging.read_log(incremental.REFUSED)
+    assert_rows(refused.select("load_id", "error"), [(2, "record 1: 4 fields instead of 5")])

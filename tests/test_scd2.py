@@ -6,6 +6,9 @@ import datetime as dt
 import random
 
 import pytest
+from hypothesis import given
+from hypothesis import settings as examples
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quayload.functions.literals import moment
@@ -102,6 +105,21 @@ def test_many_loads_at_once_equal_one_after_the_other(spark, every_plan, seed):
     assert_rows(merged, expected)
 
 
+ROWS = st.tuples(st.integers(1, 3), st.sampled_from([None, "", "a"]), st.none(), st.none(), st.sampled_from([OLD, NEW]))
+
+
+@given(st.lists(st.lists(ROWS, min_size=1), min_size=2), st.integers(1, 5))
+@examples(max_examples=6, deadline=None, database=None)
+def test_a_further_load_keeps_the_chain_whole_and_closed_versions_as_they_are(spark, batches, partitions):
+    *earlier, last = batches
+    dated = [(*row, FEBRUARY + dt.timedelta(hours=hour)) for hour, batch in enumerate(earlier) for row in batch]
+    staged = spark.createDataFrame(dated, f"{BATCH}, at timestamp_ntz").repartition(partitions)
+    before = scd2.build_history(staged, EMPLOYEE_HISTORY, ["at"], F.col("at"))
+    after = scd2.upsert(before, spark.createDataFrame(last, BATCH), EMPLOYEE_HISTORY, moment(str(MARCH)))
+    assert history_upkeep.integrity_audit(after, EMPLOYEE_HISTORY).isEmpty()
+    assert set(before.where("NOT is_current").collect()) <= set(after.collect())
+
+
 def test_repair_leaves_no_damage_and_is_stable(spark, every_plan):
     damaged = spark.createDataFrame(damaged_history(random.Random(5), 200), HISTORY)
     assert not history_upkeep.integrity_audit(damaged, EMPLOYEE_HISTORY).isEmpty()

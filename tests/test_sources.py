@@ -10,6 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from quayload.operators import csv_files
 from quayload.operators.arrivals import with_table_and_format
 from quayload.plans.reports import write_cleaned_copy
 from quayload.queries import arrivals, reading
@@ -94,6 +95,14 @@ def test_notifications_cannot_reach_outside_the_landing_prefix(spark, tmp_path):
     assert zone.list_files(wanted.limit(0)).isEmpty()
 
 
+def test_every_data_record_is_either_scanned_or_reported(spark, odd_dir):
+    (table,) = read_tables(spark, odd_dir, "csv_records")
+    fields, unreadable = csv_files.scan(table)
+    place = ["file_id", "record_no"]
+    assert_rows(fields.select(place).distinct().union(unreadable[place]), table.where("record_no > 0").select(place))
+    assert {row.reason for row in unreadable.collect()} == {"no_header", "malformed", "field_count"}
+
+
 def test_scans_read_each_format_and_refuse_others(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'id,the.note\r\n007,NA\r\n2," x ""y"", z\nw"\r\n')
     (tmp_path / "a.json").write_text('{"id": 1, "tags": ["x"]}\n\n{"id": 2}\n')
