@@ -28,7 +28,7 @@ def change_log(target: DataFrame, spec: HistorySpec) -> DataFrame:
     """One row for each tracked attribute that differs between successive versions, with both values as text."""
     start = spec.history.valid_from
     versions = target.where(spec.has_key & F.col(start).isNotNull()).select(*spec.keys, start, *spec.tracked)
-    timeline = KeyOrder.measure(versions, spec.keys, [start])
+    timeline = KeyOrder.measure(versions, spec.keys, [start], ties_merge=True)
     steps = timeline.slice(latest_per_key(versions, [*spec.keys, start], spec.tracked))
     before = F.col("_before")
     attributes = [

@@ -37,7 +37,7 @@ def integrity_audit(target: DataFrame, spec: HistorySpec) -> DataFrame:
         F.when(is_dated, F.col(history.is_current)).alias("_flag"),
     )
     start, end, copies, flagged = F.col("_start"), F.col("_end"), F.col("_copies"), F.col("_flagged")
-    timeline = KeyOrder.measure(rows, spec.keys, ["_start", "_end"])
+    timeline = KeyOrder.measure(rows, spec.keys, ["_start", "_end"], ties_merge=True)
     intervals = rows.groupBy(*spec.keys, start, end).agg(
         F.count("*").alias("_copies"), F.count_if("_flag").alias("_flagged")
     )

@@ -49,7 +49,7 @@ def stale_overwrites(target: DataFrame, staged: DataFrame, spec: HistorySpec, ef
 def load_audit(deliveries: DataFrame, spec: HistorySpec, delivery: str) -> DataFrame:
     """Account for every row and key of each ``delivery``, when all are applied in order to an empty history."""
     rows = deliveries.select(*spec.keys, delivery, *spec.precedence)
-    timeline = KeyOrder.measure(rows, spec.keys, [delivery])
+    timeline = KeyOrder.measure(rows, spec.keys, [delivery], ties_merge=True)
     steps = timeline.slice(latest_per_key(rows, [*spec.keys, delivery], spec.precedence, count_as="_rows"))
     before, staged_rows = F.col("_before"), F.col("_rows")
     counts = (

@@ -188,7 +188,7 @@ def changes_in_order(rows: DataFrame, spec: HistorySpec, order: Sequence[str], s
     Adds ``_is_first``, ``_from`` (its ``starts_at``) and ``_until`` (that of the key's next change, or null).
     """
     keyed = rows.where(spec.has_key)
-    timeline = KeyOrder.measure(keyed, spec.keys, order)
+    timeline = KeyOrder.measure(keyed, spec.keys, order, ties_merge=True)
     steps = timeline.slice(latest_per_key(keyed, [*spec.keys, *order], spec.precedence))
     changes = (
         timeline.with_previous(steps, "_before", spec.attributes)

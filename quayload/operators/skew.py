@@ -30,27 +30,29 @@ SLICE = "_slice"
 
 
 class _HotSample(NamedTuple):
-    """About one row per slice of every key that is several slices large, and how many the largest key has."""
+    """About one row per slice of every key that is several slices large, and their number."""
 
     rows: DataFrame
-    most_per_key: int
+    size: int
 
 
-def _sample_hot_rows(rows: DataFrame, keys: Sequence[str], others: Sequence[str] = ()) -> _HotSample | None:
+def _sample_hot_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), ties_merge: bool = False
+) -> _HotSample | None:
     spark = rows.sparkSession
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    sampled = (
-        rows.select(*map(column, [*keys, *others]))
-        .sample(fraction=1 / slice_rows, seed=1)
-        .withColumn("_key_hash", F.xxhash64(*map(column, keys)))
-    )
-    sample = sampled.orderBy(F.rand(seed=2)).limit(MAX_SAMPLED_ROWS).toArrow()
-    hashes = sample["_key_hash"].to_pylist()
-    hot = {key: count for key, count in Counter(hashes).items() if count >= MIN_SAMPLED_ROWS_OF_HOT_KEY}
-    if not hot:
+    sampled = rows.select(*map(column, [*keys, *order])).sample(fraction=1 / slice_rows, seed=1)
+    hashed = sampled.withColumns({"_key_hash": F.xxhash64(*map(column, keys)), "_place_hash": F.xxhash64("*")})
+    sample = hashed.orderBy(F.rand(seed=2)).limit(MAX_SAMPLED_ROWS).toArrow()
+
+    key_hashes, places = sample["_key_hash"].to_pylist(), sample["_place_hash"].to_pylist()
+    # A place in the order that so thin a sample hits twice is a crowd of ties, which counts for nothing once merged.
+    crowds = {place for place, hits in Counter(places).items() if hits > 1} if ties_merge else set()
+    sizes = Counter(key for key, place in zip(key_hashes, places, strict=True) if place not in crowds)
+    is_hot = [sizes[key] >= MIN_SAMPLED_ROWS_OF_HOT_KEY for key in key_hashes]
+    if not any(is_hot):
         return None
-    hot_rows = spark.createDataFrame(sample.filter([key in hot for key in hashes]), sampled.schema)
-    return _HotSample(hot_rows.drop("_key_hash"), max(hot.values()))
+    return _HotSample(spark.createDataFrame(sample.filter(is_hot).select(sampled.columns), sampled.schema), sum(is_hot))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -123,13 +125,16 @@ class KeyOrder:
     most_cuts: int = 0
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> KeyOrder:
-        """Scan the key and order columns of ``rows``. Pass the cheapest frame that has their distribution."""
-        sample = _sample_hot_rows(rows, keys, order)
+    def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], ties_merge: bool = False) -> KeyOrder:
+        """Scan the key and order columns of ``rows``. Pass the cheapest frame that has their distribution.
+
+        Say so if ``ties_merge`` into one row before any window: a key with many rows in a few places is then not hot.
+        """
+        sample = _sample_hot_rows(rows, keys, order, ties_merge)
         if sample is None:
             return cls(tuple(keys), tuple(order))
         cuts = sample.rows.groupBy(*keys).agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"))
-        return cls(tuple(keys), tuple(order), cuts, sample.most_per_key)
+        return cls(tuple(keys), tuple(order), cuts, sample.size)
 
     @property
     def is_sliced(self) -> bool:

@@ -92,6 +92,6 @@ def test_monthly_totals_over_more_months_than_one_mask_holds(spark):
     "name",
     ["scd2_change_log", "scd2_integrity_audit", "scd2_effective_history", "scd2_load_audit", "scd2_changed_rows"],
 )
-def test_results_are_the_same_with_hot_keys(spark, odd_dir, name):
+def test_results_are_the_same_with_hot_keys(spark, data_dir, name):
     with settings(spark, {SLICE_ROWS_SETTING: "1"}):
-        assert_matches_sql(getattr(history, name)(spark, odd_dir), odd_dir, getattr(history_sql, name.upper()))
+        assert_matches_sql(getattr(history, name)(spark, data_dir), data_dir, getattr(history_sql, name.upper()))

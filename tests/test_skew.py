@@ -47,3 +47,10 @@ def test_windows_are_stitched_across_slices(rows):
 def test_evenly_spread_keys_get_plain_plans(rows):
     assert HotKeys.find(rows, ["id"]).values is None
     assert not KeyOrder.measure(rows, ["id"], ["place"]).is_sliced
+
+
+def test_a_key_that_shrinks_to_a_few_rows_needs_no_slices(rows):
+    placed = rows.withColumn("delivery", F.col("id") % 5)
+    assert KeyOrder.measure(placed, ["key"], ["delivery"]).is_sliced
+    assert not KeyOrder.measure(placed, ["key"], ["delivery"], ties_merge=True).is_sliced
+    assert KeyOrder.measure(placed, ["key"], ["place"], ties_merge=True).is_sliced
