@@ -40,14 +40,19 @@ def read_text(spark: SparkSession, file: str) -> str:
 
 
 def create_text(spark: SparkSession, file: str, text: str) -> None:
-    """Write a small UTF-8 file that appears whole or not at all. An existing file is never replaced."""
+    """``create_file`` for text, in UTF-8."""
+    create_file(spark, file, text.encode())
+
+
+def create_file(spark: SparkSession, file: str, content: bytes) -> None:
+    """Write a small file that appears whole or not at all. An existing file is never replaced."""
     file_system, path = _resolve(spark, file)
     if file_system.exists(path):
         raise FileExistsError(file)
     _, draft = _resolve(spark, f"{file.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(draft, path):
