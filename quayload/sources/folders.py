@@ -14,6 +14,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def file_size(spark: SparkSession, file: str) -> int:
+    """The file's length in bytes."""
+    file_system, path = _resolve(spark, file)
+    return file_system.getFileStatus(path).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A folder that doesn't exist is empty."""
     file_system, path = _resolve(spark, folder)
