@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayload.session import materialize, new_work_folder
+from quayload.sources.folders import file_size
 
 # A frame of a few fixed-width columns is broadcast up to this many rows, and joined through a shuffle beyond.
 BROADCAST_ROWS = 500_000
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits, below the partition's number.
 _ROW_BITS = 33
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -22,6 +25,14 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Deal a table of one small file out to all cores. It may be a single row group, which only one task can read."""
+    spark, files = docs.sparkSession, docs.inputFiles()
+    if len(files) == 1 and file_size(spark, unquote(files[0])) <= _ROW_GROUP_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism)
+    return docs
+
+
 def free_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -62,15 +62,15 @@ class RuleEnsemble:
             log_odds += F.when(holds, weight).otherwise(0.0)
         return 1 / (1 + F.exp(-log_odds))
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with ``score``, which replaces a column of that name; all other columns are kept.
+    def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
+        """``docs`` with the probability of label 1 as ``column``, which replaces one of that name.
 
         Every row is scored from its whole text alone, so repeated rows score alike, and so do null and empty texts.
         """
         used = sorted({"words", *(condition.signal for rule, _ in self.rules for condition in rule)})
         counts = free_name(docs, "counts")
         counted = with_counts(docs, counts_behind(used), counts)
-        return counted.withColumn("score", self.compile(F.col(counts))).drop(counts)
+        return counted.withColumn(column, self.compile(F.col(counts))).drop(counts)
 
     def __str__(self) -> str:
         lines = [f"{weight:+.2f} if {' and '.join(map(str, rule))}" for rule, weight in self.rules]

@@ -6,25 +6,52 @@ and ``pages`` (page_id, url, html). Where an operator gives texts or token ids,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayload.llm import quality_classifier, quality_rules, sharding
-from quayload.llm.labels import QUALITY
-from quayload.sources.tables import read_table, read_tables
+from quayload.llm import (
+    decontamination,
+    licenses,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    toxicity,
+    warc,
+)
+from quayload.llm.frames import spread
+from quayload.llm.labels import QUALITY, TOXICITY
+from quayload.llm.token_store import TokenStore
+from quayload.llm.tokens import Encoding
+from quayload.session import new_work_folder
+from quayload.sources.tables import read_table
 
 SHARDS = 24
+SEQUENCE_TOKENS = 2048
+TOKENIZER_FILE = "word_bpe_49k.json"
+
+
+def latent_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it contains benchmark items, verbatim or reworded, and which one fits best."""
+    docs = _documents(spark, data_dir)
+    return decontamination.summarize(docs, decontamination.find_matches(docs, read_table(spark, data_dir, "benchmark")))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the license declarations in all documents, with their places and their differences from the usual wording."""
+    return licenses.scan(_documents(spark, data_dir))
 
 
 def weak_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by rules whose accuracies are learnt from their agreement."""
-    return quality_rules.judge(read_table(spark, data_dir, "documents")).drop("votes")
+    return quality_rules.judge(_documents(spark, data_dir)).drop("votes")
 
 
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the documents into shards of equal row counts that each have the corpus's mixture of sources."""
     sharded = sharding.assign_shards(read_table(spark, data_dir, "documents"), SHARDS)
-    content = _utf8("text")
+    content = F.coalesce("text", F.lit("")).cast("binary")
     return sharded.select(
         "doc_id",
         (F.length(content).cast("long") + 8).alias("size"),
@@ -36,11 +63,47 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dart_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the class of its exact and near copies."""
+    return near_duplicates.find_classes(_documents(spark, data_dir))
+
+
+def token_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids to Parquet in order of their ids, and describe each from the files."""
+    encoding = Encoding.load(spark, TOKENIZER_FILE, end_id=2, by_word=True)
+    docs = read_table(spark, data_dir, "documents")
+    return TokenStore.write(docs, new_work_folder(spark, "tokens"), encoding).checksums()
+
+
 def rule_ensemble_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality with a sparse ensemble of rules, learnt from all but the held-out labels."""
-    docs, labels = read_tables(spark, data_dir, "documents", "labels")
-    return QUALITY.report(quality_classifier.train(docs, QUALITY.training_labels(labels)).score(docs))
+    docs, labels = _documents(spark, data_dir), QUALITY.training_labels(read_table(spark, data_dir, "labels"))
+    return QUALITY.report(quality_classifier.train(docs, labels).score(docs))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as Zstandard WARC, with repeated payloads as revisits, and describe each from the archives."""
+    manifest = warc.write_archives(read_table(spark, data_dir, "pages"), new_work_folder(spark, "warc"))
+    return warc.describe_pages(warc.read_archives(manifest))
+
+
+def minimum_slack_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents' token ids into as few training sequences as possible."""
+    return packing_report(_documents(spark, data_dir))
+
+
+def ngram_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity from its character n-grams, learnt from all but the held-out labels."""
+    docs, labels = _documents(spark, data_dir), TOXICITY.training_labels(read_table(spark, data_dir, "labels"))
+    return TOXICITY.report(toxicity.train(docs, labels).score(docs))
+
+
+def packing_report(docs: DataFrame) -> DataFrame:
+    """Where each piece of ``docs`` goes when they are packed, with a checksum in place of its ids."""
+    encoding = Encoding.load(docs.sparkSession, TOKENIZER_FILE, end_id=0, by_word=True)
+    pieces = packing.cut_pieces(docs, encoding, SEQUENCE_TOKENS)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def _utf8(column: str) -> Column:
-    return F.coalesce(column, F.lit("")).cast("binary")
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "documents"))

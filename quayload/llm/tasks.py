@@ -17,6 +17,8 @@ import zstandard
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quayload.session import shared_folder
 from quayload.sources.folders import create_file
@@ -47,6 +49,11 @@ def ship_library(spark: SparkSession) -> None:
     _shipped.add(spark.sparkContext)
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a schema written in Spark's DDL."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
     """``mapInArrow`` for code of this package."""
     ship_library(rows.sparkSession)
