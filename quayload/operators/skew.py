@@ -24,6 +24,7 @@ DEFAULT_BROADCAST_BYTES = 32 << 20
 
 # What this module broadcasts either has at most one row per sampled row, or has been measured.
 MAX_SAMPLED_ROWS = 50_000
+MAX_MEASURED_ROWS = 500_000
 MIN_SAMPLED_ROWS_OF_HOT_KEY = 4
 
 SLICE = "_slice"
@@ -98,15 +99,28 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return HotKeys.find(rows, keys).join(rows, per_key, how)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` by the length of their JSON text, and tell whether they may be sent to every executor."""
+def json_size(*columns: str) -> Column:
+    """What a row, or these columns of it, is measured by for a broadcast: the length of its JSON text."""
+    return F.octet_length(F.to_json(F.struct(*columns or "*")))
+
+
+def fits_broadcast(rows: DataFrame, size: int | None = None) -> bool:
+    """Whether ``rows`` may be sent to every executor, going by the sum of their ``json_size``.
+
+    Unless that ``size`` is known, it is measured. This stops at ``MAX_MEASURED_ROWS``, which are taken as too many.
+    """
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+    if size is not None:
+        return size <= limit
+    sizes = rows.select(json_size()).take(MAX_MEASURED_ROWS)
+    return len(sizes) < MAX_MEASURED_ROWS and sum(size for (size,) in sizes) <= limit
 
 
-def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", size: int | None = None
+) -> DataFrame:
     """``lookup`` for a ``per_key`` frame that is cheap to measure. If it proves small, no row needs to move at all."""
-    if fits_broadcast(per_key):
+    if fits_broadcast(per_key, size):
         return join_null_safe(rows, F.broadcast(per_key), keys, how)
     return lookup(rows, per_key, keys, how)
 

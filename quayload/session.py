@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,6 +82,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``materialize``, and the values of aggregates over all rows, which cost no job of their own."""
+    seen, names = Observation(), [f"value{index}" for index in range(len(aggregates))]
+    kept = materialize(rows.observe(seen, *[value.alias(name) for value, name in zip(aggregates, names, strict=True)]))
+    values = seen.get
+    return kept, [values[name] for name in names]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several writes use them. What an executor loses is computed again."""
