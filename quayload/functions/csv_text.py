@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _PLAIN_TEXT = r'[^",\r\n]*+'
-_FIELD = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
+_FIELD = f'(?:"{QUOTED_TEXT}"|{_PLAIN_TEXT})'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_TEXT_OF_FIELD = rf'\G"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+,'
+_TEXT_OF_FIELD = rf'\G"?+((?<="){QUOTED_TEXT}|{_PLAIN_TEXT})"?+,'
 
 
 def split_record(text: Column) -> Column:

@@ -1,102 +1,159 @@
 """Splitting text files into numbered records, byte for byte, without giving any task a whole file.
 
-Spark reads a CSV file with quoted line breaks in a single task. Here each block of a file is read on its own: a line
-starts a record if an even number of quotes precedes it, and the count up to a block comes from a table with one row per
-block.
+Spark reads a CSV file with quoted line breaks in a single task. Here each block of a file is read on its own. A first
+scan reduces every block to one row, from which follow its first line number and which of its lines belong together.
+The lines then meet that row where they are read, and only those of multi-line records are shuffled.
+
+A quote opens a field only at the field's start. One that is never closed, or whose closing quote is not followed by a
+comma or the line's end, joins no lines: its own line is a malformed record, and the lines after it are unharmed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayload.session import materialize
-
-# An unclosed quote swallows the rest of its file. Such a record is cut into malformed pieces of this many lines.
-MAX_LINES_PER_RECORD = 100_000
+from quayload.functions.csv_text import QUOTED_TEXT
+from quayload.functions.values import once
+from quayload.operators.skew import attach, json_size
+from quayload.session import materialize_and_measure
 
 # A block is a run of up to 2 ** 14 lines within one input split. Many small blocks spread evenly over the tasks.
 BLOCK_LINE_BITS = 14
 
 _BLOCK = ["file_id", "_split", "_run"]
+_SPLIT_SETTING = "spark.sql.files.minPartitionNum"
+
+_LEAVES_OPEN = rf'(?:(?:"{QUOTED_TEXT}"|[^",][^,]*+)?+,)*+"{QUOTED_TEXT}\z'
+_OPENS = rf"\A﻿?+{_LEAVES_OPEN}"
+_CONTINUES = rf'\A{QUOTED_TEXT}(?:\z|",{_LEAVES_OPEN})'
+_CLOSES = rf'\A{QUOTED_TEXT}"(?:,|\r?\z)'
 
+# A block is spelt with one letter per line. Inside an open field, the line would continue it (. o), close it (c x) or
+# break its quoting (b n); at the start of a record, only the second of each pair would leave a field open.
+_STRETCH = r"[oxn][.o]*+[cx]?|[^oxn]++"
+_ALONE = -1
 
-def upload_id() -> Column:
-    """On any file scan: an id for the row's file that changes when the file is uploaded again."""
-    return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")
+
+def upload_id(
+    uri: str = "_metadata.file_path",
+    modified: str = "_metadata.file_modification_time",
+    size: str = "_metadata.file_size",
+) -> Column:
+    """An id for a file that changes when it is uploaded again; by default, that of the row's file on any scan."""
+    return F.xxhash64(uri, modified, size)
 
 
 def read_json_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """``(file_id, record_no, payload)`` for each line, numbered from 1."""
     lines = _read_lines(spark, paths)
-    blocks = lines.groupBy(*_BLOCK).agg(F.count("*").alias("_lines"), F.min("_position").alias("_first"))
-    shifts = blocks.select(*_BLOCK, (_sum_of_earlier_blocks("_lines") + 1 - F.col("_first")).alias("_shift"))
-    return _as_records(lines.join(shifts, _BLOCK), F.col("_position") + F.col("_shift"))
+    blocks, (size,) = materialize_and_measure(_blocks_of(lines), F.sum(json_size()))
+    return _as_records(attach(lines, blocks, _BLOCK, size=size or 0), _line_no() + 1)
 
 
 def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """``(file_id, record_no, payload)`` for each record. It has the number of its first line, so the header has 0."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = (
-        _read_lines(spark, paths)
-        .withColumn("_quotes", quotes)
-        .withColumns(
-            {
-                "_index": F.row_number().over(_block_so_far()) - 1,
-                "_parity": (F.sum("_quotes").over(_block_so_far()) - F.col("_quotes")) % 2,
-            }
-        )
-    )
-
-    # Whether a block opens inside quotes is not known yet, so its last record start is found for both cases.
-    last_starts = F.array(*[F.max(F.when(F.col("_parity") == parity, F.col("_index"))) for parity in (0, 1)])
-    last_start = F.col("_offset") + F.get("_last_starts", F.col("_opening_parity").cast("int"))
-    blocks = (
-        lines.groupBy(*_BLOCK)
-        .agg(F.count("*").alias("_lines"), F.sum("_quotes").alias("_all_quotes"), last_starts.alias("_last_starts"))
-        .withColumn("_offset", _sum_of_earlier_blocks("_lines"))
-        .withColumn("_opening_parity", _sum_of_earlier_blocks("_all_quotes") % 2)
-        .select(*_BLOCK, "_offset", "_opening_parity", F.max(last_start).over(_earlier_blocks()).alias("_open_record"))
-    )
-
-    line_no = F.col("_offset") + F.col("_index")
-    starts_record = F.col("_parity") == F.col("_opening_parity")
-    is_whole_record = starts_record & (F.col("_quotes") % 2 == 0)
-    placed = lines.join(blocks, _BLOCK)
-    first_line = F.coalesce(F.max(F.when(starts_record, line_no)).over(_block_so_far()), "_open_record")
-    in_order = F.sort_array(F.collect_list(F.struct("_line_no", "value")))
+    lines = _read_lines(spark, paths)
+    mark = F.when(F.col("value").contains('"'), F.struct("_position", _letter(F.col("value")).alias("letter")))
+    blocks = _with_record_starts(_blocks_of(lines, F.sort_array(F.collect_list(mark)).alias("_marks")))
+    blocks, (size, joining) = materialize_and_measure(blocks, F.sum(json_size()), F.count("_lines_back"))
+    placed = attach(lines, blocks, _BLOCK, size=size or 0)
+    if not joining:
+        return _as_records(placed, _line_no())
+
+    index = (F.col("_position") - F.col("_first")).cast("int")
+    lines_back = F.coalesce(F.get("_lines_back", index), F.lit(_ALONE))
+    first_line = F.when(lines_back > index, F.col("_open_record")).otherwise(_line_no() - lines_back)
+    in_order = F.sort_array(F.collect_list(F.struct(_line_no(), "value")))
     joined_up = (
-        placed.where(~is_whole_record)
-        .withColumns({"_line_no": line_no, "_first_line": first_line})
-        .groupBy("file_id", "_first_line", F.floor((F.col("_line_no") - F.col("_first_line")) / MAX_LINES_PER_RECORD))
-        .agg(F.min("_line_no").alias("_line_no"), F.array_join(in_order["value"], "\n").alias("value"))
+        placed.where(lines_back != _ALONE)
+        .groupBy("file_id", first_line.alias("_first_line"))
+        .agg(F.array_join(in_order["value"], "\n").alias("value"))
     )
-    return _as_records(placed.where(is_whole_record), line_no).union(_as_records(joined_up, F.col("_line_no")))
+    whole = _as_records(placed.where(lines_back == _ALONE), _line_no())
+    return whole.union(_as_records(joined_up, F.col("_first_line")))
 
 
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``_position`` counts a task's lines. It is stored, since another scan may deal the files out differently."""
+    """``_position`` counts a task's lines, so all scans must deal the files out alike."""
+    # Unless this is set, the splits follow the number of cores that the cluster happens to have.
+    if spark.conf.get(_SPLIT_SETTING, None) is None:
+        spark.conf.set(_SPLIT_SETTING, spark.sparkContext.defaultParallelism)
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
         upload_id().alias("file_id"),
         F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_position"),
+        F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_position"),
         "value",
     )
-    return materialize(lines).withColumn("_run", F.shiftright("_position", BLOCK_LINE_BITS))
+    return lines.withColumn("_run", F.shiftright("_position", BLOCK_LINE_BITS))
+
+
+def _blocks_of(lines: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per block its number of ``_lines``, the position of the ``_first``, and that line's ``_offset`` in the file."""
+    blocks = lines.groupBy(*_BLOCK).agg(F.count("*").alias("_lines"), F.min("_position").alias("_first"), *aggregates)
+    return blocks.withColumn("_offset", F.coalesce(_over_other_blocks(F.sum("_lines")), F.lit(0)))
 
 
-def _block_so_far() -> WindowSpec:
-    return Window.partitionBy(*_BLOCK).orderBy("_position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _line_no() -> Column:
+    return F.col("_offset") + F.col("_position") - F.col("_first")
 
 
-def _earlier_blocks() -> WindowSpec:
-    return Window.partitionBy("file_id").orderBy("_split", "_run").rowsBetween(Window.unboundedPreceding, -1)
+def _letter(line: Column) -> Column:
+    pair = F.when(line.rlike(_CONTINUES), ".o").when(line.rlike(_CLOSES), "cx").otherwise("bn")
+    return F.substring(pair, line.rlike(_OPENS).cast("int") + 1, 1)
+
+
+def _with_record_starts(blocks: DataFrame) -> DataFrame:
+    """Replace ``_marks`` by ``_lines_back``: how far before each line its record starts, or null if all stand alone.
+
+    A record that starts before the block starts at the line ``_open_record``.
+    """
+
+    def spelt(mark: Column, index: Column) -> Column:
+        follows = F.coalesce(F.get("_marks", index - 1)["_position"] + 1, "_first")
+        return F.lpad(mark["letter"], (mark["_position"] - follows + 1).cast("int"), ".")
+
+    def stretches(*letters: Column | str) -> Column:
+        return F.regexp_extract_all(F.concat(*letters), F.lit(_STRETCH), 0)
+
+    def open_lines(before: str) -> Column:
+        return F.length(F.regexp_extract(F.element_at(stretches(F.lit(before), "_letters"), -1), r"\A[oxn][.o]*+\z", 0))
+
+    # A block either ends in a state of its own, or hands on the state that it began in, perhaps flipped.
+    ends_open, flips = F.col("_open_if_closed") > 0, (F.col("_open_if_closed") > 0) & (F.col("_open_if_open") == 0)
+    own_state = F.when(ends_open == (F.col("_open_if_open") > 0), ends_open.cast("int") + F.col("_flips"))
+    begins_open = (F.coalesce(_over_other_blocks(F.last(own_state, True)), F.lit(0)) + F.col("_flips")) % 2 == 1
+
+    left_open = F.when(F.col("_begins_open"), F.col("_open_if_open")).otherwise(F.col("_open_if_closed"))
+    opened_here = F.when(left_open.between(1, F.col("_lines")), F.col("_offset") + F.col("_lines") - left_open)
+    next_ending = _over_other_blocks(F.last(F.regexp_substr("_letters", F.lit("[^.o]")), True), later=True)
+    in_context = stretches(F.when(F.col("_begins_open"), "o").otherwise("."), "_letters", "_next_ending")
+
+    def counted(stretch: Column) -> Column:
+        length = F.length(stretch)
+        return F.when(stretch.rlike(r"\A[oxn].*[cx]\z"), F.sequence(F.lit(0), length - 1)).otherwise(
+            F.array_repeat(F.lit(_ALONE), length)
+        )
+
+    lines = F.col("_lines").cast("int")
+    return (
+        blocks.withColumn("_letters", F.rpad(F.array_join(F.transform("_marks", spelt), ""), lines, "."))
+        .withColumns({"_open_if_closed": open_lines("."), "_open_if_open": open_lines("o")})
+        .withColumn("_flips", _over_other_blocks(F.count_if(flips)))
+        .withColumns({"_begins_open": begins_open, "_next_ending": F.coalesce(next_ending, F.lit(""))})
+        .withColumn("_open_record", _over_other_blocks(F.max(opened_here)))
+        .withColumn("_lines_back", once(F.slice(F.flatten(F.transform(in_context, counted)), 2, lines)))
+        .withColumn("_lines_back", F.when(F.array_max("_lines_back") != _ALONE, F.col("_lines_back")))
+        .select(*_BLOCK, "_first", "_offset", "_open_record", "_lines_back")
+    )
 
 
-def _sum_of_earlier_blocks(name: str) -> Column:
-    return F.coalesce(F.sum(name).over(_earlier_blocks()), F.lit(0))
+def _over_other_blocks(aggregate: Column, later: bool = False) -> Column:
+    """An aggregate over the file's earlier blocks, or its later ones, that ends with the nearest."""
+    order = [F.desc(name) if later else F.asc(name) for name in ("_split", "_run")]
+    return aggregate.over(Window.partitionBy("file_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
 
 
 def _as_records(lines: DataFrame, record_no: Column) -> DataFrame:

@@ -42,6 +42,36 @@ def split_record(text: str) -> list[str] | None:
     return None if state == "quoted" else fields
 
 
+def join_lines(lines: Sequence[str]) -> list[str]:
+    """The records of a CSV file. A quoted field joins lines only if it is properly closed."""
+
+    def ending(line: str, state: str) -> str:
+        in_first_field = state == "quoted"
+        for char in line:
+            if state == "quoted":
+                state = "closed" if char == '"' else state
+            elif char == ",":
+                state, in_first_field = "start", False
+            elif char == '"' and state != "plain":
+                state = "quoted"
+            elif state == "closed":
+                return "broken" if in_first_field else "ended"
+            else:
+                state = "plain"
+        return "open" if state == "quoted" else "ended"
+
+    records, first = [], 0
+    while first < len(lines):
+        last = first
+        if ending(lines[first], "start") == "open":
+            later = ((number, ending(lines[number], "quoted")) for number in range(first + 1, len(lines)))
+            number, outcome = next((each for each in later if each[1] != "open"), (first, "broken"))
+            last = number if outcome == "ended" else first
+        records.append("\n".join(lines[first : last + 1]))
+        first = last + 1
+    return records
+
+
 def safe_names(header: Sequence[str]) -> list[str]:
     """Unique snake_case names, from left to right."""
     given = []

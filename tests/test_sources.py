@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 import zlib
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from quayload.operators import csv_files
+from quayload.operators import csv_files, json_lines
 from quayload.operators.arrivals import with_table_and_format
 from quayload.plans.reports import write_cleaned_copy
 from quayload.queries import arrivals, reading
@@ -18,6 +19,7 @@ from quayload.queries.common_sql import STAFF, each
 from quayload.sources import files, records
 from quayload.sources.landing import LandingFolder, LandingTables
 from quayload.sources.tables import read_tables
+from tests import brute_force
 from tests.helpers import assert_matches_sql, assert_rows, settings
 
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "10"}
@@ -53,14 +55,51 @@ def test_csv_records_are_found_wherever_blocks_end(spark, tmp_path, monkeypatch,
         assert found.where("record_no = 0").count() == 3
 
 
-def test_an_unclosed_quote_loses_no_bytes_and_makes_no_huge_record(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(records, "MAX_LINES_PER_RECORD", 10)
-    lines = [b"a,b", b'1,"open', *[b"%d,x" % number for number in range(94)]]
-    (tmp_path / "broken.csv").write_bytes(b"\n".join(lines))
+@pytest.mark.parametrize("bad_line", [b'1,"open', b'1,5" pipe'])
+def test_a_stray_quote_harms_only_its_own_line(spark, tmp_path, bad_line):
+    lines = [b"a,b", bad_line, *[b"%d,x" % number for number in range(94)]]
+    (tmp_path / "0.csv").write_bytes(b"\n".join(lines))
+    (tmp_path / "1.csv").write_bytes(b"\n".join([*lines, b'2,"a\nb"']))
     with settings(spark, TINY_BLOCKS):
-        (payloads,) = payloads_by_file(records.read_csv_records(spark, [str(tmp_path)]))
-    assert b"\n".join(payloads) == b"\n".join(lines)
-    assert len(payloads) == 11
+        assert payloads_by_file(records.read_csv_records(spark, [str(tmp_path)])) == [lines, [*lines, b'2,"a\nb"']]
+
+
+@pytest.mark.parametrize("line_bits", [0, 2, 14])
+def test_any_jumble_of_quotes_splits_as_it_does_line_by_line(spark, tmp_path, monkeypatch, line_bits):
+    monkeypatch.setattr(records, "BLOCK_LINE_BITS", line_bits)
+    pick = random.Random(line_bits)
+    texts = ["".join(pick.choices(['"', '"', ",", "a", "\n", "\n", ',"', '",'], k=300)) + "z" for _ in range(25)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_text(text)
+    expected = sorted([record.encode() for record in brute_force.join_lines(text.split("\n"))] for text in texts)
+    assert payloads_by_file(records.read_csv_records(spark, [str(tmp_path)])) == expected
+
+
+def test_a_field_may_have_any_number_of_lines(spark, tmp_path):
+    content = [b"a,b", b'1,"' + b"x\n" * 100_005 + b'"', b"2,y"]
+    (tmp_path / "long.csv").write_bytes(b"\n".join(content))
+    assert payloads_by_file(records.read_csv_records(spark, [str(tmp_path)])) == [content]
+
+
+def test_only_the_lines_of_multi_line_records_are_shuffled(spark, tmp_path, capsys):
+    def plan_for(name, content):
+        (tmp_path / name).write_bytes(content)
+        records.read_csv_records(spark, [str(tmp_path / name)]).explain()
+        return capsys.readouterr().out
+
+    assert "Exchange hash" not in plan_for("plain.csv", b'a,b\n1,"x,y"\n')
+    single_lines, joined_lines = plan_for("broken.csv", b'a,b\n1,"x\ny"\n').split("Exchange hash")
+    assert "FileScan text" in single_lines and "FileScan text" in joined_lines
+    assert not re.search(r"ExistingRDD.*value", single_lines + joined_lines)
+
+
+def test_scanning_real_ndjson_files_equals_scanning_their_table(spark, sample_dir, tmp_path):
+    (lines,) = read_tables(spark, sample_dir, "json_lines")
+    for file_id, own in itertools.groupby(sorted(lines.collect()), key=lambda line: line.file_id):
+        (tmp_path / f"{file_id}.json").write_text("".join(f"{line.payload}\n" for line in own))
+    read = records.read_json_lines(spark, [str(tmp_path)]).withColumn("payload", F.col("payload").cast("string"))
+    scanned = json_lines.scan(read, reading.EMPLOYEE_JSON_FIELDS)
+    assert_rows(scanned.drop("file_id"), reading.scan_ndjson(spark, sample_dir).drop("file_id"))
 
 
 def test_json_lines_keep_their_numbers_across_blocks(spark, tmp_path):
