@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from quayload.functions.object_keys import FILE_FORMATS, KeyLayout
 from quayload.operators.quality import NOT_NULL, UNIQUE, Rule
+from quayload.operators.scd2 import HistoryColumns
 from quayload.operators.screening import Tolerance
 from quayload.plans.delivery import Delivery, check_delivery, load_delivery
+from quayload.plans.drain import drain
 from quayload.plans.first_load import FeedOptions
 from quayload.plans.ingest import ingest
+from quayload.plans.redo import back_out
 from quayload.queries import all_jobs
 from quayload.session import build_session
 from quayload.sources.landing import LandingFolder
@@ -48,6 +51,26 @@ def _ingest(arguments: argparse.Namespace) -> bool:
     return ledger.where(F.col("status").isin(REFUSED, FAILED)).isEmpty()
 
 
+def _drain(arguments: argparse.Namespace) -> bool:
+    warehouse, layout = _warehouse(arguments), KeyLayout(landing_prefix=arguments.prefix)
+    verdicts = drain(warehouse, LandingFolder(warehouse.spark, arguments.landing, arguments.bucket, layout), None, layout)
+    summary = verdicts.groupBy("verdict").agg(F.count("*").alias("objects"), F.sum("removable_bytes").alias("bytes"))
+    summary.orderBy("verdict").show()
+    return verdicts.where("verdict = 'not_archived'").isEmpty()
+
+
+def _back_out(arguments: argparse.Namespace) -> bool:
+    warehouse = _warehouse(arguments)
+    table = warehouse.create_tables(warehouse.definitions()[arguments.feed])
+    back_out(warehouse, table, arguments.deliveries).groupBy("effect").count().orderBy("effect").show()
+    return True
+
+
+def _compact(arguments: argparse.Namespace) -> bool:
+    print("compacted:", *_warehouse(arguments).compact(arguments.max_writes))
+    return True
+
+
 def _load(arguments: argparse.Namespace) -> bool:
     as_of = arguments.as_of or datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%d %H:%M:%S")
     tolerance = Tolerance[arguments.tolerate.upper().replace("-", "_")]
@@ -94,9 +117,13 @@ def _feed_options(
     types: dict[str, str] | None = None,
     not_null: Sequence[str] = (),
     unique: Sequence[str] = (),
+    composite_key: bool = False,
+    history: dict[str, str] | None = None,
+    existing_since: str | None = None,
 ) -> FeedOptions:
     rules = [Rule(name, NOT_NULL) for name in not_null] + [Rule(name, UNIQUE) for name in unique]
-    return FeedOptions(tuple(keys), tuple(order_by) or None, types or {}, rules)
+    names = HistoryColumns(**history or {})
+    return FeedOptions(tuple(keys), tuple(order_by) or None, types or {}, rules, composite_key, names, existing_since)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -105,6 +132,11 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--staging-schema", default="staging")
     warehouse.add_argument("--target-schema", default="target")
 
+    zone = argparse.ArgumentParser(add_help=False, parents=[warehouse])
+    zone.add_argument("landing", help="the folder below which files land")
+    zone.add_argument("--prefix", default="raw/", help="the landing prefix of the files' keys")
+    zone.add_argument("--bucket", default="landing", help="what notifications call the landing folder")
+
     one_delivery = argparse.ArgumentParser(add_help=False, parents=[warehouse])
     one_delivery.add_argument("path", help="a file, folder or glob")
     one_delivery.add_argument("--feed", required=True, help="the table is named after it")
@@ -122,12 +154,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quayload", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    command = commands.add_parser("ingest", parents=[warehouse], help="load the new files of a landing zone")
-    command.add_argument("landing", help="the folder below which files land")
-    command.add_argument("--prefix", default="raw/", help="the landing prefix of the files' keys")
+    command = commands.add_parser("ingest", parents=[zone], help="load the new files of a landing zone")
     command.add_argument("--messages", help="files with one notification per line; without them, all files are loaded")
-    command.add_argument("--bucket", default="landing", help="what notifications call the landing folder")
-    command.add_argument("--feeds", type=Path, help="JSON with each feed's keys, order_by, types, not_null and unique")
+    command.add_argument("--feeds", type=Path, help="JSON with each feed's settings, such as keys, types and history")
     command.set_defaults(command=_ingest)
 
     command = commands.add_parser("load", parents=[one_delivery], help="load one delivery")
@@ -135,6 +164,18 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--tolerate", choices=["none", "missing-keys", "bad-records"], default="none")
     command.set_defaults(command=_load)
 
+    command = commands.add_parser("drain", parents=[zone], help="archive a landing zone and list what may be removed")
+    command.set_defaults(command=_drain)
+
+    command = commands.add_parser("back-out", parents=[warehouse], help="undo Parquet deliveries that proved faulty")
+    command.add_argument("feed")
+    command.add_argument("deliveries", nargs="+", metavar="time", help="the load time of a delivery")
+    command.set_defaults(command=_back_out)
+
+    command = commands.add_parser("compact", parents=[warehouse], help="fold each table's writes into one")
+    command.add_argument("--max-writes", type=int, default=20, help="leave tables alone that have no more than this")
+    command.set_defaults(command=_compact)
+
     commands.add_parser("check", parents=[one_delivery], help="report on one delivery").set_defaults(command=_check)
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
 

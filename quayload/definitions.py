@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import types as T
 
-from quayload.operators.scd2 import HistorySpec
+from quayload.operators.scd2 import DEFAULT_HISTORY, HistoryColumns, HistorySpec
 
 # The column that, if a table has it, tells which of a key's rows in one batch is the latest.
 EFFECTIVE_DATE = "eff_date"
@@ -20,6 +20,10 @@ LOAD_ID, LOADED_AT, RECORD_NO = "_load_id", "_loaded_at", "_record_no"
 _SPARK_TYPES: Mapping[str, str] = {"timestamp": "timestamp_ntz", "decimal": "decimal(38,18)"}
 
 
+class DefinitionError(ValueError):
+    """The columns at hand do not make the table that was asked for. Trying again with the same ones cannot help."""
+
+
 @dataclass(frozen=True)
 class TableColumn:
     """A stored column.
@@ -56,7 +60,7 @@ class TableDefinition:
     """The table ``name`` that the files of ``feed`` are loaded into.
 
     ``keys`` is the business key, which may be empty. ``candidate_keys`` lists all single columns that identified the
-    rows of the first delivery.
+    rows of the first delivery, and ``defined_by`` is that delivery's or file's id if the table was inferred from one.
     """
 
     name: str
@@ -65,12 +69,14 @@ class TableDefinition:
     keys: tuple[str, ...] = ()
     order_by: tuple[str, ...] = ()
     candidate_keys: tuple[str, ...] = ()
+    history: HistoryColumns = DEFAULT_HISTORY
+    defined_by: int | None = None
 
     def __post_init__(self) -> None:
         if not self.columns:
-            raise ValueError(f"table {self.name} has no columns")
+            raise DefinitionError(f"table {self.name} has no columns")
         if unknown := [name for name in (*self.keys, *self.order_by) if name not in self.column_names]:
-            raise ValueError(f"table {self.name} has no columns {unknown}")
+            raise DefinitionError(f"table {self.name} has no columns {unknown}")
 
     @property
     def column_names(self) -> list[str]:
@@ -82,8 +88,9 @@ class TableDefinition:
         """How batches are merged; None if there is no key or nothing besides it, so that rows can only be added."""
         if not self.keys or set(self.column_names) == set(self.keys):
             return None
-        leaves_attributes = set(self.column_names) != {*self.keys, *self.order_by}
-        return HistorySpec.for_columns(self.column_names, self.keys, self.order_by if leaves_attributes else ())
+        tracked = tuple(name for name in self.column_names if name not in (*self.keys, *self.order_by))
+        # Without attributes nothing can change, as comparing each key with itself finds.
+        return HistorySpec(self.keys, tracked or self.keys, self.order_by, self.history)
 
     def to_json(self) -> str:
         """The definition as JSON text."""
@@ -93,7 +100,8 @@ class TableDefinition:
     def from_json(cls, text: str) -> TableDefinition:
         """The inverse of ``to_json``."""
         fields = {name: tuple(value) if isinstance(value, list) else value for name, value in json.loads(text).items()}
-        return cls(**{**fields, "columns": tuple(TableColumn(**column) for column in fields["columns"])})
+        columns = tuple(TableColumn(**column) for column in fields["columns"])
+        return cls(**{**fields, "columns": columns, "history": HistoryColumns(**fields.get("history", {}))})
 
 
 def default_order(columns: tuple[TableColumn, ...], keys: tuple[str, ...]) -> tuple[str, ...]:

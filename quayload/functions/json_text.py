@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from quayload.functions.values import translated
@@ -19,11 +19,12 @@ _JSON_TYPES = {
 }
 
 
-def parse_object(text: Column) -> Column:
-    """The fields of a text that is exactly one JSON object, by name; otherwise null.
+def parse_object(text: Column, spark: SparkSession) -> Column:
+    """The fields of a text that is exactly one JSON object, by name; otherwise null. Of a repeated name, the last counts.
 
-    An object that names a field twice is ambiguous and also gives null.
+    Spark's parser takes repeated names only by a setting, which is turned on in the session that will run it.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     # The parser stops after one value and ignores the rest. Followed by its own hash inside an array, the text was
     # read to its end only if that hash turns up as the second element.
     seal = F.xxhash64(text).cast("string")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -98,6 +98,15 @@ def safe_hash(names: Sequence[str]) -> Column:
     return F.md5(F.concat(*written))
 
 
+def content_digest(fields: Iterable[T.StructField]) -> Column:
+    """An aggregate: a 64-bit digest of the rows' values in these columns, whatever the order of the rows."""
+    # The hash skips nulls, so it is told where they are. Inside nested values, their JSON text tells it.
+    values = [(orderable(column(field.name), field.dataType), field.dataType) for field in fields]
+    flat = [as_text(value, data_type) if isinstance(data_type, NESTED_TYPES) else value for value, data_type in values]
+    row_hash = F.xxhash64(*[part for value in flat for part in (value.isNull(), value)])
+    return F.xxhash64(F.count("*"), F.bit_xor(row_hash), F.sum(F.shiftrightunsigned(row_hash, 44)))
+
+
 def once(value: Column) -> Column:
     """Select a costly value so that it is computed once per row.
 

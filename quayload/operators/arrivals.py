@@ -6,7 +6,7 @@ per upload: ``file_id``, ``bucket``, ``object_key``, ``size_bytes``, ``content_t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayload.functions import json_text, object_keys
@@ -23,7 +23,7 @@ def earliest_file_id() -> Column:
     return F.min(F.struct(*UPLOAD_ORDER))["file_id"]
 
 
-def notices_in(body: Column) -> Column:
+def notices_in(body: Column, spark: SparkSession) -> Column:
     """The notices in a body, as ``(element_no, bucket, object_key)``; null unless it is JSON with a Records array."""
 
     def notice(element: Column, index: Column) -> Column:
@@ -33,14 +33,14 @@ def notices_in(body: Column) -> Column:
             json_text.as_string(F.try_variant_get(element, "$.s3.object.key", "variant")).alias("object_key"),
         )
 
-    elements = json_text.as_array(json_text.value_at(json_text.parse_object(body), "Records"))
+    elements = json_text.as_array(json_text.value_at(json_text.parse_object(body, spark), "Records"))
     candidates = F.transform(elements, notice)
     return F.filter(candidates, lambda found: found["bucket"].isNotNull() & found["object_key"].isNotNull())
 
 
 def explode_notices(messages: DataFrame) -> DataFrame:
     """One row per notice of each row of ``messages``, without the body."""
-    return messages.select("*", F.inline(notices_in(F.col("body")))).drop("body")
+    return messages.select("*", F.inline(notices_in(F.col("body"), messages.sparkSession))).drop("body")
 
 
 def notices(messages: DataFrame) -> DataFrame:
@@ -49,9 +49,13 @@ def notices(messages: DataFrame) -> DataFrame:
 
 
 def with_table_and_format(objects: DataFrame, layout: KeyLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Add the ``table_name`` that an ``object_key`` feeds and its ``file_format``, which is null if unsupported."""
+    """Add the ``table_name`` that an ``object_key`` feeds and its ``file_format``, which is null if unsupported.
+
+    The format goes by the key's extension, unless ``objects`` states it already.
+    """
     key = F.col("object_key")
-    return objects.withColumns({"table_name": layout.table_name(key), "file_format": object_keys.file_format(key)})
+    file_format = F.col("file_format") if "file_format" in objects.columns else object_keys.file_format(key)
+    return objects.withColumns({"table_name": layout.table_name(key), "file_format": file_format})
 
 
 def route_files(files: DataFrame, layout: KeyLayout = DEFAULT_LAYOUT) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayload.functions.csv_text import split_record
@@ -19,11 +19,10 @@ from quayload.functions.names import safe_names
 from quayload.functions.text import MISSING_VALUE_TOKENS, cleanse, decode_utf8, strip_byte_order_mark, tokens_to_null
 from quayload.functions.values import once
 from quayload.operators.inference import inferred_type, type_evidence
+from quayload.operators.previews import SAMPLE_RECORDS, first_per_file
 from quayload.operators.skew import attach
 from quayload.session import materialize
 
-SAMPLE_RECORDS = 100
-
 FILE = ["file_id", "width"]
 FILE_COLUMN = ["file_id", "width", "column_no"]
 
@@ -85,7 +84,7 @@ def scan(records: DataFrame, missing_tokens: Collection[str] = MISSING_VALUE_TOK
 
 def first_records(records: DataFrame, count: int = SAMPLE_RECORDS) -> DataFrame:
     """The first ``count`` data records of each file as ``record_text``, well-formed or not."""
-    first = _first_per_group(records.where(~is_header()), ["file_id"], count)
+    first = first_per_file(records.where(~is_header()), ["record_no"], count)
     return first.select("file_id", "record_no", decode_utf8(F.col("payload")).alias("record_text"))
 
 
@@ -126,7 +125,7 @@ def sample_inference_misses(records: DataFrame, count: int = SAMPLE_RECORDS) ->
     layouts = headers(records).join(longer_files, "file_id").select("file_id", F.col("width").alias("header_width"))
     split = with_fields(attach(data, materialize(layouts), ["file_id"]))
     counted = split.where(F.col("width") == F.col("header_width")).select(*FILE, "record_no", "fields")
-    sampled = _column_types(_first_per_group(counted, ["file_id"], count)).withColumnRenamed("data_type", "sample_type")
+    sampled = _column_types(first_per_file(counted, ["record_no"], count)).withColumnRenamed("data_type", "sample_type")
     whole = _column_types(counted).withColumnRenamed("data_type", "full_type")
     both = sampled.join(whole, FILE_COLUMN).select("file_id", "column_no", "sample_type", "full_type")
     return both.where(F.col("sample_type") != F.col("full_type"))
@@ -142,12 +141,6 @@ def _numbered(rows: DataFrame, array: str, element: str) -> DataFrame:
     return exploded.withColumn("column_no", F.col("column_no") + 1)
 
 
-def _first_per_group(rows: DataFrame, groups: list[str], count: int) -> DataFrame:
-    # Spark applies a limit on row_number within each task before the shuffle, so a huge file sends few rows.
-    position = F.row_number().over(Window.partitionBy(*groups).orderBy("record_no"))
-    return rows.withColumn("_position", position).where(F.col("_position") <= count).drop("_position")
-
-
 def _column_types(rows: DataFrame) -> DataFrame:
     evidence = type_evidence(cells(rows), FILE_COLUMN)
     return evidence.select(*FILE_COLUMN, "value_count", inferred_type().alias("data_type"))

@@ -1,6 +1,6 @@
 """Comparing CSV files with the other files of their feed.
 
-``files`` is a landing zone's listing with a ``table_name``. See ``csv_files`` for which records count.
+``files`` is a landing zone's listing with table and format. See ``csv_files`` for which records count.
 """
 
 from __future__ import annotations
@@ -22,21 +22,25 @@ MIN_FILES_FOR_CUSTOM = 3
 
 
 def explain_files(files: DataFrame, records: DataFrame) -> DataFrame:
-    """Per readable file a written ``report`` of its size, keys and faults, and whether it ``passed``.
+    """Per CSV file, readable or not, a written ``report`` of its size, keys and faults, and whether it ``passed``.
 
     Besides the automatic checks, a file is held to the not-null and uniqueness rules that are its feed's custom.
     """
-    sizes = records.where(~csv_files.is_header()).groupBy("file_id").agg(F.count("*").alias("records"))
+    sizes = records.groupBy("file_id").agg(F.count_if(~csv_files.is_header()).alias("records"))
     record_faults = {"Unreadable records": F.col("records") - F.col("rows"), "Repeated rows": F.col("repeated")}
     counted = [F.when(count > 0, F.format_string(f"{label}: %d.", count)) for label, count in record_faults.items()]
     faults = F.array_compact(F.concat(F.array(*counted), "column_faults"))
     shape = F.format_string("%s has %d bytes, %d rows and %d columns.", "object_key", "size_bytes", "rows", "columns")
-    report = F.concat_ws(" ", shape, "keys", faults)
+    is_readable = F.col("columns").isNotNull()
+    unreadable = "%s has %d bytes but no well-formed header. Unreadable records: %d."
+    report = F.when(is_readable, F.concat_ws(" ", shape, "keys", faults)).otherwise(
+        F.format_string(unreadable, "object_key", "size_bytes", F.coalesce("records", F.lit(0)))
+    )
     return (
-        _findings_per_file(files, records)
-        .join(files, "file_id")
-        .join(sizes, "file_id", "left")
-        .select("file_id", "table_name", (F.size(faults) == 0).alias("passed"), report.alias("report"))
+        files.join(sizes, "file_id", "left")
+        .where(F.col("records").isNotNull() | (F.col("file_format") == "csv"))
+        .join(_findings_per_file(files, records), "file_id", "left")
+        .select("file_id", "table_name", (is_readable & (F.size(faults) == 0)).alias("passed"), report.alias("report"))
     )
 
 
@@ -44,7 +48,8 @@ def first_file_misfits(files: DataFrame, records: DataFrame) -> DataFrame:
     """The columns whose type, if frozen from their feed's first readable file, some later file would not fit.
 
     One row per column and ``needed_type``, the narrowest that takes both the first file and the later one, with the
-    number of such files and the first of them. Only files as wide as the first are compared, by position.
+    number of such files and the first of them. Columns are compared by position. Files of another width fit no column,
+    and are counted in rows without a ``column_no``, which give both widths in place of the types.
     """
     evidence = type_evidence(csv_files.cells(csv_files.data_records(records)), FILE_COLUMN)
     measures = [name for name in evidence.columns if name not in FILE_COLUMN]
@@ -53,13 +58,21 @@ def first_file_misfits(files: DataFrame, records: DataFrame) -> DataFrame:
 
     position = ["table_name", "width", "column_no"]
     first_files = columns.groupBy("table_name").agg(earliest_file_id().alias("file_id"))
-    frozen = attach(columns, first_files, ["table_name", "file_id"]).select(
-        *position, inferred_type().alias("frozen_type"), F.struct(*measures).alias("_first")
-    )
-    return (
+    first_columns = materialize(attach(columns, first_files, ["table_name", "file_id"]))
+    frozen = first_columns.select(*position, inferred_type().alias("frozen_type"), F.struct(*measures).alias("_first"))
+    types = (
         attach(columns, frozen.where(F.col("frozen_type") != "string"), position)
         .withColumns(combined_evidence(F.col("_first")))
         .withColumn("needed_type", inferred_type())
+    )
+    width, per_file = F.format_string("%d columns", "width"), F.col("column_no") == 1
+    widths = attach(
+        columns.where(per_file).select("table_name", *UPLOAD_ORDER, width.alias("needed_type")),
+        first_columns.where(per_file).select("table_name", width.alias("frozen_type")),
+        ["table_name"],
+    )
+    return (
+        types.unionByName(widths, allowMissingColumns=True)
         .where(F.col("needed_type") != F.col("frozen_type"))
         .groupBy("table_name", "column_no", "frozen_type", "needed_type")
         .agg(F.count("*").alias("file_count"), earliest_file_id().alias("first_misfit_id"))

@@ -25,7 +25,8 @@ def scan(lines: DataFrame, fields: Mapping[str, JsonField], text: str = "payload
 
     Each line is parsed once. A field that is absent or of another type is null and leaves the others intact.
     """
-    parsed = lines.where(~is_blank(F.col(text))).withColumn("_object", once(parse_object(F.col(text))))
+    fields_by_name = parse_object(F.col(text), lines.sparkSession)
+    parsed = lines.where(~is_blank(F.col(text))).withColumn("_object", once(fields_by_name))
     return parsed.select(
         *[name for name in lines.columns if name != text],
         F.col("_object").isNotNull().alias("is_object"),

@@ -92,6 +92,15 @@ def check_missing_threshold(rows: DataFrame, threshold: float = MAX_MISSING_SHAR
     return _results(column_checks(rows, threshold), "too_many_missing", F.col("too_many_missing"), is_problem=True)
 
 
+def sparse_deliveries(
+    rows: DataFrame, delivery: str, columns: Sequence[str], threshold: float = MAX_MISSING_SHARE
+) -> DataFrame:
+    """The values of ``delivery`` in whose rows any one of ``columns`` is missing strictly more often than that share."""
+    shares = [F.avg(comparable(rows.schema[name]).isNull().cast("int")) for name in columns]
+    worst = rows.groupBy(delivery).agg(F.array_max(F.array(*shares)).alias("_share"))
+    return worst.where(F.col("_share") > threshold).select(delivery)
+
+
 def check_duplicate_rows(rows: DataFrame) -> DataFrame:
     """One row, without a column name, that tells whether any whole row repeats."""
     stats = dedup_stats(as_comparable(rows)).withColumn("column_name", F.lit(None).cast("string"))

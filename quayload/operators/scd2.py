@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from quayload.functions.literals import moment
 from quayload.functions.values import all_present
-from quayload.operators.skew import SLICE, HotKeys, KeyOrder, fits_broadcast, join_null_safe
-from quayload.session import materialize
+from quayload.operators.skew import SLICE, HotKeys, KeyOrder, fits_broadcast, join_null_safe, json_size
+from quayload.session import materialize_and_measure
 
 END_OF_TIME = "9999-12-31 23:59:59"
 
@@ -143,21 +143,31 @@ def insert(target: DataFrame, staged: DataFrame, spec: HistorySpec, as_of: Colum
     return target.union(merged.where("_is_new").drop("_is_new"))
 
 
-def upsert(target: DataFrame, staged: DataFrame, spec: HistorySpec, as_of: Column) -> DataFrame:
-    """The target after merging one batch at ``as_of``. Merging the same batch again changes nothing."""
+def upsert(
+    target: DataFrame, staged: DataFrame, spec: HistorySpec, as_of: Column, only_changed: bool = False
+) -> DataFrame:
+    """The target after merging one batch at ``as_of``. Merging the same batch again changes nothing.
+
+    With ``only_changed``, the keys for which no version opens or closes are left out.
+    """
     target = add_history_columns(target, as_of, spec.history)
-    return _merge(target, _changes_of_one_load(staged, spec, as_of), spec).drop("_is_new")
+    return _merge(target, _changes_of_one_load(staged, spec, as_of), spec, only_changed).drop("_is_new")
 
 
 def upsert_loads(
-    target: DataFrame, staged: DataFrame, spec: HistorySpec, load_order: Sequence[str], as_of: Column
+    target: DataFrame,
+    staged: DataFrame,
+    spec: HistorySpec,
+    load_order: Sequence[str],
+    as_of: Column,
+    only_changed: bool = False,
 ) -> DataFrame:
     """The target after merging many batches in turn, at the cost of one merge.
 
     The ``load_order`` columns of ``staged`` tell its batches apart and order them; ``as_of`` is an expression over
     those columns that gives each batch's load time.
     """
-    return _merge(target, changes_in_order(staged, spec, load_order, as_of), spec).drop("_is_new")
+    return _merge(target, changes_in_order(staged, spec, load_order, as_of), spec, only_changed).drop("_is_new")
 
 
 def first_versions(staged: DataFrame, spec: HistorySpec, as_of: Column) -> DataFrame:
@@ -172,14 +182,14 @@ def build_history(staged: DataFrame, spec: HistorySpec, load_order: Sequence[str
     return _as_versions(changes, spec).select(*kept, *spec.history.names)
 
 
-def add_unseen_rows(
+def unseen_rows(
     target: DataFrame, staged: DataFrame, as_of: Column, history: HistoryColumns = DEFAULT_HISTORY
 ) -> DataFrame:
-    """The merge for a table without a key: each staged row that is not current yet enters at its earliest ``as_of``."""
+    """What a table without a key gains: each staged row that is not current yet, from its earliest ``as_of``."""
     columns = [name for name in target.columns if name not in history.names]
     first_seen = staged.groupBy(*columns).agg(F.min(as_of).alias("_from"))
     unseen = join_null_safe(first_seen, current_rows(target, history).select(*columns).distinct(), columns, "left_anti")
-    return target.unionByName(unseen.withColumns(history.values(F.col("_from"))).drop("_from"))
+    return unseen.withColumns(history.values(F.col("_from"))).select(*target.columns)
 
 
 def changes_in_order(rows: DataFrame, spec: HistorySpec, order: Sequence[str], starts_at: Column) -> DataFrame:
@@ -207,20 +217,22 @@ def _as_versions(changes: DataFrame, spec: HistorySpec) -> DataFrame:
     return changes.withColumns(spec.history.values(F.col("_from"), F.col("_until")))
 
 
-def _merge(target: DataFrame, changes: DataFrame, spec: HistorySpec) -> DataFrame:
+def _merge(target: DataFrame, changes: DataFrame, spec: HistorySpec, only_changed: bool = False) -> DataFrame:
     """The target after the changes, with ``_is_new`` marking the added versions.
 
     Only a key's first change meets the target. A current version that differs from it ends there. One that equals it
     stands in for it, and so ends at the second. The current versions are shuffled once, or not at all if the first
     changes are few.
     """
-    history = spec.history
+    history, is_first = spec.history, F.col("_is_first")
     can_close = F.col(history.is_current).eqNullSafe(True) & spec.has_key
-    current = target.where(can_close).withColumn("_is_new", F.lit(False))
-    first = F.when(F.col("_is_first"), F.struct(spec.attributes.alias("attributes"), "_from", "_until")).alias("_first")
-    versions = _as_versions(materialize(changes), spec).select(*target.columns, F.lit(True).alias("_is_new"), first)
+    current = target.where(can_close).withColumns({"_is_new": F.lit(False), "_is_first": F.lit(False)})
+    first = F.when(is_first, F.struct(spec.attributes.alias("attributes"), "_from", "_until")).alias("_first")
+    first_size = F.sum(F.when(is_first, json_size(*spec.keys, *spec.tracked, "_from", "_until")))
+    changes, (size,) = materialize_and_measure(changes, first_size)
+    versions = _as_versions(changes, spec).select(*target.columns, F.lit(True).alias("_is_new"), is_first, first)
 
-    if fits_broadcast(_first_changes(versions, spec)):
+    if fits_broadcast(changes, size or 0):
         met = _meet_in_place(current, versions, spec)
     elif (hot := HotKeys.find(current.union(versions.drop("_first")), spec.keys)).values is None:
         met = _meet_by_key(current, versions, spec)
@@ -229,32 +241,40 @@ def _merge(target: DataFrame, changes: DataFrame, spec: HistorySpec) -> DataFram
         met = _meet_in_place(hot_current, hot_versions, spec)
         met = met.unionByName(_meet_by_key(other_current, other_versions, spec))
 
-    closed_at = F.when(_stands_in(spec), F.col("_first._until")).when(~F.col("_is_new"), F.col("_first._from"))
+    closed_at = _closed_at(spec)
     ends = {
         history.valid_to: F.coalesce(closed_at, history.valid_to),
         history.is_current: F.col(history.is_current) & closed_at.isNull(),
     }
+    met = met.where(~(is_first & F.col("_is_held").eqNullSafe(True))).withColumns(ends)
+    if only_changed:
+        return met.where("_is_new OR _any_closes").select(*target.columns, "_is_new")
     untouched = target.where(~can_close).withColumn("_is_new", F.lit(False))
-    return untouched.unionByName(met.withColumns(ends).drop("_first"))
-
-
-def _first_changes(versions: DataFrame, spec: HistorySpec) -> DataFrame:
-    return versions.where(F.col("_first").isNotNull()).select(*spec.keys, "_first")
+    return untouched.union(met.select(*untouched.columns))
 
 
 def _stands_in(spec: HistorySpec) -> Column:
     return ~F.col("_is_new") & F.col("_first.attributes").eqNullSafe(spec.attributes)
 
 
+def _closed_at(spec: HistorySpec) -> Column:
+    return F.when(_stands_in(spec), F.col("_first._until")).when(~F.col("_is_new"), F.col("_first._from"))
+
+
+def _findings_per_key(spec: HistorySpec) -> dict[str, Column]:
+    return {"_is_held": F.bool_or(_stands_in(spec)), "_any_closes": F.bool_or(_closed_at(spec).isNotNull())}
+
+
 def _meet_in_place(current: DataFrame, versions: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The current versions with their key's ``_first`` change, and the new versions that none stands in for.
+    """The current versions with their key's ``_first`` change, and the new ones; all with the ``_findings_per_key``.
 
-    The first changes must be few. The keys that are ``held`` already are among theirs.
+    The first changes must be few. The keys that have findings are among theirs.
     """
-    paired = current.join(F.broadcast(_first_changes(versions, spec)), list(spec.keys), "left")
-    held = paired.where(_stands_in(spec)).select(*spec.keys).distinct().withColumn("_is_first", F.lit(True))
-    marked = versions.withColumn("_is_first", F.col("_first").isNotNull())
-    return paired.unionByName(marked.join(F.broadcast(held), held.columns, "left_anti").drop("_is_first"))
+    keys = list(spec.keys)
+    paired = current.join(F.broadcast(versions.where("_is_first").select(*keys, "_first")), keys, "left")
+    findings = [value.alias(name) for name, value in _findings_per_key(spec).items()]
+    per_key = paired.where(F.col("_first").isNotNull()).groupBy(*keys).agg(*findings)
+    return paired.unionByName(versions).join(F.broadcast(per_key), keys, "left")
 
 
 def _meet_by_key(current: DataFrame, versions: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -262,9 +282,6 @@ def _meet_by_key(current: DataFrame, versions: DataFrame, spec: HistorySpec) ->
     same_key = Window.partitionBy(*spec.keys)
     return (
         current.unionByName(versions, allowMissingColumns=True)
-        .withColumn("_is_first", F.col("_first").isNotNull())
         .withColumn("_first", F.first("_first", ignorenulls=True).over(same_key))
-        .withColumn("_is_held", F.bool_or(_stands_in(spec)).over(same_key))
-        .where("NOT (_is_first AND _is_held)")
-        .drop("_is_first", "_is_held")
+        .withColumns({name: value.over(same_key) for name, value in _findings_per_key(spec).items()})
     )

@@ -50,9 +50,14 @@ def sketch_deliveries(rows: DataFrame, delivery: str) -> DataFrame:
 
 
 def running_distinct(sketches: DataFrame, delivery: str) -> DataFrame:
-    """From ``sketch_deliveries`` alone, the distinct values of each delivery and of all deliveries up to it."""
+    """From ``sketch_deliveries`` alone, the distinct values of each delivery and of all deliveries up to it.
+
+    A delivery may have been sketched in several parts.
+    """
     so_far = Window.partitionBy("column_name").orderBy(delivery)
-    return sketches.select(
+    whole = F.sum("value_count").alias("value_count"), F.hll_union_agg("sketch").alias("sketch")
+    deliveries = sketches.groupBy(delivery, "column_name").agg(*whole)
+    return deliveries.select(
         delivery,
         "column_name",
         "value_count",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -83,7 +83,7 @@ def load_delivery(
         with cached(_distinct_records(raw, delivery, layout, tolerance)) as records:
             one_row_per_key = unique_keys
             if table is None:
-                table = first_load.onboard(warehouse, layout, records, files, options)
+                table = first_load.onboard(warehouse, replace(layout, defined_by=load_id), records, files, options)
                 one_row_per_key |= set(table.keys) <= set(table.candidate_keys)
             checked = screening.fault_shared_keys(records, table.keys) if unique_keys and table.keys else records
             loading.load(warehouse, table, load, checked, options.rules, one_row_per_key)

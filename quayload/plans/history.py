@@ -30,10 +30,10 @@ def add_history_columns(
     table: HistoryTable, as_of: Column, history: HistoryColumns = DEFAULT_HISTORY
 ) -> tuple[str, ...]:
     """Give a stored table the history columns that it lacks, and return their names. Otherwise nothing is written."""
-    stored = table.read()
-    missing = tuple(name for name in history.names if name not in stored.columns)
+    stored = table.schema().names
+    missing = tuple(name for name in history.names if name not in stored)
     if missing:
-        table.replace(scd2.add_history_columns(stored, as_of, history))
+        table.replace(scd2.add_history_columns(table.read(), as_of, history))
     return missing
 
 
@@ -47,7 +47,7 @@ def merge_batch(
     logs = {KEYLESS_ROWS: staged.where(~spec.has_key)}
     if table.exists():
         added = add_history_columns(table, as_of, spec.history)
-        table.append(scd2.upsert(table.current(), staged, spec, as_of), **logs)
+        table.update(scd2.upsert(table.current(), staged, spec, as_of, only_changed=True), spec.keys, **logs)
     else:
         target = staged.limit(0) if initial is None else initial
         added = tuple(name for name in spec.history.names if name not in target.columns)

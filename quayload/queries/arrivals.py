@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayload.operators import arrivals, duplicates, file_anomalies
+from quayload.plans.drain import drain
 from quayload.sources.landing import LandingTables
 from quayload.sources.tables import read_table, read_tables
 from quayload.sources.warehouse import Warehouse
@@ -47,6 +48,12 @@ def archive_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.inventory()
 
 
+def drain_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the announced uploads of all three formats, and tell which landed objects are then safe to remove."""
+    zone = LandingTables(*read_tables(spark, data_dir, "landing_files", "csv_records", "json_lines", "employee_feed"))
+    return drain(Warehouse.scratch(spark), zone, read_table(spark, data_dir, "arrival_messages"))
+
+
 def learned_file_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each upload's size, time of day and content against its feed's earlier files, and flag the unusual ones."""
     files, records = read_tables(spark, data_dir, "landing_files", "csv_records")

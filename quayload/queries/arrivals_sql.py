@@ -40,3 +40,22 @@ SELECT file_id, first_value(file_id) OVER (PARTITION BY content ORDER BY last_mo
     record_count
 FROM contents JOIN landing_files USING (file_id)
 QUALIFY file_id <> original_file_id"""
+
+DRAIN_LANDING_ZONE = f"""
+WITH {NOTICES},
+sizes AS (
+    SELECT file_id, 'csv' AS file_format, count(*) AS size FROM csv_records GROUP BY file_id
+    UNION ALL SELECT file_id, 'json', count(*) FROM json_lines GROUP BY file_id
+    UNION ALL SELECT file_id, 'parquet', count(*) FROM employee_feed GROUP BY file_id),
+uploads AS (
+    SELECT *, {FILE_FORMAT} AS file_format, {FILE_FORMAT} IS NOT NULL AND EXISTS (
+        SELECT 1 FROM notices
+        WHERE notices.bucket = upload.bucket AND notices.object_key = upload.object_key AND sent_at >= last_modified
+    ) AS is_archived
+    FROM landing_files upload)
+SELECT bucket, object_key, count(*) AS upload_count, count(*) FILTER (is_archived) AS archived_uploads,
+    coalesce(sum(size) FILTER (is_archived), 0)::BIGINT AS archived_records,
+    CASE WHEN count(file_format) = 0 THEN 'unsupported' WHEN archived_uploads = 0 THEN 'unannounced'
+         WHEN archived_uploads < upload_count THEN 'newer_upload' ELSE 'removable' END AS verdict,
+    CASE WHEN verdict = 'removable' THEN last(size_bytes ORDER BY last_modified, file_id) ELSE 0 END AS removable_bytes
+FROM uploads LEFT JOIN sizes USING (file_id, file_format) GROUP BY bucket, object_key"""

@@ -4,7 +4,7 @@ from quayload.queries import common_sql as sql
 from quayload.queries.common_sql import CSV, EMPLOYEE, END, JSON_OBJECTS, as_text, changes, cleansed, each, winners
 from quayload.queries.history_sql import SAME
 
-_EMPLOYEE_FILES = """(
+EMPLOYEE_FILES = """(
     SELECT file_id, last_modified AS loaded_at FROM landing_files WHERE starts_with(object_key, 'raw/employees.'))"""
 
 _CSV_ROWS = f"""{CSV},
@@ -14,7 +14,7 @@ delivered AS (
         {sql.bigint("texts[4]")} AS salary, {sql.date("texts[5]")} AS eff_date,
         coalesce(len(fields) = 5, false) AND (employee_id IS NULL) = (texts[1] IS NULL)
             AND (salary IS NULL) = (texts[4] IS NULL) AND (eff_date IS NULL) = (texts[5] IS NULL) AS is_good
-    FROM records JOIN {_EMPLOYEE_FILES} USING (file_id) WHERE record_no <> 0)"""
+    FROM records JOIN {EMPLOYEE_FILES} USING (file_id) WHERE record_no <> 0)"""
 
 _JSON_VALUE_CONVERTS = f"""(@ IS NULL) = ({cleansed("json_extract_string(object, '$.@')")} IS NULL)"""
 _JSON_ROWS = f"""{JSON_OBJECTS},
@@ -24,24 +24,24 @@ delivered AS (
         {cleansed(sql.json_string("department"))} AS department, {sql.json_bigint("salary")} AS salary,
         {sql.date(cleansed(sql.json_string("eff_date")))} AS eff_date,
         {each(_JSON_VALUE_CONVERTS, EMPLOYEE, " AND ")} AS is_good
-    FROM objects JOIN {_EMPLOYEE_FILES} USING (file_id) WHERE {cleansed("payload")} IS NOT NULL)"""
+    FROM objects JOIN {EMPLOYEE_FILES} USING (file_id) WHERE {cleansed("payload")} IS NOT NULL)"""
 
 _OF_GOOD_FILES = """
 SELECT * FROM delivered QUALIFY bool_and(is_good AND employee_id IS NOT NULL) OVER (PARTITION BY file_id)"""
 
 
-def _merged_in_turn(loaded: str) -> str:
+def merged_in_turn(loaded: str, target: str = "employee_history", end: str = END, also: str = "") -> str:
     """Any current version ends with the first later winner that differs from it."""
     return f"""
 steps AS (
     SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY loaded_at, file_id) AS step
     FROM ({winners(f"({loaded})", "employee_id, loaded_at, file_id")})),
 standing AS (
-    SELECT {EMPLOYEE}, 0 AS step FROM employee_history WHERE is_current UNION ALL SELECT {EMPLOYEE}, step FROM steps),
+    SELECT {EMPLOYEE}, 0 AS step FROM {target} WHERE is_current UNION ALL SELECT {EMPLOYEE}, step FROM steps),
 versions AS (
-    SELECT *, 0 AS step FROM employee_history
+    SELECT *, 0 AS step FROM {target}
     UNION ALL
-    SELECT {EMPLOYEE}, loaded_at, {END}, true, step FROM steps staged
+    SELECT {EMPLOYEE}, loaded_at, {end}, true, step FROM steps staged
     WHERE NOT EXISTS (
         SELECT 1 FROM standing target
         WHERE target.employee_id = staged.employee_id AND target.step = staged.step - 1 AND {SAME})),
@@ -51,7 +51,7 @@ ended AS (
         WHERE target.is_current AND target.employee_id = staged.employee_id AND staged.step > target.step AND NOT {SAME}
     ) AS closed_at
     FROM versions target)
-SELECT {EMPLOYEE}, valid_from, {as_text("coalesce(closed_at, valid_to)")} AS valid_to,
+SELECT {also} {EMPLOYEE}, valid_from, {as_text("coalesce(closed_at, valid_to)")} AS valid_to,
     is_current AND closed_at IS NULL AS is_current
 FROM ended"""
 
@@ -78,7 +78,7 @@ LOADABLE_EMPLOYEE_ROWS = f"""
 WITH by_format AS (
     (WITH {_CSV_ROWS} SELECT {_LOADED}, 'csv' AS content_format FROM ({_OF_GOOD_FILES}))
     UNION ALL (WITH {_JSON_ROWS} SELECT {_LOADED}, 'json' FROM ({_OF_GOOD_FILES}))
-    UNION ALL SELECT {_LOADED}, 'parquet' FROM employee_feed JOIN {_EMPLOYEE_FILES} USING (file_id))
+    UNION ALL SELECT {_LOADED}, 'parquet' FROM employee_feed JOIN {EMPLOYEE_FILES} USING (file_id))
 SELECT {_LOADED} FROM by_format JOIN landing_files USING (file_id) WHERE content_format = {sql.FILE_FORMAT}
 ORDER BY loaded_at, file_id"""
 
@@ -91,11 +91,11 @@ LOAD_STAGING = f"""
 WITH {_CSV_ROWS}
 SELECT file_id, record_no, {EMPLOYEE} FROM delivered QUALIFY bool_and(is_good) OVER (PARTITION BY file_id)"""
 
-INCREMENTAL_LOAD = f"WITH {_CSV_ROWS}, {_merged_in_turn(_OF_GOOD_FILES)}"
+INCREMENTAL_LOAD = f"WITH {_CSV_ROWS}, {merged_in_turn(_OF_GOOD_FILES)}"
 
-INCREMENTAL_LOAD_NDJSON = f"WITH {_JSON_ROWS}, {_merged_in_turn(_OF_GOOD_FILES)}"
+INCREMENTAL_LOAD_NDJSON = f"WITH {_JSON_ROWS}, {merged_in_turn(_OF_GOOD_FILES)}"
 
-INCREMENTAL_LOAD_PARQUET = "WITH " + _merged_in_turn(
+INCREMENTAL_LOAD_PARQUET = "WITH " + merged_in_turn(
     f"SELECT {EMPLOYEE}, delivered_at AS loaded_at, 0 AS file_id FROM employee_feed WHERE employee_id IS NOT NULL"
 )
 
@@ -120,3 +120,56 @@ versions AS (
     FROM ({changes(winners(_ACCEPTED_ROWS, "employee_id, delivered_at"), "employee_id", "delivered_at")}))
 SELECT decisions.*, count(version_no) AS opened_versions, count(*) FILTER (version_no > 1) AS closed_versions
 FROM decisions LEFT JOIN versions USING (delivered_at) GROUP BY ALL"""
+
+
+def _history_of(rows: str) -> str:
+    latest = winners(f"{rows} WHERE employee_id IS NOT NULL", "employee_id, delivered_at")
+    steps = changes(latest, "employee_id", "delivered_at")
+    following = "lead(delivered_at) OVER (PARTITION BY employee_id ORDER BY delivered_at)"
+    return f"""SELECT {EMPLOYEE}, delivered_at AS valid_from, {as_text(f"coalesce({following}, {END})")} AS valid_to,
+        {following} IS NULL AS is_current FROM ({steps})"""
+
+
+BACK_OUT_DELIVERY = f"""
+WITH sound AS (
+    SELECT delivered_at FROM employee_feed GROUP BY delivered_at
+    HAVING {each("10 * (count(*) - count(@)) <= 3 * count(*)", "name, department, salary", " AND ")}),
+former AS ({_history_of("employee_feed")}),
+latter AS ({_history_of("employee_feed SEMI JOIN sound USING (delivered_at)")})
+SELECT latter.*,
+    CASE WHEN former.valid_to IS NULL THEN 'added' WHEN former.valid_to <> latter.valid_to THEN 'redated' ELSE 'kept' END
+        AS effect
+FROM latter LEFT JOIN former USING (employee_id, valid_from)
+UNION ALL SELECT *, 'removed' FROM former ANTI JOIN latter USING (employee_id, valid_from)"""
+
+_NEW_FEED_ROWS = f"""{CSV},
+files AS (
+    SELECT file_id, last_modified, {sql.TABLE_NAME} AS table_name, len(header) AS width
+    FROM landing_files JOIN headers USING (file_id) WHERE table_name NOT IN (SELECT table_name FROM catalog_columns)),
+layouts AS (
+    SELECT table_name, width FROM files GROUP BY table_name, width
+    QUALIFY row_number() OVER (PARTITION BY table_name ORDER BY count(*) DESC, width) = 1),
+usable AS (
+    SELECT table_name, file_id, last_modified, cleansed, min(record_no) AS record_no
+    FROM files JOIN layouts USING (table_name, width) JOIN counted USING (file_id) GROUP BY ALL)"""
+
+ONBOARD_COMPOSITE_KEY = f"""
+WITH {_NEW_FEED_ROWS},
+candidates AS (
+    SELECT table_name, [place FOR place IN range(1, width + 1) IF (mask >> (place - 1)) & 1 = 1] AS places
+    FROM (SELECT *, unnest(range(1, 1::BIGINT << width)) AS mask FROM layouts)),
+keyed AS (
+    SELECT *, list_select(cleansed, places) AS key_values FROM usable JOIN candidates USING (table_name)),
+judged AS (
+    SELECT *, list_count(key_values) = len(places) AND count(*) OVER (PARTITION BY file_id, places, key_values) = 1
+        AS is_sound
+    FROM keyed),
+chosen AS (
+    SELECT table_name, places
+    FROM (SELECT table_name, places, file_id, bool_and(is_sound) AS holds FROM judged GROUP BY ALL)
+    GROUP BY table_name, places HAVING 5 * count(*) FILTER (holds) >= 4 * count(*)
+    QUALIFY row_number() OVER (PARTITION BY table_name ORDER BY len(places), places) = 1),
+steps AS (SELECT * FROM judged SEMI JOIN chosen USING (table_name, places) WHERE is_sound)
+SELECT table_name, array_to_string(places, ',') AS key_columns, file_id, record_no, last_modified AS valid_from,
+    lead(file_id) OVER (PARTITION BY table_name, key_values ORDER BY last_modified, file_id) IS NULL AS is_current
+FROM ({changes("FROM steps", "table_name, key_values", "last_modified, file_id", "cleansed")})"""

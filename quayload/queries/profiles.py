@@ -76,6 +76,6 @@ def approx_profile_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_across_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per employee delivery and column, and estimate from those alone the distinct values so far."""
     stored = StoredTable(spark, new_work_folder(spark, "sketches"))
-    feed = read_table(spark, data_dir, "employee_feed").select("delivered_at", *EMPLOYEE_COLUMNS)
-    update_sketches(stored, feed, "delivered_at")
+    feed = read_table(spark, data_dir, "employee_feed").select("delivered_at", "file_id", *EMPLOYEE_COLUMNS)
+    update_sketches(stored, feed, "delivered_at", file="file_id")
     return sketches.running_distinct(stored.read(), "delivered_at")

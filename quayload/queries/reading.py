@@ -8,10 +8,10 @@ from pyspark.sql import types as T
 
 from quayload.functions import text
 from quayload.functions.json_text import as_array, as_bigint, as_string
-from quayload.operators import cleansing, csv_files, json_lines, profile
+from quayload.operators import cleansing, csv_files, json_lines, previews, profile
 from quayload.operators.json_lines import JsonField
 from quayload.plans.reports import write_cleaned_copy
-from quayload.queries.employees import EMPLOYEE_HISTORY
+from quayload.queries.employees import EMPLOYEE_COLUMNS, EMPLOYEE_HISTORY
 from quayload.session import new_work_folder
 from quayload.sources import files
 from quayload.sources.tables import read_table, table_path
@@ -55,6 +55,15 @@ def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.first_records(read_table(spark, data_dir, "csv_records"))
 
 
+def preview_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 100 rows of every NDJSON and Parquet file, as JSON and CSV text, for choosing column types."""
+    lines = previews.preview_lines(read_table(spark, data_dir, "json_lines"))
+    rows = previews.preview_rows(read_table(spark, data_dir, "employee_feed").select("file_id", *EMPLOYEE_COLUMNS))
+    return lines.select(F.lit("json").alias("file_format"), "*").unionByName(
+        rows.withColumn("file_format", F.lit("parquet")), allowMissingColumns=True
+    )
+
+
 def select_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integer, decimal and floating columns of the payslips; only those are read."""
     return profile.select_numeric(read_table(spark, data_dir, "payslips"))

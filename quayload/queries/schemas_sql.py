@@ -61,7 +61,15 @@ needs AS (
 SELECT later.table_name, later.column_no, frozen.needed_type AS frozen_type, later.needed_type, count(*) AS file_count,
     first(later.file_id ORDER BY later.last_modified, later.file_id) AS first_misfit_id
 FROM needs later JOIN needs frozen ON frozen.file_id = later.first_id AND frozen.column_no = later.column_no
-WHERE frozen.needed_type NOT IN ('string', later.needed_type) GROUP BY ALL"""
+WHERE frozen.needed_type NOT IN ('string', later.needed_type) GROUP BY ALL
+UNION ALL
+SELECT table_name, NULL, first_width || ' columns', width || ' columns', count(*),
+    first(file_id ORDER BY last_modified, file_id)
+FROM (
+    SELECT *, len(header) AS width,
+        first_value(len(header)) OVER (PARTITION BY table_name ORDER BY last_modified, file_id) AS first_width
+    FROM feeds JOIN headers USING (file_id))
+WHERE width <> first_width GROUP BY table_name, first_width, width"""
 
 _LOOSE_NAME = r"regexp_replace(lower(regexp_replace(@, '[^A-Za-z0-9]', '', 'g')), '^(\d)', 'c\1')"
 SCHEMA_DRIFT = f"""

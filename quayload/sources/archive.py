@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayload.functions.names import snake_case
 from quayload.functions.object_keys import DEFAULT_LAYOUT, KeyLayout
 from quayload.operators.skew import attach
+from quayload.session import empty_frame
 from quayload.sources.stored import COMMIT, Commit, StoredTable
 
 # Whatever reads an archive goes on to parse it. Small row groups let that work be split finely.
@@ -43,9 +44,19 @@ class Archive(StoredTable):
         self.append(attach(content, loads, [on]) if on else content, **{_INDEX: loads.select("load_id")})
         return [self.read_commit(commit) for commit in (*holding, self.commits()[-1])]
 
+    def holding(self, loads: DataFrame) -> list[DataFrame]:
+        """The writes that hold any of ``loads``, as ``add`` returns them."""
+        found = self.index().join(loads, "load_id", "left_semi").select(COMMIT).distinct().collect()
+        return [self.read_commit(Commit.from_name(name)) for (name,) in sorted(found)]
+
+    def index(self) -> DataFrame:
+        """The ``load_id`` of every archived load, even of one without content, with the write that holds it."""
+        index = self.read_log(_INDEX)
+        return empty_frame(self.spark, f"load_id bigint, {COMMIT} string") if index is None else index
+
     def loads_in(self, commit: Commit) -> DataFrame:
         """The ``load_id`` of each load that one write holds."""
-        return self.read_log(_INDEX).where(F.col(COMMIT) == commit.name).select("load_id")
+        return self.index().where(F.col(COMMIT) == commit.name).select("load_id")
 
 
 class TextArchive(Archive):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -20,6 +21,24 @@ def file_size(spark: SparkSession, file: str) -> int:
     return file_system.getFileStatus(path).getLen()
 
 
+class FileStatus(NamedTuple):
+    """A file's path as listings spell it, the same as an escaped URI, its size, and its time in Unix milliseconds."""
+
+    path: str
+    uri: str
+    size_bytes: int
+    modified: int
+
+
+def file_status(spark: SparkSession, location: str) -> FileStatus | None:
+    """The status of the file at exactly this location, hidden or not; None for a folder or for nothing."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.isFile(path):
+        return None
+    status = file_system.getFileStatus(path)
+    return FileStatus(path.toString(), path.toUri().toString(), status.getLen(), status.getModificationTime())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A folder that doesn't exist is empty."""
     file_system, path = _resolve(spark, folder)

@@ -4,10 +4,13 @@ Every write goes to a folder of its own and counts only once its marker exists::
 
     <table>/rows/_commit=<name>/...      what Spark wrote
     <table>/<log>/_commit=<name>/...     records that must take effect with the rows, such as the files loaded
-    <table>/commits/<name>               the marker, written last; it holds the schemas
+    <table>/commits/<name>               the marker, written last; it holds the schemas and any key
 
 A failed write leaves no marker, so readers still see the earlier state. Nothing is overwritten or removed. A table has
 one writer at a time.
+
+An update writes only the rows of the keys that it changes, and readers leave out those keys' earlier rows. ``compact``
+folds all writes into one again.
 """
 
 from __future__ import annotations
@@ -22,13 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayload.functions.values import column
+from quayload.functions.values import column, quoted
 from quayload.session import run_together
 from quayload.sources import folders
 
 COMMIT = "_commit"
 STATE = "_state"
-_ROWS = "rows"
+CURRENT, CLOSED, RETRACTED = STATES = ("current", "closed", "retracted")
+
+_ROWS, _KEYS = "rows", "_keys"
+_KEYED_MODES = ("update", "rewrite")
 
 
 class Commit(NamedTuple):
@@ -72,10 +78,8 @@ class StoredTable:
         return [Commit.from_name(name) for name in folders.list_names(self.spark, f"{self.path}/commits")]
 
     def live_commits(self) -> list[Commit]:
-        """The writes that make up the present content: the last replacement and the appends since."""
-        commits = self._commits_of_rows()
-        replacements = [index for index, commit in enumerate(commits) if commit.mode == "replace"]
-        return commits[max(replacements, default=0) :]
+        """The writes that make up the present content: the last replacement and all since."""
+        return _since_last(self._commits_of_rows(), "replace")
 
     def exists(self) -> bool:
         """Whether any write of rows has finished."""
@@ -97,7 +101,12 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The present content. Later writes don't change the returned frame."""
-        return self._read(self.live_commits()).drop(COMMIT)
+        commits = self.live_commits()
+        return self._without_outdated(self._read(commits), _of_modes(commits, "update")).drop(COMMIT)
+
+    def schema(self) -> T.StructType:
+        """The columns as they were last written, without listing any data files."""
+        return T.StructType([field for field in self._schema(self._commits_of_rows()[-1]) if field.name != STATE])
 
     def read_commit(self, commit: Commit) -> DataFrame:
         """The rows of one write, with the schema that they were written with."""
@@ -117,6 +126,17 @@ class StoredTable:
         """Make ``rows`` the whole content. They may be derived from the present content. Logs only ever grow."""
         self._commit("replace", number, {_ROWS: self._as_stored(rows), **logs})
 
+    def update(self, rows: DataFrame, keys: Sequence[str], number: int | None = None, **logs: DataFrame) -> None:
+        """Let ``rows`` take the place of those with the same ``keys``. Without keys, they are only added."""
+        self._commit("update", number, {_ROWS: self._as_stored(rows), **logs}, keys)
+
+    def compact(self, max_writes: int = 1) -> bool:
+        """Rewrite the content as one write if it is made up of more than ``max_writes``. Tells whether it was."""
+        if len(self.live_commits()) <= max_writes:
+            return False
+        self.replace(self.read().hint("rebalance"))
+        return True
+
     def log(self, **logs: DataFrame) -> None:
         """Add records to logs and leave the rows as they are."""
         self._commit("log", None, logs)
@@ -127,7 +147,10 @@ class StoredTable:
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _commit(self, mode: str, number: int | None, parts: Mapping[str, DataFrame]) -> None:
+    def _commit(self, mode: str, number: int | None, parts: Mapping[str, DataFrame], keys: Sequence[str] = ()) -> None:
+        if mode in _KEYED_MODES and (earlier := _of_modes(self.live_commits(), *_KEYED_MODES)):
+            if self._keys(earlier) != list(keys):
+                raise ValueError(f"{self.path} was updated by {self._keys(earlier)}; compact it before using another key")
         lowest = self.next_number()
         commit = Commit(lowest if number is None else number, mode, uuid.uuid4().hex[:12])
         if commit.number < lowest:
@@ -140,7 +163,7 @@ class StoredTable:
         if self.next_number() != lowest:
             raise RuntimeError(f"another writer changed {self.path} in the meantime")
         schemas = {name: frame.schema.jsonValue() for name, frame in parts.items()}
-        folders.create_text(self.spark, f"{self.path}/commits/{commit.name}", json.dumps(schemas))
+        folders.create_text(self.spark, f"{self.path}/commits/{commit.name}", json.dumps({**schemas, _KEYS: keys}))
 
     @staticmethod
     def _write_log(records: DataFrame, folder: str) -> None:
@@ -149,9 +172,22 @@ class StoredTable:
     def _write_rows(self, rows: DataFrame, folder: str) -> None:
         rows.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by).save(folder)
 
+    def _marker(self, commit: Commit) -> dict:
+        return json.loads(folders.read_text(self.spark, f"{self.path}/commits/{commit.name}"))
+
     def _schema(self, commit: Commit, part: str = _ROWS) -> T.StructType:
-        schemas = json.loads(folders.read_text(self.spark, f"{self.path}/commits/{commit.name}"))
-        return T.StructType.fromJson(schemas[part])
+        return T.StructType.fromJson(self._marker(commit)[part])
+
+    def _keys(self, updates: Sequence[Commit]) -> list[str]:
+        return self._marker(updates[-1])[_KEYS] if updates else []
+
+    def _without_outdated(self, rows: DataFrame, updates: Sequence[Commit]) -> DataFrame:
+        """The rows whose key none of the later ``updates`` has."""
+        if not (keys := self._keys(updates)):
+            return rows
+        key = F.struct(*map(column, keys))
+        updated = self._read(updates).groupBy(key.alias("_key")).agg(F.max(COMMIT).alias("_updated_in"))
+        return rows.join(updated, (key == F.col("_key")) & (F.col(COMMIT) < F.col("_updated_in")), "left_anti")
 
     def _read(self, commits: Sequence[Commit], part: str = _ROWS) -> DataFrame:
         if not commits:
@@ -166,8 +202,9 @@ class StoredTable:
 class HistoryTable(StoredTable):
     """A type 2 history whose closed versions are written once.
 
-    Closed versions never change, so a load reads ``current()`` and hands ``append`` the next current versions together
-    with those that it closed. Its cost does not grow with the length of the history.
+    Closed versions never change, so a load reads ``current()``. It hands ``update`` the next current versions of the
+    keys that it changes, or ``append`` those of all keys, together with the versions that it closed. What it writes
+    grows neither with the length of the history nor with the number of keys.
     """
 
     def __init__(self, spark: SparkSession, path: str, is_current: str = "is_current") -> None:
@@ -177,25 +214,61 @@ class HistoryTable(StoredTable):
     def read(self) -> DataFrame:
         """All versions."""
         commits = self.live_commits()
-        return self._read(commits).where(self.visible_rows(commits)).drop(COMMIT, STATE)
+        return self._read_state(commits, CURRENT).union(self._read_state(commits, CLOSED))
 
     def current(self) -> DataFrame:
         """The current versions, without touching the files of the closed ones."""
-        return self._read(self.live_commits()[-1:]).where(F.col(STATE) == "current").drop(COMMIT, STATE)
+        return self._read_state(self.live_commits(), CURRENT)
+
+    def rewrite(self, before: DataFrame, after: DataFrame, keys: Sequence[str], **logs: DataFrame) -> None:
+        """Replace ``before``, which is all versions of some keys, by ``after``. They are kept apart as retracted."""
+        rows = self._as_stored(after).unionByName(before.withColumn(STATE, F.lit(RETRACTED)))
+        self._commit("rewrite", None, {_ROWS: rows, **logs}, keys)
 
     def superseded_folders(self) -> list[str]:
-        """See ``StoredTable``. Only the last write's current versions are needed."""
-        earlier = [f"{self.folder(commit)}/{STATE}=current" for commit in self.live_commits()[:-1]]
-        return super().superseded_folders() + earlier
+        """See ``StoredTable``. Current versions from before the last write of them all are not needed either."""
+        commits = self.live_commits()
+        earlier = [commit for commit in commits if commit not in _sources_of(commits, CURRENT)[0]]
+        return super().superseded_folders() + [f"{self.folder(commit)}/{STATE}={CURRENT}" for commit in earlier]
 
-    @staticmethod
-    def visible_rows(commits: Sequence[Commit]) -> str:
-        """An SQL condition on the partition columns that picks the content made up by the given live commits."""
-        if not commits:
-            return "false"
-        first, last = commits[0].name, commits[-1].name
-        return f"{COMMIT} = '{last}' OR ({STATE} = 'closed' AND {COMMIT} BETWEEN '{first}' AND '{last}')"
+    def as_sql(self, writes: str, columns: Sequence[str], commits: Sequence[Commit]) -> str:
+        """``read`` as a query, for the given live commits, over a table of all ``writes``."""
+        selection = f"SELECT {', '.join(map(quoted, columns))}\nFROM {writes} AS stored"
+
+        def among(chosen: Sequence[Commit]) -> str:
+            modes = "|".join(sorted({commit.mode for commit in chosen}))
+            return f"{COMMIT} BETWEEN '{chosen[0].name}' AND '{chosen[-1].name}' AND {COMMIT} RLIKE '{modes}'"
+
+        def in_state(state: str) -> str:
+            holding, updates = _sources_of(commits, state)
+            query = f"{selection}\nWHERE {STATE} = '{state}' AND {among(holding)}"
+            if not (same_key := [f"later.{key} <=> stored.{key}" for key in map(quoted, self._keys(updates))]):
+                return query
+            outdates = " AND ".join([among(updates), *same_key, f"later.{COMMIT} > stored.{COMMIT}"])
+            return f"{query}\n  AND NOT EXISTS (SELECT 1 FROM {writes} AS later WHERE {outdates})"
+
+        return f"{in_state(CURRENT)}\nUNION ALL\n{in_state(CLOSED)}" if commits else f"{selection}\nWHERE false"
+
+    def _read_state(self, commits: Sequence[Commit], state: str) -> DataFrame:
+        holding, updates = _sources_of(commits, state)
+        return self._without_outdated(self._read(holding).where(F.col(STATE) == state), updates).drop(COMMIT, STATE)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         is_current = column(self.is_current) if self.is_current in rows.columns else F.lit(True)
-        return rows.withColumn(STATE, F.when(is_current, "current").otherwise("closed"))
+        return rows.withColumn(STATE, F.when(is_current, CURRENT).otherwise(CLOSED))
+
+
+def _sources_of(commits: Sequence[Commit], state: str) -> tuple[list[Commit], list[Commit]]:
+    """Of a history's live commits, those that hold versions in this state, and those that outdate some of them."""
+    if state == CLOSED:
+        return list(commits), _of_modes(commits, "rewrite")
+    holding = _since_last(commits, "replace", "append")
+    return holding, _of_modes(holding, *_KEYED_MODES)
+
+
+def _of_modes(commits: Sequence[Commit], *modes: str) -> list[Commit]:
+    return [commit for commit in commits if commit.mode in modes]
+
+
+def _since_last(commits: Sequence[Commit], *modes: str) -> list[Commit]:
+    return list(commits[max((index for index, commit in enumerate(commits) if commit.mode in modes), default=0) :])

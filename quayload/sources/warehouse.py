@@ -7,9 +7,9 @@ all tables again and lose nothing.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quayload.definitions import LOAD_ID, LOADED_AT, RECORD_NO, TableDefinition
 from quayload.functions.values import quoted
@@ -18,7 +18,7 @@ from quayload.session import new_work_folder
 from quayload.sources import folders
 from quayload.sources.archive import Archive, TextArchive
 from quayload.sources.files import OWN_CSV_OPTIONS
-from quayload.sources.stored import COMMIT, STATE, HistoryTable, StoredTable
+from quayload.sources.stored import COMMIT, STATE, STATES, Commit, HistoryTable, StoredTable
 
 # How a file can end in the ledger. A refused one has a fault of its own; a failed one is tried again when next offered.
 LOADED, REFUSED, FAILED, UNSUPPORTED = "loaded", "refused", "failed", "unsupported"
@@ -34,6 +34,10 @@ class Warehouse:
     target_schema: str = "target"
     archive_root: str | None = None
     cleaned_root: str | None = None
+    # A definition never changes once it is saved, and the catalog need not be told of any write twice.
+    _saved: dict[str, TableDefinition] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _created: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+    _published: set[Commit] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         # The catalog would resolve a relative location against its own folder, and not as readers and writers do.
@@ -51,7 +55,8 @@ class Warehouse:
 
     def target(self, table: str) -> HistoryTable:
         """The table's history, with the logs 'loads' and 'set_aside'."""
-        return HistoryTable(self.spark, f"{self.root}/target/{table}")
+        history = definition.history if (definition := self.definition(table)) else DEFAULT_HISTORY
+        return HistoryTable(self.spark, f"{self.root}/target/{table}", history.is_current)
 
     def history(self, table: str) -> DataFrame:
         """All versions in a created table's target, as readers of the catalog see them."""
@@ -82,12 +87,20 @@ class Warehouse:
         """What became of each announced file in each run."""
         return StoredTable(self.spark, f"{self.root}/ledger")
 
+    def landing_listing(self) -> StoredTable:
+        """The uploads that the last drain left in the landing zone, with the log 'removable'."""
+        return StoredTable(self.spark, f"{self.root}/landing")
+
+    def onboarding_report(self) -> StoredTable:
+        """The width and key that were found for each feed onboarded from its backlog."""
+        return StoredTable(self.spark, f"{self.root}/onboarding")
+
     def definition(self, table: str) -> TableDefinition | None:
         """The table's saved definition, if it has one."""
         file = f"{self.root}/ddl/{table}.json"
-        if not folders.exists(self.spark, file):
-            return None
-        return TableDefinition.from_json(folders.read_text(self.spark, file))
+        if table not in self._saved and folders.exists(self.spark, file):
+            self._saved[table] = TableDefinition.from_json(folders.read_text(self.spark, file))
+        return self._saved.get(table)
 
     def definitions(self) -> dict[str, TableDefinition]:
         """The saved definitions of all tables, by feed."""
@@ -100,13 +113,14 @@ class Warehouse:
         in_force = self.definition(definition.name) or definition
         if in_force.feed != definition.feed:
             raise ValueError(f"the table name {definition.name} belongs to the feed {in_force.feed!r}")
-        statements = self.ddl(in_force)
-        if not self.spark.catalog.tableExists(self._target_name(in_force.name)):
+        if in_force.name not in self._created:
+            statements = self.ddl(in_force)
             for statement in statements:
                 self.spark.sql(statement)
-        for extension, text in (("json", in_force.to_json()), ("sql", ";\n\n".join(statements) + ";\n")):
-            if not folders.exists(self.spark, file := f"{self.root}/ddl/{in_force.name}.{extension}"):
-                folders.create_text(self.spark, file, text)
+            for extension, text in (("json", in_force.to_json()), ("sql", ";\n\n".join(statements) + ";\n")):
+                if not folders.exists(self.spark, file := f"{self.root}/ddl/{in_force.name}.{extension}"):
+                    folders.create_text(self.spark, file, text)
+            self._created.add(in_force.name)
         self.publish(in_force)
         return in_force
 
@@ -115,13 +129,19 @@ class Warehouse:
         for definition in self.definitions().values():
             self.create_tables(definition)
 
+    def compact(self, max_writes: int = 1) -> list[str]:
+        """Rewrite as one write each target, and the ledger, that has more than ``max_writes``. Returns the targets."""
+        self.ledger().compact(max_writes)
+        compacted = [table for table in self.definitions().values() if self.target(table.name).compact(max_writes)]
+        return [self.create_tables(table).name for table in compacted]
+
     def ddl(self, definition: TableDefinition) -> list[str]:
         """The statements that create a table's schemas, staging table and target, if they are absent.
 
         The target is read through a view over the table of all its writes. Replacing that view is one step, so a reader
         sees a load's closed and new versions together or not at all.
         """
-        name, history = definition.name, DEFAULT_HISTORY
+        name, history = definition.name, definition.history
         own = [(column.name, column.sql_type) for column in definition.columns]
         staged = [(LOAD_ID, "bigint"), (LOADED_AT, "timestamp_ntz"), (RECORD_NO, "bigint"), *own]
         versions = [*own, *zip(history.names, ("timestamp_ntz", "timestamp_ntz", "boolean"), strict=True)]
@@ -132,23 +152,26 @@ class Warehouse:
             f"CREATE SCHEMA IF NOT EXISTS {quoted(self.target_schema)} LOCATION {_literal(self.root + '/target')}",
             _create_table(self._staging_name(name), staged, f"{self.staging(name).path}/empty", keys),
             _create_table(self._writes_name(name), versions, self.target(name).folder(), version_keys, (COMMIT, STATE)),
-            f"CREATE VIEW IF NOT EXISTS {self._target_view(definition, HistoryTable.visible_rows([]))}",
+            f"CREATE VIEW IF NOT EXISTS {self._target_view(definition, [])}",
         ]
 
     def publish(self, definition: TableDefinition) -> None:
         """Point the catalog at what was last written to a table's staging and target."""
         staging, target = self.staging(definition.name), self.target(definition.name)
-        if commits := staging.commits():
+        if (commits := staging.commits()) and commits[-1] not in self._published:
             location = _literal(staging.folder(commits[-1]))
             self.spark.sql(f"ALTER TABLE {self._staging_name(definition.name)} SET LOCATION {location}")
-        if commits := target.live_commits():
+            self._published.add(commits[-1])
+        commits = target.live_commits()
+        if unpublished := [commit for commit in commits if commit not in self._published]:
             partitions = " ".join(
                 f"PARTITION ({COMMIT} = '{commit.name}', {STATE} = '{state}')"
-                for commit in commits
-                for state in ("current", "closed")
+                for commit in unpublished
+                for state in STATES
             )
             self.spark.sql(f"ALTER TABLE {self._writes_name(definition.name)} ADD IF NOT EXISTS {partitions}")
-            self.spark.sql(f"ALTER VIEW {self._target_view(definition, target.visible_rows(commits))}")
+            self.spark.sql(f"ALTER VIEW {self._target_view(definition, commits)}")
+            self._published.update(unpublished)
 
     def _staging_name(self, table: str) -> str:
         return f"{quoted(self.staging_schema)}.{quoted(table)}"
@@ -159,10 +182,9 @@ class Warehouse:
     def _writes_name(self, table: str) -> str:
         return f"{quoted(self.target_schema)}.{quoted(table + '__writes')}"
 
-    def _target_view(self, definition: TableDefinition, condition: str) -> str:
-        columns = ", ".join(map(quoted, [*definition.column_names, *DEFAULT_HISTORY.names]))
-        view, writes = self._target_name(definition.name), self._writes_name(definition.name)
-        return f"{view} AS\nSELECT {columns}\nFROM {writes}\nWHERE {condition}"
+    def _target_view(self, definition: TableDefinition, commits: list[Commit]) -> str:
+        name, columns = definition.name, [*definition.column_names, *definition.history.names]
+        return f"{self._target_name(name)} AS\n{self.target(name).as_sql(self._writes_name(name), columns, commits)}"
 
 
 def _literal(text: str) -> str:

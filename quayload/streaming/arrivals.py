@@ -29,7 +29,7 @@ def route_arrivals(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as new_messages:
-            unreadable = new_messages.where(notices_in(F.col("body")).isNull())
+            unreadable = new_messages.where(notices_in(F.col("body"), new_messages.sparkSession).isNull())
             routed = with_table_and_format(explode_notices(new_messages), layout)
             work_list.append(routed, batch_id, **{UNREADABLE: unreadable})
 

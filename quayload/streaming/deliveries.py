@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayload.definitions import LOAD_ID, LOADED_AT, RECORD_NO, TableDefinition
-from quayload.operators import screening
-from quayload.plans import incremental, loading
-from quayload.session import materialize
+from quayload.definitions import TableDefinition
+from quayload.plans import incremental
 from quayload.sources.warehouse import Warehouse
 from quayload.streaming.runner import start
 
@@ -17,38 +14,13 @@ from quayload.streaming.runner import start
 def ingest_deliveries(
     rows: DataFrame, warehouse: Warehouse, definition: TableDefinition, delivered_at: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Archive and merge the deliveries in ``rows``, one per ``delivered_at``, into a table that only this stream feeds.
+    """Archive and merge the deliveries in ``rows``, one per ``delivered_at``. The first creates the table if need be.
 
-    The first delivery creates the table. The target itself records what it holds, so neither a replayed batch nor a
-    delivery that is sent again changes anything. Deliveries are expected whole and in order. Rows that come after their
-    time has been merged still take their true place, at the cost of rebuilding the history from the archive.
+    The target itself records what it holds, so neither a replayed batch nor rows that are sent again change anything.
+    A delivery may span batches or come out of order: its rows take their true place, and only their keys are redone.
     """
 
     def handle(batch: DataFrame, _: int) -> None:
-        table = warehouse.create_tables(definition)
-        target = warehouse.target(table.name)
-        loads = materialize(loading.pending(incremental.deliveries_as_loads(batch, delivered_at), target))
-        is_late = F.col("loaded_at") <= loading.latest_load_time(target)
-        load_count, late_count = loads.agg(F.count("*"), F.count_if(is_late)).first()
-        if not load_count:
-            return
-        archived = incremental.archive_deliveries(warehouse, table.name, loads, batch, delivered_at)
-        if late_count:
-            _rebuild(warehouse, table, loads)
-        else:
-            incremental.load_archived_deliveries(warehouse, table, loads, archived)
+        incremental.load_deliveries(warehouse, warehouse.create_tables(definition), batch, delivered_at)
 
     return start(rows, handle, f"{warehouse.root}/checkpoints/deliveries/{definition.name}", interval=interval)
-
-
-def _rebuild(warehouse: Warehouse, definition: TableDefinition, new_loads: DataFrame) -> None:
-    """Merge the whole archive into an empty target, taking all loads of one time as one delivery."""
-    archive, target = warehouse.archive(definition.name), warehouse.target(definition.name)
-    archived = [archive.read_commit(commit) for commit in archive.commits()]
-    records = incremental.convert_typed(archived, definition)
-    decisions = materialize(screening.decide(new_loads, records))
-    _, set_aside = screening.admit(records, decisions)
-    rows, _ = screening.admit(records, decisions.unionByName(loading.past_decisions(target)))
-    history = loading.open_history(rows.drop(RECORD_NO).withColumn(LOAD_ID, F.lit(0)), definition, F.col(LOADED_AT))
-    target.replace(history, **{loading.LOADS: decisions, loading.SET_ASIDE: set_aside})
-    warehouse.publish(definition)

@@ -17,14 +17,20 @@ def drop_duplicates(rows: DataFrame, table: StoredTable, interval: str | None =
     return maintain(table, first_sightings(rows), table.append, "update", interval)
 
 
-def keep_latest(rows: DataFrame, table: StoredTable, spec: HistorySpec, interval: str | None = None) -> StreamingQuery:
-    """Keep in ``table`` the winning row of each key so far, and as ``rows_seen`` how many rows the key has had."""
+def keep_latest(
+    rows: DataFrame, table: StoredTable, spec: HistorySpec, interval: str | None = None, max_writes: int = 200
+) -> StreamingQuery:
+    """Keep in ``table`` the winning row of each key so far, and as ``rows_seen`` how many rows the key has had.
+
+    A batch writes only its own keys. The stream owns the table, so it is the stream that compacts it at ``max_writes``.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if table.exists():
+        if len(table.live_commits()) < max_writes:
+            table.update(batch, spec.keys, batch_id)
+        else:
             updated = materialize(batch)
-            batch = updated.unionByName(table.read().join(updated, list(spec.keys), "left_anti"))
-        table.replace(batch, batch_id)
+            table.replace(updated.unionByName(table.read().join(updated, list(spec.keys), "left_anti")), batch_id)
 
     return maintain(table, winners(rows, spec, count_as="rows_seen"), write, "update", interval)
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -40,6 +43,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -71,3 +76,20 @@ def every_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture
+def land(tmp_path):
+    """Write bytes, or a dict of columns as Parquet, to a file that was last modified at the given time."""
+
+    def write(name, content, at=dt.datetime(2024, 1, 1)):
+        path = tmp_path / "raw" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        if isinstance(content, bytes):
+            path.write_bytes(content)
+        else:
+            pq.write_table(pa.table(content), path)
+        os.utime(path, (at.replace(tzinfo=dt.UTC).timestamp(),) * 2)
+        return str(path)
+
+    return write

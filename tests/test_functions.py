@@ -115,7 +115,7 @@ def test_only_one_whole_json_object_parses(spark):
         '{"a": 1,}',
         '{"a":',
     ]
-    is_object = evaluate(spark, lambda line: json_text.parse_object(line).isNotNull(), objects + others)
+    is_object = evaluate(spark, lambda line: json_text.parse_object(line, spark).isNotNull(), objects + others)
     assert is_object == [True] * len(objects) + [False] * len(others)
 
 

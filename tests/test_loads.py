@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 from dataclasses import replace
 from decimal import Decimal
 from itertools import groupby
 from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from quayload.operators.quality import Rule
@@ -33,23 +31,6 @@ JANUARY, FEBRUARY, MARCH = (dt.datetime(2024, month, 1) for month in (1, 2, 3))
 NO_PAUSE = Retries(pause_seconds=0)
 
 
-@pytest.fixture
-def land(tmp_path):
-    """Write bytes, or a dict of columns as Parquet, to a file that was last modified at the given time."""
-
-    def write(name, content, at=JANUARY):
-        path = tmp_path / "raw" / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        if isinstance(content, bytes):
-            path.write_bytes(content)
-        else:
-            pq.write_table(pa.table(content), path)
-        os.utime(path, (at.replace(tzinfo=dt.UTC).timestamp(),) * 2)
-        return str(path)
-
-    return write
-
-
 def errors(warehouse, table):
     return [row.error for row in loading.past_decisions(warehouse.target(table)).orderBy("loaded_at").collect()]
 

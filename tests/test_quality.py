@@ -131,6 +131,7 @@ def test_written_reports_hold_files_to_the_custom_of_their_feed(spark):
             (True, "raw/notes.3.csv has 20 bytes, 3 rows and 2 columns. Candidate keys: id."),
             (False, f"raw/notes.4.csv has 20 bytes, 3 rows and 2 columns. {faults}"),
             (True, "raw/notes.5.csv has 20 bytes, 0 rows and 2 columns."),
+            (False, "raw/notes.6.csv has 20 bytes but no well-formed header. Unreadable records: 0."),
         ],
     )
 
@@ -138,8 +139,10 @@ def test_written_reports_hold_files_to_the_custom_of_their_feed(spark):
 def test_written_reports_agree_with_the_automatic_checks(spark, data_dir):
     told = [f"contains(report, '{label}:')" for label in ("Constant", "Too many missing values", "Repeated rows")]
     checked = quality_jobs.check_files(spark, data_dir).join(read_table(spark, data_dir, "landing_files"), "file_id")
+    written = quality_jobs.explain_file_quality(spark, data_dir)
+    assert read_table(spark, data_dir, "csv_records").join(written, "file_id", "left_anti").isEmpty()
     assert_rows(
-        quality_jobs.explain_file_quality(spark, data_dir).selectExpr("file_id", *told),
+        written.where("NOT contains(report, 'no well-formed header')").selectExpr("file_id", *told),
         checked.selectExpr("file_id", "constant_columns > 0", "sparse_columns > 0", "has_duplicate_rows"),
     )
 

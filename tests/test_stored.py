@@ -48,9 +48,9 @@ def test_a_merge_whose_tasks_fail_leaves_the_old_target_and_is_completed_by_a_re
     now = moment("2024-02-01")
 
     class FailsOnNewVersions(HistoryTable):
-        def append(self, rows, number=None, **logs):
+        def update(self, rows, keys, **logs):
             survives = F.assert_true(F.col("valid_from") != now, "made to fail").isNull()
-            super().append(rows.where(survives), number, **logs)
+            super().update(rows.where(survives), keys, **logs)
 
     table = HistoryTable(spark, str(tmp_path))
     history.merge_batch(table, levels(spark, 1), SPEC, moment("2024-01-01"))
@@ -67,11 +67,14 @@ def test_closed_versions_are_never_written_twice(spark, tmp_path):
     for level in (1, 2, 3):
         history.merge_batch(table, levels(spark, level), SPEC, moment(f"2024-0{level}-01"))
     assert table.read().count() == 6
-    assert [table.read_commit(commit).count() for commit in table.commits()] == [3, 5, 4]
+    assert [table.read_commit(commit).count() for commit in table.commits()] == [3, 4, 2]
 
+    before = table.read()
+    assert not table.compact(max_writes=3) and table.compact(max_writes=2) and len(table.live_commits()) == 1
+    assert_rows(table.read(), before)
     needed = {row[0] for row in table.read().select(F.input_file_name()).collect()}
     superseded = table.superseded_folders()
-    assert len(superseded) == 2 and not any(folder in file for folder in superseded for file in needed)
+    assert len(superseded) == 3 and not any(folder in file for folder in superseded for file in needed)
 
 
 def test_a_plain_table_gets_its_history_columns_once(spark, tmp_path):

@@ -28,11 +28,11 @@ class Interrupted(StoredTable):
         super().__init__(spark, path)
         self.interruptions = {1, 2}
 
-    def _commit(self, mode, number, parts):
+    def _commit(self, mode, number, *content):
         is_interrupted = number in self.interruptions
         self.interruptions.discard(number)
         if not is_interrupted or number == 1:
-            super()._commit(mode, number, parts)
+            super()._commit(mode, number, *content)
         if is_interrupted:
             raise OSError("made to fail")
 
