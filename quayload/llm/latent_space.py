@@ -97,9 +97,9 @@ def fit_space(
     """
     docs, width = texts_of(docs), min(rank + oversampling, terms)
     idf, sketch = _frequencies_and_sketch(docs, terms, width, seed)
-    basis = np.linalg.qr(idf[:, None] * sketch).Q
+    basis = _orthonormal(idf[:, None] * sketch)
     for _ in range(power_iterations):
-        basis = np.linalg.qr(idf[:, None] * _times_gram(docs, idf[:, None] * basis)).Q
+        basis = _orthonormal(idf[:, None] * _times_gram(docs, idf[:, None] * basis))
     squares, rotation = np.linalg.eigh(_projected_gram(docs, idf[:, None] * basis))
     leading = np.flatnonzero(squares > 1e-6 * squares[-1])[::-1][:rank]
     singular_values = np.sqrt(squares[leading])
@@ -107,6 +107,12 @@ def fit_space(
     return LatentSpace(idf, np.ascontiguousarray(term_vectors, np.float32), singular_values)
 
 
+def _orthonormal(matrix: np.ndarray) -> np.ndarray:
+    """Orthonormal columns that span those of a tall matrix, and columns of zeros for the rank that it lacks."""
+    squares, rotation = np.linalg.eigh(matrix.T @ matrix)
+    return matrix @ (rotation / np.sqrt(np.where(squares > 1e-12 * squares[-1], squares, np.inf)))
+
+
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
 
