@@ -29,7 +29,7 @@ BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wo
 
 # What is believed of a rule before any document is seen: it seldom condemns a good one, and notices half the bad ones.
 # The belief weighs as much as this share of the corpus, so that a corpus without junk is not split in two regardless.
-_BELIEVED_ON_GOOD, _BELIEVED_ON_BAD, _BELIEF_SHARE = 0.95, 0.5, 0.02
+_BELIEVED_ON_GOOD, _BELIEVED_ON_BAD, _BELIEF_SHARE = 0.95, 0.5, 0.01
 _MAX_STEPS, _TOLERANCE = 500, 1e-9
 
 
