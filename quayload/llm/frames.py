@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayload.session import materialize, new_work_folder
+from quayload.session import materialize, materialize_and_measure, new_work_folder
 from quayload.sources.folders import file_size
 
 # A frame of a few fixed-width columns is broadcast up to this many rows, and joined through a shuffle beyond.
@@ -50,9 +50,13 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
 
 
 def sized_for_join(narrow: DataFrame) -> DataFrame:
-    """Compute a frame of fixed-width columns once, and mark it for broadcast if its row count allows."""
-    narrow = materialize(narrow)
-    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow.hint("merge")
+    """Compute a frame of fixed-width columns once, and mark it for broadcast if its row count allows.
+
+    Otherwise both sides of the join are shuffled anew, which lets Spark split the partitions of hot keys. It cannot do
+    so for a side that comes straight out of an aggregation.
+    """
+    narrow, (count,) = materialize_and_measure(narrow, F.count("*"))
+    return F.broadcast(narrow) if count <= BROADCAST_ROWS else narrow.hint("merge")
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

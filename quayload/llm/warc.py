@@ -124,7 +124,7 @@ def describe_pages(records: DataFrame) -> DataFrame:
     originals = whole.groupBy(F.col("record_id").alias("original_id")).agg(
         F.min(F.struct(F.col("page_id").alias("refers_to"), "bytes", "digest")).alias("original")
     )
-    revisits = index.where(is_revisit).join(originals, "original_id", "left")
+    revisits = index.where(is_revisit).join(materialize(originals), "original_id", "left")
     resolved = whole.unionByName(revisits.select("page_id", "record_type", "error", "original.*"), True)
     payload = [F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest")]
     return resolved.select("page_id", *payload, "record_type", "refers_to", "error")
@@ -140,8 +140,8 @@ def _with_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     pages = pages.withColumn("digest", F.unhex(F.sha2("text", 256)))
     large = materialize(pages.where(F.octet_length("text") >= min_bytes).select("page_id", "digest"))
     firsts = large.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
-    revisits = large.join(firsts.where("copies > 1").drop("copies"), "digest").where("page_id > original")
-    return pages.join(sized_for_join(revisits.distinct()), ["page_id", "digest"], "left")
+    revisits = large.join(sized_for_join(firsts.where("copies > 1")), "digest").where("page_id > original")
+    return pages.join(sized_for_join(revisits.drop("copies").distinct()), ["page_id", "digest"], "left")
 
 
 def _render_page(page: dict, date: str) -> bytes:
