@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +22,8 @@ ID_TYPE = np.dtype("<u4")
 # A worker remembers the ids of this many words, in about 100 MB.
 _REMEMBERED_WORDS = 690_000
 
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+_PUNCTUATION = ".,;:!?"
 _PROBE = " It's  a\ttest,\n\nisn't it? 12 345 naïve ÉTÉ ...end "
 
 
@@ -42,14 +45,14 @@ class Encoding:
     ) -> Encoding:
         """Read ``file`` from ``folder``, by default ``$TOKENIZER_DIR``. Executors are sent its content."""
         definition = Path(folder or os.environ.get("TOKENIZER_DIR", "."), file).read_text(encoding="utf-8")
-        encode = _text_encoder(definition)
+        encode = partial(_encode, _load(definition))
         if by_word and encode(_PROBE.encode()) != b"".join(map(encode, _PROBE.encode().split())):
             raise ValueError(f"{file} depends on white space, so it cannot encode word by word")
         return cls(spark.sparkContext.broadcast(definition), end_id, by_word)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and how many each has, end id included."""
-        encode, end = _encoder(self.definition.value, self.by_word), struct.pack("<I", self.end_id)
+        encode, end = _encoder(self.definition.value, self.by_word), _packed([self.end_id])
         encoded = [encode(text) + end for text in texts.cast(pa.binary()).to_pylist()]
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
         return np.frombuffer(b"".join(encoded), ID_TYPE), counts
@@ -72,22 +75,49 @@ class _WordIds(dict[bytes, bytes]):
         return ids
 
 
-def _text_encoder(definition: str) -> Callable[[bytes], bytes]:
+def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer
 
-    def encode(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
 
-    return encode
+def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _packed(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
+    """``_encode`` for single words, with a shortcut for Latin letters followed by punctuation.
+
+    Most of a word's time goes into normalizing and splitting it. So the tokenizer is asked once how it spells each
+    letter for its model, and plain words go to the model directly. A tokenizer that disagrees on a probe gets no
+    shortcut.
+    """
+    in_full = partial(_encode, tokenizer)
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
+        return in_full
+    split = {c: tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(c)) for c in _LATIN_LETTERS}
+    spelling = str.maketrans({letter: pieces[0][0] for letter, pieces in split.items() if len(pieces) == 1})
+    letters = "".join(map(chr, spelling))
+    plain, tokenize = re.compile(f"([{letters}]+)([{_PUNCTUATION}]?)").fullmatch, tokenizer.model.tokenize
+    endings = {ending: in_full(ending.encode()) for ending in ("", *_PUNCTUATION)}
+
+    def encode(word: bytes) -> bytes:
+        if not (found := plain(word.decode())):
+            return in_full(word)
+        return _packed([token.id for token in tokenize(found[1].translate(spelling))]) + endings[found[2]]
+
+    probes = [f"{stem}{ending}".encode() for stem in (letters, letters[::-1], "a", "Word") for ending in endings]
+    return encode if all(encode(probe) == in_full(probe) for probe in probes) else in_full
 
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str, by_word: bool) -> Callable[[bytes], bytes]:
-    encode = _text_encoder(definition)
     if not by_word:
-        return encode
-    ids_of = _WordIds(encode).__getitem__
+        return partial(_encode, _load(definition))
+    ids_of = _WordIds(_word_encoder(_load(definition))).__getitem__
     return lambda text: b"".join(map(ids_of, text.split()))
