@@ -27,7 +27,7 @@ def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the weighted rules reject, null and empty ones among them. Rows of one id go together."""
-    return without(docs, quality_rules.judge(docs).where(~F.col("kept")))
+    return without(docs, quality_rules.assess(docs).where(~F.col("kept")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """DartMinHash: signatures whose coordinates agree as often as two weighted sets are similar (Christiani, 2020).
 
-Every element owns a quarter-plane of weight and rank, strewn with darts at an average of one per unit of area. The darts
-are derived from hashes, so all sets see the same ones. A set is hit by the darts that lie below its weight for their
-element. Each dart belongs to one coordinate, and the signature keeps the earliest hit, that of least rank, of each.
+Every element owns a quarter-plane of weight and rank, strewn with darts at an average of one per unit of area. The
+darts are derived from hashes, so all sets see the same ones. A set is hit by the darts that lie below its weight for
+their element. Each dart belongs to one coordinate, and the signature keeps the earliest hit, that of least rank, of
+each.
 
 Only darts up to a rank that fills all coordinates are thrown. A set of ``n`` elements therefore costs about
 ``n + k log k`` hashes for ``k`` coordinates, where ordinary MinHash costs ``n * k``.

@@ -177,7 +177,7 @@ def _search(docs: DataFrame, block: _Items, shared_space: Broadcast[LatentSpace]
             rows = []
             for (text, item), places in groupby(_candidates(words, items, space, criteria), key=lambda c: c[:2]):
                 cosines = {start: cosine for _, _, start, cosine in places}
-                checked = (_check(words.of(text), *place, items, item, space.idf, criteria) for place in cosines.items())
+                checked = (_check(words.of(text), *each, items, item, space.idf, criteria) for each in cosines.items())
                 if matches := [match for match in checked if match]:
                     best = max(matches, key=lambda match: (KINDS.index(match.kind), match.lcs_share))
                     rows.append({"doc_id": ids[text], **best._asdict()})

@@ -2,7 +2,8 @@
 
 A block of text around a cue word is compressed once with each template as a raw Zstandard dictionary. A template that
 the block quotes makes it smaller, and the templates are ranked by the bytes that they save. Compression cannot tell
-version 2 from version 3, so the winners are then compared with the block word by word, and the differences are reported.
+version 2 from version 3, so the winners are then compared with the block word by word, and the differences are
+reported.
 
 Documents without a cue are ruled out in the JVM. The rest take one pass, without a shuffle.
 """
@@ -118,7 +119,7 @@ class Scanner:
 
 
 class _Block(NamedTuple):
-    """The words around a cue, which of them holds the cue, and their ``content`` with its size when compressed alone."""
+    """The words around a cue, which of them holds it, and their ``content`` with its size when compressed alone."""
 
     tokens: list[re.Match]
     words: list[str]
@@ -143,7 +144,7 @@ class _Wording:
         self._compressor = _compressor(_spaced(self._words))
         self._matcher = SequenceMatcher(None, b=self._words, autojunk=False)
         self.reach = 1 << (3 * len(template.text) // 2).bit_length()
-        # Prose compresses to about half, so a full quotation saves that much, less a few bytes for the reference.
+        # Prose compresses to about half, so a full quotation saves that much, less a few bytes for the match.
         self.least_saving = max(1, len(template.text) // 6 - 4)
 
     def saving(self, block: _Block) -> int:
@@ -173,7 +174,7 @@ class _Wording:
         return len(shared) - len(missing) - len(added), finding
 
     def _alignments(self, block: _Block) -> Iterator[dict[int, int]]:
-        """For each place where the template has the cue's word, which words of the block then match which of its own."""
+        """For each place of the cue's word in the template, which words of the block then match which of its own."""
         slack = 2 + len(self._words) // 4
         for place in (index for index, word in enumerate(self._words) if [word] == block.words[block.cue :][:1]):
             low = max(0, block.cue - place - slack)

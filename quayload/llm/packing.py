@@ -86,7 +86,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Per ``sequence_id``, its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` of its pieces."""
     members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(members.alias("members"))
     ids = F.aggregate("members.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))

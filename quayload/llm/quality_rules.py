@@ -94,14 +94,14 @@ class LabelModel:
         return 1 / (1 + F.exp(-log_odds))
 
 
-def judge(docs: DataFrame, rules: Sequence[VotingRule] = PROSE_RULES, min_probability: float = 0.5) -> DataFrame:
+def assess(docs: DataFrame, rules: Sequence[VotingRule] = PROSE_RULES, min_probability: float = 0.5) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the ``BASE_COUNTS``, ``base_failed``, ``kept`` and how that came about.
 
     ``base_failed`` marks texts that are too short or repetitive to keep whatever the votes. ``votes`` has one entry per
     rule, and ``quality_probability`` is their posterior; a document exactly at ``min_probability`` is kept.
 
     Null and empty texts have counts of 0, get no votes and fail the base. Long texts are counted whole. Repeated rows
-    and null ids are judged like any other, other columns are ignored, and an empty corpus gives no rows.
+    and null ids are assessed like any other, other columns are ignored, and an empty corpus gives no rows.
     """
     names = [*BASE_COUNTS, *counts_behind(rule.signal for rule in rules)]
     counts = F.col("counts")

@@ -39,13 +39,13 @@ def latent_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the license declarations in all documents, with their places and their differences from the usual wording."""
+    """List the license declarations in all documents, with their places and differences from the usual wording."""
     return licenses.scan(_documents(spark, data_dir))
 
 
 def weak_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every document by rules whose accuracies are learnt from their agreement."""
-    return quality_rules.judge(_documents(spark, data_dir)).drop("votes")
+    """Assess every document by rules whose accuracies are learnt from their agreement."""
+    return quality_rules.assess(_documents(spark, data_dir)).drop("votes")
 
 
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,12 +37,12 @@ def assign_shards(docs: DataFrame, shards: int, *, stratum: str = "source", seed
     position = F.element_at(places, F.col(copy_no))
     shard = _quotient(position * shards, total)
     first_position = _quotient(shard * total + shards - 1, shards)
-    placed = keyed.join(by_key.hint("merge"), key)
-    return placed.withColumns({"shard": shard.cast("int"), "slot": position - first_position}).drop(key, places, copy_no)
+    place = {"shard": shard.cast("int"), "slot": position - first_position}
+    return keyed.join(by_key.hint("merge"), key).withColumns(place).drop(key, places, copy_no)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write the result of ``assign_shards`` to a new folder. A shard's files, in name order, hold its slots in order."""
+    """Write the result of ``assign_shards`` to a new folder. A shard's files, by name, hold its slots in order."""
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(folder)
 

@@ -1,9 +1,9 @@
 """A toxicity classifier on character n-grams scaled by naive Bayes log-count ratios (Wang and Manning, 2012).
 
 Character n-grams need no word list or tokenizer, and carry over to inflected and misspelt words. The ratios are counted
-on the executors over all labelled texts. A logistic regression on a bounded sample then weighs the scaled n-grams, which
-corrects naive Bayes for counting overlapping n-grams as separate evidence. N-grams are hashed, so the model has a fixed
-size, and scoring is one pass without a shuffle.
+on the executors over all labelled texts. A logistic regression on a bounded sample then weighs the scaled n-grams,
+which corrects naive Bayes for counting overlapping n-grams as separate evidence. N-grams are hashed, so the model has a
+fixed size, and scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations

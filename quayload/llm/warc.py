@@ -80,7 +80,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archives(files: DataFrame) -> DataFrame:
-    """One row per frame of each archive in ``files``: ``path``, ``offset``, ``length``, ``fields``, ``payload``, ``error``.
+    """Per frame of the archives in ``files``: ``path``, ``offset``, ``length``, ``fields``, ``payload``, ``error``.
 
     Archives are streamed from ``path``, unless ``files`` has their ``content``, as from the ``binaryFile`` source.
     ``fields`` maps the lower-case header names to their values. A damaged frame or an invalid record gives a row with
@@ -101,7 +101,7 @@ def read_archives(files: DataFrame) -> DataFrame:
 
 
 def describe_pages(records: DataFrame) -> DataFrame:
-    """Per record, ``page_id``, the ``payload_bytes`` and ``payload_digest`` of its page, ``record_type`` and ``refers_to``.
+    """Per record: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to``.
 
     A revisit takes the size and SHA-256 from the payload of the response that it names, and ``refers_to`` is that
     response's page. They are null if it is not among ``records``. Damaged records keep their ``error``.

@@ -90,7 +90,7 @@ def dictionary_frame(dictionary: zstandard.ZstdCompressionDict) -> bytes:
 
 
 def read_frames(stream: BinaryIO) -> Iterator[Frame]:
-    """The record frames of a seekable file, one in memory at a time. After damage, reading resumes at the next frame."""
+    """The record frames of a seekable file, one at a time. After damage, reading resumes at the next frame."""
     size, offset, decompressor = stream.seek(0, 2), 0, zstandard.ZstdDecompressor()
     while offset < size:
         stream.seek(offset)

@@ -63,8 +63,8 @@ def test_each_kind_of_leak_is_told_apart(spark):
         (6, hidden(11, item[::-1] + answer)),
     ]
     matches = find_matches(corpus(spark, rows), spark.createDataFrame([(7, " ".join(item), "Forty-two.")], ITEMS))
-    expected = [(1, 7, "verbatim", False), (2, 7, "edited", False), (3, 7, "paraphrase", True), (5, 7, "excerpt", False)]
-    assert_rows(matches.select("doc_id", "item_id", "kind", "answer_found"), expected)
+    kinds = [(1, 7, "verbatim", False), (2, 7, "edited", False), (3, 7, "paraphrase", True), (5, 7, "excerpt", False)]
+    assert_rows(matches.select("doc_id", "item_id", "kind", "answer_found"), kinds)
     assert_rows(matches.where("doc_id = 1").select("first_word", "end_word"), [(70, 118)])
 
 

@@ -28,7 +28,7 @@ def write_tables(spark, folder, rows) -> str:
 def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     rows = [*awkward_rows(), *((doc_id, prose(doc_id)) for doc_id in CLEAN)]
     rows += [(doc_id, prose(doc_id).replace("a", "#")) for doc_id in JUNK]
-    rows += [(SHORT, " ".join(words(1, 12))), (NEAR_COPY, prose(100) + " more"), (LEAK, prose(9) + " " + prose(900, 33))]
+    rows += [(SHORT, " ".join(words(1, 12))), (NEAR_COPY, prose(100) + " more"), (LEAK, f"{prose(9)} {prose(900, 33)}")]
     folder = write_tables(spark, tmp_path, rows)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, left = docs.columns, {}

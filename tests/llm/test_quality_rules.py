@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from quayload.llm import queries
-from quayload.llm.quality_rules import ABSTAIN, BAD, BASE_COUNTS, GOOD, fit_label_model, judge
+from quayload.llm.quality_rules import ABSTAIN, BAD, BASE_COUNTS, GOOD, assess, fit_label_model
 from quayload.llm.quality_rules_sql import BASE_TEXT_COUNTS
 from quayload.llm.text_statistics import SIGNALS, counts_behind, with_counts
 from quayload.sources.tables import read_table
@@ -33,15 +33,15 @@ def test_base_counts_equal_brute_force(spark):
     pieces = ["a ", "b ", "a ", "b\n", "#🙂\v", "\r\n", " "]
     jumbles = ["".join(draw.choices(pieces[: draw.randint(1, 7)], k=draw.randint(0, 90))) for _ in range(300)]
     rows = [*awkward_rows(), (9, "x " * 8), (10, "x " * 9), (11, "x " * 50_000), *enumerate(jumbles, start=20)]
-    judged = judge(corpus(spark, rows)).select("doc_id", *BASE_COUNTS, "base_failed")
-    assert_rows(judged, [(doc_id, *base_counts(text)) for doc_id, text in rows])
+    assessed = assess(corpus(spark, rows)).select("doc_id", *BASE_COUNTS, "base_failed")
+    assert_rows(assessed, [(doc_id, *base_counts(text)) for doc_id, text in rows])
 
 
 def test_the_query_matches_sql_and_the_labels(spark, sample_dir):
-    judged = queries.weak_quality_rules(spark, sample_dir)
-    assert_matches_sql(judged.select("doc_id", *BASE_COUNTS, "base_failed"), sample_dir, BASE_TEXT_COUNTS)
-    assert judged.where("base_failed AND kept").isEmpty()
-    voted_on = judged.where("NOT base_failed").join(read_table(spark, sample_dir, "labels"), "doc_id").collect()
+    assessed = queries.weak_quality_rules(spark, sample_dir)
+    assert_matches_sql(assessed.select("doc_id", *BASE_COUNTS, "base_failed"), sample_dir, BASE_TEXT_COUNTS)
+    assert assessed.where("base_failed AND kept").isEmpty()
+    voted_on = assessed.where("NOT base_failed").join(read_table(spark, sample_dir, "labels"), "doc_id").collect()
     assert sum(row.kept == row.quality for row in voted_on) > 0.98 * len(voted_on)
 
 
@@ -49,7 +49,8 @@ def test_accuracies_are_recovered_without_labels():
     draw, accuracies, patterns = random.Random(1), (0.95, 0.9, 0.85, 0.75, 0.6), Counter()
     for _ in range(20_000):
         truth = GOOD if draw.random() < 0.7 else BAD
-        patterns[tuple(ABSTAIN if draw.random() < 0.2 else truth if draw.random() < a else -truth for a in accuracies)] += 1
+        votes = [ABSTAIN if draw.random() < 0.2 else truth if draw.random() < right else -truth for right in accuracies]
+        patterns[tuple(votes)] += 1
     model = fit_label_model(patterns, len(accuracies))
     assert model.good_share == pytest.approx(0.7, abs=0.03)
     assert model.accuracy_on_good == pytest.approx(accuracies, abs=0.03)
@@ -60,17 +61,17 @@ def test_one_dissenting_rule_is_outvoted_but_several_are_not(spark):
     tagged = prose(1).replace(" ", " #", 14)
     shouted = [(500 + seed, "!! ".join(words(seed, 80)).upper()) for seed in range(15)]
     docs = corpus(spark, [*((seed, prose(seed)) for seed in range(100)), (200, tagged), *shouted])
-    judged = {row.doc_id: row for row in judge(docs).collect()}
-    assert judged[200].kept and judged[200].votes.count(BAD) == 1
-    assert {doc_id for doc_id, row in judged.items() if not row.kept} == dict(shouted).keys()
+    assessed = {row.doc_id: row for row in assess(docs).collect()}
+    assert assessed[200].kept and assessed[200].votes.count(BAD) == 1
+    assert {doc_id for doc_id, row in assessed.items() if not row.kept} == dict(shouted).keys()
 
 
 def test_a_corpus_without_junk_is_kept_whole(spark):
-    assert judge(corpus(spark, [(seed, prose(seed, 60 + seed)) for seed in range(200)])).where("NOT kept").isEmpty()
+    assert assess(corpus(spark, [(seed, prose(seed, 60 + seed)) for seed in range(200)])).where("NOT kept").isEmpty()
 
 
 def test_an_empty_corpus_gives_no_rows(spark):
-    assert judge(corpus(spark, [])).collect() == []
+    assert assess(corpus(spark, [])).collect() == []
 
 
 def test_counting_needs_no_python(spark):

@@ -21,7 +21,8 @@ MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 def assert_even_and_gapless(rows, shards):
     sizes = Counter(row.shard for row in rows)
-    assert sorted((row.shard, row.slot) for row in rows) == [(n, slot) for n in range(shards) for slot in range(sizes[n])]
+    places = [(n, slot) for n in range(shards) for slot in range(sizes[n])]
+    assert sorted((row.shard, row.slot) for row in rows) == places
     assert max(sizes[n] for n in range(shards)) - min(sizes[n] for n in range(shards)) <= 1
 
 

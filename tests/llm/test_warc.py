@@ -91,7 +91,8 @@ def test_damage_hides_no_other_record(spark, tmp_path):
     compress = zstandard.ZstdCompressor(write_checksum=True).compress
     frame = compress(RECORD)
     flipped = frame[:-1] + bytes([frame[-1] ^ 1])
-    (tmp_path / "damaged.warc.zst").write_bytes(frame + flipped + frame + b"noise" + compress(b"?") + frame + frame[:20])
+    damaged = frame + flipped + frame + b"noise" + compress(b"?") + frame + frame[:20]
+    (tmp_path / "damaged.warc.zst").write_bytes(damaged)
     (tmp_path / "empty.warc.zst").touch()
     by_path = spark.createDataFrame([(str(file),) for file in tmp_path.iterdir()], "path string")
     for files in (by_path, spark.read.format("binaryFile").load(str(tmp_path))):
