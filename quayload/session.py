@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -83,11 +83,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
-    """``materialize``, and the values of aggregates over all rows, which cost no job of their own."""
-    seen, names = Observation(), [f"value{index}" for index in range(len(aggregates))]
-    kept = materialize(rows.observe(seen, *[value.alias(name) for value, name in zip(aggregates, names, strict=True)]))
-    values = seen.get
-    return kept, [values[name] for name in names]
+    """``materialize``, and the numbers or texts that aggregates give over all rows, at no job of their own."""
+    observed = rows.observe("measures", *[value.alias(f"value{index}") for index, value in enumerate(aggregates)])
+    kept = materialize(observed)
+    # An Observation would wait for a listener event, which a busy application may drop.
+    measures = observed._jdf.queryExecution().observedMetrics().get("measures")
+    if measures.isEmpty():
+        return kept, list(kept.agg(*aggregates).first())
+    return kept, [measures.get().get(index) for index in range(len(aggregates))]
 
 
 @contextmanager
