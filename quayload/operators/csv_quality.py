@@ -95,5 +95,5 @@ def _value_counts(rows: DataFrame) -> DataFrame:
         cells(rows)
         .groupBy(*FILE_COLUMN, "value")
         .agg(F.sum(copies).alias("occurrences"), F.count("*").alias("input_rows"))
-        .withColumn("is_missing", F.col("value").isNull())
+        .withColumns({"is_missing": F.col("value").isNull(), "n_values": F.lit(1)})
     )

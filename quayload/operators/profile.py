@@ -7,7 +7,9 @@ them are sorted, and no task holds all of it, as Spark's ``percentile`` would ne
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,12 +101,13 @@ def value_counts(rows: DataFrame, columns: Sequence[str] | None = None, by: Sequ
             F.coalesce(*numbers, F.lit(None).cast("double")).alias("number"),
             "occurrences",
             "input_rows",
+            F.lit(1).alias("n_values"),
         )
     )
     if by:
         return counts
     # Weightless rows keep the columns of an empty table in its profile.
-    return counts.union(one_row(rows.sparkSession, F.explode(F.lit(names)), *map(F.lit, (True, None, 0, 0))))
+    return counts.union(one_row(rows.sparkSession, F.explode(F.lit(names)), *map(F.lit, (True, None, 0, 0, 0))))
 
 
 def count_values(counts: DataFrame, groups: Sequence[str] = ("column_name",)) -> DataFrame:
@@ -158,8 +161,10 @@ def describe_values(counts: DataFrame, groups: Sequence[str] = ("column_name",))
 
 def profile(rows: DataFrame) -> DataFrame:
     """The full profile of a table, one row per column. ``numeric_count`` is null for columns of other types."""
+    # Rows that were counted for copies are not a stored table, so they are read only once.
+    counts = value_counts(rows) if COPIES in rows.columns else _value_counts_by_type(rows)
     is_numeric = F.col("column_name").isin(numeric_columns(rows.schema))
-    return describe_values(value_counts(rows)).withColumns(
+    return describe_values(counts).withColumns(
         {
             "column_count": F.lit(len(set(rows.columns) - {COPIES})),
             "missing_share": rounded_share(F.col("missing_count"), F.col("row_count")),
@@ -178,6 +183,23 @@ def profile_deliveries(rows: DataFrame, delivery: str, columns: Sequence[str]) -
     )
 
 
+def _value_counts_by_type(rows: DataFrame) -> DataFrame:
+    """``value_counts`` with each type scanned and shuffled in its own narrow rows.
+
+    Only numbers are needed one by one afterwards. Another column's values share a row, whose ``n_values`` counts them.
+    """
+    by_type = defaultdict(list)
+    for field in rows.schema:
+        by_type[field.dataType].append(field.name)
+    sums = [F.sum(name).alias(name) for name in ("occurrences", "input_rows", "n_values")]
+    parts = []
+    for data_type, names in by_type.items():
+        counts = value_counts(rows, names)
+        is_numeric = isinstance(data_type, T.NumericType)
+        parts.append(counts if is_numeric else counts.groupBy("column_name", "is_missing", "number").agg(*sums))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _is_near_a_quartile() -> Column:
     """Whether a slice of sorted values holds either of the two between which a quartile lies."""
     is_near = F.lit(False)
@@ -191,7 +213,7 @@ def _count_aggregates() -> list[Column]:
     return [
         F.sum("occurrences").alias("row_count"),
         F.sum(F.when(is_missing, F.col("occurrences")).otherwise(0)).alias("missing_count"),
-        F.count_if(~is_missing).alias("distinct_count"),
+        F.sum(F.when(is_missing, 0).otherwise(F.col("n_values"))).alias("distinct_count"),
         F.sum("input_rows").alias("cleaned_rows"),
         F.sum(F.when(is_missing, F.col("input_rows")).otherwise(0)).alias("cleaned_missing"),
     ]
