@@ -1,4 +1,4 @@
-"""Ingest a landing zone, load or check one delivery, or run a ready-made job."""
+"""Ingest or drain a landing zone; load, check or back out a delivery; compact tables; or run a ready-made job."""
 
 from __future__ import annotations
 
@@ -39,11 +39,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _ingest(arguments: argparse.Namespace) -> bool:
     feeds = json.loads(arguments.feeds.read_text()) if arguments.feeds else {}
     options = {feed: _feed_options(**settings) for feed, settings in feeds.items()}
-    warehouse, layout = _warehouse(arguments), KeyLayout(landing_prefix=arguments.prefix)
+    warehouse, zone = _warehouse_and_zone(arguments)
     messages = warehouse.spark.read.text(arguments.messages).toDF("body") if arguments.messages else None
-    zone = LandingFolder(warehouse.spark, arguments.landing, arguments.bucket, layout)
 
-    ledger = ingest(warehouse, zone, messages, options=options, layout=layout)
+    ledger = ingest(warehouse, zone, messages, options=options, layout=zone.layout)
     summary = ledger.groupBy("table_name", "status").agg(
         F.count("*").alias("files"), F.sum("records_read").alias("records"), F.min("error").alias("one_of_the_errors")
     )
@@ -52,8 +51,8 @@ def _ingest(arguments: argparse.Namespace) -> bool:
 
 
 def _drain(arguments: argparse.Namespace) -> bool:
-    warehouse, layout = _warehouse(arguments), KeyLayout(landing_prefix=arguments.prefix)
-    verdicts = drain(warehouse, LandingFolder(warehouse.spark, arguments.landing, arguments.bucket, layout), None, layout)
+    warehouse, zone = _warehouse_and_zone(arguments)
+    verdicts = drain(warehouse, zone, layout=zone.layout)
     summary = verdicts.groupBy("verdict").agg(F.count("*").alias("objects"), F.sum("removable_bytes").alias("bytes"))
     summary.orderBy("verdict").show()
     return verdicts.where("verdict = 'not_archived'").isEmpty()
@@ -105,6 +104,11 @@ def _warehouse(arguments: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), arguments.warehouse, arguments.staging_schema, arguments.target_schema)
 
 
+def _warehouse_and_zone(arguments: argparse.Namespace) -> tuple[Warehouse, LandingFolder]:
+    warehouse, layout = _warehouse(arguments), KeyLayout(landing_prefix=arguments.prefix)
+    return warehouse, LandingFolder(warehouse.spark, arguments.landing, arguments.bucket, layout)
+
+
 def _delivery_and_options(arguments: argparse.Namespace) -> tuple[Delivery, FeedOptions]:
     types = dict(declared.split("=", 1) for declared in arguments.type)
     options = _feed_options(arguments.key, arguments.order_by, types, arguments.not_null, arguments.unique)

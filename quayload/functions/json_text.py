@@ -20,9 +20,10 @@ _JSON_TYPES = {
 
 
 def parse_object(text: Column, spark: SparkSession) -> Column:
-    """The fields of a text that is exactly one JSON object, by name; otherwise null. Of a repeated name, the last counts.
+    """The fields of a text that is exactly one JSON object, by name; otherwise null.
 
-    Spark's parser takes repeated names only by a setting, which is turned on in the session that will run it.
+    Of a repeated name the last value counts. Spark's parser takes such names only by a setting, which is turned on in
+    the session that will run it.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     # The parser stops after one value and ignores the rest. Followed by its own hash inside an array, the text was

@@ -69,7 +69,8 @@ def as_text(value: Column, data_type: T.DataType) -> Column:
 
 def translated(value: Column, table: Mapping[str, str]) -> Column:
     """What a small, fixed table has for the value; null if it has nothing."""
-    return F.try_element_at(F.create_map(*[F.lit(text) for pair in table.items() for text in pair]), value)
+    entries = F.create_map(*[F.lit(text) for pair in table.items() for text in pair])
+    return F.try_element_at(entries.cast("map<string,string>"), value)
 
 
 def all_present(names: Sequence[str]) -> Column:

@@ -40,7 +40,7 @@ def discover_keys(
     ``rows`` has ``table_name``, ``file_id`` and each file's distinct ``fields``. A key has no null and no repeat.
     """
     keys: dict[str, Positions] = {}
-    level = {feed: [(at,) for at in range(1, widths[feed] + 1)] for feed in _feeds_that_may_have_a_key(rows, min_percent)}
+    level = {feed: [(at,) for at in range(1, widths[feed] + 1)] for feed in _hopeful_feeds(rows, min_percent)}
     while level:
         filled = defaultdict(set)
         for start in range(0, max(map(len, level.values())), CANDIDATES_PER_PASS):
@@ -53,7 +53,7 @@ def discover_keys(
     return keys
 
 
-def _feeds_that_may_have_a_key(rows: DataFrame, min_percent: int) -> list[str]:
+def _hopeful_feeds(rows: DataFrame, min_percent: int) -> list[str]:
     """A file whose null-free columns together have a repeat has no key, which spares trying every combination."""
     cells = rows.select("file_id", F.posexplode("fields").alias("at", "value"))
     null_free = cells.groupBy("file_id", "at").agg(F.every(F.col("value").isNotNull()).alias("filled")).where("filled")

@@ -95,7 +95,7 @@ def check_missing_threshold(rows: DataFrame, threshold: float = MAX_MISSING_SHAR
 def sparse_deliveries(
     rows: DataFrame, delivery: str, columns: Sequence[str], threshold: float = MAX_MISSING_SHARE
 ) -> DataFrame:
-    """The values of ``delivery`` in whose rows any one of ``columns`` is missing strictly more often than that share."""
+    """The values of ``delivery`` in whose rows any one of ``columns`` lacks more than that share of its values."""
     shares = [F.avg(comparable(rows.schema[name]).isNull().cast("int")) for name in columns]
     worst = rows.groupBy(delivery).agg(F.array_max(F.array(*shares)).alias("_share"))
     return worst.where(F.col("_share") > threshold).select(delivery)

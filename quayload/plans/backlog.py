@@ -9,13 +9,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayload.definitions import TableColumn, TableDefinition
 from quayload.functions.names import safe_names
 from quayload.functions.object_keys import DEFAULT_LAYOUT, KeyLayout
+from quayload.functions.values import translated
 from quayload.operators import arrivals, csv_files, csv_quality, feed_keys, screening
 from quayload.operators.scd2 import DEFAULT_HISTORY
 from quayload.operators.screening import Tolerance
@@ -26,7 +26,7 @@ from quayload.sources.landing import LandingTables
 from quayload.sources.warehouse import Warehouse
 
 # Stored with each version, but not tracked.
-ORIGIN = ("source_file_id", "source_record_no")
+SOURCE_FILE, SOURCE_RECORD = ORIGIN = ("source_file_id", "source_record_no")
 
 _VERSIONS = (
     "table_name string, key_columns string, file_id bigint, record_no bigint, valid_from timestamp_ntz, "
@@ -39,9 +39,9 @@ def onboard_backlog(
 ) -> dict[str, TableDefinition]:
     """Archive and load the CSV ``records`` of all feeds that have no table yet, and return their tables by feed.
 
-    A file with a malformed header or of another width is refused. A record that is malformed, or whose key has a null or
-    repeats within its file, is set aside; both are in the target's logs with the reason. A feed without a key gets no
-    table, as ``warehouse.onboarding_report()`` tells. A later run keeps the keys, and loads only files that are new.
+    A file with a malformed header or of another width is refused. A record that is malformed, or whose key has a null
+    or repeats within its file, is set aside; both are in the target's logs with the reason. A feed without a key gets
+    no table, as ``warehouse.onboarding_report()`` tells. A later run keeps the keys, and loads only files that are new.
     """
     spark, saved = warehouse.spark, warehouse.definitions()
     onboarded = {feed: table for feed, table in saved.items() if table.order_by == ORIGIN}
@@ -54,7 +54,8 @@ def onboard_backlog(
         .join(csv_files.headers(records), "file_id", "left")
     )
     new_files = files.where(~F.col("table_name").isin(list(onboarded)))
-    archive = partial(warehouse.text_archive().add_files, files, LandingTables(files, records).text_records(files), layout)
+    raw = LandingTables(files, records).text_records(files)
+    archive = partial(warehouse.text_archive().add_files, files, raw, layout)
     archived, created = run_together(spark, [archive, partial(_create_tables, warehouse, new_files, records)])
     onboarded |= created
     run_together(spark, [partial(_load, warehouse, table, files, archived) for table in onboarded.values()])
@@ -62,9 +63,10 @@ def onboard_backlog(
 
 
 def describe_versions(warehouse: Warehouse, onboarded: Mapping[str, TableDefinition]) -> DataFrame:
-    """Per version its feed, the positions of that feed's key, the record that opened it, its start, and if it is current."""
+    """Per version its feed, that feed's key positions, the record that opened it, its start, and if it is current."""
+    stored = [*ORIGIN, "valid_from", "is_current"]
     versions = [
-        warehouse.history(table.name).select(F.lit(feed), F.lit(_key_positions(table)), *ORIGIN, "valid_from", "is_current")
+        warehouse.history(table.name).select(F.lit(feed), F.lit(_key_positions(table)), *stored)
         for feed, table in onboarded.items()
     ]
     return reduce(DataFrame.union, versions, empty_frame(warehouse.spark, _VERSIONS))
@@ -84,14 +86,14 @@ def _create_tables(warehouse: Warehouse, files: DataFrame, records: DataFrame) -
 
     created = {}
     for feed, table in tables.table_names(warehouse, list(keys)).items():
-        columns = [TableColumn(name, "string") for name in names[feed]] + [TableColumn(name, "bigint") for name in ORIGIN]
+        columns = [TableColumn(name, "string") for name in names[feed]]
+        columns += [TableColumn(name, "bigint") for name in ORIGIN]
         key = tuple(names[feed][position - 1] for position in keys[feed])
         created[feed] = warehouse.create_tables(TableDefinition(table, feed, tuple(columns), key, order_by=ORIGIN))
 
-    found = {"table_name": list(created), "key_columns": [_key_positions(table) for table in created.values()]}
-    found = warehouse.spark.createDataFrame(pa.table({name: pa.array(each, pa.string()) for name, each in found.items()}))
+    key_columns = translated(F.col("table_name"), {feed: _key_positions(table) for feed, table in created.items()})
     feeds = files.groupBy("table_name").agg(F.count("*").alias("files"))
-    report = feeds.join(layouts.drop("header"), "table_name", "left").join(found, "table_name", "left")
+    report = feeds.join(layouts.drop("header"), "table_name", "left").withColumn("key_columns", key_columns)
     warehouse.onboarding_report().update(report, ["table_name"])
     return created
 
@@ -105,6 +107,7 @@ def _load(warehouse: Warehouse, table: TableDefinition, files: DataFrame, archiv
     loads = loading.pending(own_files, warehouse.target(warehouse.create_tables(table).name))
 
     batch = screening.as_batch(incremental.feed_records(archived, table.feed, "csv"), "csv")
-    records = materialize(screening.drop_repeats(screening.convert(batch, delivered, table.keys, Tolerance.BAD_RECORDS)))
-    traced = F.struct("row.*", *[F.col(source).alias(name) for source, name in zip(("load_id", "record_no"), ORIGIN)])
-    loading.load(warehouse, table, loads, screening.fault_shared_keys(records, table.keys).withColumn("row", traced))
+    converted = screening.convert(batch, delivered, table.keys, Tolerance.BAD_RECORDS)
+    records = screening.fault_shared_keys(materialize(screening.drop_repeats(converted)), table.keys)
+    traced = F.struct("row.*", F.col("load_id").alias(SOURCE_FILE), F.col("record_no").alias(SOURCE_RECORD))
+    loading.load(warehouse, table, loads, records.withColumn("row", traced))

@@ -39,10 +39,10 @@ def drain(
     layout: KeyLayout = DEFAULT_LAYOUT,
     retries: Retries = DEFAULT_RETRIES,
 ) -> DataFrame:
-    """Archive each supported upload that a message sent at or after it names, or all of them if there are no ``messages``.
+    """Archive each supported upload that a message sent at or after it names; without ``messages``, all of them.
 
-    Returns per object its ``upload_count``, ``archived_uploads``, ``archived_records``, ``removable_bytes`` and the first
-    ``verdict`` that applies: 'unsupported'; 'not_archived', if archiving failed or read back differently;
+    Returns per object its ``upload_count``, ``archived_uploads``, ``archived_records``, ``removable_bytes`` and the
+    first ``verdict`` that applies: 'unsupported'; 'not_archived', if archiving failed or read back differently;
     'unannounced'; 'newer_upload', if only some uploads were announced; or 'removable'. The uploads of all other objects
     are stored as ``warehouse.landing_listing()``, in one write with the removable ones.
     """
@@ -117,7 +117,9 @@ def _archive_and_verify(
     return reduce(DataFrame.union, [frame for part in parts for frame in part], nothing)
 
 
-def _unchanged(files: DataFrame, uploaded: DataFrame, archived: Sequence[DataFrame], content: Sequence[str]) -> DataFrame:
+def _unchanged(
+    files: DataFrame, uploaded: DataFrame, archived: Sequence[DataFrame], content: Sequence[str]
+) -> DataFrame:
     """The ``files`` whose ``content`` of their own format has the same digest in both, with their number of records."""
 
     def digests(rows: DataFrame, file_id: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Changing what past deliveries did: giving late rows their true place, and backing deliveries out.
 
 Both turn the history of the affected keys back to just before the earliest delivery concerned, and merge those keys'
-archived rows from there on again. All other keys, and all that came earlier, are left alone. A version that did not come
-from an archived delivery is merged again as it stood, so history that others wrote is not lost.
+archived rows from there on again. All other keys, and all that came earlier, are left alone. A version that did not
+come from an archived delivery is merged again as it stood, so history that others wrote is not lost.
 """
 
 from __future__ import annotations
@@ -58,9 +58,9 @@ def load_late(warehouse: Warehouse, definition: TableDefinition, loads: DataFram
 def back_out(warehouse: Warehouse, definition: TableDefinition, deliveries: Sequence[datetime | str]) -> DataFrame:
     """Make the history what it would be without the deliveries of these times, wholly or not at all.
 
-    Only the target and the archive are read. A delivery that is backed out is never loaded again, and naming it a second
-    time, or naming one that was never loaded, changes nothing. Returns every version of the old and the new history
-    with its ``effect``: 'removed', 'added', 'redated' if only its end moved, or 'kept'.
+    Only the target and the archive are read. A delivery that is backed out is never loaded again, and naming it a
+    second time, or naming one that was never loaded, changes nothing. Returns every version of the old and the new
+    history with its ``effect``: 'removed', 'added', 'redated' if only its end moved, or 'kept'.
     """
     spec, target = definition.history_spec, warehouse.target(definition.name)
     if spec is None:

@@ -137,8 +137,8 @@ WITH sound AS (
 former AS ({_history_of("employee_feed")}),
 latter AS ({_history_of("employee_feed SEMI JOIN sound USING (delivered_at)")})
 SELECT latter.*,
-    CASE WHEN former.valid_to IS NULL THEN 'added' WHEN former.valid_to <> latter.valid_to THEN 'redated' ELSE 'kept' END
-        AS effect
+    CASE WHEN former.valid_to IS NULL THEN 'added' WHEN former.valid_to <> latter.valid_to THEN 'redated'
+        ELSE 'kept' END AS effect
 FROM latter LEFT JOIN former USING (employee_id, valid_from)
 UNION ALL SELECT *, 'removed' FROM former ANTI JOIN latter USING (employee_id, valid_from)"""
 

@@ -149,8 +149,8 @@ class StoredTable:
 
     def _commit(self, mode: str, number: int | None, parts: Mapping[str, DataFrame], keys: Sequence[str] = ()) -> None:
         if mode in _KEYED_MODES and (earlier := _of_modes(self.live_commits(), *_KEYED_MODES)):
-            if self._keys(earlier) != list(keys):
-                raise ValueError(f"{self.path} was updated by {self._keys(earlier)}; compact it before using another key")
+            if (used := self._keys(earlier)) != list(keys):
+                raise ValueError(f"{self.path} was updated by {used}; compact it before using another key")
         lowest = self.next_number()
         commit = Commit(lowest if number is None else number, mode, uuid.uuid4().hex[:12])
         if commit.number < lowest:

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import re
 from collections.abc import Iterable, Sequence
+from decimal import Decimal
+
+from quayload.definitions import TableDefinition
 
 END = dt.datetime(9999, 12, 31, 23, 59, 59)
 
@@ -95,3 +99,50 @@ def upsert(target: list[tuple], batch: Iterable[tuple], now: dt.datetime) -> lis
     ]
     still_current = {row[:4] for row in merged if row[7]}
     return merged + [(*row, now, END, True) for row in latest.values() if row[:4] not in still_current]
+
+
+def typed(text: str, type_name: str) -> object:
+    """A CSV field as a declared or inferred type. Raises ValueError if it does not fit."""
+    if not (text := text.rstrip(" \t\n\v\f\r")):
+        return None
+    kind, _, size = type_name.partition("(")
+    places = size.rstrip(")").partition(",")[2] or "18"
+    form, convert = {
+        "boolean": ("(?i)true|false", lambda value: value.lower() == "true"),
+        "bigint": (r"[+-]?\d+", int),
+        "decimal": (rf"[+-]?\d+(\.(?=\d)\d{{0,{places}}})?", Decimal),
+        "double": (r"[+-]?\d+(\.\d+)?([eE][+-]?\d+)?", float),
+        "date": (r"\d{4}-\d\d-\d\d|\d\d-\d\d-\d{4}", _date),
+        "timestamp": (r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d+)?)?", dt.datetime.fromisoformat),
+    }.get(kind, ("(?s).*", str))
+    if not re.fullmatch(form, text, re.ASCII) or (kind == "bigint" and not -(2**63) <= int(text) < 2**63):
+        raise ValueError(text)
+    return convert(text)
+
+
+def load_csv_files(table: TableDefinition, files: Iterable[tuple[dt.datetime, list[bytes]]]) -> list[tuple]:
+    """The history that the data records of these files leave, loaded one file after the other."""
+
+    def part(row: Sequence, names: Iterable[str]) -> tuple:
+        return tuple(row[table.column_names.index(name)] for name in names)
+
+    tracked = [name for name in table.column_names if name not in table.order_by]
+    types, closed, current = [column.type_name for column in table.columns], [], {}
+    for now, payloads in files:
+        try:
+            records = [zip(split_record(decode(payload)) or [], types, strict=True) for payload in payloads]
+            rows = [tuple(itertools.starmap(typed, record)) for record in records]
+        except ValueError:
+            continue
+        if any(None in part(row, table.keys) for row in rows):
+            continue
+        rows.sort(key=lambda row: nulls_lowest(part(row, [*table.order_by, *tracked])))
+        for key, row in {part(row, table.keys or table.column_names): row for row in rows}.items():
+            if key in current and part(current[key], tracked) != part(row, tracked):
+                closed.append((*current.pop(key), now, False))
+            current.setdefault(key, (*row, now))
+    return closed + [(*version, END, True) for version in current.values()]
+
+
+def _date(text: str) -> dt.date:
+    return dt.datetime.strptime(text, "%Y-%m-%d" if text[4] == "-" else "%d-%m-%Y").date()

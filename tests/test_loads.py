@@ -9,7 +9,6 @@ from itertools import groupby
 from pathlib import Path
 
 import pyarrow as pa
-import pytest
 
 from quayload.operators.quality import Rule
 from quayload.operators.screening import Tolerance

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from quayload.functions.literals import moment
 from quayload.operators import sketches
 from quayload.plans import history, incremental, redo
 from quayload.plans.reports import update_sketches
@@ -36,9 +37,9 @@ def load(warehouse, *rows):
 
 def assert_versions(warehouse, expected):
     """Through the catalog and from the files: (employee, salary, first day, last day or None while current)."""
-    columns = "employee_id", "salary", "day(valid_from)", "if(is_current AND year(valid_to) = 9999, NULL, day(valid_to))"
+    last_day = "if(is_current AND year(valid_to) = 9999, NULL, day(valid_to))"
     for versions in (warehouse.history(EMPLOYEES.name), warehouse.target(EMPLOYEES.name).read()):
-        assert_rows(versions.selectExpr(*columns), expected)
+        assert_rows(versions.selectExpr("employee_id", "salary", "day(valid_from)", last_day), expected)
 
 
 def last_write(table):
@@ -58,11 +59,12 @@ def test_a_late_row_brings_no_old_value_back(warehouse, every_plan):
 def test_a_split_delivery_keeps_the_history_that_others_wrote(spark, warehouse, tmp_path):
     def merge_by_hand(day, *rows):
         staged = feed(spark, *[(day, *row) for row in rows]).select(*EMPLOYEE_COLUMNS)
-        history.merge_batch(warehouse.target(EMPLOYEES.name), staged, EMPLOYEE_HISTORY, F.lit(march(day)).cast("timestamp_ntz"))
+        history.merge_batch(warehouse.target(EMPLOYEES.name), staged, EMPLOYEE_HISTORY, moment(str(march(day))))
 
     def stream(*rows):
         feed(spark, *rows).write.mode("append").parquet(str(tmp_path))
-        ingest_deliveries(arriving_files(spark, str(tmp_path), FEED), warehouse, EMPLOYEES, "delivered_at").awaitTermination()
+        arriving = arriving_files(spark, str(tmp_path), FEED)
+        ingest_deliveries(arriving, warehouse, EMPLOYEES, "delivered_at").awaitTermination()
 
     merge_by_hand(1, (1, 10), (2, 20))
     stream((4, 1, 11))
@@ -74,7 +76,8 @@ def test_a_split_delivery_keeps_the_history_that_others_wrote(spark, warehouse,
 def test_deliveries_that_differ_only_in_where_the_null_is_are_told_apart(spark):
     rows = feed(spark, (1, 1, 10))
     mirrored = rows.withColumns({"name": F.col("department"), "department": F.col("name")})
-    assert len({incremental.deliveries_as_loads(each, "delivered_at").first().load_id for each in (rows, mirrored)}) == 2
+    one, other = (incremental.deliveries_as_loads(each, "delivered_at").first() for each in (rows, mirrored))
+    assert one.load_id != other.load_id
 
 
 def test_backing_out_restores_the_affected_keys_and_lasts(warehouse, monkeypatch):
@@ -113,7 +116,8 @@ def test_a_stream_writes_only_its_batchs_keys_until_it_compacts(spark, tmp_path)
     table, written = StoredTable(spark, f"{tmp_path}/table"), []
     for salary, keys in enumerate([range(300), [7], [8]]):
         feed(spark, *[(1, key, salary) for key in keys]).write.mode("append").parquet(f"{tmp_path}/inbox")
-        keep_latest(arriving_files(spark, f"{tmp_path}/inbox", FEED), table, EMPLOYEE_HISTORY, max_writes=2).awaitTermination()
+        arriving = arriving_files(spark, f"{tmp_path}/inbox", FEED)
+        keep_latest(arriving, table, EMPLOYEE_HISTORY, max_writes=2).awaitTermination()
         written.append((last_write(table).count(), table.read().count(), len(table.live_commits())))
     assert written == [(300, 300, 1), (1, 300, 2), (300, 300, 1)]
 
