@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 16
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
