@@ -135,15 +135,13 @@ def _redo(
 
 
 def _effects(before: DataFrame, after: DataFrame, spec: HistorySpec) -> DataFrame:
-    identity, end = [*spec.keys, spec.history.valid_from], spec.history.valid_to
-    old, new = (side.select(*identity, F.struct("*").alias(name)) for side, name in ((before, "_old"), (after, "_new")))
+    identity, end = F.struct(*spec.keys, spec.history.valid_from).alias("_identity"), spec.history.valid_to
+    old, new = (side.select(identity, F.struct("*").alias(name)) for side, name in ((before, "_old"), (after, "_new")))
     effect = (
         F.when(F.col("_new").isNull(), "removed")
         .when(F.col("_old").isNull(), "added")
         .when(F.col("_old")[end] != F.col("_new")[end], "redated")
         .otherwise("kept")
     )
-    paired = old.join(new, identity, "full_outer")
-    return paired.select(F.coalesce("_new", "_old").alias("_version"), effect.alias("effect")).select(
-        "_version.*", "effect"
-    )
+    paired = old.join(new, "_identity", "full_outer").withColumn("_version", F.coalesce("_new", "_old"))
+    return paired.select("_version.*", effect.alias("effect"))

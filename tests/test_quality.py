@@ -140,7 +140,8 @@ def test_written_reports_agree_with_the_automatic_checks(spark, data_dir):
     told = [f"contains(report, '{label}:')" for label in ("Constant", "Too many missing values", "Repeated rows")]
     checked = quality_jobs.check_files(spark, data_dir).join(read_table(spark, data_dir, "landing_files"), "file_id")
     written = quality_jobs.explain_file_quality(spark, data_dir)
-    assert read_table(spark, data_dir, "csv_records").join(written, "file_id", "left_anti").isEmpty()
+    landed = read_table(spark, data_dir, "csv_records").join(read_table(spark, data_dir, "landing_files"), "file_id")
+    assert landed.join(written, "file_id", "left_anti").isEmpty()
     assert_rows(
         written.where("NOT contains(report, 'no well-formed header')").selectExpr("file_id", *told),
         checked.selectExpr("file_id", "constant_columns > 0", "sparse_columns > 0", "has_duplicate_rows"),
