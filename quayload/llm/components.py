@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayload.llm.frames import sized_for_join
 from quayload.session import materialize
 
 
@@ -25,13 +26,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node from its smaller neighbour on to that neighbour's least neighbour."""
     least = edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("least"))
-    moved = edges.toDF("node", "via").join(least, "via", "left")
+    moved = edges.toDF("node", "via").join(sized_for_join(least), "via", "left")
     return moved.select("node", F.coalesce("least", "via").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and all its smaller neighbours, to the least of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    least = sized_for_join(edges.groupBy("node").agg(F.min("root").alias("least")))
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return edges.join(least, "node").select(node.alias("node"), F.col("least").alias("root")).distinct()
 

@@ -9,9 +9,9 @@ decide which documents are compared; every link is verified on the whole texts.
    followers are cut into tiles of bounded size, and each tile is compared within itself and with the anchor. This
    settles a group of near copies in linear time, however large it is.
 3. Where a bucket still holds documents that are neither linked nor in one tile, those outside its main class visit the
-   other tiles of that bucket. So no pair that shares a bucket is left undecided, and none is ever listed: a tile returns
-   only one link per document. This step alone can grow faster than the input, when very many documents are alike
-   without being linked.
+   other tiles of that bucket. So no pair that shares a bucket is left undecided, and none is ever listed: a tile
+   returns only one link per document. A document stays at home if too many of its shingles are its own alone for any
+   link. For the rest, this step can grow faster than the input when very many are alike without being linked.
 """
 
 from __future__ import annotations
@@ -63,8 +63,9 @@ def find_classes(docs: DataFrame, similarity: Similarity | None = None) -> DataF
     similarity = similarity or Similarity()
     docs = texts_of(docs)
     sketches = materialize(_sketch(docs, similarity))
-    firsts = sketches.groupBy("bag").agg(F.min("doc_id").alias("node"))
-    copies = materialize(sketches.join(firsts, "bag").drop("bag"))
+    firsts = sketches.groupBy("bag").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    copies = sketches.join(sized_for_join(firsts.where("copies > 1")), "bag", "left")
+    copies = materialize(copies.select("doc_id", "weight", "buckets", F.coalesce("first", "doc_id").alias("node")))
 
     representatives = copies.where(F.col("doc_id") == F.col("node"))
     members = _shared_buckets(representatives.select("doc_id", "weight", F.explode("buckets").alias("bucket")))
@@ -74,15 +75,15 @@ def find_classes(docs: DataFrame, similarity: Similarity | None = None) -> DataF
     anchors = homes.select("tile", F.col("anchor").alias("doc_id")).distinct()
     seats = homes.select("tile", "doc_id").union(anchors).withColumn("label", F.col("doc_id"))
     at_home = materialize(_compare_tiles(seats, texts, similarity).distinct())
-    settled = materialize(homes.join(at_home, ["tile", "doc_id"]).select("doc_id", "weight", "tile", "label"))
-    abroad = _compare_tiles(_visits(members, settled, similarity.tile_shingles), texts, similarity)
+    settled = sized_for_join(homes.join(at_home, ["tile", "doc_id"]).select("doc_id", "weight", "tile", "label"))
+    abroad = _compare_tiles(_visits(members, settled, texts, similarity), texts, similarity)
 
     links = at_home.union(abroad).select("doc_id", "label").union(copies.select("doc_id", "node"))
     roots = connected_components(links)
-    nodes = copies.select("doc_id", F.coalesce("doc_id", "node").alias("node"))
+    nodes = copies.select("doc_id", F.coalesce("doc_id", "node").alias("node")).join(roots, "node", "left")
     class_id = F.coalesce("root", "node")
     is_duplicate = ~class_id.eqNullSafe(F.col("doc_id"))
-    return nodes.join(roots, "node", "left").select("doc_id", class_id.alias("class_id"), is_duplicate.alias("is_duplicate"))
+    return nodes.select("doc_id", class_id.alias("class_id"), is_duplicate.alias("is_duplicate"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
@@ -188,14 +189,12 @@ def _shared_buckets(entries: DataFrame) -> DataFrame:
 
 def _home_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     """``doc_id``, ``weight``, ``anchor`` and ``tile`` of each document that shares a bucket."""
-    docs = members.groupBy("doc_id").agg(
-        F.max("weight").alias("weight"),
-        F.sum("crowd").alias("reach"),
-        F.max(F.struct("crowd", "bucket"))["bucket"].alias("bucket"),
-    )
+    largest = F.max(F.struct("crowd", "bucket"))["bucket"].alias("bucket")
+    docs = members.groupBy("doc_id").agg(F.max("weight").alias("weight"), F.sum("crowd").alias("reach"), largest)
+    docs = materialize(docs)
     ranked = members.select("doc_id", "bucket").join(docs.select("doc_id", "reach"), "doc_id")
     anchors = ranked.groupBy("bucket").agg(F.max(F.struct("reach", "doc_id"))["doc_id"].alias("anchor"))
-    followers = docs.join(anchors, "bucket").select("doc_id", "weight", "anchor")
+    followers = docs.join(sized_for_join(anchors), "bucket").select("doc_id", "weight", "anchor")
     return materialize(_cut_into_tiles(followers, "anchor", tile_shingles))
 
 
@@ -203,29 +202,52 @@ def _cut_into_tiles(docs: DataFrame, group: str, tile_shingles: int) -> DataFram
     """Add ``tile``, which deals the documents of each group into parts that weigh about ``tile_shingles``."""
     parts = docs.groupBy(group).agg(F.ceil(F.sum("weight") / tile_shingles).alias("parts"))
     tile = F.xxhash64(group, F.pmod(F.xxhash64("doc_id"), F.col("parts")))
-    return docs.join(parts, group).withColumn("tile", tile).drop("parts")
+    return docs.join(sized_for_join(parts), group).withColumn("tile", tile).drop("parts")
 
 
-def _visits(members: DataFrame, settled: DataFrame, tile_shingles: int) -> DataFrame:
+def _visits(members: DataFrame, settled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Seats (``tile``, ``doc_id``, ``label``) that bring together all who share a bucket, but no label and no tile."""
 
     def varies(column: str) -> Column:
         return F.min(column) != F.max(column)
 
+    def may_reach(weight: Column) -> Column:
+        """Whether the row's document could be linked to one of at least this weight."""
+        overlap = F.col("weight") - F.col("own_weight")
+        return overlap / (F.col("own_weight") + F.greatest(weight, overlap)) >= similarity.threshold
+
     entries = members.select("bucket", "doc_id").join(settled, "doc_id")
     mixed = entries.groupBy("bucket").agg((varies("label") & varies("tile")).alias("mixed")).where("mixed")
-    entries = materialize(entries.join(mixed, "bucket", "left_semi"))
+    entries = materialize(entries.join(sized_for_join(mixed), "bucket", "left_semi"))
+    unsettled = texts.join(sized_for_join(entries.select("doc_id").distinct()), "doc_id", "left_semi")
+    entries = entries.join(sized_for_join(_own_weights(unsettled, similarity)), "doc_id", "left")
+    entries = entries.fillna({"own_weight": 0}).where(may_reach(F.lit(0)))
 
     labels = entries.groupBy("bucket", "label").count()
     main_labels = labels.groupBy("bucket").agg(F.max(F.struct("count", "label"))["label"].alias("label"))
-    outsiders = entries.join(main_labels, ["bucket", "label"], "left_anti")
-    hosts = entries.select("bucket", F.col("tile").alias("host")).distinct()
-    trips = outsiders.join(hosts, "bucket").where("host != tile").select("host", "doc_id", "weight", "label").distinct()
-    visitors = materialize(_cut_into_tiles(trips, "host", tile_shingles))
-    residents = settled.withColumnRenamed("tile", "host").join(visitors.select("host", "tile").distinct(), "host")
+    outsiders = entries.join(sized_for_join(main_labels), ["bucket", "label"], "left_anti")
+    hosts = entries.groupBy("bucket", F.col("tile").alias("host")).agg(F.min("weight").alias("lightest"))
+    trips = outsiders.join(sized_for_join(hosts), "bucket").where("host != tile").where(may_reach(F.col("lightest")))
+    trips = materialize(trips.select("host", "doc_id", "weight", "label").distinct())
+    visitors = _cut_into_tiles(trips, "host", similarity.tile_shingles)
+    residents = visitors.select("host", "tile").distinct().join(settled.withColumnRenamed("tile", "host"), "host")
     return visitors.unionByName(residents).select("tile", "doc_id", "label")
 
 
+def _own_weights(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per document that has any, the ``own_weight`` of the shingles that none of the other ``docs`` has."""
+
+    def list_shingles(pieces: Batches) -> Batches:
+        for piece in pieces:
+            sets = _weighted_sets(shingle_bags(piece["text"].to_pylist(), similarity.shingle_words))
+            holders = piece["doc_id"].take(sets.owners)
+            yield pa.record_batch({"shingle": sets.elements.view(np.int64), "doc_id": holders, "weight": sets.weights})
+
+    shingles = map_texts(docs, list_shingles, "shingle long, doc_id long, weight long").groupBy("shingle")
+    held = shingles.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("weight").alias("weight"))
+    return held.where("holders = 1").groupBy("doc_id").agg(F.sum("weight").alias("own_weight"))
+
+
 def _compare_tiles(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The seats again, each with the least ``label`` that links within its tile connect it to."""
 
