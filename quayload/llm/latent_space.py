@@ -96,21 +96,27 @@ def fit_space(
     A corpus with fewer independent passages than ``rank`` gives fewer dimensions, and one without words none.
     """
     docs, width = texts_of(docs), min(rank + oversampling, terms)
-    idf, sketch = _frequencies_and_sketch(docs, terms, width, seed)
-    basis = _orthonormal(idf[:, None] * sketch)
+    idf, basis = _frequencies_and_sketch(docs, terms, width, seed)
+    basis = _weighted_basis(basis, idf)
     for _ in range(power_iterations):
-        basis = _orthonormal(idf[:, None] * _times_gram(docs, idf[:, None] * basis))
-    squares, rotation = np.linalg.eigh(_projected_gram(docs, idf[:, None] * basis))
+        basis = _weighted_basis(_times_gram(docs, basis), idf)
+    squares, rotation = np.linalg.eigh(_projected_gram(docs, basis))
     leading = np.flatnonzero(squares > 1e-6 * squares[-1])[::-1][:rank]
-    singular_values = np.sqrt(squares[leading])
-    term_vectors = idf[:, None] * _unit_rows(basis @ rotation[:, leading])
-    return LatentSpace(idf, np.ascontiguousarray(term_vectors, np.float32), singular_values)
+    term_vectors = _unit_rows(basis @ rotation[:, leading].astype(np.float32))
+    term_vectors *= idf[:, None]
+    return LatentSpace(idf, term_vectors, np.sqrt(squares[leading]))
 
 
-def _orthonormal(matrix: np.ndarray) -> np.ndarray:
-    """Orthonormal columns that span those of a tall matrix, and columns of zeros for the rank that it lacks."""
-    squares, rotation = np.linalg.eigh(matrix.T @ matrix)
-    return matrix @ (rotation / np.sqrt(np.where(squares > 1e-12 * squares[-1], squares, np.inf)))
+def _weighted_basis(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """``Q`` for these columns of term counts, which are overwritten. It includes the IDF, so it applies to counts too.
+
+    Columns of zeros stand for the rank that the counts lack.
+    """
+    counts *= idf[:, None]
+    squares, rotation = np.linalg.eigh(counts.T @ counts)
+    counts *= idf[:, None]
+    rotation /= np.sqrt(np.where(squares > 1e-12 * squares[-1], squares, np.inf))
+    return np.concatenate([(rows @ rotation).astype(np.float32) for rows in np.array_split(counts, 16)])
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -144,7 +150,7 @@ def _frequencies_and_sketch(docs: DataFrame, terms: int, width: int, seed: int)
 def _projected_gram(docs: DataFrame, matrix: np.ndarray) -> np.ndarray:
     """``(CM)'(CM)``, for the passages' term counts ``C``."""
     terms, width = matrix.shape
-    shared = docs.sparkSession.sparkContext.broadcast(np.ascontiguousarray(matrix, np.float32))
+    shared = docs.sparkSession.sparkContext.broadcast(matrix)
 
     def add(total: np.ndarray, piece: pa.RecordBatch) -> None:
         projected = _passages_of(piece, terms).times(shared.value)
