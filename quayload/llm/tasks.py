@@ -28,6 +28,9 @@ Batches = Iterator[pa.RecordBatch]
 # Work on a piece takes some tens of bytes per character, and is fastest while that stays in the processor's cache.
 PIECE_BYTES = 1 << 18
 
+# A batch is held several times over outside the heap, on both sides, and by default one of texts takes tens of MB.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 _VALUES_PER_CHUNK = 1 << 14
 _SUMMING_TASKS_PER_CORE = 4
 
@@ -55,8 +58,11 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``mapInArrow`` for code of this package."""
-    ship_library(rows.sparkSession)
+    """``mapInArrow`` for code of this package, in small batches unless the session has chosen their size."""
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return rows.mapInArrow(work, schema)
 
 

@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 # Ids travel as unsigned little-endian 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many words, in about 100 MB.
-_REMEMBERED_WORDS = 690_000
+# A worker remembers the ids of this many words, in about 60 MB.
+_REMEMBERED_WORDS = 340_000
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 _PUNCTUATION = ".,;:!?"
