@@ -66,13 +66,22 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(ids, F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """``rows`` sorted across and within partitions, which stay even when a great many rows tie.
+
+    Ties are cut by the partition that they come from. Unlike a row number, that is the same when a task is repeated.
+    """
+    origin = free_name(rows, "origin")
+    ranges = rows.withColumn(origin, F.spark_partition_id()).repartitionByRange(*order, origin)
+    return ranges.drop(origin).sortWithinPartitions(*order)
+
+
 def numbered(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Add each row's position in ``order``, from 0, without bringing the rows together.
 
     The rows are sorted into ranges and counted within them. Only one count per range reaches the application.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranges = materialize(ranges.withColumn(name, F.monotonically_increasing_id()))
+    ranges = materialize(in_ranges(rows, order).withColumn(name, F.monotonically_increasing_id()))
     range_no, row_no = F.shiftright(name, _ROW_BITS).cast("int"), F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
     counts = dict(ranges.groupBy(range_no).count().collect())
     starts = accumulate((counts.get(number, 0) for number in range(max(counts, default=0))), initial=0)

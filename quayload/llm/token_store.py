@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayload.llm.frames import texts_of
+from quayload.llm.frames import in_ranges, texts_of
 from quayload.llm.tasks import Batches, map_batches, map_texts
 from quayload.llm.tokens import ID_TYPE, Encoding
 
@@ -67,8 +67,9 @@ class TokenStore:
     def write(cls, docs: DataFrame, folder: str, encoding: Encoding, layout: Layout | None = None) -> TokenStore:
         """Tokenize ``docs`` into a new folder. The texts are shuffled once, into ranges of ids.
 
-        A null or empty text is stored as the end id alone, and a long one whole. Null ids come first, and rows that
-        share an id are all stored, ordered by text. Other columns are ignored. An empty corpus gives an empty store.
+        A null or empty text is stored as the end id alone, and a long one whole. Null ids come first. Rows that share
+        an id are all stored, ordered by a hash of their text, and may fill any number of files. Other columns are
+        ignored. An empty corpus gives an empty store.
         """
 
         def tokenize(pieces: Batches) -> Batches:
@@ -86,8 +87,7 @@ class TokenStore:
                 yield pa.record_batch(columns)
                 written += len(ids)
 
-        in_order = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-        tokens = map_texts(in_order, tokenize, _TOKENS)
+        tokens = map_texts(in_ranges(texts_of(docs), ["doc_id", F.xxhash64("text")]), tokenize, _TOKENS)
         tokens.write.options(**(layout or Layout()).options()).parquet(f"{folder}/tokens")
 
         store = cls(docs.sparkSession, folder)
