@@ -4,13 +4,13 @@ The rows of each source are shuffled by a seeded hash and ranked. Row ``r`` of `
 ``(r + phase) / n``, which spreads every source evenly over the unit interval. Sorting all rows by it interleaves the
 sources, so any stretch of that order, and hence any shard or any part of one, has each source in proportion.
 
-Both rankings are range sorts of a few narrow columns, so a source may be of any size. The texts are shuffled once, to
-meet their places. Only built-in functions are used.
+Both rankings are range sorts of a few narrow columns, so a source may be of any size, and so may a group of rows that
+share an id. The texts are shuffled once, to meet their places. Only built-in functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayload.llm.frames import free_name, numbered, sized_for_join
@@ -30,15 +30,12 @@ def assign_shards(docs: DataFrame, shards: int, *, stratum: str = "source", seed
     order = _interleave(docs.select(stratum_key.alias("stratum"), row_key.alias("key")))
     total = max(order.count(), 1)
 
-    key, places, copy_no = (free_name(docs, stem) for stem in ("key", "places", "copy"))
-    by_key = order.groupBy(F.col("key").alias(key)).agg(F.sort_array(F.collect_list("position")).alias(places))
-    keyed = docs.withColumn(key, row_key)
-    keyed = keyed.withColumn(copy_no, F.row_number().over(Window.partitionBy(key).orderBy("doc_id", "text")))
-    position = F.element_at(places, F.col(copy_no))
-    shard = _quotient(position * shards, total)
+    key, position = free_name(docs, "key"), free_name(docs, "position")
+    places = order.select(F.col("key").alias(key), F.col("position").alias(position))
+    shard = _quotient(F.col(position) * shards, total)
     first_position = _quotient(shard * total + shards - 1, shards)
-    place = {"shard": shard.cast("int"), "slot": position - first_position}
-    return keyed.join(by_key.hint("merge"), key).withColumns(place).drop(key, places, copy_no)
+    place = {"shard": shard.cast("int"), "slot": F.col(position) - first_position}
+    return _pair_up(docs.withColumn(key, row_key), places, key).withColumns(place).drop(key, position)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -58,5 +55,21 @@ def _interleave(keys: DataFrame) -> DataFrame:
     return numbered(spread, ["fraction", "key"], "position")
 
 
+def _pair_up(docs: DataFrame, places: DataFrame, key: str) -> DataFrame:
+    """Give each document one of the places that have its ``key``, of which there are as many as documents.
+
+    Where a key repeats, both sides are numbered in key order and meet on that number, so its rows never share a task.
+    """
+    repeated = sized_for_join(places.groupBy(key).count().where("count > 1").select(key))
+    if repeated.isEmpty():
+        return docs.join(places.hint("merge"), key)
+    single_docs, single_places = (side.join(repeated, key, "left_anti") for side in (docs, places))
+    turn = free_name(docs, "turn")
+    copies = numbered(docs.join(repeated, key, "left_semi"), [key, "doc_id", F.xxhash64("text")], turn)
+    their_places = numbered(places.join(repeated, key, "left_semi"), places.columns, turn).drop(key)
+    paired = copies.join(their_places.hint("merge"), turn).drop(turn)
+    return single_docs.join(single_places.hint("merge"), key).unionByName(paired)
+
+
 def _quotient(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor).cast("long"))
