@@ -31,7 +31,7 @@ from quayload.llm.darts import WeightedSets, signatures
 from quayload.llm.frames import free_name, sized_for_join, texts_of, without
 from quayload.llm.hashing import GOLDEN, expand, hash_words, mix
 from quayload.llm.tasks import Batches, map_texts
-from quayload.session import materialize
+from quayload.session import materialize, materialize_and_measure
 
 Bag = tuple[np.ndarray, np.ndarray]
 
@@ -65,12 +65,13 @@ def find_classes(docs: DataFrame, similarity: Similarity | None = None) -> DataF
     sketches = materialize(_sketch(docs, similarity))
     firsts = sketches.groupBy("bag").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     copies = sketches.join(sized_for_join(firsts.where("copies > 1")), "bag", "left")
-    copies = materialize(copies.select("doc_id", "weight", "buckets", F.coalesce("first", "doc_id").alias("node")))
+    copies = materialize(copies.withColumn("node", F.coalesce("first", "doc_id")).drop("bag", "first"))
 
-    representatives = copies.where(F.col("doc_id") == F.col("node"))
+    leading = copies.where(F.col("doc_id") == F.col("node"))
+    representatives = leading.where("copies IS NULL").union(leading.where("copies > 1").distinct())
     members = _shared_buckets(representatives.select("doc_id", "weight", F.explode("buckets").alias("bucket")))
     homes = _home_tiles(members, similarity.tile_shingles)
-    texts = materialize(docs.join(sized_for_join(homes.select("doc_id")), "doc_id", "left_semi"))
+    texts = _distinct_texts(docs, homes.select("doc_id"))
 
     anchors = homes.select("tile", F.col("anchor").alias("doc_id")).distinct()
     seats = homes.select("tile", "doc_id").union(anchors).withColumn("label", F.col("doc_id"))
@@ -198,6 +199,12 @@ def _home_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     return materialize(_cut_into_tiles(followers, "anchor", tile_shingles))
 
 
+def _distinct_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with these distinct ids. A row counts once however often it repeats, or it would flood its tile."""
+    texts, (rows,) = materialize_and_measure(docs.join(sized_for_join(ids), "doc_id", "left_semi"), F.count("*"))
+    return materialize(texts.distinct()) if rows > ids.count() else texts
+
+
 def _cut_into_tiles(docs: DataFrame, group: str, tile_shingles: int) -> DataFrame:
     """Add ``tile``, which deals the documents of each group into parts that weigh about ``tile_shingles``."""
     parts = docs.groupBy(group).agg(F.ceil(F.sum("weight") / tile_shingles).alias("parts"))

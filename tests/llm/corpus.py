@@ -16,7 +16,8 @@ _FUNCTION_WORDS = "the of and to a in is that".split()
 # Names that operators use for results or for working columns.
 CLASHING_NAMES = (
     "score label counts _counts votes kept shard slot key _key _places _copy position rank _rank _run _row _rejected "
-    "class_id node bag tile weight start length piece part digest original hit n_items _score"
+    "class_id node bag tile weight start length piece part digest original hit n_items _score "
+    "_origin _position _turn count copies"
 ).split()
 
 
@@ -53,6 +54,20 @@ def awkward_rows() -> list[tuple[int | None, str | None]]:
     ]
 
 
+def crowded(spark: SparkSession, rows: int = 3000) -> DataFrame:
+    """Documents over many partitions, of which a third are one row repeated and a third have no id."""
+    kind, text = F.col("id") % 3, F.format_string("text number %d", "id")
+    return spark.range(0, rows, 1, 16).select(
+        F.when(kind == 0, F.col("id")).when(kind == 1, 1).alias("doc_id"),
+        F.when(kind == 1, prose(1)).otherwise(text).alias("text"),
+        F.lit("web").alias("source"),
+    )
+
+
+def fullest_partition(rows: DataFrame) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def uses_python(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return any(name in plan for name in ("Python", "Pandas", "Arrow"))
