@@ -12,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from quayload.llm import queries
-from quayload.llm.decontamination import align, find_matches, summarize
+from quayload.llm.decontamination import Criteria, align, find_matches, summarize
 from quayload.llm.hashing import hash_words
 from quayload.llm.latent_space import Passages, fit_space
 from quayload.sources.tables import read_tables
@@ -68,6 +68,26 @@ def test_each_kind_of_leak_is_told_apart(spark):
     assert_rows(matches.where("doc_id = 1").select("first_word", "end_word"), [(70, 118)])
 
 
+def test_the_cosine_search_recalls_what_aligning_every_passage_finds(spark):
+    draw, items = random.Random(0), [words(900 + number, 20 + 4 * number) for number in range(10)]
+    rows = [(doc_id, prose(doc_id)) for doc_id in range(1000, 1300)]
+    for doc_id in range(300):
+        leak = list(items[doc_id % 10])
+        for place in draw.sample(range(len(leak) - 3), len(leak) * (doc_id % 3) // 5):
+            leak[place] = words(draw.randrange(1 << 30), 1)[0]
+        rows.append((doc_id, hidden(2 * doc_id, leak if doc_id % 3 else leak[:16], draw.randrange(40, 100))))
+    docs = corpus(spark, rows)
+    benchmark = spark.createDataFrame([(number, " ".join(item), None) for number, item in enumerate(items)], ITEMS)
+    space = fit_space(docs)
+
+    found = {row[:2] for row in find_matches(docs, benchmark, space=space).collect()}
+    exhaustive = find_matches(docs, benchmark, Criteria(min_cosine=-1), space=space).collect()
+    assert found <= {row[:2] for row in exhaustive}
+    for kind in ("edited", "paraphrase", "excerpt"):
+        recalled = [row[:2] in found for row in exhaustive if row.kind == kind]
+        assert len(recalled) > 30 and np.mean(recalled) >= 0.9, kind
+
+
 def test_awkward_rows_and_a_benchmark_in_several_blocks(spark):
     ending, middle, opening = (" ".join(part) for part in (words(4, 60_000)[-20:], words(5, 80)[40:], words(7, 30)))
     items = [(1, ending, None), (2, middle, ""), (None, opening, None), (4, None, None), (5, "", ""), (6, "the", None)]
