@@ -5,9 +5,11 @@ from __future__ import annotations
 import uuid
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_PATH_SEPARATOR = "\0"
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
@@ -44,8 +46,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(path))
-    return sorted(name for name in names if not name.startswith("."))
+    # Joined in the JVM, the paths come over in one call instead of several for each.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString(_PATH_SEPARATOR)
+    names = (each.rpartition("/")[2] for each in joined.split(_PATH_SEPARATOR))
+    return sorted(name for name in names if name and not name.startswith("."))
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -84,6 +89,10 @@ def create_file(spark: SparkSession, file: str, content: bytes) -> None:
         raise OSError(f"could not create {file}")
 
 
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
