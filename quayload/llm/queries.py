@@ -23,7 +23,7 @@ from quayload.llm import (
 from quayload.llm.frames import spread
 from quayload.llm.labels import QUALITY, TOXICITY
 from quayload.llm.token_store import TokenStore
-from quayload.llm.tokens import Encoding
+from quayload.llm.tokens import REMEMBERED_WORDS, Encoding
 from quayload.session import new_work_folder
 from quayload.sources.tables import read_table
 
@@ -98,9 +98,10 @@ def ngram_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return TOXICITY.report(toxicity.train(docs, labels).score(docs))
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
+def packing_report(docs: DataFrame, remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """Where each piece of ``docs`` goes when they are packed, with a checksum in place of its ids."""
-    encoding = Encoding.load(docs.sparkSession, TOKENIZER_FILE, end_id=0, by_word=True)
+    spark = docs.sparkSession
+    encoding = Encoding.load(spark, TOKENIZER_FILE, end_id=0, by_word=True, remembered_words=remembered_words)
     pieces = packing.cut_pieces(docs, encoding, SEQUENCE_TOKENS)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 

@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 # Ids travel as unsigned little-endian 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many words, in about 60 MB.
-_REMEMBERED_WORDS = 340_000
+# A worker remembers the ids of this many words by default, in about 100 MB.
+REMEMBERED_WORDS = 690_000
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 _PUNCTUATION = ".,;:!?"
@@ -32,27 +32,36 @@ class Encoding:
     """A tokenizer, and the id that ends every document. No other special token is added.
 
     ``by_word`` says that the tokenizer drops white space and never looks across it. Each worker then encodes a word
-    once and reuses its ids, which gives the same result several times faster.
+    once and reuses its ids, which gives the same result several times faster. Fewer ``remembered_words`` save memory
+    and cost time; they never change the ids.
     """
 
     definition: Broadcast[str]
     end_id: int
     by_word: bool
+    remembered_words: int
 
     @classmethod
     def load(
-        cls, spark: SparkSession, file: str, *, end_id: int, by_word: bool = False, folder: str | None = None
+        cls,
+        spark: SparkSession,
+        file: str,
+        *,
+        end_id: int,
+        by_word: bool = False,
+        remembered_words: int = REMEMBERED_WORDS,
+        folder: str | None = None,
     ) -> Encoding:
         """Read ``file`` from ``folder``, by default ``$TOKENIZER_DIR``. Executors are sent its content."""
         definition = Path(folder or os.environ.get("TOKENIZER_DIR", "."), file).read_text(encoding="utf-8")
         encode = partial(_encode, _load(definition))
         if by_word and encode(_PROBE.encode()) != b"".join(map(encode, _PROBE.encode().split())):
             raise ValueError(f"{file} depends on white space, so it cannot encode word by word")
-        return cls(spark.sparkContext.broadcast(definition), end_id, by_word)
+        return cls(spark.sparkContext.broadcast(definition), end_id, by_word, remembered_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and how many each has, end id included."""
-        encode, end = _encoder(self.definition.value, self.by_word), _packed([self.end_id])
+        encode, end = _encoder(self.definition.value, self.by_word, self.remembered_words), _packed([self.end_id])
         encoded = [encode(text) + end for text in texts.cast(pa.binary()).to_pylist()]
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
         return np.frombuffer(b"".join(encoded), ID_TYPE), counts
@@ -61,13 +70,14 @@ class Encoding:
 class _WordIds(dict[bytes, bytes]):
     """Encodes a word when it is first asked for."""
 
-    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
+    def __init__(self, encode: Callable[[bytes], bytes], capacity: int) -> None:
         self._encode = encode
+        self._capacity = capacity
 
     def __missing__(self, word: bytes) -> bytes:
         # Frequent words are met early, so it is the later half that is forgotten.
-        if len(self) >= _REMEMBERED_WORDS:
-            for _ in range(_REMEMBERED_WORDS // 2):
+        if len(self) >= self._capacity:
+            for _ in range(len(self) // 2):
                 self.popitem()
         ids = self._encode(word)
         if len(word) <= 32:
@@ -116,8 +126,8 @@ def _word_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str, by_word: bool) -> Callable[[bytes], bytes]:
+def _encoder(definition: str, by_word: bool, remembered_words: int) -> Callable[[bytes], bytes]:
     if not by_word:
         return partial(_encode, _load(definition))
-    ids_of = _WordIds(_word_encoder(_load(definition))).__getitem__
+    ids_of = _WordIds(_word_encoder(_load(definition)), remembered_words).__getitem__
     return lambda text: b"".join(map(ids_of, text.split()))

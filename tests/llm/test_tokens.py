@@ -8,6 +8,7 @@ import random
 import struct
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from hypothesis import settings as example_settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from quayload.llm import packing, queries, tokens
+from quayload.llm import packing, queries
 from quayload.llm.token_store import Layout, TokenStore
 from quayload.llm.tokens import Encoding
 from quayload.sources.tables import read_table
@@ -63,9 +64,9 @@ def test_word_by_word_equals_the_whole_text(encoding, text):
     assert encoding.encode(pa.array([text]))[0].tolist() == ids_of(text)
 
 
-def test_forgetting_words_changes_nothing(encoding, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 10)
-    assert encoding.encode(pa.array([prose(1, 500)]))[0].tolist() == ids_of(prose(1, 500))
+def test_forgetting_words_changes_nothing(encoding):
+    forgetful = replace(encoding, remembered_words=10)
+    assert forgetful.encode(pa.array([prose(1, 500)]))[0].tolist() == ids_of(prose(1, 500))
 
 
 def test_a_tokenizer_that_keeps_spaces_must_see_whole_texts(spark):
