@@ -17,6 +17,9 @@ from quayload.llm.labels import QUALITY
 from quayload.llm.queries import packing_report
 from quayload.sources.tables import read_table
 
+# Executors still hold memory from the earlier stages when they tokenize, so they remember fewer words than by default.
+_REMEMBERED_WORDS = 340_000
+
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. Without labels to learn from, it rejects none."""
@@ -42,7 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into pieces, and give each piece its place in a training sequence."""
-    return packing_report(docs)
+    return packing_report(docs, _REMEMBERED_WORDS)
 
 
 STAGES = [
