@@ -58,6 +58,12 @@ def assert_rows(result: DataFrame | Iterable[Sequence], expected: DataFrame | It
     assert len(actual) == len(wanted)
 
 
+def scans_of(rows: DataFrame) -> list[str]:
+    """The kind of source behind each scan that computing the rows takes, such as ``InMemoryRelation`` for a cache."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [leaves.apply(index).nodeName() for index in range(leaves.size())]
+
+
 def _rows(side: DataFrame | Iterable[Sequence]) -> Iterable[Sequence]:
     return side.collect() if isinstance(side, DataFrame) else side
 

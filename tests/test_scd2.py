@@ -12,12 +12,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quayload.functions.literals import moment
-from quayload.operators import history_upkeep, scd2
+from quayload.operators import history_upkeep, scd2, skew
 from quayload.operators.scd2 import HistoryColumns, HistorySpec
 from quayload.queries.employees import EMPLOYEE_HISTORY
 from tests import brute_force
 from tests.brute_force import END
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, settings
 
 BATCH = "employee_id bigint, name string, department string, salary bigint, eff_date date"
 HISTORY = f"{BATCH}, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
@@ -105,6 +105,31 @@ def test_many_loads_at_once_equal_one_after_the_other(spark, every_plan, seed):
     assert_rows(merged, expected)
 
 
+def test_ordinary_keys_are_shuffled_once_to_find_their_changes(spark, capsys):
+    rows = spark.range(60, numPartitions=4).selectExpr("id % 10 AS key", "id DIV 30 AS value", "id DIV 10 AS step")
+    changes = scd2.changes_in_order(rows, HistorySpec(("key",), ("value",)), ["step"], F.col("step"))
+    changes.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    expected = [(key, *change) for key in range(10) for change in ((0, 0, 3), (1, 3, None))]
+    assert_rows(changes.select("key", "value", "_from", "_until"), expected)
+
+
+def test_a_hot_key_is_sliced_without_the_other_keys(spark, monkeypatch):
+    columns = "IF(id < 2000, -1, id) AS key", "id DIV 500 AS value", "id AS step"
+    rows, materialize, kept = spark.range(2100, numPartitions=4).selectExpr(*columns), skew.materialize, []
+
+    def watched_materialize(sliced):
+        kept.append(materialize(sliced))
+        return kept[-1]
+
+    monkeypatch.setattr(skew, "materialize", watched_materialize)
+    with settings(spark, {skew.SLICE_ROWS_SETTING: "100"}):
+        changes = scd2.changes_in_order(rows, HistorySpec(("key",), ("value",)), ["step"], F.col("step"))
+    assert [sliced.count() for sliced in kept] == [2000]
+    of_hot_key = [(-1, 0, 500), (-1, 500, 1000), (-1, 1000, 1500), (-1, 1500, None)]
+    assert_rows(changes.select("key", "_from", "_until"), of_hot_key + [(key, key, None) for key in range(2000, 2100)])
+
+
 ROWS = st.tuples(st.integers(1, 3), st.sampled_from([None, "", "a"]), st.none(), st.none(), st.sampled_from([OLD, NEW]))
 
 
